@@ -1 +1 @@
-"""Column rules, written with Spark's built-in functions only."""
+"""Column rules. All but the MinHash signatures are made of Spark's built-in functions."""

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from idweave.functions.text import FRENCH_ACCENTS, ColumnOrName, fold_accents, upper_trimmed
+from idweave.functions.text import FRENCH_ACCENTS, ColumnOrName, plain_capitals, upper_trimmed
 
 # Statuses of an id in the registry, once cleaned.
 ACTIVE = "ACTIF"
@@ -45,7 +45,7 @@ def fhir_gender(sex: ColumnOrName) -> Column:
 
 def clean_status(status: ColumnOrName) -> Column:
     """The status in capitals with a plain E, so that ``déprécié`` reads ``DEPRECIE``."""
-    return fold_accents(upper_trimmed(status), {"E": FRENCH_ACCENTS["E"]})
+    return plain_capitals(F.trim(status), {"E": FRENCH_ACCENTS["E"]})
 
 
 def known_status(status: ColumnOrName) -> Column:
@@ -56,7 +56,7 @@ def known_status(status: ColumnOrName) -> Column:
 
 def answer_token(answer: ColumnOrName) -> Column:
     """The answer in unaccented capitals, as it is looked up."""
-    return fold_accents(upper_trimmed(answer))
+    return plain_capitals(F.trim(answer))
 
 
 def objects_to_research(answer: ColumnOrName) -> Column:

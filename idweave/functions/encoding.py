@@ -11,7 +11,7 @@ import codecs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from idweave.functions.text import ColumnOrName, as_column, matches
+from idweave.functions.text import ColumnOrName, as_column, is_ascii, matches
 
 UTF8 = "utf-8"
 UTF8_WITH_MARK = "utf-8-bom"
@@ -76,5 +76,5 @@ def mojibake_repair(text: ColumnOrName) -> Column:
 
     # Every repair at least halves the number of non-ASCII characters.
     attempts = F.sequence(F.lit(1), F.ceil(F.log2(F.length(text))))
-    suspect = (F.octet_length(text) > F.length(text)) & text.rlike(_MISREAD_START)
+    suspect = ~is_ascii(text) & text.rlike(_MISREAD_START)
     return F.when(suspect, F.aggregate(attempts, F.array(text), repair_again, outcome))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from idweave.functions.text import (
     ColumnOrName,
     blank_to_null,
-    fold_accents,
+    is_ascii,
     matches,
+    plain_capitals,
     upper_trimmed,
 )
 
@@ -27,14 +28,24 @@ STREET_TYPES = {
 
 FRENCH_POSTCODE_PATTERN = "[0-9]{5}"
 
+# Most lines need nothing but upper-casing, and are not taken apart into words.
+_STANDARD_WORD = rf"(?!(?:{'|'.join(STREET_TYPES)})\b)[0-9A-Z]++"
+_STANDARD_LINE = f"{_STANDARD_WORD}(?: {_STANDARD_WORD})*+"
+
 
 def street_key(line: ColumnOrName) -> Column:
     """The street line without its case, French accents, punctuation and abbreviations."""
-    unmarked = F.regexp_replace(fold_accents(F.upper(line)), r"\p{M}+", "")
-    words = F.regexp_extract_all(unmarked, F.lit(r"[0-9\p{L}]+"), 0)
     in_full = F.create_map(*[F.lit(text) for entry in STREET_TYPES.items() for text in entry])
-    spelled_out = F.transform(words, lambda word: F.coalesce(F.try_element_at(in_full, word), word))
-    return F.array_join(spelled_out, " ")
+
+    def standardised(text: Column) -> Column:
+        words = F.regexp_extract_all(text, F.lit(r"[0-9\p{L}]+"), 0)
+        spelled_out = F.transform(words, lambda w: F.coalesce(F.try_element_at(in_full, w), w))
+        return F.when(matches(text, _STANDARD_LINE), text).otherwise(F.array_join(spelled_out, " "))
+
+    unmarked = F.regexp_replace(plain_capitals(line), r"\p{M}+", "")
+    capitals = F.when(is_ascii(line), F.upper(line)).otherwise(unmarked)
+    # Passing the capitals through a lambda computes them once for both of their uses.
+    return F.transform(F.array(capitals), standardised)[0]
 
 
 def postcode_key(postcode: ColumnOrName) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# What a blank value looks like once it is trimmed and upper-cased.
-BLANK_SPELLINGS = ("", "NULL")
+# Nothing, or the word NULL in any case, between any number of spaces.
+BLANK_PATTERN = " *+(?i:NULL)? *+"
 
 # French accented capitals, under the plain letter that they fold to.
 FRENCH_ACCENTS = {"E": "ÉÈÊË", "A": "ÀÂÄ", "O": "ÔÖ", "U": "ÙÛÜ", "I": "ÎÏ", "C": "Ç"}
@@ -21,32 +21,39 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def upper_trimmed(text: ColumnOrName) -> Column:
-    """The text without outer spaces, in capitals. Accents and inner spaces stay."""
-    return F.upper(F.trim(text))
+def matches(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the whole text matches; unlike with ``$``, a final line break does not pass."""
+    return as_column(text).rlike(rf"\A(?:{pattern})\z")
+
+
+def is_ascii(text: ColumnOrName) -> Column:
+    """Whether the text is plain ASCII, a cheap test that spares most values the costly rules."""
+    return F.octet_length(text) == F.length(text)
 
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null, empty, only spaces or the word NULL in any case. Never null."""
-    return F.coalesce(upper_trimmed(text).isin(*BLANK_SPELLINGS), F.lit(True))
+    return ~matches(text, BLANK_PATTERN).eqNullSafe(False)
 
 
 def blank_to_null(text: ColumnOrName) -> Column:
     """The trimmed text, or null if it is blank."""
-    return F.when(~upper_trimmed(text).isin(*BLANK_SPELLINGS), F.trim(text))
+    return F.when(~matches(text, BLANK_PATTERN), F.trim(text))
 
 
-def matches(text: ColumnOrName, pattern: str) -> Column:
-    """Whether the whole text matches; unlike with ``$``, a final line break does not pass."""
-    return as_column(text).rlike(rf"\A(?:{pattern})\z")
+def upper_trimmed(text: ColumnOrName) -> Column:
+    """The text without outer spaces, in capitals. Accents and inner spaces stay."""
+    return F.upper(F.trim(text))
 
 
-def fold_accents(capitals: ColumnOrName, accents: Mapping[str, str] = FRENCH_ACCENTS) -> Column:
-    """Replace accented capitals by their plain letter."""
+def plain_capitals(text: ColumnOrName, accents: Mapping[str, str] = FRENCH_ACCENTS) -> Column:
+    """The text in capitals, with the accented ones replaced by their plain letter."""
+    capitals = F.upper(text)
     plain = "".join(letter * len(accented) for letter, accented in accents.items())
-    return F.translate(capitals, "".join(accents.values()), plain)
+    folded = F.translate(capitals, "".join(accents.values()), plain)
+    return F.when(is_ascii(text), capitals).otherwise(folded)
 
 
 def letters_key(text: ColumnOrName) -> Column:
     """A key for comparing names, blind to case, French accents and anything but letters."""
-    return F.regexp_replace(fold_accents(F.upper(text)), r"\P{L}+", "")
+    return F.regexp_replace(plain_capitals(text), r"\P{L}+", "")

@@ -21,6 +21,12 @@ def names_are_near(one: Column, other: Column) -> Column:
     return F.levenshtein(one, other, MAX_NAME_EDITS) >= 0
 
 
+def one_keystroke_apart(one: Column, other: Column) -> Column:
+    """Whether one letter is wrong, missing or extra, or two letters have changed places."""
+    same_letters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
+    return (F.levenshtein(one, other, 1) >= 0) | (names_are_near(one, other) & same_letters)
+
+
 def name_signatures(name: Column) -> Column:
     """Texts of which two near names always share one.
 

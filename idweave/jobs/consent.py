@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idweave.plans import consent, identities, statistics
-from idweave.plans.resolution import one_hop_links
+from idweave.plans import consent, identities, registry, statistics
+from idweave.plans.resolution import one_hop_links, patient_ids
 from idweave.sources.inputs import InputFolder
 from idweave.sources.outputs import OutputFolder, PublicationError
 
 __all__ = [
     "current_opt_out",
     "hidden_objections",
+    "stranded_objections",
     "opt_out_periods",
     "objections_monthly",
     "opt_out_rates",
@@ -31,6 +32,18 @@ def hidden_objections(spark: SparkSession, input_dir: str) -> DataFrame:
     return consent.hidden_objections(tables.answers, one_hop_links(tables.registry))
 
 
+def stranded_objections(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find patients whose objection does not reach them because merges are followed one hop."""
+    tables = InputFolder(spark, input_dir)
+    links = one_hop_links(tables.registry)
+    return consent.stranded_objections(
+        patient_ids(tables.patients, links),
+        tables.answers,
+        one_hop=links,
+        transitive=registry.transitive_links(tables.registry),
+    )
+
+
 def opt_out_periods(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn dated answers into periods, to tell whether a patient objected on any past day."""
     tables = InputFolder(spark, input_dir)

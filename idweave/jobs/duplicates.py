@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.plans import addresses, duplicates, evidence, match_weights, matching
+from idweave.plans import addresses, duplicates, evidence, match_weights, matching, registry
 from idweave.plans.matching import Matcher
 from idweave.plans.resolution import one_hop_links
 from idweave.sources.inputs import InputFolder
@@ -22,6 +22,7 @@ __all__ = [
     "person_clusters",
     "match_weights_unsupervised",
     "match_model_scores",
+    "unapplied_reviews",
     "merge_proposals_learned",
 ]
 
@@ -98,6 +99,12 @@ def match_model_scores(
         return scores.drop("same_person")
 
 
+def unapplied_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List ids found to be one person but never merged, or two persons and still merged."""
+    tables = InputFolder(spark, input_dir)
+    return matching.unapplied_verdicts(tables.reviews, registry.transitive_links(tables.registry))
+
+
 def merge_proposals_learned(
     spark: SparkSession, input_dir: str, *, model_dir: str = "", min_probability: float = 0.5
 ) -> DataFrame:

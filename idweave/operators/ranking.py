@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.text import ColumnOrName
+from idweave.operators.skew import split_off_hot_keys
 from idweave.sources.scratch import stage
 
 
@@ -24,34 +25,34 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:
-    """Number each key's rows from 1, or all rows if there is no key, across as many tasks as needed.
+    """Number the rows of each key from 1, or all rows if there is no key.
 
-    The rows are cut into ranges of equal size and numbered within each. A group that spans
-    several ranges then has its count from the earlier ones added.
+    Ordinary groups go through a window; those too big for one task are numbered by ranges.
     """
-    group = F.struct(*keys) if keys else F.lit(0)
-    # Range bounds come from a sample, so they are fixed by staging before anything is counted.
-    ranged = stage(
-        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_group", group)
-
-    # Only the first and the last group of a range can go on in another, which bounds the
-    # broadcast to two rows per shuffle partition.
-    part = F.struct("_group", "count")
-    earlier = Window.partitionBy("_group").orderBy("_range")
-    offsets = (
-        ranged.groupBy("_range", "_group")
-        .count()
-        .groupBy("_range")
-        .agg(F.array_distinct(F.array(F.min(part), F.max(part))).alias("ends"))
-        .select("_range", F.inline("ends"))
-        .select(
-            "_range", "_group", (F.sum("count").over(earlier) - F.col("count")).alias("_offset")
-        )
+    rows = stage(rows)
+    if not keys:
+        return _number_by_ranges(rows, keys, order, name)
+    ordinary, hot = split_off_hot_keys(rows, keys)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    numbered = ordinary.withColumn(name, place.cast("bigint"))
+    return numbered if hot is None else numbered.union(_number_by_ranges(hot, keys, order, name))
+
+
+def _number_by_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """Sort a few large groups across tasks and shift each task's positions by what precedes them."""
+    marks = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    # The bounds of the ranges come from a sample, so they are fixed before anything is counted.
+    ranged = stage(rows.orderBy(*keys, *order).withColumns(marks))
+    ranged = ranged.withColumn("_group", F.struct(F.lit(0), *keys))
+
+    # One row per group and range that it reaches into: no more than groups plus ranges.
+    parts = ranged.groupBy("_group", "_range").agg(
+        F.count("*").alias("size"), F.max("_position").alias("last")
     )
-    within_range = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
-    return (
-        ranged.withColumn(name, within_range)
-        .join(F.broadcast(offsets), ["_range", "_group"], "left")
-        .select(*rows.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
+    rows_so_far = F.sum("size").over(Window.partitionBy("_group").orderBy("_range"))
+    shifts = parts.select("_group", "_range", (rows_so_far - F.col("last")).alias("_shift"))
+    return ranged.join(F.broadcast(shifts), ["_group", "_range"]).select(
+        *rows.columns, (F.col("_position") + F.col("_shift")).alias(name)
     )

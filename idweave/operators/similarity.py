@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idweave.functions import minhash
 from idweave.operators.frames import compute_once
 from idweave.operators.skew import lookup_join, salted_join
 from idweave.sources.scratch import stage
@@ -67,9 +67,19 @@ def jaccard_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.03) ->
 
     Every pair is verified, so none is false and its similarity is exact. A pair just at the
     threshold is missed with probability ``miss_rate`` at most, a closer one less often, and two
-    equal sets never. ``items`` must be distinct and not empty. ``sets`` is read several times.
+    equal sets never. ``items`` must be distinct and not empty.
     """
-    signed = stage(_sign(sets, threshold, miss_rate, _signature_width(sets.count())))
+    sets = stage(sets)
+    sign = minhash.signer(threshold, miss_rate, minhash.signature_width(sets.count()))
+    hashes = F.transform("items", lambda item: F.xxhash64(item))
+    signed = stage(
+        sets.select(
+            "id",
+            F.size("items").alias("size"),
+            _bit_summary(hashes).alias("summary"),
+            sign(hashes).alias("signatures"),
+        )
+    )
 
     # Two 64-bit summaries differ in no more bits than their sets differ in items, which rules
     # out most chance collisions before anything is shuffled again.
@@ -91,48 +101,11 @@ def jaccard_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.03) ->
     return verified.where(F.col("similarity") >= threshold).select("a", "b", "similarity")
 
 
-def _signature_width(set_count: int) -> int:
-    """Items per signature: one more for every 32 times as many sets, to keep buckets small."""
-    return min(8, max(4, 1 + math.ceil(math.log(set_count + 1, 32))))
-
-
-def _sign(sets: DataFrame, threshold: float, miss_rate: float, full_width: int) -> DataFrame:
-    """Give each set bottom-k MinHash signatures: its first items under several random orders.
-
-    A signature takes at most two thirds of the items that a pair shares. Small sets therefore
-    sign at every width that an overlap with a similar set can call for.
-    """
-
-    def width_for(overlap: Column) -> Column:
-        return F.least(F.ceil(overlap * 2 / 3), F.lit(full_width)).cast("int")
-
-    size, hashes = F.col("size"), F.col("hashes")
-    least_overlap = F.ceil(size * threshold - _FLOAT_SLACK)
-
-    def signatures(width: Column) -> Column:
-        overlap = F.greatest(least_overlap, F.floor((width - 1) * 1.5) + 1)
-        collides = F.aggregate(
-            F.sequence(F.lit(0), width - 1),
-            F.lit(1.0),
-            lambda chance, drawn: chance * (overlap - drawn) / (overlap / threshold - drawn),
-        )
-        orders = F.coalesce(F.ceil(math.log(miss_rate) / F.log1p(-collides)), F.lit(1))
-
-        def signature(order: Column) -> Column:
-            shuffled = F.sort_array(F.transform(hashes, lambda item: F.xxhash64(item, order)))
-            return F.xxhash64(F.slice(shuffled, 1, width))
-
-        return F.transform(F.sequence(F.lit(1), orders), signature)
+def _bit_summary(hashes: Column) -> Column:
+    """A 64-bit number in which each item sets one bit."""
 
     def set_bit(bits: Column, item: Column) -> Column:
         position = F.pmod(item, F.lit(64)).cast("int")
         return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
 
-    widths = F.sequence(width_for(least_overlap), width_for(size))
-    hashed = compute_once(sets, hashes=F.transform("items", lambda item: F.xxhash64(item)))
-    return hashed.withColumn("size", F.size(hashes)).select(
-        "id",
-        "size",
-        F.aggregate(hashes, F.lit(0).cast("bigint"), set_bit).alias("summary"),
-        F.flatten(F.transform(widths, signatures)).alias("signatures"),
-    )
+    return F.aggregate(hashes, F.lit(0).cast("bigint"), set_bit)

@@ -42,11 +42,10 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    slice_rows = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))
     # The partition number spreads even exact copies and needs no column. Unlike a random salt it
     # does not depend on the order of rows, so a retried task deals its rows in the same way.
     deal_by = F.spark_partition_id()
-    return salted_join(rows, lookup, on, how, slice_rows=int(slice_rows), deal_by=deal_by)
+    return salted_join(rows, lookup, on, how, slice_rows=_slice_rows(rows), deal_by=deal_by)
 
 
 def salted_join(
@@ -63,7 +62,7 @@ def salted_join(
     The number ``deal_by`` picks a row's slice. The other side's rows for that key are copied to
     every slice. Finding the hot keys reads the keys of ``rows`` once more, so stage costly rows.
     """
-    fingerprint = F.xxhash64(*[F.col(name).cast("string") for name in on])
+    fingerprint = _fingerprint(on)
     hot_keys = _hot_keys(rows, fingerprint, slice_rows)
     if hot_keys is None:
         return rows.join(other, list(on), how)
@@ -78,6 +77,25 @@ def salted_join(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def split_off_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys, and those of the few keys that are too big for one task."""
+    fingerprint = _fingerprint(keys)
+    hot_keys = _hot_keys(rows, fingerprint, _slice_rows(rows))
+    if hot_keys is None:
+        return rows, None
+    listed, is_listed = F.broadcast(hot_keys), fingerprint == F.col("_key")
+    return rows.join(listed, is_listed, "anti"), rows.join(listed, is_listed, "semi")
+
+
+def _slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
+def _fingerprint(keys: Sequence[str]) -> Column:
+    """A hash of the key, null included, that does not depend on the width of a numeric type."""
+    return F.xxhash64(*[F.col(name).cast("string") for name in keys])
+
+
 def _hot_keys(rows: DataFrame, fingerprint: Column, slice_rows: int) -> DataFrame | None:
     """The fingerprints of the hot keys with the number of slices that each needs, if any.
 
@@ -100,6 +118,15 @@ def _hot_keys(rows: DataFrame, fingerprint: Column, slice_rows: int) -> DataFram
     return spark.createDataFrame(hottest) if hottest.num_rows else None
 
 
+def absent_from(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose key is not in a far larger history.
+
+    An anti join would shuffle the whole history. Here it is only scanned for the batch's keys.
+    """
+    seen = lookup_join(history.select(*on), batch.select(*on).distinct(), on, "left_semi")
+    return lookup_join(batch, seen.distinct(), on, "left_anti")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of its group to every row whose keys are not null.
 

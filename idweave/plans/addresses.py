@@ -13,7 +13,7 @@ from idweave.functions.postal import is_french_postcode, postcode_key, street_ke
 from idweave.functions.text import blank_to_null, is_blank, letters_key
 from idweave.operators.frames import compute_once
 from idweave.operators.ranking import number_rows
-from idweave.operators.skew import with_group_totals
+from idweave.operators.skew import absent_from, with_group_totals
 from idweave.plans.resolution import attach_to, best_per_canonical_id, resolve
 from idweave.sources.scratch import stage
 
@@ -38,6 +38,23 @@ def with_json(addresses: DataFrame) -> DataFrame:
     return addresses.withColumn("adresse_json", F.to_json(F.struct("*").dropFields("ipp")))
 
 
+def typed(addresses: DataFrame) -> DataFrame:
+    """Trimmed text, real dates and ``is_open``, which stays false for an unreadable end."""
+    return addresses.select(
+        "ipp",
+        *[blank_to_null(name).alias(name) for name in (*PLACE_COLUMNS, "type_adresse")],
+        *[parse_date(name).alias(name) for name in ("date_debut", "date_fin")],
+        is_open().alias("is_open"),
+    )
+
+
+def unseen(landed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows that equal no landed row in all columns, null being equal to null."""
+    whole_row = F.struct(*rows.columns).alias("row")
+    new = absent_from(landed.select(whole_row), stage(rows).select(whole_row), ["row"])
+    return new.select("row.*")
+
+
 def _dated(addresses: DataFrame) -> DataFrame:
     start = parse_date("date_debut").alias("start")
     return addresses.select("ipp", *PLACE_COLUMNS, start, "date_fin", "adresse_json")

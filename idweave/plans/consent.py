@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from idweave.functions.codes import objects_to_research
 from idweave.functions.dates import parse_date
-from idweave.plans.resolution import best_per_canonical_id, leads_elsewhere
+from idweave.operators.ranking import first_per_key
+from idweave.operators.skew import lookup_join
+from idweave.plans.resolution import best_per_canonical_id, leads_elsewhere, resolve_reduced
+from idweave.sources.scratch import stage
 
 FLAG = "opposition_recherche"
 RAW = "opposition_recherche_raw"
@@ -42,6 +45,25 @@ def current_answers(answers: DataFrame, links: DataFrame) -> DataFrame:
     return latest.select("ipp_canonique", "ipp", *ANSWER_FIELDS)
 
 
+def updated_answers(held: DataFrame, new_answers: DataFrame, links: DataFrame) -> DataFrame:
+    """The current answer and ``answers_seen`` of the ids that have new answers.
+
+    ``held`` has the same columns for all earlier answers, so the order of arrival is irrelevant.
+    """
+    same_id = F.col("ipp_canonique").eqNullSafe(F.col("answered_id"))
+    counts = (
+        resolve_reduced(new_answers.groupBy("ipp").count(), links)
+        .groupBy(F.col("ipp_canonique").alias("answered_id"))
+        .agg(F.sum(F.col("count") * F.col("listings")).alias("answers_seen"))
+    )
+    fresh = stage(current_answers(new_answers, links).join(counts, same_id))
+    rivals = held.join(fresh.select("answered_id"), same_id, "semi").unionByName(
+        fresh.drop("answered_id")
+    )
+    seen = F.sum("answers_seen").over(Window.partitionBy("ipp_canonique"))
+    return first_per_key(rivals.withColumn("answers_seen", seen), ["ipp_canonique"], ranking())
+
+
 def standing(answers: DataFrame, links: DataFrame) -> DataFrame:
     """Each id's ``current_flag`` and the ways in which another answer casts doubt on it.
 
@@ -76,6 +98,33 @@ def hidden_objections(answers: DataFrame, links: DataFrame) -> DataFrame:
     return standing(answers, links).where(~F.col("current_flag").eqNullSafe(True) & _in_doubt())
 
 
+def stranded_objections(
+    patient_ids: DataFrame, answers: DataFrame, one_hop: DataFrame, transitive: DataFrame
+) -> DataFrame:
+    """Patients not shown as objecting, although the latest answer in their merge chain objects.
+
+    Following merges one hop splits a chain into several patients, and only one gets the answer.
+    """
+    objecting_persons = (
+        current_answers(answers, transitive)
+        .where(FLAG)
+        .select(F.col("ipp_canonique").alias("final_ipp"), F.col("ipp").alias("filed_under"), DAY)
+    )
+    chained = transitive.select(
+        F.col("ipp").alias("ipp_canonique"), F.col("ipp_canonique").alias("final_ipp")
+    )
+    shown = current_answers(answers, one_hop).select("ipp_canonique", FLAG)
+    unprotected = stage(
+        patient_ids.join(shown, "ipp_canonique", "left")
+        .where(~F.col(FLAG).eqNullSafe(True))
+        .join(chained, "ipp_canonique", "left")
+        .withColumn("final_ipp", F.coalesce("final_ipp", "ipp_canonique"))
+    )
+    return lookup_join(unprotected, objecting_persons, ["final_ipp"]).select(
+        "ipp_canonique", F.col(FLAG).alias("current_flag"), "final_ipp", "filed_under", DAY
+    )
+
+
 def periods(answers: DataFrame, links: DataFrame) -> DataFrame:
     """Runs of consecutive answer days with the same flag; ``valid_to`` is exclusive."""
     dated = decode(answers).dropna(subset=["ipp", DAY])

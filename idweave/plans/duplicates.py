@@ -20,7 +20,7 @@ from idweave.model import CATCH_ALL_ID
 from idweave.operators import similarity
 from idweave.operators.frames import compute_once
 from idweave.operators.graph import connected_components
-from idweave.operators.skew import lookup_join
+from idweave.operators.skew import absent_from, lookup_join
 from idweave.plans import identities, resolution
 from idweave.sources.scratch import stage
 
@@ -161,6 +161,23 @@ def similar_pairs(grouped: TraitGroups, threshold: float) -> DataFrame:
     return _patient_pairs(grouped, similar_groups(grouped.groups, threshold), F.lit(1.0))
 
 
+def lookalike_newcomers(records: DataFrame, known_ids: DataFrame, known: DataFrame) -> DataFrame:
+    """Pair the ids of cleaned records that are not yet known with known patients of equal traits."""
+    stated = stage(
+        with_traits(records.where(F.isnotnull("ipp")))
+        .groupBy("ipp", *TRAITS)
+        .agg(F.min("file_id").alias("file_id"))
+    )
+    lookalikes = lookup_join(known, stated.select(*TRAITS).distinct(), TRAITS, "left_semi")
+    newcomers = absent_from(known_ids, stated, ["ipp"])
+    return (
+        similarity.join_many_to_many(lookalikes, newcomers, TRAITS, "ipp_canonique")
+        .where(resolution.leads_elsewhere())
+        .groupBy(F.col("ipp").alias("new_ipp"), F.col("ipp_canonique").alias("known_ipp"))
+        .agg(F.min("file_id").alias("first_file_id"))
+    )
+
+
 def _names_a_person(column: str) -> Column:
     return ~is_blank(column) & (F.col(column) != CATCH_ALL_ID)
 

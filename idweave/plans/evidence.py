@@ -36,8 +36,8 @@ FACT_KINDS = (
 
 # The facts in which a slip is forgiven, with the test for one.
 _NEARNESS = {
-    "family": typos.names_are_near,
-    "given": typos.names_are_near,
+    "family": typos.one_keystroke_apart,
+    "given": typos.one_keystroke_apart,
     "birth": typos.dates_are_near,
 }
 

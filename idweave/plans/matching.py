@@ -6,13 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.arrays import labels_where
 from idweave.functions.postal import postcode_key
 from idweave.operators.ranking import first_per_key, number_rows
-from idweave.operators.skew import with_group_totals
+from idweave.operators.skew import lookup_join, with_group_totals
 from idweave.plans import duplicates, evidence, resolution
 from idweave.sources import filesystem
 from idweave.sources.outputs import Run
@@ -103,40 +103,87 @@ def evaluate(scored_reviews: DataFrame) -> DataFrame:
 def candidate_pairs(patients: DataFrame, addresses: DataFrame, links: DataFrame) -> DataFrame:
     """The distinct pairs of consolidated patients that are worth scoring, ``ipp_a < ipp_b``.
 
-    Patients with equal traits are each paired with the first of them, and with the first of them
-    at each of their postcodes, which may be another if the very first is a namesake. Groups with
-    near or similar traits are paired through their first patients. So n copies of one identity
-    give the n - 1 merges that it takes to unite them, not all their pairs.
+    A patient is paired with the first patient of each group of equal, near or similar traits, its
+    own included. As that one may be a mere namesake, it is also paired with the group's first
+    patient at each postcode where it has lived. So n copies of one identity give the n - 1 merges
+    that it takes to unite them, not all their pairs.
     """
     grouped = duplicates.trait_groups(duplicates.comparable_patients(patients, links))
-    copies = stage(grouped.members.where("group_size > 1").select("group_id", "ipp_canonique"))
-    homes = resolution.attach_to(copies, addresses, links).select(
-        "group_id", "ipp_canonique", postcode_key("code_postal").alias("postcode")
+    group_pairs = (
+        duplicates.near_groups(grouped.groups)
+        .select("a", "b")
+        .union(duplicates.similar_groups(grouped.groups, _CANDIDATE_SIMILARITY).select("a", "b"))
+        .union(grouped.groups.where("group_size > 1").select("group_id", "group_id"))
     )
-    neighbours = with_group_totals(
-        stage(homes.distinct()), ["group_id", "postcode"], first=F.min("ipp_canonique")
+    both_ways = F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))
+    related = stage(
+        group_pairs.select(F.explode(both_ways).alias("ends")).select(
+            F.col("ends")[0].alias("group_id"), F.col("ends")[1].alias("related_id")
+        )
     )
-    pairs = (
-        copies.union(neighbours.select("first", "ipp_canonique"))
-        .union(duplicates.near_groups(grouped.groups).select("a", "b"))
-        .union(duplicates.similar_groups(grouped.groups, _CANDIDATE_SIMILARITY).select("a", "b"))
+
+    members = lookup_join(grouped.members, related, ["group_id"], "left_semi")
+    members = stage(members.select("group_id", "ipp_canonique"))
+    homes = resolution.attach_to(members, addresses, links).select(
+        *members.columns, postcode_key("code_postal").alias("place")
+    )
+    anywhere = members.withColumn("place", F.lit(""))
+    residents = stage(homes.dropna().distinct().union(anywhere))
+    firsts = residents.groupBy(F.col("group_id").alias("related_id"), "place").agg(
+        F.min("ipp_canonique").alias("first")
     )
-    return pairs.toDF("ipp_a", "ipp_b").where("ipp_a < ipp_b").distinct()
+    pairs = lookup_join(lookup_join(residents, related, ["group_id"]), firsts, ["related_id", "place"])
+    ends = ("ipp_canonique", "first")
+    ordered = pairs.select(F.least(*ends).alias("ipp_a"), F.greatest(*ends).alias("ipp_b"))
+    return ordered.where("ipp_a < ipp_b").distinct()
 
 
-def _latest_verdicts(reviews: DataFrame, links: DataFrame) -> DataFrame:
-    """The last decided verdict on each pair of canonical ids."""
-    decided = reviews.where(F.isnotnull("same_person"))
-    targets = links.select("ipp", "ipp_canonique", "statut_nettoye", "listings")
-    for side in ("ipp_a", "ipp_b"):
-        resolved = resolution.resolve(decided.withColumnRenamed(side, "ipp"), targets)
-        decided = resolved.withColumnRenamed("ipp_canonique", side).select(*reviews.columns)
-    ordered = decided.withColumns(
+def _latest_verdicts(reviews: DataFrame) -> DataFrame:
+    """The last decided review of each pair of ids, with ``ipp_a <= ipp_b``."""
+    ordered = reviews.where(F.isnotnull("same_person")).withColumns(
         {"ipp_a": F.least("ipp_a", "ipp_b"), "ipp_b": F.greatest("ipp_a", "ipp_b")}
     )
     return first_per_key(ordered, ["ipp_a", "ipp_b"], [F.desc("reviewed_at"), F.desc("review_id")])
 
 
+def _with_patients(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``patient_a`` and ``patient_b``, the canonical ids of a pair's two ids."""
+    moved = links.where(resolution.leads_elsewhere()).select("ipp", "ipp_canonique")
+    for side in ("a", "b"):
+        ipp, patient = f"ipp_{side}", f"patient_{side}"
+        pairs = lookup_join(pairs, moved.toDF(ipp, patient), [ipp], "left")
+        pairs = pairs.withColumn(patient, F.coalesce(patient, ipp))
+    return pairs
+
+
+def unapplied_verdicts(reviews: DataFrame, transitive_links: DataFrame) -> DataFrame:
+    """The pairs whose last verdict the registry contradicts, with what would reconcile them."""
+    same = F.col("same_person")
+    return (
+        _with_patients(_latest_verdicts(reviews), transitive_links)
+        .where(F.col("ipp_a") != F.col("ipp_b"))
+        .where(same != (F.col("patient_a") == F.col("patient_b")))
+        .select(
+            "ipp_a",
+            "ipp_b",
+            F.when(same, "merge").otherwise("split").alias("action"),
+            "review_id",
+            "reviewed_at",
+        )
+    )
+
+
+def _looks_like_two_persons() -> Column:
+    """The patterns of twins and of namesakes, which reviews show too rarely to learn them.
+
+    Twins differ in their first given name and in sex or their other given names. Namesakes differ
+    in their other given names and have never lived in the same place.
+    """
+    other_names_differ = F.col("later_given_conflicts") > 0
+    twins = (F.col("given_conflicts") > 0) & (other_names_differ | (F.col("gender_conflicts") > 0))
+    return twins | (other_names_differ & (F.col("street_agrees") == 0))
+
+
 def merge_proposals(
     matcher: Matcher,
     patients: DataFrame,
@@ -147,8 +194,8 @@ def merge_proposals(
 ) -> DataFrame:
     """The candidate pairs that the matcher takes for one person, the surest first.
 
-    A patient is judged on the rows of all its ids. A pair that the registry already links, or
-    that was last reviewed as two persons, is not proposed.
+    A patient is judged on the rows of all its ids. A pair is not proposed if the registry already
+    links it, if it was last reviewed as two persons, or if it looks like twins or namesakes.
     """
 
     def by_patient(rows: DataFrame) -> DataFrame:
@@ -158,7 +205,10 @@ def merge_proposals(
     registered = links.where(resolution.leads_elsewhere()).select(
         F.least("ipp", "ipp_canonique"), F.greatest("ipp", "ipp_canonique")
     )
-    settled = _latest_verdicts(reviews, links).where("not same_person").select(*pair)
+    of_patients = _with_patients(reviews, links).withColumns(
+        {"ipp_a": F.col("patient_a"), "ipp_b": F.col("patient_b")}
+    )
+    settled = _latest_verdicts(of_patients).where("not same_person").select(*pair)
     open_pairs = candidate_pairs(patients, addresses, links).join(
         settled.union(registered), pair, "anti"
     )
@@ -166,14 +216,15 @@ def merge_proposals(
         evidence.with_features(open_pairs, by_patient(patients), by_patient(addresses))
     )
 
-    def kinds_that(verdict: str):
+    def kinds_that(verdict: str) -> Column:
         return labels_where({kind: F.col(f"{kind}_{verdict}") > 0 for kind in evidence.FACT_KINDS})
 
-    proposals = scored.where(F.col("match_probability") > min_probability).select(
+    is_likely = F.col("match_probability") > min_probability
+    proposals = scored.where(is_likely & ~_looks_like_two_persons()).select(
         *pair,
         "match_probability",
         kinds_that("agrees").alias("agrees_on"),
         kinds_that("conflicts").alias("conflicts_on"),
     )
-    ranked = number_rows(stage(proposals), [], [F.desc("match_probability"), *pair], "review_rank")
+    ranked = number_rows(proposals, [], [F.desc("match_probability"), *pair], "review_rank")
     return ranked.select("review_rank", *proposals.columns)

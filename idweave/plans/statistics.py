@@ -62,7 +62,7 @@ def patients_by_area(addresses: DataFrame, links: DataFrame) -> DataFrame:
     moves = compute_once(
         resolve(french, links),
         department=F.trim("code_postal").substr(1, 2),
-        start_year=F.date_format(parse_date("date_debut"), "yyyy"),
+        start_year=F.lpad(F.year(parse_date("date_debut")).cast("string"), 4, "0"),
     ).where(F.isnotnull("start_year"))
     cube = distinct_cube(moves, ["department", "start_year"], "ipp_canonique", "listings")
     return cube.fillna(TOTAL).withColumnsRenamed(

@@ -33,7 +33,14 @@ MAX_STRING_LENGTH = 1024 * 1024
 # What may follow the day in the FHIR "dateTime" type.
 _TIME_OF_DAY = r"T([01]\d|2[0-3]):[0-5]\d:([0-5]\d|60)(\.\d+)?(Z|[+-]((0\d|1[0-3]):[0-5]\d|14:00))"
 
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# JSON text up to a null, an empty object or an empty array that is not inside a string.
+_UP_TO_AN_EMPTY_ELEMENT = (
+    r'\A(?:[^"n{\[]++|"(?:[^"\\]++|\\.)*+"|[{\[](?!\s*+[}\]]))*+(?:null|[{\[])'
+)
+
+# A string that none of the rules for strings can object to, as nearly all are.
+_PLAIN_STRING = r"(?![ \xA0])[^\x00-\x1F]{1,1000}+(?<![ \xA0])"
+
 _UNREADABLE = "unreadable"
 
 
@@ -102,28 +109,28 @@ def _is_before(one: Column, other: Column) -> Column:
 def check_resources(resources: DataFrame) -> DataFrame:
     """Add to each ``resource_json`` its ``issues`` and ``conforms``, true if none is an error."""
     patient, text = F.col("patient"), F.col("resource_json")
+    strings = _pooled(
+        "patient.identifier.value",
+        "patient.name.family",
+        F.flatten(F.array_compact("patient.name.given")),
+        F.flatten(F.array_compact("patient.address.line")),
+        "patient.address.city",
+        "patient.address.postalCode",
+        "patient.address.country",
+    )
     rows = compute_once(
         _parsed(resources, "resource_json"),
         periods=_pooled("patient.identifier.period", "patient.address.period"),
-        strings=_pooled(
-            "patient.identifier.value",
-            "patient.name.family",
-            F.flatten(F.array_compact("patient.name.given")),
-            F.flatten(F.array_compact("patient.address.line")),
-            "patient.address.city",
-            "patient.address.postalCode",
-            "patient.address.country",
-        ),
+        strings=F.filter(strings, lambda value: ~matches(value, _PLAIN_STRING)),
     )
     elements = F.lit(StructType.fromDDL(fhir.PATIENT_SCHEMA).fieldNames())
     moments = _pooled("periods.start", "periods.end", F.array("patient.deceasedDateTime"))
-    structure = F.regexp_replace(text, _JSON_STRING, '""')
     errors = {
         "unreadable_json": patient.isNull() | patient[_UNREADABLE].isNotNull(),
         "not_a_patient": ~patient["resourceType"].eqNullSafe(fhir.RESOURCE_TYPE),
         "unknown_element": F.size(F.array_except(F.json_object_keys(text), elements)) > 0,
         **_id_errors(),
-        "empty_element": structure.rlike(r"null|\{\s*\}|\[\s*\]"),
+        "empty_element": text.rlike(_UP_TO_AN_EMPTY_ELEMENT),
         "blank_string": F.exists("strings", lambda value: matches(value, r"\s*")),
         "string_too_long": F.exists("strings", lambda value: F.length(value) > MAX_STRING_LENGTH),
         "bad_extension": F.exists(

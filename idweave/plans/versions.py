@@ -49,7 +49,7 @@ def _resolved_spans(patients: DataFrame, registry: DataFrame) -> DataFrame:
     identity = F.struct(*identities.RANKED_FIELDS).alias("identity")
     links = resolution.one_hop_links(registry.withColumnRenamed("since", "listed"), per=["listed"])
     events = best.select("ipp", "since", identity).unionByName(
-        links.select("ipp", F.col("listed").alias("since"), "listed").distinct(),
+        registry.select("ipp", "since", F.col("since").alias("listed")).distinct(),
         allowMissingColumns=True,
     )
     # An id has two events per day at most.

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from idweave import model
 from idweave.model import Sources
 from idweave.sources import csv_files, filesystem
+from idweave.sources.landing import read_landing_folder
 
 
 @dataclass(frozen=True)
 class InputFolder:
     """A folder with one ``<table>.parquet`` per table, be it a file or a folder of files.
 
-    Each of the four source extracts may be a ``<table>.csv`` instead. Tables are opened on
-    demand, so a job needs only those that it reads.
+    Each of the four source extracts may be a ``<table>.csv`` instead, and the delivered files may
+    lie as they came in a landing folder named ``extract_files``. Tables are opened on demand, so
+    a job needs only those that it reads.
     """
 
     spark: SparkSession
@@ -24,24 +26,28 @@ class InputFolder:
 
     def table(self, name: str) -> DataFrame:
         """Read a table under its declared schema. Columns that it lacks are null."""
-        parquet, csv = self._location(f"{name}.parquet"), self._location(f"{name}.csv")
-        if filesystem.exists(self.spark, parquet):
+        if parquet := self._find(f"{name}.parquet"):
             return self.spark.read.schema(model.SCHEMAS[name]).parquet(parquet)
-        if name in model.SOURCE_COLUMNS and filesystem.exists(self.spark, csv):
+        if name in model.SOURCE_COLUMNS and (csv := self._find(f"{name}.csv")):
             return csv_files.read_extract(self.spark, csv, model.SOURCE_COLUMNS[name])
+        if name == model.FILES and (landing := self._find(name)):
+            return read_landing_folder(self.spark.read, landing)
         raise FileNotFoundError(f"There is no table {name} in {self.folder}.")
 
     def stream(self, name: str, files_per_batch: int = 0) -> DataFrame:
-        """Read a Parquet table as a stream of its files; by default a batch takes all new ones."""
-        reader = self.spark.readStream.schema(model.SCHEMAS[name])
+        """Read a table as a stream of its files; by default a batch takes all new ones."""
+        # Left to itself, Spark ignores a file that is a week older than the newest it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        location = self._location(f"{name}.parquet")
-        if filesystem.is_file(self.spark, location):
-            # A file stream accepts a folder or a pattern, but not the name of one file.
-            location = self._location(f"{{{name}}}.parquet")
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(location)
+        if parquet := self._find(f"{name}.parquet"):
+            if filesystem.is_file(self.spark, parquet):
+                # A file stream accepts a folder or a pattern, but not the name of one file.
+                parquet = filesystem.child(self.folder, f"{{{name}}}.parquet")
+            return reader.schema(model.SCHEMAS[name]).parquet(parquet)
+        if name == model.FILES and (landing := self._find(name)):
+            return read_landing_folder(reader, landing)
+        raise FileNotFoundError(f"There is no table {name} to stream in {self.folder}.")
 
     @property
     def sources(self) -> Sources:
@@ -78,5 +84,6 @@ class InputFolder:
         """Pairs of ids that were compared by hand."""
         return self.table(model.REVIEWS)
 
-    def _location(self, name: str) -> str:
-        return filesystem.child(self.folder, name)
+    def _find(self, name: str) -> str | None:
+        location = filesystem.child(self.folder, name)
+        return location if filesystem.exists(self.spark, location) else None

@@ -11,13 +11,20 @@ from idweave.operators.upserts import KeyedTable
 from idweave.plans import extracts
 from idweave.sources.inputs import InputFolder
 from idweave.sources.outputs import OutputFolder
-from idweave.streaming.runner import upsert_stream
+from idweave.streaming.runner import publish_batches
 
 __all__ = ["stream_delivery_monitor", "stream_batch_completeness"]
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
 
+def _keep_current(totals: DataFrame, keys: list[str], output: OutputFolder, name: str) -> DataFrame:
+    """Upsert the groups that each batch of a streaming aggregation changes into a table."""
+    table = KeyedTable(output, name, totals.schema.toDDL(), keys)
+    publish_batches(totals, output, table.upsert)
+    return table.read()
+
+
 def stream_delivery_monitor(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
 ) -> DataFrame:
@@ -42,8 +49,7 @@ def stream_delivery_monitor(
             F.count("fault").alias("faulty_lines"),
         )
     )
-    output = OutputFolder(spark, output_dir)
-    return upsert_stream(totals, KeyedTable(output, "deliveries", totals.schema.toDDL(), keys))
+    return _keep_current(totals, keys, OutputFolder(spark, output_dir), "deliveries")
 
 
 def stream_batch_completeness(
@@ -61,6 +67,4 @@ def stream_batch_completeness(
         missing.alias("missing_extracts"),
         F.when(F.size(missing) == 0, F.greatest(*first_arrival.values())).alias("completed_at"),
     )
-    output = OutputFolder(spark, output_dir)
-    table = KeyedTable(output, "batches", batches.schema.toDDL(), ["batch_id"])
-    return upsert_stream(batches, table)
+    return _keep_current(batches, ["batch_id"], OutputFolder(spark, output_dir), "batches")

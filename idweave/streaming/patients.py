@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from idweave import model
-from idweave.functions.dates import parse_date
-from idweave.functions.text import blank_to_null
 from idweave.jobs.deliveries import LiveMaster
-from idweave.operators.ranking import first_per_key
-from idweave.operators.similarity import join_many_to_many
 from idweave.operators.upserts import KeyedTable
-from idweave.plans import addresses, consent, duplicates, extracts, resolution
-from idweave.sources import filesystem
+from idweave.plans import addresses, consent, duplicates, extracts
+from idweave.plans.resolution import one_hop_links
 from idweave.sources.inputs import InputFolder
-from idweave.sources.outputs import OutputFolder
+from idweave.sources.outputs import OutputFolder, Run
 from idweave.sources.scratch import stage
-from idweave.streaming.runner import drain, upsert_stream
+from idweave.streaming.runner import drain, publish_batches
 
 __all__ = [
     "stream_patient_master",
@@ -51,42 +46,37 @@ def stream_current_opt_out(
 
     The published table is the state: a batch's best answers compete with the ones in it.
     """
-    tables, key = InputFolder(spark, input_dir), "ipp_canonique"
-    table = KeyedTable(OutputFolder(spark, output_dir), "current_opt_out", _ANSWERS_SCHEMA, [key])
-    links = resolution.one_hop_links(tables.registry)
-    same_id = F.col(key).eqNullSafe(F.col("counted_id"))
-
-    def changes_of(batch: DataFrame) -> DataFrame:
-        counts = (
-            resolution.resolve_reduced(batch.groupBy("ipp").count(), links)
-            .groupBy(F.col(key).alias("counted_id"))
-            .agg(F.sum(F.col("count") * F.col("listings")).alias("answers_seen"))
-        )
-        fresh = stage(consent.current_answers(batch, links).join(counts, same_id))
-        held = table.read().join(fresh.select("counted_id"), same_id, "semi")
-        rivals = held.unionByName(fresh.drop("counted_id"))
-        seen = F.sum("answers_seen").over(Window.partitionBy(key))
-        return first_per_key(rivals.withColumn("answers_seen", seen), [key], consent.ranking())
-
-    answers = tables.stream(model.ANSWERS, files_per_batch)
-    return upsert_stream(answers, table, changes_of).drop("ipp")
+    tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir)
+    table = KeyedTable(output, "current_opt_out", _ANSWERS_SCHEMA, ["ipp_canonique"])
+    links = one_hop_links(tables.registry)
+
+    def write(run: Run, answers: DataFrame) -> None:
+        table.upsert(run, consent.updated_answers(table.read(), answers, links))
+
+    publish_batches(tables.stream(model.ANSWERS, files_per_batch), output, write)
+    return table.read().drop("ipp")
 
 
 def stream_address_dedup(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
 ) -> DataFrame:
-    """Land the address feed as a cleaned, typed table in which a row sent again appears once."""
+    """Land the address feed as a cleaned, typed table in which a row sent again appears once.
+
+    A repeat may come years later, so a state store would have to hold a second copy of the whole
+    table. Each batch is checked against the table itself instead.
+    """
     output = OutputFolder(spark, output_dir)
-    feed = InputFolder(spark, input_dir).stream(model.ADDRESSES, files_per_batch)
-    cleaned = feed.select(
-        "ipp",
-        *[blank_to_null(name).alias(name) for name in (*addresses.PLACE_COLUMNS, "type_adresse")],
-        *[parse_date(name).alias(name) for name in ("date_debut", "date_fin")],
-        addresses.is_open().alias("is_open"),
-    )
-    location = filesystem.child(output.folder, "addresses.parquet")
-    drain(cleaned.dropDuplicates().writeStream.format("parquet").option("path", location), output)
-    return spark.read.schema(cleaned.schema).parquet(location)
+    feed = addresses.typed(InputFolder(spark, input_dir).stream(model.ADDRESSES, files_per_batch))
+
+    def landed() -> DataFrame:
+        return output.read_across(output.runs(), "addresses", feed.schema)
+
+    def write(run: Run, batch: DataFrame) -> None:
+        rows = batch.distinct()
+        run.write("addresses", rows if run.number == 1 else addresses.unseen(landed(), rows))
+
+    publish_batches(feed, output, write)
+    return landed()
 
 
 def stream_duplicate_alerts(
@@ -94,30 +84,20 @@ def stream_duplicate_alerts(
 ) -> DataFrame:
     """Raise an alert when a new id has the surname, given name and birth date of a known patient.
 
-    An alert is written once, and again only if a file with a smaller id turns out to show it.
+    An alert is written once, and amended only if a file with a smaller id turns out to show it.
     """
-    tables, pair = InputFolder(spark, input_dir), ["new_ipp", "known_ipp"]
-    table = KeyedTable(OutputFolder(spark, output_dir), "alerts", _ALERTS_SCHEMA, pair)
-    links = resolution.one_hop_links(tables.registry)
-    known_patients = stage(duplicates.comparable_patients(tables.patients, links))
-    known_ids = stage(tables.patients.select("ipp").union(tables.registry.select("ipp")).distinct())
-
-    def changes_of(files: DataFrame) -> DataFrame:
-        records = extracts.clean_patient_records(files).where("fault is null and ipp is not null")
-        newcomers = (
-            duplicates.with_traits(records)
-            .groupBy("ipp", *duplicates.TRAITS)
-            .agg(F.min("file_id").alias("file_id"))
-            .join(known_ids, "ipp", "anti")
-        )
-        alerts = (
-            join_many_to_many(known_patients, stage(newcomers), duplicates.TRAITS, "ipp_canonique")
-            .where(F.col("ipp") != F.col("ipp_canonique"))
-            .groupBy(F.col("ipp").alias("new_ipp"), F.col("ipp_canonique").alias("known_ipp"))
-            .agg(F.min("file_id").alias("first_file_id"))
-        )
+    tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir)
+    table = KeyedTable(output, "alerts", _ALERTS_SCHEMA, ["new_ipp", "known_ipp"])
+    known = stage(duplicates.comparable_patients(tables.patients, one_hop_links(tables.registry)))
+    known_ids = tables.patients.select("ipp").union(tables.registry.select("ipp"))
+
+    def write(run: Run, files: DataFrame) -> None:
+        records = extracts.clean_patient_records(files).where("fault is null")
+        alerts = duplicates.lookalike_newcomers(records, known_ids, known)
         raised = table.read().withColumnRenamed("first_file_id", "raised_for")
-        is_news = F.isnull("raised_for") | (F.col("first_file_id") < F.col("raised_for"))
-        return alerts.join(raised, pair, "left").where(is_news).drop("raised_for")
+        compared = alerts.join(raised, list(table.keys), "left")
+        news = compared.where("raised_for is null or first_file_id < raised_for")
+        table.upsert(run, news.drop("raised_for"))
 
-    return upsert_stream(tables.stream(model.FILES, files_per_batch), table, changes_of)
+    publish_batches(tables.stream(model.FILES, files_per_batch), output, write)
+    return table.read()

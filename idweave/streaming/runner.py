@@ -7,9 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from idweave.operators.upserts import KeyedTable
 from idweave.sources import filesystem
-from idweave.sources.outputs import OutputFolder, PublicationError
+from idweave.sources.outputs import OutputFolder, PublicationError, Run
 
 
 def drain(writer: DataStreamWriter, output: OutputFolder) -> None:
@@ -22,27 +21,23 @@ def drain(writer: DataStreamWriter, output: OutputFolder) -> None:
         query.stop()
 
 
-def upsert_stream(
-    stream: DataFrame,
-    table: KeyedTable,
-    changes_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> DataFrame:
-    """Drain the stream, upserting the changes of each batch into the table, and return the table.
+def publish_batches(
+    stream: DataFrame, output: OutputFolder, write: Callable[[Run, DataFrame], None]
+) -> None:
+    """Drain the stream, publishing whatever ``write`` makes of batch n as run n + 1.
 
-    Batch n is published as run n + 1. After a stop Spark may deliver its last batch again, which
-    is recognised by its run being there.
+    After a stop Spark may deliver its last batch again, which is recognised by its run being there.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        published = table.output.last_run_number()
+        published = output.last_run_number()
         if published == batch_id:
-            with table.output.new_run() as run:
-                table.upsert(run, changes_of(batch))
+            with output.new_run() as run:
+                write(run, batch)
         elif published == batch_id + 1:
             # Spark commits the state of an aggregation only if its output is consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            raise PublicationError(f"The checkpoint in {table.output.folder} is not of its runs.")
+            raise PublicationError(f"The checkpoint in {output.folder} does not match its runs.")
 
-    drain(stream.writeStream.outputMode("update").foreachBatch(publish), table.output)
-    return table.read()
+    drain(stream.writeStream.outputMode("update").foreachBatch(publish), output)
