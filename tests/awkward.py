@@ -157,7 +157,7 @@ def awkward_tables(seed: int, hot_id: str = model.CATCH_ALL_ID) -> dict[str, lis
         model.PATIENTS: patients + in_chains,
         model.REGISTRY: _rows(rng, model.REGISTRY, 220, None) + _chains(),
         model.ADDRESSES: _rows(rng, model.ADDRESSES, 900, hot_id),
-        model.ANSWERS: _rows(rng, model.ANSWERS, 700, hot_id),
+        model.ANSWERS: _rows(rng, model.ANSWERS, 700, hot_id) + [("aaa", "oui", None)],
         model.FILES: _files(rng, patients, hot_id),
         model.REVIEWS: reviews,
     }

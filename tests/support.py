@@ -7,10 +7,12 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from idweave import model
 from idweave.specs import specification
@@ -131,3 +133,16 @@ def settings(spark, values: Mapping[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def executed_plan(rows) -> str:
+    """The physical plan of a DataFrame as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stopping_before_publication():
+    """Expect the block to fail at the last moment of a run, when all its tables are written."""
+    stop = mock.patch("idweave.sources.filesystem.create_marker", side_effect=OSError("stopped"))
+    with stop, pytest.raises(Exception, match="stopped"):
+        yield
