@@ -51,11 +51,16 @@ def decode_content(content: ColumnOrName, encoding: ColumnOrName) -> Column:
     )
 
 
+def may_be_garbled(text: Column) -> Column:
+    """A quick test that every text with a garbled part passes, and hardly any other."""
+    return ~is_ascii(text) & text.rlike(_MISREAD_START)
+
+
 def _reread_as_utf8(text: Column) -> Column:
     """The other text that the Windows-1252 bytes of this one spell in UTF-8, or null."""
     as_latin1 = _WINDOWS_EXTRAS.encode(WINDOWS_1252).decode(_LATIN1)
     content = F.encode(F.translate(text, _WINDOWS_EXTRAS, as_latin1), _LATIN1)
-    suspect = text.rlike(_MISREAD_START) & matches(text, _WINDOWS_TEXT)
+    suspect = may_be_garbled(text) & matches(text, _WINDOWS_TEXT)
     return F.when(suspect, F.try_validate_utf8(content.cast("string")))
 
 
@@ -76,5 +81,4 @@ def mojibake_repair(text: ColumnOrName) -> Column:
 
     # Every repair at least halves the number of non-ASCII characters.
     attempts = F.sequence(F.lit(1), F.ceil(F.log2(F.length(text))))
-    suspect = ~is_ascii(text) & text.rlike(_MISREAD_START)
-    return F.when(suspect, F.aggregate(attempts, F.array(text), repair_again, outcome))
+    return F.when(may_be_garbled(text), F.aggregate(attempts, F.array(text), repair_again, outcome))

@@ -43,7 +43,9 @@ class KeyedTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         changes = changes.withColumn(_RUN_NUMBER, F.lit(run.number))
         snapshot_runs, change_runs = self._live_runs()
-        if len(change_runs) < self.max_change_sets:
+        if not snapshot_runs:
+            self.replace(run, changes.where(~F.col(DELETED)).drop(DELETED, _RUN_NUMBER))
+        elif len(change_runs) < self.max_change_sets:
             run.write(self._changes_name, changes)
         else:
             snapshot, earlier = self._parts(snapshot_runs, change_runs)

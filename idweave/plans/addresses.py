@@ -143,7 +143,7 @@ def period_breaks(addresses: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def history(patient_ids: DataFrame, addresses: DataFrame, links: DataFrame) -> DataFrame:
-    """Each patient's distinct, cleaned addresses. An end before its start is dropped."""
+    """Each patient's cleaned addresses, repeats included. An end before its start is dropped."""
     rows = compute_once(
         attach_to(patient_ids, addresses, links),
         **{name: blank_to_null(source) for source, name in PLACE_COLUMNS.items()},
@@ -151,16 +151,12 @@ def history(patient_ids: DataFrame, addresses: DataFrame, links: DataFrame) -> D
         stated_end=parse_date("date_fin"),
     )
     reversed_period = F.col("stated_end") < F.col("period_start")
-    return (
-        rows.dropna(how="all", subset=list(PLACE_COLUMNS.values()))
-        .select(
-            "ipp_canonique",
-            F.when(is_open(), HOME).otherwise("old").alias("address_use"),
-            *PLACE_COLUMNS.values(),
-            "period_start",
-            F.when(reversed_period, None).otherwise(F.col("stated_end")).alias("period_end"),
-        )
-        .distinct()
+    return rows.dropna(how="all", subset=list(PLACE_COLUMNS.values())).select(
+        "ipp_canonique",
+        F.when(is_open(), HOME).otherwise("old").alias("address_use"),
+        *PLACE_COLUMNS.values(),
+        "period_start",
+        F.when(reversed_period, None).otherwise(F.col("stated_end")).alias("period_end"),
     )
 
 
@@ -173,8 +169,8 @@ def history_order() -> list[Column]:
 
 
 def numbered_history(patient_ids: DataFrame, addresses: DataFrame, links: DataFrame) -> DataFrame:
-    """:func:`history` with ``address_no`` counting each patient's addresses from 1."""
-    rows = history(patient_ids, addresses, links)
+    """The distinct rows of :func:`history`, with ``address_no`` counting each patient's from 1."""
+    rows = history(patient_ids, addresses, links).distinct()
     numbered = number_rows(rows, ["ipp_canonique"], history_order(), "address_no")
     return numbered.select("ipp_canonique", "address_no", *rows.columns[1:])
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.arrays import labels_where
 from idweave.functions.postal import postcode_key
 from idweave.operators.ranking import first_per_key, number_rows
-from idweave.operators.skew import lookup_join, with_group_totals
+from idweave.operators.skew import lookup_join
 from idweave.plans import duplicates, evidence, resolution
 from idweave.sources import filesystem
 from idweave.sources.outputs import Run
@@ -27,35 +28,35 @@ _PROBABILITY_DIGITS = 6
 _CANDIDATE_SIMILARITY = 0.7
 
 
-def _assembled(featured: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(evidence.FEATURES), outputCol="features").transform(
-        featured
-    )
-
-
 @dataclass(frozen=True)
 class Matcher:
     """A logistic regression on the evidence. Without a model every pair gets one half."""
 
-    model: GeneralizedLinearRegressionModel | None
+    model: PipelineModel | None
 
     @classmethod
     def train(cls, featured_reviews: DataFrame) -> Matcher:
         """Learn from the decided reviews, if both verdicts occur among them."""
-        decided = featured_reviews.where(F.isnotnull("same_person"))
-        if not decided.agg(F.min("same_person") != F.max("same_person")).first()[0]:
+        decided = featured_reviews.where(F.isnotnull("same_person")).withColumn(
+            "label", F.col("same_person").cast("double")
+        )
+        varies = decided.agg(
+            *[(F.min(name) != F.max(name)).alias(name) for name in ("label", *evidence.FEATURES)]
+        ).first()
+        if not varies["label"]:
             return cls(None)
-        # Newton steps take under ten passes over the reviews, a tenth of what L-BFGS needs.
+        # A constant feature teaches nothing and would make the equations singular.
+        features = [name for name in evidence.FEATURES if varies[name]]
+        # With so few features, Newton steps need far fewer passes over the reviews than L-BFGS.
         regression = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY)
-        labelled = decided.withColumn("label", F.col("same_person").cast("double"))
-        return cls(regression.fit(_assembled(labelled)))
+        assembler = VectorAssembler(inputCols=features, outputCol="features")
+        return cls(Pipeline(stages=[assembler, regression]).fit(decided))
 
     @classmethod
     def load(cls, run: Run) -> Matcher:
         """The matcher that a run saved."""
         location = run.location("matcher", "model")
-        saved = filesystem.exists(run.spark, location)
-        return cls(GeneralizedLinearRegressionModel.load(location) if saved else None)
+        return cls(PipelineModel.load(location) if filesystem.exists(run.spark, location) else None)
 
     def save(self, run: Run) -> None:
         """Keep the model with the run, for scoring other pairs later."""
@@ -65,7 +66,7 @@ class Matcher:
     def score(self, featured: DataFrame) -> DataFrame:
         """Add ``match_probability`` and ``predicted_same`` to pairs that have their features."""
         if self.model:
-            predicted = self.model.transform(_assembled(featured))
+            predicted = self.model.transform(featured)
         else:
             predicted = featured.withColumn("prediction", F.lit(0.5))
         probability = F.round("prediction", _PROBABILITY_DIGITS)

@@ -2,45 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idweave.functions.encoding import mojibake_repair
+from idweave.functions.arrays import text_array
+from idweave.functions.encoding import may_be_garbled, mojibake_repair
 from idweave.model import SOURCE_COLUMNS, Sources
-from idweave.operators.frames import compute_once, union_all
+from idweave.operators.frames import union_all
 
 
 def repair_table(table: str, rows: DataFrame) -> DataFrame:
     """All rows with their values repaired, plus ``corrected`` and the list of ``corrections``."""
     columns = SOURCE_COLUMNS[table]
-    repairs = F.struct(*[mojibake_repair(column).alias(column) for column in columns])
-    repair = {column: F.col("repairs")[column] for column in columns}
-    corrections = [
-        F.when(
-            repair[column].isNotNull(),
-            F.struct(
-                F.lit(column).alias("column_name"),
-                "ipp",
-                F.col(column).alias("original"),
-                repair[column]["repaired"].alias("repaired"),
-                repair[column]["passes"].alias("passes"),
-            ),
-        )
-        for column in columns
-    ]
-    corrected = F.coalesce(*repair.values()).isNotNull()
-    return (
-        compute_once(rows, repairs=repairs)
-        .withColumns(
-            {
-                **{column: F.coalesce(repair[column]["repaired"], column) for column in columns},
-                "corrected": corrected,
-                "corrections": F.when(corrected, F.array_compact(F.array(*corrections))),
-            }
-        )
-        .drop("repairs")
+    # Nearly all rows are sound, so one quick test of the whole row comes before any of its values.
+    attempts = F.when(
+        may_be_garbled(F.concat_ws(" ", *columns)), F.transform(F.array(*columns), mojibake_repair)
     )
 
+    def correction(repair: Column, position: Column) -> Column:
+        details = F.struct(
+            text_array(columns)[position].alias("column_name"),
+            "ipp",
+            F.array(*columns)[position].alias("original"),
+            repair["repaired"].alias("repaired"),
+            repair["passes"].alias("passes"),
+        )
+        return F.when(repair.isNotNull(), details)
+
+    repairs = F.col("repairs")
+    outcome = {
+        **{name: F.coalesce(repairs[at]["repaired"], name) for at, name in enumerate(columns)},
+        "corrected": F.exists(repairs, F.isnotnull).eqNullSafe(True),
+        "corrections": F.array_compact(F.transform(repairs, correction)),
+    }
+    return rows.withColumn("repairs", attempts).withColumns(outcome).drop("repairs")
+
 
 def repair_sources(sources: Sources) -> Sources:
     """:func:`repair_table` for all four extracts."""
@@ -49,8 +45,10 @@ def repair_sources(sources: Sources) -> Sources:
 
 def trace(repaired: Sources) -> DataFrame:
     """One row per corrected value, under the id that its row had before any repair."""
+    # Given the bare column, Catalyst would add a filter that repeats all the repairs.
+    corrections = F.coalesce("corrections", F.array())
     return union_all(
-        rows.where("corrected").select(F.lit(table).alias("source_table"), F.inline("corrections"))
+        rows.select(F.lit(table).alias("source_table"), F.inline(corrections))
         for table, rows in repaired.by_name().items()
     )
 

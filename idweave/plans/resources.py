@@ -69,9 +69,9 @@ def identifiers(patient_ids: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def _element_list(rows: DataFrame, name: str, order: list[Column], element: Column) -> DataFrame:
-    """Gather each patient's elements into one ordered array, as a resource has to hold them."""
+    """Gather each patient's distinct elements into the ordered array that its resource holds."""
     ranked = F.struct(F.struct(*order).alias("order"), element.alias("element"))
-    elements = F.sort_array(F.collect_list(ranked))["element"]
+    elements = F.sort_array(F.collect_set(ranked))["element"]
     return rows.groupBy("ipp_canonique").agg(elements.alias(name))
 
 

@@ -115,6 +115,8 @@ class OutputFolder:
 
     def read_across(self, runs: Sequence[Run], table: str, schema: StructType | str) -> DataFrame:
         """The rows that the given runs added to a table; none if there is no run."""
+        if not runs:
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*[run.location(table) for run in runs])
 
     def _run_named(self, name: str) -> Run:

@@ -133,4 +133,4 @@ def test_a_keyed_table_follows_its_changes_across_snapshots(spark, tmp_path):
         for key, value, deleted in changes:
             expected[key] = None if deleted else value
         assert bag(table.read()) == Counter(row for row in expected.items() if row[1] is not None)
-    assert [run.number for run in output.runs() if run.has("rows")] == [3, 6]
+    assert [run.number for run in output.runs() if run.has("rows")] == [1, 4, 7]
