@@ -12,7 +12,7 @@ from idweave.operators.upserts import DELETED, KeyedTable
 from idweave.plans import deliveries, extracts, master, versions
 from idweave.sources.inputs import InputFolder
 from idweave.sources.outputs import OutputFolder
-from idweave.sources.scratch import cached, stage
+from idweave.sources.scratch import cached, scratch_scope, stage
 
 __all__ = [
     "source_upsert",
@@ -43,23 +43,28 @@ class LiveMaster:
         earlier_runs = self._output.runs()[1:]
         applied = self._output.read_across(earlier_runs, "applied_files", "file_id bigint")
         new_files = extracts.pending_files(files, applied)
-        if new_files is None:
-            return
-        with self._output.new_run() as run:
-            with cached(extracts.parse_lines(new_files)) as lines:
-                tables = {
-                    "applied_files": new_files.drop("content"),
-                    "records": deliveries.accepted_records(lines),
-                    "quarantine": deliveries.quarantined_lines(lines),
-                }
-                new_records = run.write_all(tables)["records"]
-            records = new_records.unionByName(
-                self._output.read_across(earlier_runs, "records", deliveries.RECORD_SCHEMA)
-            )
-            scope = deliveries.scope_of(new_records, records, self._base.registry)
-            rebuilt = deliveries.patients_after(scope, self._base, records)
-            changes = scope.patients.join(rebuilt, "ipp_canonique", "left")
-            self.patients.upsert(run, changes.withColumn(DELETED, F.isnull("patient_fhir_json")))
+        if new_files is not None:
+            earlier = self._output.read_across(earlier_runs, "records", deliveries.RECORD_SCHEMA)
+            with scratch_scope(), self._output.new_run() as run:
+                self._rebuild(run, self._land(run, new_files), earlier)
+
+    @staticmethod
+    def _land(run: Run, files: DataFrame) -> DataFrame:
+        """Write what the files hold into the run, and return their accepted records."""
+        with cached(extracts.parse_lines(files)) as lines:
+            tables = {
+                "applied_files": files.drop("content"),
+                "records": deliveries.accepted_records(lines),
+                "quarantine": deliveries.quarantined_lines(lines),
+            }
+            return run.write_all(tables)["records"]
+
+    def _rebuild(self, run: Run, new_records: DataFrame, earlier_records: DataFrame) -> None:
+        records = earlier_records.unionByName(new_records)
+        scope = deliveries.scope_of(new_records, records, self._base.registry)
+        rebuilt = deliveries.patients_after(scope, self._base, records)
+        changes = scope.patients.join(rebuilt, "ipp_canonique", "left")
+        self.patients.upsert(run, changes.withColumn(DELETED, F.isnull("patient_fhir_json")))
 
 
 def live_patient_table(output: OutputFolder) -> KeyedTable:

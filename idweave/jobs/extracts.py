@@ -105,6 +105,7 @@ def extract_load_ledger(
         with output.new_run() as run:
             copies = extracts.first_copies(new_files, handled)
             resent = copies.where(F.col("file_id") != F.col("first_file_id"))
-            loaded = run.write("raw_records", _raw_records(new_files.join(resent, "file_id", "anti")))
+            first_sent = new_files.join(resent, "file_id", "anti")
+            loaded = run.write("raw_records", _raw_records(first_sent))
             run.write("ledger", extracts.ledger_entries(copies, loaded))
     return ledger().select("file_id", "outcome", "first_file_id", "records_loaded")

@@ -41,7 +41,7 @@ def number_rows(
 def _number_by_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:
-    """Sort a few large groups across tasks and shift each task's positions by what precedes them."""
+    """Sort a few large groups across tasks, then shift each task's positions into place."""
     marks = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     # The bounds of the ranges come from a sample, so they are fixed before anything is counted.
     ranged = stage(rows.orderBy(*keys, *order).withColumns(marks))

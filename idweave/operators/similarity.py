@@ -15,6 +15,7 @@ from idweave.sources.scratch import stage
 # In a many-to-many join the work grows with the square of a key's rows, so slices are small.
 _PAIRING_SLICE_ROWS = 500
 
+_SUMMARY_WORDS = 2
 _FLOAT_SLACK = 1e-9
 
 
@@ -71,20 +72,23 @@ def jaccard_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.03) ->
     """
     sets = stage(sets)
     sign = minhash.signer(threshold, miss_rate, minhash.signature_width(sets.count()))
-    hashes = F.transform("items", lambda item: F.xxhash64(item))
+    hashes = F.col("hashes")
     signed = stage(
-        sets.select(
+        sets.withColumn("hashes", F.transform("items", lambda item: F.xxhash64(item))).select(
             "id",
             F.size("items").alias("size"),
-            _bit_summary(hashes).alias("summary"),
+            *[_bit_summary(hashes, word).alias(f"bits{word}") for word in range(_SUMMARY_WORDS)],
             sign(hashes).alias("signatures"),
         )
     )
 
-    # Two 64-bit summaries differ in no more bits than their sets differ in items, which rules
+    # Two bit summaries differ in no more bits than their sets differ in items, which rules
     # out most chance collisions before anything is shuffled again.
     may_differ = (F.col("a.size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold))
-    differing_bits = F.bit_count(F.col("a.summary").bitwiseXOR(F.col("b.summary")))
+    differing_bits = sum(
+        F.bit_count(F.col(f"a.bits{word}").bitwiseXOR(F.col(f"b.bits{word}")))
+        for word in range(_SUMMARY_WORDS)
+    )
     candidates = (
         pairs_sharing_a_signature(signed)
         .where(differing_bits <= may_differ + _FLOAT_SLACK)
@@ -101,11 +105,12 @@ def jaccard_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.03) ->
     return verified.where(F.col("similarity") >= threshold).select("a", "b", "similarity")
 
 
-def _bit_summary(hashes: Column) -> Column:
-    """A 64-bit number in which each item sets one bit."""
+def _bit_summary(hashes: Column, word: int) -> Column:
+    """One 64-bit word of a bit field in which each item sets one bit."""
 
     def set_bit(bits: Column, item: Column) -> Column:
-        position = F.pmod(item, F.lit(64)).cast("int")
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+        position = F.pmod(item, F.lit(64 * _SUMMARY_WORDS)).cast("int") - 64 * word
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+        return F.when(position.between(0, 63), bits.bitwiseOR(bit)).otherwise(bits)
 
     return F.aggregate(hashes, F.lit(0).cast("bigint"), set_bit)

@@ -61,7 +61,7 @@ def _dated(addresses: DataFrame) -> DataFrame:
 
 
 def _ranking() -> list[Column]:
-    return [F.desc_nulls_last("start"), F.desc("adresse_json")]
+    return [F.desc_nulls_last("start"), F.desc("adresse_json"), F.col("ipp")]
 
 
 def choose_current(addresses_with_json: DataFrame, links: DataFrame) -> DataFrame:

@@ -40,15 +40,19 @@ class TraitGroups(NamedTuple):
     members: DataFrame
 
 
+def trait_columns() -> dict[str, Column]:
+    """The traits of a cleaned row. The placeholder is no birth date."""
+    return {
+        "family_key": letters_key("nom_naissance_norm"),
+        "given_key": first_given_key("prenoms_norm"),
+        "birth_date": F.when(identities.has_real_birth_date(), F.col("date_naissance_norm")),
+    }
+
+
 def with_traits(cleaned: DataFrame) -> DataFrame:
     """Add the traits to cleaned rows, leaving out the rows that lack one."""
-    rows = compute_once(
-        cleaned.where(identities.has_real_birth_date()),
-        family_key=letters_key("nom_naissance_norm"),
-        given_key=first_given_key("prenoms_norm"),
-        birth_date=F.col("date_naissance_norm"),
-    )
-    return rows.where(~is_blank("family_key") & ~is_blank("given_key"))
+    rows = compute_once(cleaned, **trait_columns())
+    return rows.where(~is_blank("family_key") & ~is_blank("given_key") & F.isnotnull("birth_date"))
 
 
 def comparable_patients(patients: DataFrame, links: DataFrame) -> DataFrame:
@@ -162,7 +166,7 @@ def similar_pairs(grouped: TraitGroups, threshold: float) -> DataFrame:
 
 
 def lookalike_newcomers(records: DataFrame, known_ids: DataFrame, known: DataFrame) -> DataFrame:
-    """Pair the ids of cleaned records that are not yet known with known patients of equal traits."""
+    """Pair the unknown ids among cleaned records with the known patients of equal traits."""
     stated = stage(
         with_traits(records.where(F.isnotnull("ipp")))
         .groupBy("ipp", *TRAITS)

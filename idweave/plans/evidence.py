@@ -90,7 +90,8 @@ def with_features(pairs: DataFrame, patients: DataFrame, addresses: DataFrame) -
     """Add the :data:`FEATURES` to every row with ``ipp_a`` and ``ipp_b``; 0 without evidence."""
     pairs = stage(pairs.withColumn("pair", F.monotonically_increasing_id()))
     ids = pairs.select(F.explode(F.array("ipp_a", "ipp_b")).alias("ipp")).distinct()
-    known = stage(facts(*[lookup_join(t, ids, ["ipp"], "left_semi") for t in (patients, addresses)]))
+    rows = [lookup_join(table, ids, ["ipp"], "left_semi") for table in (patients, addresses)]
+    known = stage(facts(*rows))
 
     profiles = _profiles(known)
     profiled = pairs

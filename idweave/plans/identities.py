@@ -33,9 +33,14 @@ RANKED_FIELDS = ("ended", *CLEAN_FIELDS, *_KEPT_RAW)
 
 def clean(patients: DataFrame) -> DataFrame:
     """Add the cleaned fields to every row. Nothing is imputed and no value raises an error."""
-    rules = (upper_trimmed, flatten_given_names, parse_date, fhir_gender, parse_date)
     return patients.withColumns(
-        {field: rule(source) for field, rule, source in zip(CLEAN_FIELDS, rules, CLEANED_COLUMNS)}
+        {
+            "nom_naissance_norm": upper_trimmed("nom_naissance"),
+            "prenoms_norm": flatten_given_names("prenoms"),
+            "date_naissance_norm": parse_date("date_naissance"),
+            "gender_fhir": fhir_gender("sexe"),
+            "date_deces_norm": parse_date("date_deces"),
+        }
     )
 
 
@@ -148,7 +153,8 @@ def disagreements(patients: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("distinct_values"))
         .where(F.col("distinct_values") > 1)
     )
-    kept = [F.when(F.col("field_name") == name, F.col(name).cast("string")) for name in CLEAN_FIELDS]
+    field_name = F.col("field_name")
+    kept = [F.when(field_name == name, F.col(name).cast("string")) for name in CLEAN_FIELDS]
     return contested.join(identified_records(patients, links), "ipp_canonique").select(
         *contested.columns, F.coalesce(*kept).alias("kept_value")
     )

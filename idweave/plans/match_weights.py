@@ -84,7 +84,9 @@ def fit(counts: Mapping[Pattern, int], iterations: int) -> Weights:
     return Weights(m, u, share)
 
 
-def learn_weights(comparable: DataFrame, current_addresses: DataFrame, iterations: int) -> DataFrame:
+def learn_weights(
+    comparable: DataFrame, current_addresses: DataFrame, iterations: int
+) -> DataFrame:
     """The weights of the four fields over all pairs of patients born on the same day."""
     rows = comparable.join(current_addresses, "ipp_canonique", "left").withColumns(
         {

@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.arrays import labels_where
-from idweave.functions.postal import postcode_key
 from idweave.operators.ranking import first_per_key, number_rows
 from idweave.operators.skew import lookup_join
-from idweave.plans import duplicates, evidence, resolution
+from idweave.plans import evidence, resolution
+from idweave.plans.candidates import candidate_pairs
 from idweave.sources import filesystem
 from idweave.sources.outputs import Run
-from idweave.sources.scratch import stage
 
 # A light penalty keeps the weights finite when a feature separates the verdicts perfectly.
 _PENALTY = 0.001
@@ -25,8 +24,6 @@ _PENALTY = 0.001
 # Enough to rank by, and few enough to hide the order in which partial sums were added up.
 _PROBABILITY_DIGITS = 6
 
-_CANDIDATE_SIMILARITY = 0.7
-
 
 @dataclass(frozen=True)
 class Matcher:
@@ -101,44 +98,6 @@ def evaluate(scored_reviews: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(patients: DataFrame, addresses: DataFrame, links: DataFrame) -> DataFrame:
-    """The distinct pairs of consolidated patients that are worth scoring, ``ipp_a < ipp_b``.
-
-    A patient is paired with the first patient of each group of equal, near or similar traits, its
-    own included. As that one may be a mere namesake, it is also paired with the group's first
-    patient at each postcode where it has lived. So n copies of one identity give the n - 1 merges
-    that it takes to unite them, not all their pairs.
-    """
-    grouped = duplicates.trait_groups(duplicates.comparable_patients(patients, links))
-    group_pairs = (
-        duplicates.near_groups(grouped.groups)
-        .select("a", "b")
-        .union(duplicates.similar_groups(grouped.groups, _CANDIDATE_SIMILARITY).select("a", "b"))
-        .union(grouped.groups.where("group_size > 1").select("group_id", "group_id"))
-    )
-    both_ways = F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))
-    related = stage(
-        group_pairs.select(F.explode(both_ways).alias("ends")).select(
-            F.col("ends")[0].alias("group_id"), F.col("ends")[1].alias("related_id")
-        )
-    )
-
-    members = lookup_join(grouped.members, related, ["group_id"], "left_semi")
-    members = stage(members.select("group_id", "ipp_canonique"))
-    homes = resolution.attach_to(members, addresses, links).select(
-        *members.columns, postcode_key("code_postal").alias("place")
-    )
-    anywhere = members.withColumn("place", F.lit(""))
-    residents = stage(homes.dropna().distinct().union(anywhere))
-    firsts = residents.groupBy(F.col("group_id").alias("related_id"), "place").agg(
-        F.min("ipp_canonique").alias("first")
-    )
-    pairs = lookup_join(lookup_join(residents, related, ["group_id"]), firsts, ["related_id", "place"])
-    ends = ("ipp_canonique", "first")
-    ordered = pairs.select(F.least(*ends).alias("ipp_a"), F.greatest(*ends).alias("ipp_b"))
-    return ordered.where("ipp_a < ipp_b").distinct()
-
-
 def _latest_verdicts(reviews: DataFrame) -> DataFrame:
     """The last decided review of each pair of ids, with ``ipp_a <= ipp_b``."""
     ordered = reviews.where(F.isnotnull("same_person")).withColumns(

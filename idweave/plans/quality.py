@@ -184,7 +184,7 @@ def orphan_ids(sources: Sources) -> DataFrame:
 
 
 def date_order_anomalies(sources: Sources) -> DataFrame:
-    """For each patient, how many rows put birth, death, moves and answers in an impossible order."""
+    """How many of a patient's rows put birth, death, moves and answers in an impossible order."""
     links = resolution.one_hop_links(sources.registry)
     born, died = F.col("date_naissance_norm"), F.col("date_deces_norm")
     lives = stage(

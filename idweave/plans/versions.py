@@ -42,7 +42,7 @@ def document_versions(patients: DataFrame, registry: DataFrame, records: DataFra
 
 
 def _resolved_spans(patients: DataFrame, registry: DataFrame) -> DataFrame:
-    """For each id and span in which neither its rows nor its links change, its best row resolved."""
+    """Each id's best row, resolved, for every span in which its rows and links stay the same."""
     best = resolution.best_per_source_id(
         identities.candidates(patients), identities.ranking(), per=["since"]
     )

@@ -5,6 +5,8 @@ They go through Hadoop's file system layer, so a location can be anything that S
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -44,10 +46,16 @@ def create_marker(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed again when this application ends."""
-    filesystem, path = _locate(spark, folder)
-    if filesystem.exists(path):
-        raise FileExistsError(folder)
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
+class TemporaryFolder:
+    """A new folder with a random name. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = child(parent, f"idweave-{uuid.uuid4().hex}")
+        self._filesystem, self._path = _locate(spark, self.location)
+        self._filesystem.mkdirs(self._path)
+        self._filesystem.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written into it."""
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)

@@ -83,7 +83,8 @@ class OutputFolder:
     def runs(self) -> list[Run]:
         """The published runs, oldest first."""
         names = filesystem.list_names(self.spark, self._markers)
-        return sorted(map(self._run_named, names), key=lambda run: run.number)
+        runs = [self._run_named(name) for name in names if name.startswith("run-")]
+        return sorted(runs, key=lambda run: run.number)
 
     def current(self) -> Run:
         """The last published run."""

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idweave.sources import filesystem
+from idweave.sources.filesystem import TemporaryFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("staged_in_scope")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -28,9 +30,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts as long as the application."""
-    folder = filesystem.child(_shared_folder(spark), f"idweave-{uuid.uuid4().hex}")
-    filesystem.create_temporary_folder(spark, folder)
-    return folder
+    return TemporaryFolder(spark, _shared_folder(spark)).location
 
 
 def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -41,11 +41,26 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     on which the choice between broadcasting and shuffling rests.
     """
     spark = rows.sparkSession
-    location = filesystem.child(scratch_folder(spark), "rows")
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    _staged_in_scope.get([]).append(folder)
+    location = child(folder.location, "rows")
     rows.write.parquet(location, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables staged in the block when it ends, lest a long job pile them up."""
+    folders: list[TemporaryFolder] = []
+    outer_scope = _staged_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer_scope)
+        for folder in folders:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once for several writes. Lost blocks are recomputed from their lineage."""

@@ -1,6 +1,7 @@
 """Streaming entry points.
 
-Each reads a table as a stream of the Parquet files added to it, works through all that have
-arrived, and returns its published table. Started again on the same output folder, it carries on
-from its checkpoint. There is no watermark anywhere: a row counts however late it comes.
+Each reads a table as a stream of the files added to it, works through all that have arrived, and
+returns its published table. With ``poll_seconds`` it keeps running instead. Started again on the
+same output folder, it carries on from its checkpoint. There is no watermark anywhere: a row counts
+however late it comes.
 """

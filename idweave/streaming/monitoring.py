@@ -11,22 +11,27 @@ from idweave.operators.upserts import KeyedTable
 from idweave.plans import extracts
 from idweave.sources.inputs import InputFolder
 from idweave.sources.outputs import OutputFolder
-from idweave.streaming.runner import publish_batches
+from idweave.streaming.runner import StreamRunner
 
 __all__ = ["stream_delivery_monitor", "stream_batch_completeness"]
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
 
-def _keep_current(totals: DataFrame, keys: list[str], output: OutputFolder, name: str) -> DataFrame:
+def _keep_current(totals: DataFrame, keys: list[str], runner: StreamRunner, name: str) -> DataFrame:
     """Upsert the groups that each batch of a streaming aggregation changes into a table."""
-    table = KeyedTable(output, name, totals.schema.toDDL(), keys)
-    publish_batches(totals, output, table.upsert)
+    table = KeyedTable(runner.output, name, totals.schema.toDDL(), keys)
+    runner.publish_batches(totals, table.upsert)
     return table.read()
 
 
 def stream_delivery_monitor(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = 0,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep totals of files, late files, bytes, records and faults per day, site and extract.
 
@@ -49,11 +54,17 @@ def stream_delivery_monitor(
             F.count("fault").alias("faulty_lines"),
         )
     )
-    return _keep_current(totals, keys, OutputFolder(spark, output_dir), "deliveries")
+    runner = StreamRunner(OutputFolder(spark, output_dir), poll_seconds)
+    return _keep_current(totals, keys, runner, "deliveries")
 
 
 def stream_batch_completeness(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = 0,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Tell which extracts each extraction still lacks, or when the last of the four arrived."""
     files = InputFolder(spark, input_dir).stream(model.FILES, files_per_batch)
@@ -67,4 +78,5 @@ def stream_batch_completeness(
         missing.alias("missing_extracts"),
         F.when(F.size(missing) == 0, F.greatest(*first_arrival.values())).alias("completed_at"),
     )
-    return _keep_current(batches, ["batch_id"], OutputFolder(spark, output_dir), "batches")
+    runner = StreamRunner(OutputFolder(spark, output_dir), poll_seconds)
+    return _keep_current(batches, ["batch_id"], runner, "batches")

@@ -12,7 +12,7 @@ from idweave.plans.resolution import one_hop_links
 from idweave.sources.inputs import InputFolder
 from idweave.sources.outputs import OutputFolder, Run
 from idweave.sources.scratch import stage
-from idweave.streaming.runner import drain, publish_batches
+from idweave.streaming.runner import StreamRunner
 
 __all__ = [
     "stream_patient_master",
@@ -29,18 +29,28 @@ _ALERTS_SCHEMA = "new_ipp string, known_ipp string, first_file_id bigint"
 
 
 def stream_patient_master(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = 0,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep the published patient table current as files land, merges and late files included."""
     tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir)
     live = LiveMaster(tables.sources, output)
     files = tables.stream(model.FILES, files_per_batch)
-    drain(files.writeStream.foreachBatch(lambda batch, _: live.apply(batch)), output)
+    StreamRunner(output, poll_seconds).for_each_batch(files, lambda batch, _: live.apply(batch))
     return live.patients.read()
 
 
 def stream_current_opt_out(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = 0,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep each patient's latest answer current, so that an objection takes effect at once.
 
@@ -53,12 +63,18 @@ def stream_current_opt_out(
     def write(run: Run, answers: DataFrame) -> None:
         table.upsert(run, consent.updated_answers(table.read(), answers, links))
 
-    publish_batches(tables.stream(model.ANSWERS, files_per_batch), output, write)
+    feed = tables.stream(model.ANSWERS, files_per_batch)
+    StreamRunner(output, poll_seconds).publish_batches(feed, write)
     return table.read().drop("ipp")
 
 
 def stream_address_dedup(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = 0,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Land the address feed as a cleaned, typed table in which a row sent again appears once.
 
@@ -75,12 +91,17 @@ def stream_address_dedup(
         rows = batch.distinct()
         run.write("addresses", rows if run.number == 1 else addresses.unseen(landed(), rows))
 
-    publish_batches(feed, output, write)
+    StreamRunner(output, poll_seconds).publish_batches(feed, write)
     return landed()
 
 
 def stream_duplicate_alerts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = 0,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Raise an alert when a new id has the surname, given name and birth date of a known patient.
 
@@ -99,5 +120,6 @@ def stream_duplicate_alerts(
         news = compared.where("raised_for is null or first_file_id < raised_for")
         table.upsert(run, news.drop("raised_for"))
 
-    publish_batches(tables.stream(model.FILES, files_per_batch), output, write)
+    feed = tables.stream(model.FILES, files_per_batch)
+    StreamRunner(output, poll_seconds).publish_batches(feed, write)
     return table.read()

@@ -3,41 +3,51 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from idweave.sources import filesystem
 from idweave.sources.outputs import OutputFolder, PublicationError, Run
+from idweave.sources.scratch import scratch_scope
 
 
-def drain(writer: DataStreamWriter, output: OutputFolder) -> None:
-    """Process everything that has arrived, then stop. The checkpoint lives beside the output."""
-    checkpoint = filesystem.child(output.folder, "_checkpoint")
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+@dataclass(frozen=True)
+class StreamRunner:
+    """Runs a stream whose checkpoint lives beside its output.
 
-
-def publish_batches(
-    stream: DataFrame, output: OutputFolder, write: Callable[[Run, DataFrame], None]
-) -> None:
-    """Drain the stream, publishing whatever ``write`` makes of batch n as run n + 1.
-
-    After a stop Spark may deliver its last batch again, which is recognised by its run being there.
+    It stops once everything that has arrived is processed, unless ``poll_seconds`` tells it how
+    often to look for more.
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        published = output.last_run_number()
-        if published == batch_id:
-            with output.new_run() as run:
-                write(run, batch)
-        elif published == batch_id + 1:
-            # Spark commits the state of an aggregation only if its output is consumed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            raise PublicationError(f"The checkpoint in {output.folder} does not match its runs.")
+    output: OutputFolder
+    poll_seconds: int = 0
 
-    drain(stream.writeStream.outputMode("update").foreachBatch(publish), output)
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Hand every batch and its number to ``handle``; after a stop the last may come again."""
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+        if self.poll_seconds:
+            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        query = writer.start(checkpointLocation=filesystem.child(self.output.folder, "_checkpoint"))
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def publish_batches(self, stream: DataFrame, write: Callable[[Run, DataFrame], None]) -> None:
+        """Publish what ``write`` makes of batch n as run n + 1, which exposes a repeated batch."""
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            published = self.output.last_run_number()
+            if published == batch_id:
+                with scratch_scope(), self.output.new_run() as run:
+                    write(run, batch)
+            elif published == batch_id + 1:
+                # Spark commits the state of an aggregation only if its output is consumed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                raise PublicationError(f"Checkpoint and runs disagree in {self.output.folder}.")
+
+        self.for_each_batch(stream, publish)

@@ -54,11 +54,11 @@ VALUES = {
     "date_modification": DATES,
     "ligne_adresse": [
         *["1 rue Ilve", "1 R. ILVE", "1, r ilvé", "1 rue Ilvé", "2 av. d'Oda", "2 AVENUE D ODA"],
-        *["3 bd all imp ch pl rte r r", 'lieu-dit "Le \\ Quorn"', "4 allÃ©e", "n.u.l.l", "...", "Null."],
-        *BLANKS,
+        *["3 bd all imp ch pl rte r r", 'lieu-dit "Le \\ Quorn"', "4 allÃ©e", "n.u.l.l", "..."],
+        *["Null.", *BLANKS],
     ],
     "code_postal": ["75001"] * 20 + [" 75001", "75 001", "04100", "4100", "nw1 6xe", *BLANKS],
-    "ville": ["Ilville"] * 25 + ["ILVILLE ", "Il-ville", "Odagnac", "Ilvile", "Nu ll", "7", *BLANKS],
+    "ville": ["Ilville"] * 25 + ["ILVILLE ", "Il-ville", "Oda", "Ilvile", "Nu ll", "7", *BLANKS],
     "pays": ["France"] * 12 + [" FRANCE ", "FR", "Belgique", *BLANKS],
     "type_adresse": ["actuelle", "ancienne", *BLANKS],
     "date_debut": DATES,
@@ -143,16 +143,18 @@ def _files(rng: random.Random, patients: list[dict], hot_id: str) -> list[dict]:
     return files
 
 
+def _review(rng: random.Random, number: int, hot_id: str) -> tuple:
+    moment = datetime.datetime(rng.choice([2022, 2023]), 1, 1)
+    pair = rng.sample(PLAIN_IDS + [hot_id, "404"], 2)
+    return number, *pair, rng.choice([True, False, None]), moment
+
+
 def awkward_tables(seed: int, hot_id: str = model.CATCH_ALL_ID) -> dict[str, list]:
     """The rows of all six input tables."""
     rng = random.Random(seed)
     patients = _rows(rng, model.PATIENTS, 400, hot_id)
     in_chains = [row | {"ipp": ipp} for row, ipp in zip(patients, ["chain03", "tail", "loop4"])]
-    reviews = [
-        (number, *rng.sample(PLAIN_IDS + [hot_id, "404"], 2), rng.choice([True, False, None]), moment)
-        for number in range(60)
-        for moment in [datetime.datetime(rng.choice([2022, 2023]), 1, 1)]
-    ]
+    reviews = [_review(rng, number, hot_id) for number in range(60)]
     return {
         model.PATIENTS: patients + in_chains,
         model.REGISTRY: _rows(rng, model.REGISTRY, 220, None) + _chains(),

@@ -48,10 +48,11 @@ def frame(spark, name: str, rows: Iterable[Mapping | tuple] = ()):
 
 
 def add_rows(folder: Path, name: str, rows: Iterable[Mapping | tuple]) -> None:
-    """Add one more file to a table."""
+    """Add one more file to a table. It has a hidden name until it is whole."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), table / "_writing")
+    (table / "_writing").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path, **rows: Iterable[Mapping | tuple]) -> str:

@@ -23,7 +23,8 @@ def test_a_report_is_published_under_its_name_with_its_options(spark, sample_dat
 
 
 def test_a_failed_job_ends_with_a_failure_status_and_publishes_nothing(spark, tmp_path):
-    assert cli.main(["patient_master_csv", "--input", str(tmp_path), "--output", str(tmp_path)]) == 1
+    folders = ["--input", str(tmp_path), "--output", str(tmp_path)]
+    assert cli.main(["patient_master_csv", *folders]) == 1
     assert OutputFolder(spark, str(tmp_path)).runs() == []
 
 

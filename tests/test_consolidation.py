@@ -161,7 +161,7 @@ def test_documents_omit_null_keys_but_keep_null_and_empty_given_names(patients):
     assert '"given":[null]' in patients["left"].patient_fhir_json
 
 
-def test_csv_export_is_whole_after_an_interrupted_run_and_a_rerun(spark, extracts, patients, tmp_path):
+def test_csv_export_is_whole_after_a_stop_and_a_rerun(spark, extracts, patients, tmp_path):
     consolidation.csv_sink(spark, extracts, str(tmp_path))
     with stopping_before_publication():
         consolidation.csv_sink(spark, extracts, str(tmp_path))
@@ -201,7 +201,8 @@ def test_the_plan_reduces_before_every_shuffle_and_stays_in_the_jvm(spark, sampl
         plan = executed_plan(master.consolidate(sources))
     assert plan.count("row_number(), 1, Partial") == 6
     assert plan.count("Exchange hashpartitioning(ipp_canonique") == 3
-    assert not any(node in plan for node in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+    for unwanted in ("Python", "Cartesian", "NestedLoop", "SinglePartition"):
+        assert unwanted not in plan
 
 
 def test_typed_and_rejected_rows_add_up_to_the_patients(spark, sample_data, tmp_path):

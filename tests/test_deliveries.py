@@ -61,7 +61,8 @@ def test_a_merge_is_applied_undone_and_not_overwritten_by_a_late_file(spark, tmp
 def test_the_patient_table_resumes_after_a_stop_and_ignores_a_replay(spark, tmp_path):
     tables = awkward_tables(seed=4, hot_id="000000007")
     files = tables.pop(model.FILES)
-    folder, output = write_tables(tmp_path / "in", **tables), OutputFolder(spark, str(tmp_path / "out"))
+    folder = write_tables(tmp_path / "in", **tables)
+    output = OutputFolder(spark, str(tmp_path / "out"))
     add_rows(folder, model.FILES, files[::2])
     deliveries.patient_master_upsert(spark, folder, output.folder)
     before = specified(folder, "patient_master_upsert")

@@ -32,9 +32,8 @@ def mistyped(rng: random.Random, name: str) -> str:
 
 
 def differs_in(one: tuple, other: tuple) -> str | None:
-    unequal = [
-        (trait, x, y) for trait, x, y in zip(("family", "given", "birth_date"), one, other) if x != y
-    ]
+    traits = zip(("family", "given", "birth_date"), one, other)
+    unequal = [(trait, x, y) for trait, x, y in traits if x != y]
     if len(unequal) != 1:
         return None if unequal else "none"
     [(trait, x, y)] = unequal

@@ -7,7 +7,7 @@ import pytest
 from idweave.jobs import statistics
 from idweave.specs import specification
 from tests.awkward import awkward_tables
-from tests.support import query, write_tables
+from tests.support import bag, query, write_tables
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -20,7 +20,8 @@ def folder(request, sample_data, tmp_path_factory):
 
 def test_patients_by_area_are_within_five_percent(spark, folder):
     exact = f"""
-        SELECT coalesce(area, 'ALL'), coalesce(moved, 'ALL'), count(*), count(DISTINCT ipp_canonique)
+        SELECT
+            coalesce(area, 'ALL'), coalesce(moved, 'ALL'), count(*), count(DISTINCT ipp_canonique)
         FROM (
             SELECT *, trim(code_postal, ' ')[:2] AS area, (first_day::VARCHAR)[:4] AS moved
             FROM ({specification("resolved_addresses")})
@@ -30,7 +31,7 @@ def test_patients_by_area_are_within_five_percent(spark, folder):
         )
         GROUP BY CUBE (area, moved)
         HAVING count(*) > 0"""
-    cells = [tuple(row.values()) for row in query(folder, exact).to_pylist()]
+    cells = bag(query(folder, exact))
     estimates = sorted(statistics.approx_patients_by_area(spark, folder).collect())
     for estimate, cell in zip(estimates, sorted(cells), strict=True):
         assert estimate[:3] == cell[:3]
@@ -46,9 +47,10 @@ def test_age_percentiles_are_within_one_percent_of_their_rank(spark, folder):
         )
         WHERE ipp_canonique IS NOT NULL AND date_naissance_norm <> '1900-01-01' AND age >= 0
         GROUP BY ALL"""
-    groups = {(r["gender_fhir"], r["deceased"]): r["ages"] for r in query(folder, exact).to_pylist()}
+    groups = {(gender, deceased): ages for gender, deceased, ages in bag(query(folder, exact))}
     rows = sorted(statistics.approx_age_quantiles(spark, folder).collect())
-    assert [row[:3] for row in rows] == [(*g, p) for g in sorted(groups) for p in (5, 25, 50, 75, 95)]
+    keys = [(*group, percent) for group in sorted(groups) for percent in (5, 25, 50, 75, 95)]
+    assert [row[:3] for row in rows] == keys
     assert rows == sorted(rows, key=lambda row: (row[:2], row.age_days))
     for row in rows:
         ages = groups[row[:2]]

@@ -3,7 +3,9 @@
 import codecs
 import csv
 import datetime
+import itertools
 import json
+import random
 
 import pyarrow as pa
 import pytest
@@ -11,8 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from idweave.functions import codes, csv_lines, dates, encoding, names, postal, text
-from tests import support
+from idweave.functions import codes, csv_lines, dates, encoding, names, postal, text, typos
+from tests import brute_force, support
 from tests.support import evaluate
 
 # Each example is a whole column of values, since one Spark job per value would be slow.
@@ -69,7 +71,8 @@ def test_gender_is_never_guessed(spark):
 
 
 def test_status_folds_only_the_letter_e(spark):
-    assert_maps(spark, codes.clean_status, {" déprécié ": "DEPRECIE", "à voir": "À VOIR", None: None})
+    cases = {" déprécié ": "DEPRECIE", "à voir": "À VOIR", None: None}
+    assert_maps(spark, codes.clean_status, cases)
 
 
 def test_the_letter_o_objects_and_the_digit_zero_does_not(spark):
@@ -157,6 +160,19 @@ def test_fields_come_back_as_a_csv_writer_wrote_them(spark, records):
     assert evaluate(spark, csv_lines.split_fields, lines) == records
 
 
+def test_near_names_are_recognised_and_share_a_signature(spark):
+    words = ["".join(word) for n in range(1, 6) for word in itertools.product("AÑ𐐀", repeat=n)]
+    pairs = random.Random(0).sample(list(itertools.product(words, words)), 20_000)
+
+    def rule(pair):
+        signatures = [typos.name_signatures(pair[side]) for side in (0, 1)]
+        return F.array(typos.names_are_near(pair[0], pair[1]), F.arrays_overlap(*signatures))
+
+    for pair, (near, signed_alike) in zip(pairs, evaluate(spark, rule, pairs, pa.list_(pa.utf8()))):
+        assert near == (brute_force.edit_distance(*pair) <= 2)
+        assert signed_alike or not near
+
+
 def test_broken_quoting_gives_no_fields(spark):
     assert_maps(spark, csv_lines.split_fields, dict.fromkeys(['"a', 'a"b', '"a"b', ' "a"', '"""']))
 
@@ -164,5 +180,5 @@ def test_broken_quoting_gives_no_fields(spark):
 def test_very_long_values_do_not_overflow_the_regex_stack(spark):
     [fields] = evaluate(spark, csv_lines.split_fields, ['"' + 'a""' * 50_000 + '"' + ",b" * 50_000])
     assert (len(fields), len(fields[0])) == (50_001, 100_000)
-    assert evaluate(spark, names.is_json_text_array, [json.dumps(["é" * 9_000] + ["a"] * 50_000)])
+    assert_maps(spark, names.is_json_text_array, {json.dumps(["é" * 9_000] + ["a"] * 50_000): True})
     assert evaluate(spark, postal.street_key, ["a " * 50_000 + "a"]) == ["A " * 50_000 + "A"]

@@ -76,7 +76,7 @@ def test_a_costly_column_is_not_copied_into_a_filter(spark):
 
 def test_pointers_are_followed_through_long_chains_and_loops(cluster):
     rng = random.Random(1)
-    pointers = {node: rng.choice([0, rng.randrange(330), rng.randrange(330)]) for node in range(300)}
+    pointers = {node: rng.choice([0, *rng.sample(range(330), 2)]) for node in range(300)}
     pointers |= {node: node + 1 for node in range(1000, 1150)}
     pointers |= {node: 2020 + (node + 1) % 37 for node in range(2020, 2057)}
     pointers |= {node: node + 1 for node in range(2000, 2020)} | {3000: 3000}

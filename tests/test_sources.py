@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from idweave import model
-from idweave.sources import csv_files, scratch
+from idweave.sources import csv_files, filesystem, scratch
 from idweave.sources.inputs import InputFolder
 from idweave.sources.outputs import OutputFolder, PublicationError
 from tests.support import assert_same_table, bag
@@ -42,7 +42,8 @@ def test_a_missing_table_is_named(spark, tmp_path):
 def test_a_landing_folder_reads_as_the_table_of_delivered_files(spark, tmp_path):
     batch = tmp_path / "extract_files" / "north" / "20250103070540"
     batch.mkdir(parents=True)
-    for name, content in [("patients", b"ipp\n1"), ("patients.2", b"ipp\n1"), ("adresses", b"\xe9")]:
+    contents = {"patients": b"ipp\n1", "patients.2": b"ipp\n1", "adresses": b"\xe9"}
+    for name, content in contents.items():
         (batch / f"{name}.csv").write_bytes(content)
     files = InputFolder(spark, str(tmp_path)).files
     assert files.dtypes == spark.createDataFrame([], model.SCHEMAS[model.FILES]).dtypes
@@ -93,6 +94,15 @@ def test_staged_rows_lie_in_the_checkpoint_folder(spark):
     assert str(Path(configured or spark.sparkContext.getCheckpointDir().split(":")[1])) in file
 
 
+def test_a_scope_removes_only_what_was_staged_inside_it(spark):
+    before = scratch.stage(spark.range(1))
+    with scratch.scratch_scope():
+        inside = scratch.stage(spark.range(1))
+    after = scratch.stage(spark.range(1))
+    kept = [filesystem.exists(spark, rows.inputFiles()[0]) for rows in (before, inside, after)]
+    assert kept == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

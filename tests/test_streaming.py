@@ -1,6 +1,8 @@
 """Streams give the same table however they are cut, ordered, stopped and restarted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import pytest
@@ -8,6 +10,8 @@ import pytest
 from idweave import model
 from idweave.catalog import JOBS
 from idweave.sources import filesystem
+from idweave.sources.outputs import OutputFolder
+from idweave.streaming.patients import stream_address_dedup
 from tests.awkward import awkward_tables
 from tests.support import (
     add_rows,
@@ -75,6 +79,31 @@ def test_an_alert_names_the_smallest_file_whichever_comes_first(spark, tmp_path)
         assert alerts.collect() == [("new", "old", smallest)]
 
 
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", adresses=[("1", "1 rue Oda")])
+    output = OutputFolder(spark, str(tmp_path / "out"))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_address_dedup, spark, folder, output.folder, poll_seconds=1)
+
+        def wait_for_run(number):
+            deadline = time.monotonic() + 120
+            while output.last_run_number() < number:
+                assert not job.done() and time.monotonic() < deadline
+                time.sleep(0.2)
+
+        try:
+            wait_for_run(1)
+            add_rows(folder, model.ADDRESSES, [("1", " 1 rue Oda "), ("2", "2 rue Ilve")])
+            wait_for_run(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert sorted(row[:2] for row in job.result().collect()) == [
+        ("1", "1 rue Oda"),
+        ("2", "2 rue Ilve"),
+    ]
+
+
 def test_a_batch_completes_when_its_last_file_lands(spark, tmp_path):
     batch = tmp_path / "in" / "extract_files" / "north" / "20250103070540"
     batch.mkdir(parents=True)
