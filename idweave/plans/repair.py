@@ -30,12 +30,15 @@ def repair_table(table: str, rows: DataFrame) -> DataFrame:
         return F.when(repair.isNotNull(), details)
 
     repairs = F.col("repairs")
-    outcome = {
-        **{name: F.coalesce(repairs[at]["repaired"], name) for at, name in enumerate(columns)},
-        "corrected": F.exists(repairs, F.isnotnull).eqNullSafe(True),
-        "corrections": F.array_compact(F.transform(repairs, correction)),
-    }
-    return rows.withColumn("repairs", attempts).withColumns(outcome).drop("repairs")
+    traced = rows.withColumn("repairs", attempts).withColumns(
+        {
+            "corrected": F.exists(repairs, F.isnotnull).eqNullSafe(True),
+            "corrections": F.array_compact(F.transform(repairs, correction)),
+        }
+    )
+    # A separate step, or the trace above would see the repaired values as the original ones.
+    repaired = {name: F.coalesce(repairs[at]["repaired"], name) for at, name in enumerate(columns)}
+    return traced.withColumns(repaired).drop("repairs")
 
 
 def repair_sources(sources: Sources) -> Sources:
