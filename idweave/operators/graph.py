@@ -17,12 +17,16 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
     Every pass appends to an unfinished walk the walk that starts at its target, doubling its
     length. If both have the same smallest node, that node was passed twice, so the walk has been
-    once around a loop and that node is the smallest on it.
+    once around a loop and that node is the smallest on it. Most nodes are nobody's target; they
+    sit out these passes and take a single step at the end.
     """
     pointers = stage(pointers)
+    targets = pointers.select(F.col("target").alias("node")).distinct()
     onward = pointers.select(F.col("node").alias("target"), F.lit(True).alias("goes_on"))
     walks = stage(
-        lookup_join(pointers, onward, ["target"], "left").select(
+        lookup_join(pointers, onward, ["target"], "left")
+        .join(targets, "node", "semi")
+        .select(
             "node",
             "target",
             F.lit(1).cast("bigint").alias("hops"),
@@ -33,17 +37,24 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     )
     while not (unfinished := walks.where(~F.col("done"))).isEmpty():
         walks = stage(walks.where("done").unionByName(_extend(unfinished, walks)))
-    hops = F.when(~F.col("loops"), F.col("hops"))
-    return walks.select("node", "target", hops.alias("hops"), "loops")
+
+    loops = F.col("sequel.loops").eqNullSafe(True)
+    return lookup_join(pointers, _as_sequels(walks), ["target"], "left").select(
+        "node",
+        F.coalesce("sequel.target", "target").alias("target"),
+        F.when(~loops, F.coalesce("sequel.hops", F.lit(0)) + 1).alias("hops"),
+        loops.alias("loops"),
+    )
+
+
+def _as_sequels(walks: DataFrame) -> DataFrame:
+    sequel = F.struct("target", "hops", "smallest", "loops", "done")
+    return walks.select(sequel.alias("sequel"), F.col("node").alias("target"))
 
 
 def _extend(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
-    sequels = walks.select(
-        F.col("node").alias("target"),
-        F.struct("target", "hops", "smallest", "loops", "done").alias("sequel"),
-    )
     closes_loop = F.col("smallest") == F.col("sequel.smallest")
-    return lookup_join(unfinished, sequels, ["target"]).select(
+    return lookup_join(unfinished, _as_sequels(walks), ["target"]).select(
         "node",
         F.when(closes_loop, F.col("smallest")).otherwise(F.col("sequel.target")).alias("target"),
         (F.col("hops") + F.col("sequel.hops")).alias("hops"),

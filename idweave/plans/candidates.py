@@ -50,11 +50,25 @@ def _listings(persons: DataFrame, addresses: DataFrame, links: DataFrame) -> Dat
     return at_home.union(listed(persons.withColumn("place", F.lit(_ANYWHERE)), *full_keys))
 
 
-def _near_keys(persons: DataFrame) -> DataFrame:
-    """The pairs ``(key, near_key)`` that are one slip apart, in both directions."""
+def _firsts(listings: DataFrame) -> DataFrame:
+    return listings.groupBy("key", "place").agg(
+        F.min("ipp_canonique").alias("first"), F.count("*").alias("listed")
+    )
+
+
+def _under_equal_keys(listings: DataFrame) -> DataFrame:
+    shared = stage(_firsts(listings).where("listed > 1"))
+    return lookup_join(listings, shared, ["key", "place"]).select("ipp_canonique", "first")
+
+
+def _under_near_keys(listings: DataFrame, persons: DataFrame) -> DataFrame:
     groups = persons.select(*duplicates.TRAITS, _full_key("family_key").alias("group_id"))
     pairs = duplicates.near_groups(stage(groups.dropna().distinct()))
-    return pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("key", "near_key"))
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("key", "near_key")
+    # Nearness is mutual, so the listings that look for a partner are also those that can be one.
+    seeking = stage(lookup_join(listings, stage(pairs.select(both_ways)), ["key"]))
+    partners = _firsts(seeking).withColumnRenamed("key", "near_key")
+    return lookup_join(seeking, partners, ["near_key", "place"]).select("ipp_canonique", "first")
 
 
 def candidate_pairs(patients: DataFrame, addresses: DataFrame, links: DataFrame) -> DataFrame:
@@ -63,14 +77,12 @@ def candidate_pairs(patients: DataFrame, addresses: DataFrame, links: DataFrame)
     records = identities.person_records(patients, links)
     persons = stage(records.withColumns(keys).select("ipp_canonique", *keys))
     listings = stage(_listings(persons, addresses, links))
+    pairs = _under_near_keys(listings, persons).union(_under_equal_keys(listings))
+    return in_id_order(pairs.toDF("ipp_a", "ipp_b")).where("ipp_a < ipp_b").distinct()
+
 
-    elsewhere = lookup_join(listings, stage(_near_keys(persons)), ["key"])
-    probes = listings.union(elsewhere.select("ipp_canonique", "place", "near_key"))
-    firsts = listings.groupBy("key", "place").agg(F.min("ipp_canonique").alias("first"))
-    ends = ("ipp_canonique", "first")
-    return (
-        lookup_join(probes, firsts, ["key", "place"])
-        .select(F.least(*ends).alias("ipp_a"), F.greatest(*ends).alias("ipp_b"))
-        .where("ipp_a < ipp_b")
-        .distinct()
+def in_id_order(pairs: DataFrame) -> DataFrame:
+    """Swap ``ipp_a`` and ``ipp_b`` where needed to put the smaller id first."""
+    return pairs.withColumns(
+        {"ipp_a": F.least("ipp_a", "ipp_b"), "ipp_b": F.greatest("ipp_a", "ipp_b")}
     )

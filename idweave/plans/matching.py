@@ -14,7 +14,7 @@ from idweave.functions.arrays import labels_where
 from idweave.operators.ranking import first_per_key, number_rows
 from idweave.operators.skew import lookup_join
 from idweave.plans import evidence, resolution
-from idweave.plans.candidates import candidate_pairs
+from idweave.plans.candidates import candidate_pairs, in_id_order
 from idweave.sources import filesystem
 from idweave.sources.outputs import Run
 
@@ -100,9 +100,7 @@ def evaluate(scored_reviews: DataFrame) -> DataFrame:
 
 def _latest_verdicts(reviews: DataFrame) -> DataFrame:
     """The last decided review of each pair of ids, with ``ipp_a <= ipp_b``."""
-    ordered = reviews.where(F.isnotnull("same_person")).withColumns(
-        {"ipp_a": F.least("ipp_a", "ipp_b"), "ipp_b": F.greatest("ipp_a", "ipp_b")}
-    )
+    ordered = in_id_order(reviews.where(F.isnotnull("same_person")))
     return first_per_key(ordered, ["ipp_a", "ipp_b"], [F.desc("reviewed_at"), F.desc("review_id")])
 
 
@@ -134,7 +132,7 @@ def unapplied_verdicts(reviews: DataFrame, transitive_links: DataFrame) -> DataF
 
 
 def _looks_like_two_persons() -> Column:
-    """The patterns of twins and of namesakes, which reviews show too rarely to learn them.
+    """The patterns of twins and of namesakes, where a wrong merge costs more than a missed one.
 
     Twins differ in their first given name and in sex or their other given names. Namesakes differ
     in their other given names and have never lived in the same place.

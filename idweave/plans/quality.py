@@ -190,13 +190,12 @@ def date_order_anomalies(sources: Sources) -> DataFrame:
     lives = stage(
         identities.identified_records(sources.patients, links).select("ipp_canonique", born, died)
     )
-    events = sources.addresses.select("ipp", "date_debut", "date_fin").unionByName(
-        sources.answers.select("ipp", "date_recueil"), allowMissingColumns=True
+    moves = sources.addresses.select(
+        "ipp", parse_date("date_debut").alias("moved_in"), parse_date("date_fin").alias("moved_out")
     )
-    dated = resolution.attach_to(lives, events, links).withColumns(
-        {column: parse_date(column) for column in events.columns[1:]}
-    )
-    moved_in, moved_out, answered = map(F.col, events.columns[1:])
+    answers = sources.answers.select("ipp", parse_date("date_recueil").alias("answered"))
+    events = moves.unionByName(answers, allowMissingColumns=True)
+    moved_in, moved_out, answered = F.col("moved_in"), F.col("moved_out"), F.col("answered")
     anomalies = {
         "address_before_birth": moved_in < born,
         "address_after_death": moved_in > died,
@@ -205,7 +204,9 @@ def date_order_anomalies(sources: Sources) -> DataFrame:
         "answer_after_death": answered > died,
     }
     of_events = (
-        dated.withColumn("anomaly", F.explode(labels_where(anomalies)))
+        resolution.attach_to(lives, events, links)
+        .where(F.greatest(*anomalies.values()))
+        .withColumn("anomaly", F.explode(labels_where(anomalies)))
         .groupBy("ipp_canonique", "anomaly")
         .agg(F.sum("listings").alias("row_count"))
     )

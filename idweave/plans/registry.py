@@ -50,7 +50,7 @@ def _walks(state: DataFrame) -> DataFrame:
     pointers = state.where(leads_elsewhere()).select(
         F.col("ipp").alias("node"), F.col("ipp_canonique").alias("target")
     )
-    return follow_pointers(pointers).withColumnRenamed("node", "ipp")
+    return stage(follow_pointers(pointers)).withColumnRenamed("node", "ipp")
 
 
 def final_ids(registry: DataFrame) -> DataFrame:
