@@ -10,7 +10,7 @@ from idweave.plans.resolution import one_hop_links
 from idweave.sources import csv_files
 from idweave.sources.inputs import InputFolder
 from idweave.sources.outputs import OutputFolder, PublicationError, Run
-from idweave.sources.scratch import cached
+from idweave.sources.scratch import stage
 
 __all__ = [
     "patient_master",
@@ -39,8 +39,8 @@ def patient_master(
     """
     tables = {"patient_master": master.consolidate(InputFolder(spark, input_dir).sources)}
     if audit:
-        for stage in (id_mapping, resolve_id, best_record):
-            tables[stage.__name__] = stage(spark, input_dir)
+        for job in (id_mapping, resolve_id, best_record):
+            tables[job.__name__] = job(spark, input_dir)
     with OutputFolder(spark, output_dir).new_run() as run:
         return run.write_all(tables)["patient_master"]
 
@@ -96,8 +96,8 @@ def patient_table_typed(
 
     Patients whose id is not nine digits go to the ``rejects`` table of the same run.
     """
-    rows = master.analysis_rows(InputFolder(spark, input_dir).sources)
-    with OutputFolder(spark, output_dir).new_run() as run, cached(rows):
+    rows = stage(master.analysis_rows(InputFolder(spark, input_dir).sources))
+    with OutputFolder(spark, output_dir).new_run() as run:
         sound = F.col("sound_id")
         parts = {"patient_table": rows.where(sound), "rejects": rows.where(~sound)}
         run.write_all({name: part.drop("sound_id") for name, part in parts.items()})

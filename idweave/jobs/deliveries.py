@@ -11,8 +11,8 @@ from idweave.model import Sources
 from idweave.operators.upserts import DELETED, KeyedTable
 from idweave.plans import deliveries, extracts, master, versions
 from idweave.sources.inputs import InputFolder
-from idweave.sources.outputs import OutputFolder
-from idweave.sources.scratch import cached, scratch_scope, stage
+from idweave.sources.outputs import OutputFolder, Run
+from idweave.sources.scratch import scratch_scope, stage
 
 __all__ = [
     "source_upsert",
@@ -34,9 +34,15 @@ class LiveMaster:
         self._base = base
         self._output = output
         self.patients = live_patient_table(output)
+
+    @classmethod
+    def open(cls, base: Sources, output: OutputFolder) -> LiveMaster:
+        """Take up the table in the folder, first publishing it from the sources if it is new."""
+        live = cls(base, output)
         if not output.runs():
             with output.new_run() as run:
-                self.patients.replace(run, master.consolidate(base))
+                live.patients.replace(run, master.consolidate(base))
+        return live
 
     def apply(self, files: DataFrame) -> None:
         """Rebuild the patients that the files affect. Files applied before are skipped."""
@@ -51,13 +57,13 @@ class LiveMaster:
     @staticmethod
     def _land(run: Run, files: DataFrame) -> DataFrame:
         """Write what the files hold into the run, and return their accepted records."""
-        with cached(extracts.parse_lines(files)) as lines:
-            tables = {
-                "applied_files": files.drop("content"),
-                "records": deliveries.accepted_records(lines),
-                "quarantine": deliveries.quarantined_lines(lines),
-            }
-            return run.write_all(tables)["records"]
+        lines = extracts.staged_lines(files)
+        tables = {
+            "applied_files": files.drop("content"),
+            "records": deliveries.accepted_records(lines),
+            "quarantine": deliveries.quarantined_lines(lines),
+        }
+        return run.write_all(tables)["records"]
 
     def _rebuild(self, run: Run, new_records: DataFrame, earlier_records: DataFrame) -> None:
         records = earlier_records.unionByName(new_records)
@@ -89,10 +95,10 @@ def source_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
     lines and the records without an id. The result lists the rows of all four tables.
     """
     tables = InputFolder(spark, input_dir)
-    output = OutputFolder(spark, output_dir)
-    with output.new_run() as run, cached(extracts.parse_lines(tables.files)) as lines:
-        newest = stage(deliveries.newest_records(deliveries.accepted_records(lines)))
-        merged = deliveries.merged_sources(tables.sources, newest).by_name()
+    lines = extracts.staged_lines(tables.files)
+    newest = deliveries.newest_records(deliveries.accepted_records(lines))
+    merged = deliveries.merged_sources(tables.sources, stage(newest, ["extract_name"])).by_name()
+    with OutputFolder(spark, output_dir).new_run() as run:
         written = run.write_all(merged | {"quarantine": deliveries.quarantined_lines(lines)})
         return deliveries.as_json_rows(Sources.build(written.get))
 
@@ -106,7 +112,7 @@ def patient_master_upsert(
     the same output folder resumes it, or applies the files that have arrived since.
     """
     tables = InputFolder(spark, input_dir)
-    live = LiveMaster(tables.sources, OutputFolder(spark, output_dir))
+    live = LiveMaster.open(tables.sources, OutputFolder(spark, output_dir))
     for files in _as_they_arrived(tables.files, runs):
         live.apply(files)
     return live.patients.read()

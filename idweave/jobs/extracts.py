@@ -10,7 +10,6 @@ from idweave.jobs.consolidation import export_csv
 from idweave.plans import extracts, identities
 from idweave.sources.inputs import InputFolder
 from idweave.sources.outputs import OutputFolder
-from idweave.sources.scratch import stage
 
 __all__ = [
     "patient_master_csv",
@@ -36,16 +35,10 @@ def patient_master_csv(
     Lines with broken quoting are set aside in the ``quarantine`` table of the same run.
     """
     files = InputFolder(spark, input_dir).files
-    lines = extracts.parse_lines(files.where(F.col("extract_name").isin(*model.SOURCE_COLUMNS)))
-    unreadable = F.isnull("fields")
-    lines = stage(
-        lines.withColumn("line_text", F.when(unreadable, F.col("line_text"))).select(
-            "file_id", "line_no", "line_text", "fields", "fault", "extract_name"
-        ),
-        partition_by=["extract_name"],
-    )
+    known = files.where(F.col("extract_name").isin(*model.SOURCE_COLUMNS))
+    lines = extracts.staged_lines(known, partition_by=["extract_name"])
     with OutputFolder(spark, output_dir).new_run() as run:
-        run.write("quarantine", extracts.rejects(lines.where(unreadable)))
+        run.write("quarantine", extracts.rejects(lines.where(F.isnull("fields"))))
         return export_csv(run, extracts.consolidate_lines(lines))
 
 

@@ -10,7 +10,7 @@ from idweave.plans import addresses, identities, registry, resources, validation
 from idweave.plans.resolution import one_hop_links, patient_ids
 from idweave.sources.inputs import InputFolder
 from idweave.sources.outputs import OutputFolder, PublicationError
-from idweave.sources.scratch import cached
+from idweave.sources.scratch import stage
 
 __all__ = [
     "fhir_patient_json",
@@ -110,12 +110,10 @@ def fhir_full_validation(
     resource: whether it was ``published``, and the names of its errors and warnings.
     """
     full = resources.full_resources(InputFolder(spark, input_dir).sources)
-    output = OutputFolder(spark, output_dir)
-    with output.new_run() as run, cached(validation.check_resources(full)) as checked:
-        conforms = F.col("conforms")
-        parts = {"resources": checked.where(conforms), "held_back": checked.where(~conforms)}
-        published, held_back = run.write_all(parts).values()
-    return published.union(held_back).select(
+    checked, conforms = stage(validation.check_resources(full)), F.col("conforms")
+    with OutputFolder(spark, output_dir).new_run() as run:
+        run.write_all({"resources": checked.where(conforms), "held_back": checked.where(~conforms)})
+    return checked.select(
         "ipp_canonique",
         conforms.alias("published"),
         validation.violations_of(validation.ERROR).alias("errors"),

@@ -14,6 +14,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def confined_to(keys: DataFrame, reduced: DataFrame) -> DataFrame:
+    """The reduced rows whose key is among the distinct ``keys``.
+
+    Catalyst would push a semi join below the reduction, where a hot key still has all its rows.
+    """
+    return reduced.join(keys, keys.columns)
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from idweave.functions.dates import latest_first, parse_date
 from idweave.functions.postal import is_french_postcode, postcode_key, street_key
 from idweave.functions.text import blank_to_null, is_blank, letters_key
-from idweave.operators.frames import compute_once
+from idweave.operators.frames import compute_once, confined_to
 from idweave.operators.ranking import number_rows
 from idweave.operators.skew import absent_from, with_group_totals
 from idweave.plans.resolution import attach_to, best_per_canonical_id, resolve
@@ -98,9 +98,7 @@ def addresses_as_of(
         .select("ipp", "as_of", F.col("period_start").alias("start"), "adresse_json")
     )
     best = best_per_canonical_id(covering, links, _ranking(), per=["as_of"])
-    return best.join(patient_ids, "ipp_canonique", "semi").select(
-        "ipp_canonique", "as_of", "adresse_json"
-    )
+    return confined_to(patient_ids, best).select("ipp_canonique", "as_of", "adresse_json")
 
 
 def period_breaks(addresses: DataFrame, links: DataFrame) -> DataFrame:

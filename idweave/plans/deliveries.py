@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from idweave import model
 from idweave.functions.arrays import labels_where, text_array
 from idweave.model import Sources
-from idweave.operators.frames import union_all
+from idweave.operators.frames import confined_to, union_all
 from idweave.operators.skew import lookup_join
 from idweave.plans import extracts, master
 from idweave.plans.resolution import merges
@@ -113,7 +113,7 @@ def scope_of(new_records: DataFrame, all_records: DataFrame, registry: DataFrame
 
 def _consolidate_within(scope: Scope, sources: Sources) -> DataFrame:
     # An id with two targets also gives a partial patient outside the scope, which is dropped.
-    return master.consolidate(sources).join(scope.patients, "ipp_canonique", "semi")
+    return confined_to(scope.patients, master.consolidate(sources))
 
 
 def patients_before(scope: Scope, base: Sources) -> DataFrame:

@@ -21,6 +21,7 @@ from idweave.functions.text import is_blank, letters_key
 from idweave.model import PLACEHOLDER_BIRTH_DATE
 from idweave.operators.frames import compute_once
 from idweave.operators.skew import lookup_join
+from idweave.plans.resolution import attach_to
 from idweave.sources.scratch import stage
 
 FACT_KINDS = (
@@ -86,12 +87,24 @@ def facts(patients: DataFrame, addresses: DataFrame) -> DataFrame:
     return stated.where(~is_blank("value")).distinct()
 
 
-def with_features(pairs: DataFrame, patients: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Add the :data:`FEATURES` to every row with ``ipp_a`` and ``ipp_b``; 0 without evidence."""
+def with_features(
+    pairs: DataFrame, patients: DataFrame, addresses: DataFrame, links: DataFrame | None = None
+) -> DataFrame:
+    """Add the :data:`FEATURES` to every row with ``ipp_a`` and ``ipp_b``; 0 without evidence.
+
+    The evidence is what was filed under exactly those ids or, given ``links``, under any id that
+    leads to them.
+    """
     pairs = stage(pairs.withColumn("pair", F.monotonically_increasing_id()))
     ids = pairs.select(F.explode(F.array("ipp_a", "ipp_b")).alias("ipp")).distinct()
-    rows = [lookup_join(table, ids, ["ipp"], "left_semi") for table in (patients, addresses)]
-    known = stage(facts(*rows))
+
+    def of_the_pairs(rows: DataFrame) -> DataFrame:
+        if links is None:
+            return lookup_join(rows, ids, ["ipp"], "left_semi")
+        attached = attach_to(ids.toDF("ipp_canonique"), rows, links)
+        return attached.withColumn("ipp", F.col("ipp_canonique"))
+
+    known = stage(facts(of_the_pairs(patients), of_the_pairs(addresses)))
 
     profiles = _profiles(known)
     profiled = pairs

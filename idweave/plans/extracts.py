@@ -5,6 +5,8 @@ Each file is one row whose ``content`` holds its bytes. A faulty line or file ne
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +93,14 @@ def parse_lines(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     ).select(*file_columns, "line_no", "line_text", "fields", "fault")
 
 
+def staged_lines(files: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Parse the files once for several uses, keeping the text only of lines that lack something."""
+    lacks_something = F.isnotnull("fault") | field("ipp").isNull()
+    text = F.when(lacks_something, F.col("line_text")).alias("line_text")
+    columns = ["file_id", "extract_name", "extracted_at", "line_no", text, "fields", "fault"]
+    return stage(parse_lines(files).select(*columns), partition_by)
+
+
 def records(lines: DataFrame) -> DataFrame:
     """The lines that are records, with their ``ipp``."""
     return lines.where(F.isnotnull("fields")).select("*", field("ipp"))

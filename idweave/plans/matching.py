@@ -155,10 +155,6 @@ def merge_proposals(
     A patient is judged on the rows of all its ids. A pair is not proposed if the registry already
     links it, if it was last reviewed as two persons, or if it looks like twins or namesakes.
     """
-
-    def by_patient(rows: DataFrame) -> DataFrame:
-        return resolution.resolve(rows, links).withColumn("ipp", F.col("ipp_canonique"))
-
     pair = ["ipp_a", "ipp_b"]
     registered = links.where(resolution.leads_elsewhere()).select(
         F.least("ipp", "ipp_canonique"), F.greatest("ipp", "ipp_canonique")
@@ -170,9 +166,7 @@ def merge_proposals(
     open_pairs = candidate_pairs(patients, addresses, links).join(
         settled.union(registered), pair, "anti"
     )
-    scored = matcher.score(
-        evidence.with_features(open_pairs, by_patient(patients), by_patient(addresses))
-    )
+    scored = matcher.score(evidence.with_features(open_pairs, patients, addresses, links))
 
     def kinds_that(verdict: str) -> Column:
         return labels_where({kind: F.col(f"{kind}_{verdict}") > 0 for kind in evidence.FACT_KINDS})

@@ -21,12 +21,12 @@ def with_columns_present(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def read_extract(spark: SparkSession, location: str, columns: Sequence[str] = ()) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, with every column as text.
+    """Read a CSV file, or a folder of files whose headers must agree, with every column as text.
 
     A line break always ends a record, which lets large files be split across tasks. Named columns
     beyond ``columns`` are kept; the nameless one that a trailing comma makes is dropped.
     """
-    rows = spark.read.csv(location, **_DIALECT)
+    rows = spark.read.csv(location, enforceSchema=False, **_DIALECT)
     nameless = [name for position, name in enumerate(rows.columns) if name == f"_c{position}"]
     return with_columns_present(rows.drop(*nameless), columns)
 

@@ -19,6 +19,7 @@ def read_landing_folder(reader: DataFrameReader | DataStreamReader, folder: str)
     """One row per file. Ids are hashes of the file's place in the folder, so they never change.
 
     A CSV file that is not where the layout says stops the job rather than being passed over.
+    Spark does not list files of zero bytes, so here they count as not having arrived.
     """
     files = (
         reader.format("binaryFile")

@@ -59,13 +59,3 @@ def scratch_scope() -> Iterator[None]:
         _staged_in_scope.reset(outer_scope)
         for folder in folders:
             folder.remove()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows once for several writes. Lost blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

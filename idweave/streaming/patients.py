@@ -38,7 +38,7 @@ def stream_patient_master(
 ) -> DataFrame:
     """Keep the published patient table current as files land, merges and late files included."""
     tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir)
-    live = LiveMaster(tables.sources, output)
+    live = LiveMaster.open(tables.sources, output)
     files = tables.stream(model.FILES, files_per_batch)
     StreamRunner(output, poll_seconds).for_each_batch(files, lambda batch, _: live.apply(batch))
     return live.patients.read()

@@ -123,6 +123,34 @@ def test_merged_tables_are_an_input_folder(spark, awkward, tmp_path):
     )
 
 
+def test_set_aside_lines_and_corrections_are_published_with_their_runs(spark, awkward, tmp_path):
+    def side_table(job, table):
+        folder = published_by(job, spark, awkward, tmp_path / job.__name__)
+        return spark.read.parquet(f"{folder}/{table}.parquet")
+
+    rejects = specified(awkward, "extract_line_rejects")
+    quarantine = side_table(deliveries.source_upsert, "quarantine")
+    assert_same_table(quarantine.where("reason != 'missing_id'"), rejects)
+    assert not quarantine.where("reason = 'missing_id'").isEmpty()
+    assert bag(side_table(extracts.patient_master_csv, "quarantine")) == bag(
+        quarantine.where("reason = 'bad_quotes'")
+    )
+    assert_same_table(
+        side_table(consolidation.patient_master_repaired, "corrections"),
+        specified(awkward, "mojibake_repair"),
+    )
+
+
+def test_files_in_a_landing_folder_consolidate_like_their_table(spark, awkward, tmp_path):
+    for file in awkward_tables(seed=3)[model.FILES]:
+        batch = tmp_path / model.FILES / file["site"] / f"{file['extracted_at']:%Y%m%d%H%M%S}"
+        batch.mkdir(parents=True, exist_ok=True)
+        (batch / f"{file['extract_name']}.{file['file_id']}.csv").write_bytes(file["content"])
+    assert_same_table(
+        extracts.patient_master_csv(spark, str(tmp_path)), specified(awkward, "patient_master_csv")
+    )
+
+
 def test_repaired_tables_keep_their_rows_and_need_no_second_repair(spark, awkward, tmp_path):
     repaired = published_by(quality.mojibake_repair, spark, awkward, tmp_path)
     assert quality.mojibake_repair(spark, repaired).isEmpty()

@@ -70,6 +70,16 @@ def test_awkward_rows_are_scored_and_one_sided_training_gives_one_half(spark, tm
     assert (probabilities == {0.5}) == (False not in verdicts)
 
 
+def test_without_any_evidence_the_score_is_the_share_of_matches(spark, tmp_path):
+    years_and_verdicts = [(2020, True), (2020, False), (2021, False), (2022, False), (2024, None)]
+    reviews = [
+        (number, "1", "2", verdict, datetime.datetime(year, 1, 1))
+        for number, (year, verdict) in enumerate(years_and_verdicts)
+    ]
+    scores = match_model_scores(spark, write_tables(tmp_path, identity_reviews=reviews))
+    assert scores.collect() == [(4, "1", "2", 0.25, False)]
+
+
 def test_proposals_agree_with_reviews_that_were_held_out(spark, tables, tmp_path):
     earlier = [review for review in tables[model.REVIEWS] if not is_later(review)]
     folder = write_tables(tmp_path, **tables | {model.REVIEWS: earlier})

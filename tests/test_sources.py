@@ -25,6 +25,13 @@ def test_an_extract_is_read_by_its_header_and_completed(spark, tmp_path):
     ]
 
 
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("ipp,sexe\n1,F\n")
+    (tmp_path / "two.csv").write_text("sexe,ipp\nF,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_files.read_extract(spark, str(tmp_path)).collect()
+
+
 def test_an_export_reads_back_unchanged(spark, tmp_path):
     values = [" padded ", 'a"b', '"', "a,b", "a\\", '\\"', "#a", "a\nb", "a\r\nb", "a\rb", "NULL"]
     values += ["\tÉ😀", "a\x00b", " ", '""', "first", None]
@@ -103,9 +110,10 @@ def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     assert kept == [True, False, True]
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(cluster)
