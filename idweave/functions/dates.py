@@ -28,8 +28,8 @@ def _spelled_as_iso(text: Column, layout: str) -> Column:
 def parse_date(text: ColumnOrName, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """The calendar date that the whole, untrimmed text spells in one of the layouts, else null.
 
-    One cast of rearranged text is three times as fast as trying ``try_to_date`` with each layout,
-    and does not depend on the session's parser policy. No two layouts may have the same shape.
+    One cast of rearranged text is faster than ``try_to_date`` with each layout in turn, and does
+    not depend on the session's parser policy. No two layouts may have the same shape.
     """
     text = as_column(text)
     iso = F.coalesce(*[_spelled_as_iso(text, layout) for layout in layouts])

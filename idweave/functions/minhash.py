@@ -41,7 +41,7 @@ def signer(threshold: float, miss_rate: float, width: int) -> Callable[[Column],
     """A function from arrays of distinct 64-bit item hashes to arrays of signatures.
 
     This is the one rule that runs in Python: it hashes every item some thirty times, which numpy
-    does ten times as fast as Spark's interpreted array functions.
+    does several times as fast as Spark's interpreted array functions.
     """
     # A set beyond this size signs like one of this size, which is on the safe side.
     largest = math.ceil(8 * width / threshold)
