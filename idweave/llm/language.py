@@ -139,7 +139,8 @@ def select_mixture(likelihoods: np.ndarray, counts: np.ndarray, penalty: float)
     The set starts with the best single component. The others are tried in the order of their
     weight in the unrestricted mixture, whose likelihood also tells when no trial can succeed.
     """
-    cost = penalty * math.log1p(counts.sum())
+    # A gain within the tolerance of EM may only mean that one fit has come closer than the other.
+    cost = max(penalty * math.log1p(counts.sum()), _TOLERANCE)
     alone = np.log(likelihoods).dot(counts)
     chosen, proportions, best = [int(alone.argmax())], 1.0, alone.max()
     weights, ceiling = fit_proportions(likelihoods, counts)
