@@ -56,19 +56,20 @@ REPEAT_WINDOW_WORDS = 8
 
 _SENTENCE_END = "[.!?…。！？؟।]"
 _CLOSERS = r"""["'”’»)\]」]*"""
-_NOISE = r"[!?#*$%&<>^~={}]"
+_RUN_OF_MARKS = r"[!?#*$%&<>^~=]{2,}"
+_MIN_CHARS_PER_RUN = 25
 _MENU_SEPARATOR = "[|•·›>]"
 _MAX_MENU_ENTRY_CHARS = 25
 _MAX_BOILERPLATE_CHARS = 200
 
 
 def badly_punctuated(line: Column) -> Column:
-    """Most of the line is not a finished sentence, or a tenth of it is marks such as ``!#$``."""
+    """Most of the line is not a finished sentence, or it is strewn with runs such as ``!!``."""
     finished = F.right(line, F.lit(8)).rlike(rf"{_SENTENCE_END}\h?{_CLOSERS}\z")
     open_tail = F.regexp_instr(F.reverse(line), F.lit(rf"\s{_CLOSERS}{_SENTENCE_END}"))
     unfinished = ~finished & ~open_tail.between(1, F.length(line) / 2)
-    noisy = F.regexp_count(line, F.lit(_NOISE)) > F.greatest(F.lit(2), F.length(line) / 10)
-    return unfinished | noisy
+    runs = F.regexp_count(line, F.lit(_RUN_OF_MARKS))
+    return unfinished | (runs >= F.greatest(F.lit(2), F.length(line) / _MIN_CHARS_PER_RUN))
 
 
 def navigation(line: Column) -> Column:
