@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.llm import corpus, ragged
-from idweave.llm.tokenizer import share_encoder
+from idweave.llm.tokenizer import BLOCK_BYTES, share_encoder
 from idweave.sources.scratch import stage
 
 
 def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``(doc_id, n_tokens)`` for each row, counting one end token; a null text has only that."""
     encoder = share_encoder(docs.sparkSession, tokenizer)
-    counted = corpus.per_text(lambda texts: [encoder().count(texts) + 1], "n_tokens bigint")
+    counted = corpus.per_text(
+        lambda texts: [encoder().count(texts) + 1], "n_tokens bigint", block_bytes=BLOCK_BYTES
+    )
     return docs.select("doc_id", counted["n_tokens"].alias("n_tokens"))
 
 

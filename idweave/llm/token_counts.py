@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from idweave.llm import corpus, ragged
 from idweave.llm.segment_tree import SegmentTree
-from idweave.llm.tokenizer import SegmentEncoder, share_encoder, split_segments
+from idweave.llm.tokenizer import BLOCK_BYTES, SegmentEncoder, share_encoder, split_segments
 from idweave.operators.skew import lookup_join
 from idweave.sources.scratch import stage
 
@@ -46,7 +46,7 @@ def build_trees(
         leaves = _leaves(encoder(), texts, leaf_segments)
         return _tree_columns([SegmentTree.over(chars, tokens) for chars, tokens in leaves])
 
-    tree = corpus.per_text(build, _TREE).alias("tree")
+    tree = corpus.per_text(build, _TREE, block_bytes=BLOCK_BYTES).alias("tree")
     text = corpus.text_or_empty().alias("text")
     return docs.select("doc_id", text, tree).select("doc_id", "text", "tree.*")
 
@@ -93,7 +93,8 @@ def apply_edits(
     given = F.coalesce(F.col("edits").cast(_EDITS), F.array())
     edits = F.sort_array(F.filter(given, lambda edit: F.isnotnull(edit["start"])))
     schema = f"text string, {_TREE}, reencoded_chars bigint"
-    edited = corpus.per_text(edit, schema, F.col("char_sums"), F.col("token_sums"), edits)
+    sums = F.col("char_sums"), F.col("token_sums")
+    edited = corpus.per_text(edit, schema, *sums, edits, block_bytes=BLOCK_BYTES)
     return trees.select(
         "doc_id",
         edited.alias("edited"),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idweave.llm import corpus, ragged
-from idweave.llm.tokenizer import share_encoder
+from idweave.llm.tokenizer import BLOCK_BYTES, share_encoder
 from idweave.sources.filesystem import child
 
 _TOKENS = "doc_id bigint, part int, offset bigint, end bigint, n_tokens bigint, ids array<int>"
@@ -82,7 +82,7 @@ class TokenStore:
         def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             written = 0
             for batch in batches:
-                for block in corpus.text_blocks(batch["text"]):
+                for block in corpus.text_blocks(batch["text"], BLOCK_BYTES):
                     ids, bounds = encoder().encode(batch["text"][block])
                     ids = np.insert(ids, bounds[1:], end_id)
                     bounds += np.arange(len(bounds))

@@ -3,20 +3,20 @@
 A BPE tokenizer first cuts a text into pre-tokens and never merges across their borders. Texts are
 cut here at some of those borders, into *segments* that are mostly a word with the space before
 it. The ids of a text are the ids of its segments in a row, and each worker remembers the ids of
-the segments that it has met most recently.
+the segments that it has met.
 """
 
 from __future__ import annotations
 
 import os
 import string
-from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -27,15 +27,19 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 
-# Together these bound a worker's memory of segments to about 100 MB.
-_REMEMBERED_SEGMENTS = 400_000
-_LONGEST_REMEMBERED = 32
+# All remembered segments are passed over once per block of texts, so blocks should be large.
+BLOCK_BYTES = 4 << 20
+
+# Beyond this size a worker forgets the later half of its segments, which are the rarer ones.
+_MEMORY_BYTES = 80 << 20
 
 # The code points beyond ASCII that Unicode counts as white space.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
 _PROBE = "It's 12.5 km, e.g. to Orléans.\n\n  A b,c (d)... we'll\tgo!\r\nEnd. "
 
+_KNOWN_SEGMENTS = pa.schema({"segment": pa.string(), "ids": pa.list_(pa.int32())})
+
 
 def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The segments of all the texts in a row, and the bounds of each text among them.
@@ -73,8 +77,8 @@ class SegmentEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered = lru_cache(_REMEMBERED_SEGMENTS)(self._packed_ids)
-        if self.encode(pa.array([_PROBE]))[0].tobytes() != self._packed_ids(_PROBE):
+        self._known = pa.record_batch([[], []], schema=_KNOWN_SEGMENTS)
+        if self.encode(pa.array([_PROBE]))[0].tolist() != self._ids_of(_PROBE):
             raise ValueError("This tokenizer merges across words, so it cannot encode segments.")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,18 +98,31 @@ class SegmentEncoder:
 
     def _look_up(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and for each segment where its ids begin in it and how many they are."""
-        encoded = segments.dictionary_encode()
-        packed = [
-            self._remembered(text) if len(text) <= _LONGEST_REMEMBERED else self._packed_ids(text)
-            for text in encoded.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
-        kinds = encoded.indices.to_numpy()
-        return ids, ragged.bounds_of(lengths)[kinds], lengths[kinds]
-
-    def _packed_ids(self, text: str) -> bytes:
-        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        encoded = segments.cast(pa.string()).dictionary_encode()
+        entries = self._entries_of(encoded.dictionary)
+        ids = self._known["ids"]
+        bounds, kinds = ids.offsets.to_numpy(), encoded.indices.to_numpy()
+        starts, ends = bounds[entries], bounds[entries + 1]
+        return ids.values.to_numpy(), starts[kinds], (ends - starts)[kinds]
+
+    def _entries_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each segment stands among the known ones, once the new ones have been added."""
+        while self._known.nbytes > _MEMORY_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        matches = pc.index_in(self._known["segment"], distinct)
+        entries = np.full(len(distinct), -1)
+        entries[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._known) + np.arange(len(new))
+        if len(new):
+            ids = list(map(self._ids_of, new.to_pylist()))
+            learned = pa.record_batch([new, ids], schema=_KNOWN_SEGMENTS)
+            self._known = pa.concat_batches([self._known, learned])
+        return entries
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, models
 
 from idweave.llm import ragged
 from idweave.llm.tokenizer import BYTE_BPE, WORD_BPE, SegmentEncoder, locate
-from tests.llm.support import encode_whole
+from tests.llm.support import encode_whole, prose
 
 PIECES = [*" \t\n\r\x0b\x1c\x85\xa0 　.,'!1aZéİΣ́😀", "'s", "'ll", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
@@ -31,6 +31,14 @@ def test_segments_encode_like_whole_texts(name, texts):
     assert encoder_of(name).count(column).tolist() == list(map(len, expected))
 
 
+def test_forgetting_segments_changes_no_id(monkeypatch):
+    monkeypatch.setattr("idweave.llm.tokenizer._MEMORY_BYTES", 3000)
+    for seed in range(10):
+        text = prose(seed, 300) + " " + "z" * 1000 * seed
+        ids, _ = encoder_of(BYTE_BPE).encode(pa.array([text]))
+        assert ids.tolist() == encode_whole(BYTE_BPE, text)
+
+
 def test_a_tokenizer_that_merges_across_words_is_refused():
     merging = Tokenizer(models.BPE({"A": 0, " ": 1, "A ": 2}, [("A", " ")]))
     with pytest.raises(ValueError, match="across words"):
