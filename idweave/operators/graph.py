@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.operators.skew import lookup_join, with_group_totals
-from idweave.sources.scratch import stage
+from idweave.operators.frames import union_all
+from idweave.operators.skew import fits_broadcast, lookup_join, with_group_totals
+from idweave.sources.scratch import stage, staged
 
+# Once the walks are broadcast, appending one more costs neither a shuffle nor a job.
+_APPENDS_PER_BROADCAST = 3
 
+
+@staged
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow ``(node, target)`` pointers, one per node, to where they end.
 
@@ -18,9 +23,9 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Every pass appends to an unfinished walk the walk that starts at its target, doubling its
     length. If both have the same smallest node, that node was passed twice, so the walk has been
     once around a loop and that node is the smallest on it. Most nodes are nobody's target; they
-    sit out these passes and take a single step at the end.
+    sit out these passes and take a single step at the end. A finished walk is not written again.
+    The pointers are read four times, so stage costly ones.
     """
-    pointers = stage(pointers)
     targets = pointers.select(F.col("target").alias("node")).distinct()
     onward = pointers.select(F.col("node").alias("target"), F.lit(True).alias("goes_on"))
     walks = stage(
@@ -35,11 +40,16 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             F.isnull("goes_on").alias("done"),
         )
     )
+    finished = []
     while not (unfinished := walks.where(~F.col("done"))).isEmpty():
-        walks = stage(walks.where("done").unionByName(_extend(unfinished, walks)))
+        sequels = _as_sequels([*finished, walks])
+        for _ in range(_APPENDS_PER_BROADCAST if fits_broadcast(sequels) else 1):
+            unfinished = _extend(unfinished, sequels)
+        finished.append(walks.where("done"))
+        walks = stage(unfinished)
 
     loops = F.col("sequel.loops").eqNullSafe(True)
-    return lookup_join(pointers, _as_sequels(walks), ["target"], "left").select(
+    return lookup_join(pointers, _as_sequels([*finished, walks]), ["target"], "left").select(
         "node",
         F.coalesce("sequel.target", "target").alias("target"),
         F.when(~loops, F.coalesce("sequel.hops", F.lit(0)) + 1).alias("hops"),
@@ -47,20 +57,24 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     )
 
 
-def _as_sequels(walks: DataFrame) -> DataFrame:
+def _as_sequels(walks: list[DataFrame]) -> DataFrame:
     sequel = F.struct("target", "hops", "smallest", "loops", "done")
-    return walks.select(sequel.alias("sequel"), F.col("node").alias("target"))
+    return union_all(walks).select(sequel.alias("sequel"), F.col("node").alias("target"))
 
 
-def _extend(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
+def _extend(walks: DataFrame, sequels: DataFrame) -> DataFrame:
     closes_loop = F.col("smallest") == F.col("sequel.smallest")
-    return lookup_join(unfinished, _as_sequels(walks), ["target"]).select(
+    extended = {
+        "target": F.when(closes_loop, F.col("smallest")).otherwise(F.col("sequel.target")),
+        "hops": F.col("hops") + F.col("sequel.hops"),
+        "smallest": F.least("smallest", "sequel.smallest"),
+        "loops": closes_loop | F.col("sequel.loops"),
+        "done": closes_loop | F.col("sequel.done"),
+    }
+    done = F.col("done")
+    return lookup_join(walks, sequels, ["target"], "left").select(
         "node",
-        F.when(closes_loop, F.col("smallest")).otherwise(F.col("sequel.target")).alias("target"),
-        (F.col("hops") + F.col("sequel.hops")).alias("hops"),
-        F.least("smallest", "sequel.smallest").alias("smallest"),
-        (closes_loop | F.col("sequel.loops")).alias("loops"),
-        (closes_loop | F.col("sequel.done")).alias("done"),
+        *[F.when(done, F.col(name)).otherwise(new).alias(name) for name, new in extended.items()],
     )
 
 

@@ -8,11 +8,14 @@ their hot keys themselves.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idweave.sources.scratch import stage
+
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 # A key with more rows than this is cut into slices of about this size.
@@ -22,8 +25,9 @@ DEFAULT_SLICE_ROWS = 50_000
 _SAMPLED_ROWS_PER_SLICE = 25
 _SLICES_PER_PARTITION = 4
 
-# Bounds the broadcast list of hot keys. Any key after the hottest of them is joined unsliced.
-_MAX_HOT_KEYS = 10_000
+# Up to this many hot keys, of 16 bytes each, are broadcast. More of them are joined by shuffle.
+_BROADCAST_HOT_KEYS = 1_000_000
+_COARSER_SLICES = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -45,7 +49,7 @@ def lookup_join(
     # The partition number spreads even exact copies and needs no column. Unlike a random salt it
     # does not depend on the order of rows, so a retried task deals its rows in the same way.
     deal_by = F.spark_partition_id()
-    return salted_join(rows, lookup, on, how, slice_rows=_slice_rows(rows), deal_by=deal_by)
+    return salted_join(rows, lookup, on, how, slice_rows=rows_per_slice(rows), deal_by=deal_by)
 
 
 def salted_join(
@@ -62,69 +66,80 @@ def salted_join(
     The number ``deal_by`` picks a row's slice. The other side's rows for that key are copied to
     every slice. Finding the hot keys reads the keys of ``rows`` once more, so stage costly rows.
     """
-    fingerprint = _fingerprint(on)
-    hot_keys = _hot_keys(rows, fingerprint, slice_rows)
+    hot_keys = _HotKeys.find(rows, on, slice_rows)
     if hot_keys is None:
         return rows.join(other, list(on), how)
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", fingerprint).join(F.broadcast(hot_keys), "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_slices")
-
-    slices = F.coalesce("_slices", F.lit(1))
-    dealt = salted(rows, F.pmod(deal_by, slices))
-    copied = salted(other, F.explode(F.sequence(F.lit(0), slices - 1)))
+    slices = F.col("_slices")
+    dealt = hot_keys.mark(rows.withColumn("_salt", deal_by))
+    dealt = dealt.withColumn("_salt", F.pmod("_salt", slices)).drop("_slices")
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    copied = hot_keys.mark(other).withColumn("_salt", every_slice).drop("_slices")
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def split_off_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the ordinary keys, and those of the few keys that are too big for one task."""
-    fingerprint = _fingerprint(keys)
-    hot_keys = _hot_keys(rows, fingerprint, _slice_rows(rows))
+    hot_keys = _HotKeys.find(rows, keys, rows_per_slice(rows))
     if hot_keys is None:
         return rows, None
-    listed, is_listed = F.broadcast(hot_keys), fingerprint == F.col("_key")
-    return rows.join(listed, is_listed, "anti"), rows.join(listed, is_listed, "semi")
+    marked = hot_keys.mark(rows)
+    return marked.where("_slices = 1").drop("_slices"), marked.where("_slices > 1").drop("_slices")
 
 
-def _slice_rows(rows: DataFrame) -> int:
+def rows_per_slice(rows: DataFrame) -> int:
+    """The number of rows from which a key counts as hot in their session."""
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def _fingerprint(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[str]) -> Column:
     """A hash of the key, null included, that does not depend on the width of a numeric type."""
     return F.xxhash64(*[F.col(name).cast("string") for name in keys])
 
 
-def _hot_keys(rows: DataFrame, fingerprint: Column, slice_rows: int) -> DataFrame | None:
-    """The fingerprints of the hot keys with the number of slices that each needs, if any.
+@dataclass(frozen=True)
+class _HotKeys:
+    """The hashes of all hot keys, with the number of slices that each needs.
 
-    The sample decides only how work is spread, never which rows come out. Its outcome is fixed
-    here because both sides of the join must see the same one, also after a retry.
+    A sample decides only how work is spread, never which rows come out. Its outcome is staged
+    because both sides of a join must see the same one, also after a retry.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
-    hottest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("_key"))
-        .agg(F.ceil(F.count("*") / (fraction * slice_rows)).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
-        .limit(_MAX_HOT_KEYS)
-        .withColumn("_slices", F.least("_slices", F.lit(_SLICES_PER_PARTITION * partitions)))
-        .toArrow()
-    )
-    return spark.createDataFrame(hottest) if hottest.num_rows else None
-
-
-def absent_from(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key is not in a far larger history.
-
-    An anti join would shuffle the whole history. Here it is only scanned for the batch's keys.
-    """
-    seen = lookup_join(history.select(*on), batch.select(*on).distinct(), on, "left_semi")
-    return lookup_join(batch, seen.distinct(), on, "left_anti")
+
+    keys: Sequence[str]
+    slice_rows: int
+    table: DataFrame
+    count: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], slice_rows: int) -> _HotKeys | None:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
+        table = stage(
+            rows.sample(fraction, seed=0)
+            .groupBy(key_hash(keys).alias("_key"))
+            .agg(F.ceil(F.count("*") / (fraction * slice_rows)).alias("_wanted"))
+            .where(F.col("_wanted") > 1)
+            .withColumn("_wanted", F.least("_wanted", F.lit(_SLICES_PER_PARTITION * partitions)))
+        )
+        count = table.count()
+        return cls(keys, slice_rows, table, count) if count else None
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slices`` to every row; it is 1 for an ordinary key."""
+        hashed = key_hash(self.keys).alias("_hash")
+        if self.count <= _BROADCAST_HOT_KEYS:
+            listed = F.broadcast(self.table.toDF("_hash", "_slices"))
+            marked = rows.select("*", hashed).join(listed, "_hash", "left").drop("_hash")
+        else:
+            # This join is skewed in its turn, but far fewer keys exceed a coarser slice.
+            marked = salted_join(
+                rows.select(hashed.alias("_key"), F.struct("*").alias("_row")),
+                self.table,
+                ["_key"],
+                "left",
+                slice_rows=_COARSER_SLICES * self.slice_rows,
+                deal_by=F.spark_partition_id(),
+            ).select("_row.*", F.col("_wanted").alias("_slices"))
+        return marked.withColumn("_slices", F.coalesce("_slices", F.lit(1)))
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

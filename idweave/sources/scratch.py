@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,9 +41,25 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     lets later steps read only the columns they need and tells Spark the true size of the rows,
     on which the choice between broadcasting and shuffling rests.
     """
+    return _write(rows, _staged_in_scope.get([]), partition_by)
+
+
+def staged(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function stage its result, and then remove the tables that it staged on the way."""
+
+    @wraps(build)
+    def build_and_stage(*arguments, **options) -> DataFrame:
+        callers_scope = _staged_in_scope.get([])
+        with scratch_scope():
+            return _write(build(*arguments, **options), callers_scope)
+
+    return build_and_stage
+
+
+def _write(rows: DataFrame, scope: list, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, _shared_folder(spark))
-    _staged_in_scope.get([]).append(folder)
+    scope.append(folder)
     location = child(folder.location, "rows")
     rows.write.parquet(location, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(location)
