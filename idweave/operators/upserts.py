@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.operators.ranking import first_per_key
+from idweave.operators.key_sets import BUCKET, KeySet, clustered
+from idweave.operators.skew import lookup_join
 from idweave.sources.outputs import OutputFolder, Run
 
 DELETED = "deleted"
@@ -19,26 +20,33 @@ _RUN_NUMBER = "run_number"
 class KeyedTable:
     """A snapshot plus the rows that later runs changed, so that a run writes only its changes.
 
-    After ``max_change_sets`` runs the next one writes a new snapshot, which keeps reading cheap.
-    Null keys equal one another.
+    After ``max_change_sets`` runs the next one writes a new snapshot without the superseded rows,
+    which keeps reading cheap. A key may have several rows, and null keys equal one another. With
+    ``fetch_by``, columns that the key determines, rows are stored so that they can be fetched.
     """
 
     output: OutputFolder
     name: str
     schema: str
     keys: Sequence[str]
+    fetch_by: Sequence[str] = ()
     max_change_sets: int = 32
 
     def read(self) -> DataFrame:
         """The table as of the last published run."""
-        return self._merge(*self._parts(*self._live_runs()))
+        return self._newest(self._versions(*self._live_runs(), self.schema))
+
+    def fetch(self, wanted: KeySet) -> DataFrame:
+        """The current rows whose ``fetch_by`` columns are in the set; no other row is shuffled."""
+        stored = self._versions(*self._live_runs(), f"{self.schema}, {BUCKET} int")
+        return self._newest(wanted.fetch(stored, self.fetch_by))
 
     def replace(self, run: Run, rows: DataFrame) -> None:
         """Make these rows the whole table once the run is published."""
-        run.write(self.name, rows)
+        self._write(run, self.name, rows)
 
     def upsert(self, run: Run, changes: DataFrame) -> None:
-        """Apply one change per key; a row with a true ``deleted`` column removes its key."""
+        """Replace all rows of each key in ``changes``; a row that is ``deleted`` puts none back."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         changes = changes.withColumn(_RUN_NUMBER, F.lit(run.number))
@@ -46,34 +54,51 @@ class KeyedTable:
         if not snapshot_runs:
             self.replace(run, changes.where(~F.col(DELETED)).drop(DELETED, _RUN_NUMBER))
         elif len(change_runs) < self.max_change_sets:
-            run.write(self._changes_name, changes)
+            self._write(run, self._changes_name, changes)
         else:
-            snapshot, earlier = self._parts(snapshot_runs, change_runs)
-            self.replace(run, self._merge(snapshot, earlier.unionByName(changes)))
+            earlier = self._versions(snapshot_runs, change_runs, self.schema)
+            self.replace(run, self._newest(earlier.unionByName(changes)))
+
+    def restate(self, run: Run, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove these keys, and put the rows in place of whatever their own keys had."""
+        removed = keys.withColumn(DELETED, F.lit(True))
+        stated = rows.withColumn(DELETED, F.lit(False))
+        self.upsert(run, stated.unionByName(removed, allowMissingColumns=True))
 
     @property
     def _changes_name(self) -> str:
         return f"{self.name}_changes"
 
+    def _write(self, run: Run, name: str, rows: DataFrame) -> None:
+        run.write(name, clustered(rows, self.fetch_by) if self.fetch_by else rows)
+
     def _live_runs(self) -> tuple[list[Run], list[Run]]:
         """The run with the last snapshot, if there is one, and the runs with changes since."""
         change_runs = []
-        for run in reversed(self.output.runs()):
+        for run in self.output.newest_first():
             if run.has(self.name):
                 return [run], change_runs
             if run.has(self._changes_name):
                 change_runs.append(run)
         return [], change_runs
 
-    def _parts(self, snapshot_runs: list[Run], change_runs: list[Run]) -> tuple[DataFrame, ...]:
-        change_schema = f"{self.schema}, {DELETED} boolean, {_RUN_NUMBER} int"
+    def _versions(self, snapshot_runs: list[Run], change_runs: list[Run], schema: str) -> DataFrame:
+        """The rows of the snapshot and, if there are changes, theirs with the number of the run."""
+        snapshot = self.output.read_across(snapshot_runs, self.name, schema)
+        if not change_runs:
+            return snapshot
+        schema = f"{schema}, {DELETED} boolean, {_RUN_NUMBER} int"
+        changes = self.output.read_across(change_runs, self._changes_name, schema)
+        return snapshot.unionByName(changes, allowMissingColumns=True)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        if _RUN_NUMBER not in versions.columns:
+            return versions
+        key, number = F.struct(*self.keys).alias("_row_key"), F.col(_RUN_NUMBER)
+        last = versions.where(number.isNotNull()).groupBy(key).agg(F.max(number).alias("_last"))
+        stated = versions.where(~F.col(DELETED).eqNullSafe(True)).select("*", key)
         return (
-            self.output.read_across(snapshot_runs, self.name, self.schema),
-            self.output.read_across(change_runs, self._changes_name, change_schema),
+            lookup_join(stated, last, ["_row_key"], "left")
+            .where(number.eqNullSafe(F.col("_last")))
+            .drop("_row_key", "_last", DELETED, _RUN_NUMBER)
         )
-
-    def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        latest = first_per_key(changes, self.keys, [F.desc(_RUN_NUMBER)])
-        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
-        unchanged = snapshot.alias("old").join(latest.alias("new"), same_key, "left_anti")
-        return unchanged.unionByName(latest.where(~F.col(DELETED)).select(*snapshot.columns))

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from idweave.functions.dates import ISO_LAYOUT
 
@@ -26,7 +27,24 @@ def read_extract(spark: SparkSession, location: str, columns: Sequence[str] = ()
     A line break always ends a record, which lets large files be split across tasks. Named columns
     beyond ``columns`` are kept; the nameless one that a trailing comma makes is dropped.
     """
-    rows = spark.read.csv(location, enforceSchema=False, **_DIALECT)
+    return _conformed(spark.read.csv(location, enforceSchema=False, **_DIALECT), columns)
+
+
+def stream_extract(
+    spark: SparkSession, reader: DataStreamReader, location: str, columns: Sequence[str]
+) -> DataFrame:
+    """Read CSV files as a stream of ``columns``, by the rules of :func:`read_extract`.
+
+    All must have the header of the files that are there already or, failing those, ``columns``.
+    """
+    has_files = spark.read.text(location).take(1)
+    header = spark.read.csv(location, **_DIALECT).columns if has_files else columns
+    schema = StructType([StructField(name, StringType()) for name in header])
+    rows = reader.csv(location, schema, enforceSchema=False, **_DIALECT)
+    return _conformed(rows, columns).select(*columns)
+
+
+def _conformed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     nameless = [name for position, name in enumerate(rows.columns) if name == f"_c{position}"]
     return with_columns_present(rows.drop(*nameless), columns)
 

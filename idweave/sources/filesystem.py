@@ -46,6 +46,22 @@ def create_marker(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a location that is still free."""
+    filesystem, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
+def describe(spark: SparkSession, uri: str) -> tuple[str, int, int]:
+    """The plain path of a file, its length, and when it was written in milliseconds."""
+    filesystem, path = _locate(spark, spark._jvm.java.net.URI(uri))
+    status = filesystem.getFileStatus(path)
+    return path.toString(), status.getLen(), status.getModificationTime()
+
+
 class TemporaryFolder:
     """A new folder with a random name. It is removed when the application ends, if not before."""
 

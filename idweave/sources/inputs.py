@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idweave import model
 from idweave.model import Sources
-from idweave.sources import csv_files, filesystem
-from idweave.sources.landing import read_landing_folder
+from idweave.sources import csv_files, filesystem, landing
 
 
 @dataclass(frozen=True)
@@ -30,25 +29,34 @@ class InputFolder:
             return self.spark.read.schema(model.SCHEMAS[name]).parquet(parquet)
         if name in model.SOURCE_COLUMNS and (csv := self._find(f"{name}.csv")):
             return csv_files.read_extract(self.spark, csv, model.SOURCE_COLUMNS[name])
-        if name == model.FILES and (landing := self._find(name)):
-            return read_landing_folder(self.spark.read, landing)
+        if folder := self.landing_folder(name):
+            filled = landing.files_with_content(self.spark.read, folder)
+            return filled.union(landing.empty_files(self.spark, folder))
         raise FileNotFoundError(f"There is no table {name} in {self.folder}.")
 
     def stream(self, name: str, files_per_batch: int = 0) -> DataFrame:
-        """Read a table as a stream of its files; by default a batch takes all new ones."""
+        """Read a table as a stream of its files; by default a batch takes all new ones.
+
+        A file stream never sees the empty files of a landing folder; a stream runner adds them.
+        """
         # Left to itself, Spark ignores a file that is a week older than the newest it has seen.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if parquet := self._find(f"{name}.parquet"):
-            if filesystem.is_file(self.spark, parquet):
-                # A file stream accepts a folder or a pattern, but not the name of one file.
-                parquet = filesystem.child(self.folder, f"{{{name}}}.parquet")
-            return reader.schema(model.SCHEMAS[name]).parquet(parquet)
-        if name == model.FILES and (landing := self._find(name)):
-            return read_landing_folder(reader, landing)
+            return reader.schema(model.SCHEMAS[name]).parquet(self._streamable(parquet))
+        if name in model.SOURCE_COLUMNS and (csv := self._find(f"{name}.csv")):
+            columns = model.SOURCE_COLUMNS[name]
+            return csv_files.stream_extract(self.spark, reader, self._streamable(csv), columns)
+        if folder := self.landing_folder(name):
+            return landing.files_with_content(reader, folder)
         raise FileNotFoundError(f"There is no table {name} to stream in {self.folder}.")
 
+    def landing_folder(self, name: str) -> str | None:
+        """The landing folder from which the table is read, if it is read from one."""
+        is_landed = name == model.FILES and not self._find(f"{name}.parquet")
+        return self._find(name) if is_landed else None
+
     @property
     def sources(self) -> Sources:
         """All four source extracts."""
@@ -84,6 +92,11 @@ class InputFolder:
         """Pairs of ids that were compared by hand."""
         return self.table(model.REVIEWS)
 
+    def _streamable(self, location: str) -> str:
+        """A file stream accepts a folder or a pattern, but not the name of one file."""
+        folder, _, name = location.rpartition("/")
+        return f"{folder}/{{{name}}}" if filesystem.is_file(self.spark, location) else location
+
     def _find(self, name: str) -> str | None:
         location = filesystem.child(self.folder, name)
         return location if filesystem.exists(self.spark, location) else None

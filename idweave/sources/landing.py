@@ -6,27 +6,49 @@ gets a suffix, as in ``patients.2.csv``, and the time at which a file was writte
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from idweave.sources import filesystem
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 _LAYOUT = r"([^/]+)/([0-9]{14})/([^/.]+)[^/]*\.csv\z"
 
 
-def read_landing_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """One row per file. Ids are hashes of the file's place in the folder, so they never change.
+def files_with_content(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """One row per file that is not empty. Ids are hashes of its place, so they never change.
 
     A CSV file that is not where the layout says stops the job rather than being passed over.
-    Spark does not list files of zero bytes, so here they count as not having arrived.
     """
-    files = (
+    return _as_deliveries(_binary_files(reader, folder))
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for the files of zero bytes, which Spark lists but gives no row."""
+    files = _binary_files(spark.read, folder)
+    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    scanned = files.select(F.col("_metadata.file_path").alias("uri"))
+    # The two spell the same scheme with a different number of slashes.
+    place = F.regexp_replace("uri", r"\A[^/]*/+", "").alias("place")
+    unread = listed.select("uri", place).join(scanned.select(place), "place", "anti")
+    described = [filesystem.describe(spark, row.uri) for row in unread.collect()]
+    empty = spark.createDataFrame(described, "path string, length bigint, written bigint")
+    stated = {"modificationTime": F.timestamp_millis("written"), "content": F.lit(b"")}
+    return _as_deliveries(empty.where("length = 0").withColumns(stated))
+
+
+def _binary_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return (
         reader.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
         .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
         .load(folder)
     )
+
+
+def _as_deliveries(files: DataFrame) -> DataFrame:
     misplaced = F.raise_error(F.concat(F.lit("Not <site>/<moment>/<extract>.csv: "), "path"))
     path = F.when(F.col("path").rlike(_LAYOUT), F.col("path")).otherwise(misplaced)
     place, site, moment, extract = (F.regexp_extract(path, _LAYOUT, group) for group in range(4))

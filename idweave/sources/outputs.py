@@ -4,17 +4,25 @@ Every run writes into a folder of its own and then creates one empty marker file
 
     output/run-000001-5f0c2a1e/patient_master.parquet
     output/run-000002-91b7d3c4/patient_master.parquet
-    output/_published/run-000001-5f0c2a1e
-    output/_published/run-000002-91b7d3c4
+    output/_published/000001/run-000001-5f0c2a1e
+    output/_published/000002/run-000002-91b7d3c4
 
 The last marker names the current run. Nothing is overwritten, renamed or deleted: a run that
 fails leaves the previous one current, and a reader of the previous one is never disturbed.
+
+Exports are for readers that know nothing of markers, so they always lie in the same place::
+
+    output/current/Patient.ndjson
+    output/_superseded/91b7d3c4/Patient.ndjson
+
+Spark, Hadoop and Arrow pass over folders whose names begin with an underscore.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -40,7 +48,7 @@ class Run:
 
     spark: SparkSession
     folder: str
-    number: int
+    number: int = 0
 
     def location(self, table: str, extension: str = "parquet") -> str:
         """The folder that holds the files of a table."""
@@ -78,37 +86,73 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or scratch_folder(spark)
-        self._markers = filesystem.child(self.folder, "_published")
+        self._export = filesystem.child(self.folder, "current")
+
+    def run(self, number: int) -> Run | None:
+        """The published run of that number, counted from 1, if there is one."""
+        names = filesystem.list_names(self.spark, self._marker_folder(number))
+        return Run(self.spark, filesystem.child(self.folder, names[0]), number) if names else None
+
+    def last_run_number(self) -> int:
+        """The number of the last published run, or 0. It is found without listing all runs."""
+        published, unpublished = 0, 1
+        while self.run(unpublished):
+            published, unpublished = unpublished, 2 * unpublished
+        between = range(published + 1, unpublished)
+        return published + bisect_left(between, True, key=lambda number: not self.run(number))
+
+    def newest_first(self) -> Iterator[Run]:
+        """The published runs, each looked up only when it is asked for."""
+        return map(self.run, range(self.last_run_number(), 0, -1))
 
     def runs(self) -> list[Run]:
-        """The published runs, oldest first."""
-        names = filesystem.list_names(self.spark, self._markers)
-        runs = [self._run_named(name) for name in names if name.startswith("run-")]
-        return sorted(runs, key=lambda run: run.number)
+        """All published runs, oldest first."""
+        return list(self.newest_first())[::-1]
 
     def current(self) -> Run:
-        """The last published run."""
-        runs = self.runs()
-        if not runs:
-            raise FileNotFoundError(f"Nothing has been published in {self.folder}.")
-        return runs[-1]
-
-    def last_run_number(self) -> int:
-        """The number of the last published run, counted from 1, or 0 if there is none."""
-        return max((run.number for run in self.runs()), default=0)
+        """The export, or else the last published run."""
+        if filesystem.exists(self.spark, self._export):
+            return Run(self.spark, self._export)
+        for run in self.newest_first():
+            return run
+        raise FileNotFoundError(f"Nothing has been published in {self.folder}.")
 
     @contextmanager
     def new_run(self) -> Iterator[Run]:
         """Start a run, and publish it if the block ends without an exception."""
-        previous = self.last_run_number()
-        name = f"run-{previous + 1:06d}-{uuid.uuid4().hex[:8]}"
-        run = self._run_named(name)
+        number = self.last_run_number() + 1
+        name = f"run-{number:06d}-{uuid.uuid4().hex[:8]}"
+        run = Run(self.spark, filesystem.child(self.folder, name), number)
         yield run
-        if self.last_run_number() != previous:
+        if self.run(number):
             raise PublicationError(f"Another run was published in {self.folder} meanwhile.")
-        filesystem.create_marker(self.spark, filesystem.child(self._markers, name))
+        filesystem.create_marker(self.spark, filesystem.child(self._marker_folder(number), name))
         log.info("Published %s", run.folder)
 
+    @contextmanager
+    def new_export(self) -> Iterator[Run]:
+        """Start an export, and make it ``current`` if the block ends without an exception.
+
+        Its folder moves then, so read it through :meth:`current` afterwards. The previous export
+        is kept under ``_superseded``.
+        """
+        name = uuid.uuid4().hex[:8]
+        run = Run(self.spark, filesystem.child(self.folder, f"_unfinished/{name}"))
+        yield run
+        filesystem.create_marker(self.spark, filesystem.child(run.folder, "_SUCCESS"))
+        superseded = filesystem.child(self.folder, f"_superseded/{name}")
+        if replaces := filesystem.exists(self.spark, self._export):
+            if not filesystem.exists(self.spark, filesystem.child(self._export, "_SUCCESS")):
+                raise PublicationError(f"{self._export} is not an export, so it is left alone.")
+            filesystem.move(self.spark, self._export, superseded)
+        try:
+            filesystem.move(self.spark, run.folder, self._export)
+        except Exception:
+            if replaces:
+                filesystem.move(self.spark, superseded, self._export)
+            raise
+        log.info("Exported to %s", self._export)
+
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish a run of one table in place of the previous one, and read the table back."""
         with self.new_run() as run:
@@ -120,5 +164,5 @@ class OutputFolder:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*[run.location(table) for run in runs])
 
-    def _run_named(self, name: str) -> Run:
-        return Run(self.spark, filesystem.child(self.folder, name), int(name.split("-")[1]))
+    def _marker_folder(self, number: int) -> str:
+        return filesystem.child(self.folder, f"_published/{number:06d}")
