@@ -1,69 +1,79 @@
-"""Bottom-k MinHash signatures: a set's first few items under each of several random orders.
+"""Bottom-k MinHash signatures: a set's first few members under each of several random orders.
 
-Two sets get the same signature under an order if the first ``width`` items of their union all lie
-in their overlap. Since the items are drawn without replacement, a shared common surname alone
-almost never fills a signature.
+Two sets get the same signature under an order if the first few members of their union all lie in
+their overlap. A set may have a second part of fixed size, its *anchors*, from which a signature
+then draws apart. With a name as the items and a birth date as the anchors, neither a common name
+nor a common date can fill a signature alone.
+
+A set's signatures depend on nothing but that set, so no other row affects whether a pair is found.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SIGNATURE_WIDTH = 6
+ANCHORS_PER_SIGNATURE = 2
 
-def signature_width(set_count: int) -> int:
-    """Items per signature: one more for every 32 times as many sets, to keep buckets small."""
-    return min(8, max(4, 1 + math.ceil(math.log(set_count + 1, 32))))
+_FLOAT_SLACK = 1e-9
 
 
-def orders_by_width(size: int, threshold: float, miss_rate: float, width: int) -> dict[int, int]:
-    """How many signatures of which width a set needs for a similar one to share one of them.
+def signer(threshold: float, miss_rate: float, anchors: int) -> Callable[[Column], Column]:
+    """A function from arrays of distinct hashes, the ``anchors`` first, to arrays of signatures.
 
-    A signature takes two thirds of a pair's overlap at most, so a small set signs at every
-    narrower width that one of its possible overlaps calls for.
+    It runs in Python because it hashes every member some fifty times, which numpy does several
+    times as fast as Spark's interpreted array functions. Its helpers are nested so that they
+    travel with it, and executors need not have this package.
     """
-    needed = {}
-    for overlap in range(size, 0, -1):
-        if overlap / size < threshold:
-            break
-        drawn = min(width, math.ceil(overlap * 2 / 3))
-        hit = math.prod((overlap - i) / (overlap / threshold - i) for i in range(drawn))
-        needed[drawn] = math.ceil(math.log(miss_rate) / math.log1p(-hit)) if hit < 1 else 1
-    return needed
 
+    def orders_by_widths(size: int) -> dict[tuple[int, int], int]:
+        """How many signatures of how many anchors and items make a similar set share one.
 
-def signer(threshold: float, miss_rate: float, width: int) -> Callable[[Column], Column]:
-    """A function from arrays of distinct 64-bit item hashes to arrays of signatures.
+        A signature takes half of a pair's overlap at most, so a small set signs at every narrower
+        width that one of its possible overlaps calls for.
+        """
+        needed = {}
+        for shared_anchors, shared in product(range(anchors + 1), range(size + 1)):
+            anchor_union = 2 * anchors - shared_anchors
+            union = int((shared + shared_anchors) / threshold + _FLOAT_SLACK) - anchor_union
+            if union >= size:
+                held = min(ANCHORS_PER_SIGNATURE, math.ceil(shared_anchors / 2))
+                drawn = min(SIGNATURE_WIDTH - held, math.ceil(shared / 2))
+                hit = math.comb(shared_anchors, held) / math.comb(anchor_union, held)
+                hit *= math.comb(shared, drawn) / math.comb(union, drawn)
+                orders = math.ceil(math.log(miss_rate) / math.log1p(-hit)) if hit < 1 else 1
+                needed[held, drawn] = max(orders, needed.get((held, drawn), 0))
+        return needed
 
-    This is the one rule that runs in Python: it hashes every item some thirty times, which numpy
-    does several times as fast as Spark's interpreted array functions.
-    """
-    # A set beyond this size signs like one of this size, which is on the safe side.
-    largest = math.ceil(8 * width / threshold)
-    plans = [orders_by_width(size, threshold, miss_rate, width) for size in range(largest + 1)]
-    most_orders = max(orders for plan in plans for orders in plan.values())
-    # Multiplying random hashes by an odd number puts them in a new random order.
-    shuffles = np.random.default_rng(0).integers(2**64, size=(most_orders, 1), dtype=np.uint64) | 1
+    def signatures(members: np.ndarray) -> np.ndarray:
+        plan = orders_by_widths(members.shape[1] - anchors)
+        # Multiplying random hashes by an odd number puts them in a new random order.
+        draws = np.random.default_rng(0).integers(2**64, size=max(plan.values()), dtype=np.uint64)
+        shuffled = members[:, None, :] * (draws[:, None] | 1)
+        first, rest = np.sort(shuffled[..., :anchors]), np.sort(shuffled[..., anchors:])
+        sums = [
+            first[:, :orders, :held].sum(axis=2) + rest[:, :orders, :drawn].sum(axis=2)
+            for (held, drawn), orders in plan.items()
+        ]
+        return np.hstack(sums).view(np.int64)
 
     @F.arrow_udf("array<bigint>")
     def sign(sets: pa.Array) -> pa.Array:
-        items = sets.flatten().to_numpy().view(np.uint64)
+        hashes = sets.flatten().to_numpy().view(np.uint64)
         sizes = sets.value_lengths().to_numpy()
         starts = np.cumsum(sizes) - sizes
         signed = [None] * len(sizes)
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
-            members = items[starts[rows, None] + np.arange(size)]
-            ordered = np.sort(members[:, None, :] * shuffles)
-            plan = plans[min(size, largest)]
-            sums = np.hstack([ordered[:, :n, :drawn].sum(axis=2) for drawn, n in plan.items()])
-            for row, signatures in zip(rows, sums.view(np.int64)):
-                signed[row] = signatures
+            for row, own in zip(rows, signatures(hashes[starts[rows, None] + np.arange(size)])):
+                signed[row] = own
         return pa.array(signed, pa.list_(pa.int64()))
 
     return sign

@@ -15,6 +15,8 @@ from idweave.sources.scratch import stage
 # In a many-to-many join the work grows with the square of a key's rows, so slices are small.
 _PAIRING_SLICE_ROWS = 500
 
+DEFAULT_MISS_RATE = 0.03
+
 _SUMMARY_WORDS = 2
 _FLOAT_SLACK = 1e-9
 
@@ -33,13 +35,13 @@ def join_many_to_many(
 def pairs_sharing_a_signature(signed: DataFrame) -> DataFrame:
     """Candidate pairs of rows, as structs ``a`` and ``b`` with ``a.id < b.id``.
 
-    ``signed`` has an ``id`` and an array of ``signatures``. A pair comes once for each signature
+    ``signed`` has a row for each ``id`` and ``signature``. A pair comes once for each signature
     that its rows share. A crowded signature is spread over several tasks.
     """
-    payload = F.struct(*[name for name in signed.columns if name != "signatures"])
+    payload = F.struct(*[name for name in signed.columns if name != "signature"])
 
     def side(name: str) -> DataFrame:
-        return signed.select(F.explode("signatures").alias("signature"), payload.alias(name))
+        return signed.select("signature", payload.alias(name))
 
     pairs = join_many_to_many(side("a"), side("b"), ["signature"], "a.id")
     return pairs.where(F.col("a.id") < F.col("b.id")).select("a", "b")
@@ -63,24 +65,41 @@ def member_pairs(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def jaccard_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.03) -> DataFrame:
+def shared_signatures(
+    sets: DataFrame, threshold: float, miss_rate: float, anchors: int
+) -> DataFrame:
+    """The signatures that several sets have, each with the ``id``, size and bits of each set."""
+    hashes = F.col("hashes")
+    # Constants stand in for missing anchors, so equal sets still sign alike.
+    padded = F.concat(_hashes("anchors"), F.sequence(F.lit(0), F.lit(anchors)).cast("array<long>"))
+    members = F.concat(F.slice(padded, 1, anchors), _hashes("items"))
+    signed = stage(
+        sets.withColumn("hashes", _hashes(F.concat("anchors", "items"))).select(
+            "id",
+            F.size(hashes).alias("size"),
+            *[_bit_summary(hashes, word).alias(f"bits{word}") for word in range(_SUMMARY_WORDS)],
+            minhash.signer(threshold, miss_rate, anchors)(members).alias("signature"),
+        )
+    ).withColumn("signature", F.explode("signature"))
+    # Nearly all signatures are alone, and counting them moves nothing but their eight bytes.
+    shared = stage(signed.groupBy("signature").count().where("count > 1").drop("count"))
+    return stage(lookup_join(signed, shared, ["signature"], "left_semi"))
+
+
+def jaccard_pairs(
+    sets: DataFrame, threshold: float, miss_rate: float = DEFAULT_MISS_RATE, anchors: int = 0
+) -> DataFrame:
     """Pairs ``(a, b, similarity)`` of ``(id, items)`` rows whose sets are similar enough.
 
     Every pair is verified, so none is false and its similarity is exact. A pair just at the
     threshold is missed with probability ``miss_rate`` at most, a closer one less often, and two
     equal sets never. ``items`` must be distinct and not empty.
+
+    Given a number of ``anchors``, each set also has that many members in a column of that name,
+    of a kind that never occurs among items. A set with fewer may be missed more often.
     """
-    sets = stage(sets)
-    sign = minhash.signer(threshold, miss_rate, minhash.signature_width(sets.count()))
-    hashes = F.col("hashes")
-    signed = stage(
-        sets.withColumn("hashes", F.transform("items", lambda item: F.xxhash64(item))).select(
-            "id",
-            F.size("items").alias("size"),
-            *[_bit_summary(hashes, word).alias(f"bits{word}") for word in range(_SUMMARY_WORDS)],
-            sign(hashes).alias("signatures"),
-        )
-    )
+    sets = stage(sets if anchors else sets.withColumn("anchors", F.slice("items", 1, 0)))
+    signed = shared_signatures(sets, threshold, miss_rate, anchors)
 
     # Two bit summaries differ in no more bits than their sets differ in items, which rules
     # out most chance collisions before anything is shuffled again.
@@ -97,7 +116,7 @@ def jaccard_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.03) ->
     )
 
     for side in ("a", "b"):
-        items = sets.select(F.col("id").alias(side), F.col("items").alias(f"items_{side}"))
+        items = sets.select("id", F.concat("anchors", "items")).toDF(side, f"items_{side}")
         candidates = candidates.join(items, side)
     shared = F.size(F.array_intersect("items_a", "items_b"))
     similarity = shared / (F.size("items_a") + F.size("items_b") - shared)
@@ -105,6 +124,10 @@ def jaccard_pairs(sets: DataFrame, threshold: float, miss_rate: float = 0.03) ->
     return verified.where(F.col("similarity") >= threshold).select("a", "b", "similarity")
 
 
+def _hashes(items: Column | str) -> Column:
+    return F.transform(items, lambda item: F.xxhash64(item))
+
+
 def _bit_summary(hashes: Column, word: int) -> Column:
     """One 64-bit word of a bit field in which each item sets one bit."""
 

@@ -16,12 +16,13 @@ from idweave.functions import typos
 from idweave.functions.dates import date_digits
 from idweave.functions.names import first_given_key
 from idweave.functions.text import is_blank, letters_key
-from idweave.model import CATCH_ALL_ID
 from idweave.operators import similarity
 from idweave.operators.frames import compute_once
 from idweave.operators.graph import connected_components
-from idweave.operators.skew import absent_from, lookup_join
+from idweave.operators.key_sets import KeySet
+from idweave.operators.skew import lookup_join
 from idweave.plans import identities, resolution
+from idweave.plans.resolution import is_void
 from idweave.sources.scratch import stage
 
 TRAITS = ("family_key", "given_key", "birth_date")
@@ -29,6 +30,9 @@ TRAITS = ("family_key", "given_key", "birth_date")
 # Comparing this many values directly is cheaper than signing them.
 SMALL_BLOCK = 16
 
+# The runs of three digits in yyyyMMdd.
+DATE_TRIGRAMS = 6
+
 
 class TraitGroups(NamedTuple):
     """The groups of equal traits, and their members.
@@ -117,32 +121,38 @@ def near_groups(groups: DataFrame, small_block: int = SMALL_BLOCK) -> DataFrame:
         "id",
         F.struct("differs_in", "block").alias("block"),
         "value",
-        F.transform(signatures, lambda text: F.xxhash64("block_hash", text)).alias("signatures"),
+        F.transform(signatures, lambda text: F.xxhash64("block_hash", text)).alias("signature"),
     )
+    signed = stage(signed).withColumn("signature", F.explode("signature"))
 
     one, other, differs_in = F.col("a.value"), F.col("b.value"), F.col("a.block.differs_in")
     near = F.when(differs_in == "birth_date", typos.dates_are_near(one, other)).otherwise(
         typos.names_are_near(one, other)
     )
     return (
-        similarity.pairs_sharing_a_signature(stage(signed))
+        similarity.pairs_sharing_a_signature(signed)
         .where(F.when(F.col("a.block") == F.col("b.block"), near))
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), differs_in)
         .distinct()
     )
 
 
+def trigram_sets(groups: DataFrame) -> DataFrame:
+    """Each group's trigrams: those of both names pooled as ``items``, the date's as ``anchors``."""
+    names = F.concat(typos.trigrams(F.col("family_key")), typos.trigrams(F.col("given_key")))
+    return compute_once(groups, digits=date_digits("birth_date")).select(
+        F.col("group_id").alias("id"),
+        F.array_distinct(names).alias("items"),
+        F.array_distinct(typos.trigrams(F.col("digits"))).alias("anchors"),
+    )
+
+
 def similar_groups(groups: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``(a, b, similarity)`` of groups whose traits share most of their trigrams.
 
     The trigrams of all traits are pooled, so swapping surname and given name changes nothing.
     """
-    texts = (F.col("family_key"), F.col("given_key"), F.col("digits"))
-    sets = compute_once(groups, digits=date_digits("birth_date")).select(
-        F.col("group_id").alias("id"),
-        F.array_distinct(F.concat(*map(typos.trigrams, texts))).alias("items"),
-    )
-    return similarity.jaccard_pairs(sets, threshold)
+    return similarity.jaccard_pairs(trigram_sets(groups), threshold, anchors=DATE_TRIGRAMS)
 
 
 def _patient_pairs(grouped: TraitGroups, between: DataFrame, within: Column) -> DataFrame:
@@ -166,14 +176,18 @@ def similar_pairs(grouped: TraitGroups, threshold: float) -> DataFrame:
 
 
 def lookalike_newcomers(records: DataFrame, known_ids: DataFrame, known: DataFrame) -> DataFrame:
-    """Pair the unknown ids among cleaned records with the known patients of equal traits."""
+    """Pair the unknown ids among cleaned records with the known patients of equal traits.
+
+    ``known_ids`` must be clustered by id and ``known`` by traits; neither is shuffled.
+    """
     stated = stage(
         with_traits(records.where(F.isnotnull("ipp")))
         .groupBy("ipp", *TRAITS)
         .agg(F.min("file_id").alias("file_id"))
     )
-    lookalikes = lookup_join(known, stated.select(*TRAITS).distinct(), TRAITS, "left_semi")
-    newcomers = absent_from(known_ids, stated, ["ipp"])
+    seen = KeySet.of(stated.select("ipp")).fetch(known_ids)
+    newcomers = stage(lookup_join(stated, seen, ["ipp"], "left_anti"))
+    lookalikes = KeySet.of(newcomers.select(*TRAITS)).fetch(known)
     return (
         similarity.join_many_to_many(lookalikes, newcomers, TRAITS, "ipp_canonique")
         .where(resolution.leads_elsewhere())
@@ -182,10 +196,6 @@ def lookalike_newcomers(records: DataFrame, known_ids: DataFrame, known: DataFra
     )
 
 
-def _names_a_person(column: str) -> Column:
-    return ~is_blank(column) & (F.col(column) != CATCH_ALL_ID)
-
-
 def person_clusters(patients: DataFrame, registry: DataFrame) -> DataFrame:
     """Cluster all ids that merges or near-identical traits connect, at any depth.
 
@@ -193,18 +203,18 @@ def person_clusters(patients: DataFrame, registry: DataFrame) -> DataFrame:
     ids and the catch-all would connect strangers and are left out.
     """
     comparable = comparable_patients(patients, resolution.one_hop_links(registry))
-    grouped = trait_groups(comparable.where(_names_a_person("ipp_canonique")))
+    grouped = trait_groups(comparable.where(~is_void("ipp_canonique")))
     entries = resolution.registry_entries(registry).select("ipp", "ipp_canonique")
     edges = (
         near_groups(grouped.groups)
         .select("a", "b")
         .union(grouped.members.select("ipp_canonique", "group_id"))
-        .union(entries.where(_names_a_person("ipp") & _names_a_person("ipp_canonique")))
+        .union(entries.where(~is_void("ipp") & ~is_void("ipp_canonique")))
     )
     ids = (
         patients.select("ipp")
         .union(entries.select(F.explode(F.array_distinct(F.array("ipp", "ipp_canonique")))))
-        .where(_names_a_person("ipp"))
+        .where(~is_void("ipp"))
         .distinct()
     )
     return ids.join(connected_components(edges), F.col("ipp") == F.col("node"), "left").select(
