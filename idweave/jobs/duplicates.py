@@ -8,9 +8,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.plans import addresses, duplicates, evidence, match_weights, matching, registry
+from idweave.plans import (
+    addresses,
+    backtest,
+    duplicates,
+    evidence,
+    match_weights,
+    matching,
+    registry,
+)
 from idweave.plans.matching import Matcher
 from idweave.plans.resolution import one_hop_links
+from idweave.plans.reviews import HOLD, MERGE, merge_plan, unapplied_verdicts
 from idweave.sources.inputs import InputFolder
 from idweave.sources.outputs import OutputFolder
 from idweave.sources.scratch import stage
@@ -18,11 +27,13 @@ from idweave.sources.scratch import stage
 __all__ = [
     "duplicate_groups_exact",
     "duplicate_pairs_near",
+    "duplicate_search_backtest",
     "similar_identities_approx",
     "person_clusters",
     "match_weights_unsupervised",
     "match_model_scores",
     "unapplied_reviews",
+    "review_merge_plan",
     "merge_proposals_learned",
 ]
 
@@ -34,7 +45,13 @@ def _comparable(tables: InputFolder) -> DataFrame:
 
 
 def _featured_reviews(tables: InputFolder) -> DataFrame:
-    return stage(evidence.with_features(tables.reviews, tables.patients, tables.addresses))
+    ids = tables.reviews.select(F.explode(F.array("ipp_a", "ipp_b")).alias("ipp")).distinct()
+    known = evidence.facts_filed_under(ids, tables.patients, tables.addresses)
+    return stage(evidence.with_features(tables.reviews, known))
+
+
+def _person_links(tables: InputFolder) -> DataFrame:
+    return stage(registry.person_links(tables.registry))
 
 
 def duplicate_groups_exact(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -48,12 +65,23 @@ def duplicate_pairs_near(spark: SparkSession, input_dir: str) -> DataFrame:
     return duplicates.near_pairs(duplicates.trait_groups(comparable))
 
 
+def duplicate_search_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure the precision and recall of the near search against merges and manual verdicts.
+
+    The search runs without the registry. There is one row for each trait in which a found pair may
+    differ, one for the known pairs that it missed, and one for those that lack a trait.
+    """
+    tables = InputFolder(spark, input_dir)
+    return backtest.search_outcomes(tables.patients, tables.reviews, _person_links(tables))
+
+
 def similar_identities_approx(
     spark: SparkSession, input_dir: str, *, threshold: float = 0.7
 ) -> DataFrame:
     """Search for similar identities when no single field can be trusted.
 
-    Similarities are exact; about 3 % of the pairs just at the threshold may be missed.
+    Similarities are exact; about 3 % of the pairs just at the threshold may be missed. Which
+    ones depends on the two patients alone, never on the rest of the table.
     """
     comparable = _comparable(InputFolder(spark, input_dir))
     return duplicates.similar_pairs(duplicates.trait_groups(comparable), threshold)
@@ -102,7 +130,24 @@ def match_model_scores(
 def unapplied_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
     """List ids found to be one person but never merged, or two persons and still merged."""
     tables = InputFolder(spark, input_dir)
-    return matching.unapplied_verdicts(tables.reviews, registry.transitive_links(tables.registry))
+    return unapplied_verdicts(tables.reviews, _person_links(tables))
+
+
+def review_merge_plan(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn confirmed duplicates into merges for the registry, with one survivor per group.
+
+    The run holds the ``planned_merges``, and the ``held_groups`` whose verdicts contradict each
+    other and need another review. The registry itself is not touched.
+    """
+    tables = InputFolder(spark, input_dir)
+    plan, action = stage(merge_plan(tables.reviews, _person_links(tables))), F.col("action")
+    merges = plan.where(action == MERGE).select("ipp_canonique", "survivor_ipp")
+    with OutputFolder(spark, output_dir).new_run() as run:
+        run.write("planned_merges", merges.toDF("ipp", "ipp_principal"))
+        run.write("held_groups", plan.where(action == HOLD))
+    return plan
 
 
 def merge_proposals_learned(

@@ -107,8 +107,8 @@ def stage_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 def record_priority(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the two leading keys by which each resolved patient row is ranked; 0 beats 1."""
     tables = InputFolder(spark, input_dir)
-    resolved = resolution.resolve(tables.patients, one_hop_links(tables.registry))
-    return identities.candidates(resolution.once_per_listing(resolved)).select(
+    resolved = resolution.resolve_per_listing(tables.patients, one_hop_links(tables.registry))
+    return identities.candidates(resolved).select(
         "ipp",
         "ipp_canonique",
         "statut_nettoye",

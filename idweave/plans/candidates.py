@@ -5,27 +5,38 @@ postcode where the patient has lived, and the two names alone at each of those p
 are the first given name and either surname, in no order. So a married name, swapped names or a
 missing birth date do not hide a duplicate.
 
-Each listing is paired with the first patient under the same key and place, and under every key that
-is one slip away. n copies of one identity thus give about the n - 1 merges that it takes to unite
-them, not all their pairs, and a namesake from elsewhere cannot stand between two of them.
+Patients with exactly the same evidence are paired with the first of them, who stands for them all:
+n copies of one identity give the n - 1 merges that it takes to unite them. Patients whose evidence
+differs are all paired if they are listed in one place under keys that are equal or one slip apart,
+so no namesake or twin can stand between two duplicates.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.dates import iso_date
 from idweave.functions.postal import postcode_key
 from idweave.functions.text import is_blank, letters_key
-from idweave.operators.skew import lookup_join
-from idweave.plans import duplicates, identities, resolution
+from idweave.operators.similarity import join_many_to_many
+from idweave.operators.skew import lookup_join, with_group_totals
+from idweave.plans import duplicates, evidence, identities, resolution
 from idweave.sources.scratch import stage
 
 _ANYWHERE = ""
 _SURNAMES = ("family_key", "usual_key")
 
 
+class Candidates(NamedTuple):
+    """The distinct pairs of canonical ids, with ``ipp_a < ipp_b``, and the facts of those ids."""
+
+    pairs: DataFrame
+    facts: DataFrame
+
+
 def _names_key(surname: str) -> Column:
     names = F.concat_ws("|", F.least(surname, "given_key"), F.greatest(surname, "given_key"))
     return F.when(~is_blank(surname) & ~is_blank("given_key"), names)
@@ -50,39 +61,53 @@ def _listings(persons: DataFrame, addresses: DataFrame, links: DataFrame) -> Dat
     return at_home.union(listed(persons.withColumn("place", F.lit(_ANYWHERE)), *full_keys))
 
 
-def _firsts(listings: DataFrame) -> DataFrame:
-    return listings.groupBy("key", "place").agg(
-        F.min("ipp_canonique").alias("first"), F.count("*").alias("listed")
-    )
+def _seeking(listings: DataFrame, persons: DataFrame) -> DataFrame:
+    """The listings that may have a partner, once for each ``partner_key`` under which it may be.
 
+    Equality and nearness are mutual, so these are also all the listings that can be a partner.
+    """
+    shared = stage(listings.groupBy("key", "place").count().where("count > 1").drop("count"))
+    equal = lookup_join(listings, shared, ["key", "place"]).withColumn("partner_key", F.col("key"))
+    groups = persons.select(*duplicates.TRAITS, _full_key("family_key").alias("group_id"))
+    pairs = duplicates.near_groups(stage(groups.dropna().distinct()))
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("key", "partner_key")
+    return equal.unionByName(lookup_join(listings, stage(pairs.select(both_ways)), ["key"]))
 
-def _under_equal_keys(listings: DataFrame) -> DataFrame:
-    shared = stage(_firsts(listings).where("listed > 1"))
-    return lookup_join(listings, shared, ["key", "place"]).select("ipp_canonique", "first")
 
+def _stand_ins(persons: DataFrame, facts: DataFrame, settled: DataFrame) -> DataFrame:
+    """``(first, ipp_canonique)``: the first patient with the same keys and facts as each one.
 
-def _under_near_keys(listings: DataFrame, persons: DataFrame) -> DataFrame:
-    groups = persons.select(*duplicates.TRAITS, _full_key("family_key").alias("group_id"))
-    pairs = duplicates.near_groups(stage(groups.dropna().distinct()))
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("key", "near_key")
-    # Nearness is mutual, so the listings that look for a partner are also those that can be one.
-    seeking = stage(lookup_join(listings, stage(pairs.select(both_ways)), ["key"]))
-    partners = _firsts(seeking).withColumnRenamed("key", "near_key")
-    return lookup_join(seeking, partners, ["near_key", "place"]).select("ipp_canonique", "first")
+    A patient of a settled pair stands alone, since that pair says nothing about the copies.
+    """
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "kind", "value")) for seed in range(2)]
+    digested = facts.groupBy("ipp").agg(F.array(*digests)).toDF("ipp_canonique", "digest")
+    alone = settled.select(F.explode(F.array("ipp_a", "ipp_b")).alias("alone")).distinct()
+    described = persons.join(digested, "ipp_canonique").join(
+        alone, F.col("alone") == F.col("ipp_canonique"), "left"
+    )
+    profile = F.to_json(F.struct(*described.drop("ipp_canonique").columns))
+    profiles = stage(described.select("ipp_canonique", profile.alias("profile")))
+    grouped = with_group_totals(profiles, ["profile"], first=F.min("ipp_canonique"))
+    return grouped.select("first", "ipp_canonique")
 
 
-def candidate_pairs(patients: DataFrame, addresses: DataFrame, links: DataFrame) -> DataFrame:
-    """The distinct candidate pairs of canonical ids, with ``ipp_a < ipp_b``."""
+def find_candidates(
+    patients: DataFrame, addresses: DataFrame, links: DataFrame, settled: DataFrame
+) -> Candidates:
+    """The pairs worth scoring, without the ``settled`` ones, in which ``ipp_a`` is the smaller."""
     keys = duplicates.trait_columns() | {"usual_key": letters_key("nom_usuel")}
     records = identities.person_records(patients, links)
     persons = stage(records.withColumns(keys).select("ipp_canonique", *keys))
-    listings = stage(_listings(persons, addresses, links))
-    pairs = _under_near_keys(listings, persons).union(_under_equal_keys(listings))
-    return in_id_order(pairs.toDF("ipp_a", "ipp_b")).where("ipp_a < ipp_b").distinct()
-
-
-def in_id_order(pairs: DataFrame) -> DataFrame:
-    """Swap ``ipp_a`` and ``ipp_b`` where needed to put the smaller id first."""
-    return pairs.withColumns(
-        {"ipp_a": F.least("ipp_a", "ipp_b"), "ipp_b": F.greatest("ipp_a", "ipp_b")}
-    )
+    seeking = stage(_seeking(stage(_listings(persons, addresses, links)), persons))
+    involved = stage(seeking.select("ipp_canonique").distinct())
+    facts = evidence.facts_of_patients(involved, patients, addresses, links)
+
+    stand_ins = stage(_stand_ins(persons, facts, settled))
+    firsts = stand_ins.where("first = ipp_canonique").drop("first")
+    seeking = stage(seeking.join(firsts, "ipp_canonique"))
+    block = ["partner_key", "place"]
+    partners = seeking.select("key", "place", "ipp_canonique").distinct().toDF(*block, "partner")
+    met = join_many_to_many(seeking, partners, block, "ipp_canonique")
+    pairs = stand_ins.union(met.select("ipp_canonique", "partner")).toDF("ipp_a", "ipp_b")
+    pairs = pairs.where("ipp_a < ipp_b").distinct()
+    return Candidates(pairs.join(settled, pairs.columns, "anti"), facts)

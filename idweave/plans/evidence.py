@@ -6,12 +6,11 @@ Only names, birth dates, sex and addresses count. Every feature is the same for
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions import typos
+from idweave.functions.arrays import labels_where
 from idweave.functions.codes import known_gender
 from idweave.functions.dates import date_digits, parse_date
 from idweave.functions.encoding import mojibake_repair
@@ -42,6 +41,9 @@ _NEARNESS = {
     "birth": typos.dates_are_near,
 }
 
+# A surname is also looked up among the other id's given names, and the other way round.
+_SWAPPED = {"family": "given", "given": "family"}
+
 FEATURES = (
     *[f"{kind}_{verdict}" for kind in FACT_KINDS for verdict in ("agrees", "conflicts")],
     *[f"{kind}_{measure}" for kind in _NEARNESS for measure in ("far", "distance")],
@@ -87,86 +89,113 @@ def facts(patients: DataFrame, addresses: DataFrame) -> DataFrame:
     return stated.where(~is_blank("value")).distinct()
 
 
-def with_features(
-    pairs: DataFrame, patients: DataFrame, addresses: DataFrame, links: DataFrame | None = None
-) -> DataFrame:
-    """Add the :data:`FEATURES` to every row with ``ipp_a`` and ``ipp_b``; 0 without evidence.
+def facts_filed_under(ids: DataFrame, patients: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The staged :func:`facts` of exactly these distinct ids."""
+    own = [lookup_join(rows, ids, ["ipp"], "left_semi") for rows in (patients, addresses)]
+    return stage(facts(*own))
 
-    The evidence is what was filed under exactly those ids or, given ``links``, under any id that
-    leads to them.
-    """
-    pairs = stage(pairs.withColumn("pair", F.monotonically_increasing_id()))
-    ids = pairs.select(F.explode(F.array("ipp_a", "ipp_b")).alias("ipp")).distinct()
 
-    def of_the_pairs(rows: DataFrame) -> DataFrame:
-        if links is None:
-            return lookup_join(rows, ids, ["ipp"], "left_semi")
-        attached = attach_to(ids.toDF("ipp_canonique"), rows, links)
-        return attached.withColumn("ipp", F.col("ipp_canonique"))
+def facts_of_patients(
+    ids: DataFrame, patients: DataFrame, addresses: DataFrame, links: DataFrame
+) -> DataFrame:
+    """The staged :func:`facts` of these distinct canonical ids, from every id that leads there."""
+    own = [attach_to(ids, rows, links) for rows in (patients, addresses)]
+    return stage(facts(*[rows.withColumn("ipp", F.col("ipp_canonique")) for rows in own]))
+
 
-    known = stage(facts(of_the_pairs(patients), of_the_pairs(addresses)))
+def with_features(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Add the :data:`FEATURES` to every row with ``ipp_a`` and ``ipp_b``; 0 without evidence.
 
-    profiles = _profiles(known)
-    profiled = pairs
+    ``known`` holds the facts of those ids, and every one of them counts.
+    """
+    profile = F.struct(F.count("*").alias("fact_count"), F.collect_set("kind").alias("kinds"))
+    profiles = stage(known.groupBy("ipp").agg(profile.alias("profile")))
+    profiled = stage(pairs.withColumn("pair", F.monotonically_increasing_id()))
     for side in ("a", "b"):
         lookup = profiles.toDF(f"ipp_{side}", side)
-        profiled = lookup_join(profiled, lookup, [f"ipp_{side}"], "left")
-    profiled = stage(profiled)
+        profiled = stage(lookup_join(profiled, lookup, [f"ipp_{side}"], "left"))
 
-    compared = profiled.join(_shared_kinds(profiled, known), "pair", "left")
+    # The facts of the id that has fewer are looked up under the other, so an id with a very long
+    # history is not copied for each pair that it is in.
+    a_has_fewer = F.col("a.fact_count") <= F.col("b.fact_count")
+    a, b = F.col("ipp_a"), F.col("ipp_b")
+    oriented = profiled.withColumns(
+        {
+            "ipp": F.when(a_has_fewer, a).when(~a_has_fewer, b),
+            "partner": F.when(a_has_fewer, b).when(~a_has_fewer, a),
+        }
+    )
+    compared = stage(oriented.join(_shared_kinds(oriented, known), "pair", "left"))
     features = _features()
-    return compared.select(
-        *pairs.drop("pair").columns,
+    return compared.join(_nearest_spellings(compared, known), "pair", "left").select(
+        *pairs.columns,
         *[F.coalesce(features[name].cast("double"), F.lit(0.0)).alias(name) for name in FEATURES],
     )
 
 
-def _profiles(known: DataFrame) -> DataFrame:
-    """Per id: how many facts it has, of which kinds, and its first and last spelling of some."""
-    spellings = {kind: F.when(F.col("kind") == kind, F.col("value")) for kind in _NEARNESS}
-    profile = F.struct(
-        F.count("*").alias("fact_count"),
-        F.collect_set("kind").alias("kinds"),
-        *[F.array(F.min(value), F.max(value)).alias(kind) for kind, value in spellings.items()],
+def _shared_kinds(oriented: DataFrame, known: DataFrame) -> DataFrame:
+    """The kinds in which a pair has a fact in common, and whether it has its names ``swapped``."""
+    kind = F.col("kind")
+    as_kinds = F.array(kind, *[F.when(kind == own, other) for own, other in _SWAPPED.items()])
+    probes = lookup_join(known, oriented.select("pair", "ipp", "partner").dropna(), ["ipp"])
+    probes = stage(probes.withColumn("as_kind", F.explode(F.array_compact(as_kinds))))
+    theirs = known.toDF("partner", "as_kind", "value")
+    is_own_kind = kind == F.col("as_kind")
+    return (
+        lookup_join(probes, theirs, theirs.columns, "left_semi")
+        .groupBy("pair")
+        .agg(
+            F.collect_set(F.when(is_own_kind, kind)).alias("shared"),
+            (F.size(F.collect_set(F.when(~is_own_kind, kind))) == len(_SWAPPED)).alias("swapped"),
+        )
     )
-    return known.groupBy("ipp").agg(profile)
 
 
-def _shared_kinds(profiled: DataFrame, known: DataFrame) -> DataFrame:
-    """The kinds in which the two ids of a pair have a fact in common.
+def _nearest_spellings(compared: DataFrame, known: DataFrame) -> DataFrame:
+    """How close the closest two values come, for each kind in which a pair conflicts.
 
-    The facts of the id that has fewer are looked up under the other, so an id with a very long
-    history is not copied for each pair that it is in.
+    Only values that share a signature are compared, which misses none within reach of another:
+    two edits for names, one slip for dates.
     """
-    a_has_fewer = F.col("a.fact_count") <= F.col("b.fact_count")
-    oriented = profiled.where(a_has_fewer.isNotNull()).select(
-        "pair",
-        F.when(a_has_fewer, F.col("ipp_a")).otherwise(F.col("ipp_b")).alias("ipp"),
-        F.when(a_has_fewer, F.col("ipp_b")).otherwise(F.col("ipp_a")).alias("partner"),
-    )
-    probes = lookup_join(known, oriented, ["ipp"]).withColumn("ipp", F.col("partner"))
-    found = lookup_join(probes, known, ["ipp", "kind", "value"], "left_semi")
-    return found.groupBy("pair").agg(F.collect_set("kind").alias("shared"))
+    in_conflict = F.explode(labels_where({kind: _conflicts(kind) for kind in _NEARNESS}))
+    contested = compared.select("pair", "ipp", "partner", in_conflict.alias("kind"))
+    sides = contested.select(F.explode(F.array("ipp", "partner")).alias("ipp"), "kind").distinct()
 
+    one, other, is_date = F.col("value"), F.col("other"), F.col("kind") == "birth"
+    signatures = F.when(is_date, typos.date_signatures(one)).otherwise(typos.name_signatures(one))
+    values = lookup_join(known, sides, ["ipp", "kind"], "left_semi")
+    signed = stage(values.withColumn("signature", F.explode(signatures)))
+    probes = stage(lookup_join(signed, contested, ["ipp", "kind"]))
+    theirs = signed.withColumnsRenamed({"ipp": "partner", "value": "other"})
+    in_reach = F.when(is_date, typos.dates_are_near(one, other))
+    in_reach = in_reach.otherwise(typos.names_are_near(one, other))
 
-def _across_spellings(kind: str, compare: Callable[[Column, Column], Column]) -> Column:
-    ends = (0, 1)
-    return F.greatest(
-        *[compare(F.col(f"a.{kind}")[i], F.col(f"b.{kind}")[j]) for i in ends for j in ends]
-    )
+    closest = []
+    for kind, is_slip in _NEARNESS.items():
+        for name, measure in (("slip", is_slip), ("similarity", typos.edit_similarity)):
+            of_kind = F.when(F.col("kind") == kind, measure(one, other))
+            closest.append(F.max(of_kind).alias(f"{kind}_{name}"))
+    met = lookup_join(probes, theirs, ["partner", "kind", "signature"])
+    return met.where(in_reach).groupBy("pair").agg(*closest)
+
+
+def _agrees(kind: str) -> Column:
+    agrees = F.array_contains("shared", kind)
+    if kind in ("family", "any_surname", "given"):
+        agrees |= F.col("swapped")
+    return agrees.eqNullSafe(True)
+
+
+def _conflicts(kind: str) -> Column:
+    return F.array_contains("a.kinds", kind) & F.array_contains("b.kinds", kind) & ~_agrees(kind)
 
 
 def _features() -> dict[str, Column]:
-    swapped = F.arrays_overlap("a.family", "b.given") & F.arrays_overlap("a.given", "b.family")
-    features = {"names_swapped": swapped}
+    features = {"names_swapped": F.col("swapped")}
     for kind in FACT_KINDS:
-        agrees = F.array_contains("shared", kind).eqNullSafe(True)
-        if kind in ("family", "any_surname", "given"):
-            agrees |= swapped.eqNullSafe(True)
-        conflicts = F.array_contains("a.kinds", kind) & F.array_contains("b.kinds", kind) & ~agrees
-        features |= {f"{kind}_agrees": agrees, f"{kind}_conflicts": conflicts}
-        if kind in _NEARNESS:
-            distance = 1 - _across_spellings(kind, typos.edit_similarity)
-            features[f"{kind}_far"] = conflicts & ~_across_spellings(kind, _NEARNESS[kind])
-            features[f"{kind}_distance"] = F.when(conflicts, distance)
+        features |= {f"{kind}_agrees": _agrees(kind), f"{kind}_conflicts": _conflicts(kind)}
+    for kind in _NEARNESS:
+        distance = 1 - F.coalesce(f"{kind}_similarity", F.lit(0.0))
+        features[f"{kind}_far"] = _conflicts(kind) & ~F.col(f"{kind}_slip").eqNullSafe(True)
+        features[f"{kind}_distance"] = F.when(_conflicts(kind), distance)
     return features

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.arrays import labels_where
-from idweave.operators.ranking import first_per_key, number_rows
-from idweave.operators.skew import lookup_join
+from idweave.operators.ranking import number_rows
 from idweave.plans import evidence, resolution
-from idweave.plans.candidates import candidate_pairs, in_id_order
+from idweave.plans.candidates import find_candidates
+from idweave.plans.reviews import standing_verdicts, with_persons
 from idweave.sources import filesystem
 from idweave.sources.outputs import Run
+from idweave.sources.scratch import stage
 
 # A light penalty keeps the weights finite when a feature separates the verdicts perfectly.
 _PENALTY = 0.001
@@ -98,40 +99,7 @@ def evaluate(scored_reviews: DataFrame) -> DataFrame:
     )
 
 
-def _latest_verdicts(reviews: DataFrame) -> DataFrame:
-    """The last decided review of each pair of ids, with ``ipp_a <= ipp_b``."""
-    ordered = in_id_order(reviews.where(F.isnotnull("same_person")))
-    return first_per_key(ordered, ["ipp_a", "ipp_b"], [F.desc("reviewed_at"), F.desc("review_id")])
-
-
-def _with_patients(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``patient_a`` and ``patient_b``, the canonical ids of a pair's two ids."""
-    moved = links.where(resolution.leads_elsewhere()).select("ipp", "ipp_canonique")
-    for side in ("a", "b"):
-        ipp, patient = f"ipp_{side}", f"patient_{side}"
-        pairs = lookup_join(pairs, moved.toDF(ipp, patient), [ipp], "left")
-        pairs = pairs.withColumn(patient, F.coalesce(patient, ipp))
-    return pairs
-
-
-def unapplied_verdicts(reviews: DataFrame, transitive_links: DataFrame) -> DataFrame:
-    """The pairs whose last verdict the registry contradicts, with what would reconcile them."""
-    same = F.col("same_person")
-    return (
-        _with_patients(_latest_verdicts(reviews), transitive_links)
-        .where(F.col("ipp_a") != F.col("ipp_b"))
-        .where(same != (F.col("patient_a") == F.col("patient_b")))
-        .select(
-            "ipp_a",
-            "ipp_b",
-            F.when(same, "merge").otherwise("split").alias("action"),
-            "review_id",
-            "reviewed_at",
-        )
-    )
-
-
-def _looks_like_two_persons() -> Column:
+def looks_like_two_persons() -> Column:
     """The patterns of twins and of namesakes, where a wrong merge costs more than a missed one.
 
     Twins differ in their first given name and in sex or their other given names. Namesakes differ
@@ -159,20 +127,18 @@ def merge_proposals(
     registered = links.where(resolution.leads_elsewhere()).select(
         F.least("ipp", "ipp_canonique"), F.greatest("ipp", "ipp_canonique")
     )
-    of_patients = _with_patients(reviews, links).withColumns(
-        {"ipp_a": F.col("patient_a"), "ipp_b": F.col("patient_b")}
-    )
-    settled = _latest_verdicts(of_patients).where("not same_person").select(*pair)
-    open_pairs = candidate_pairs(patients, addresses, links).join(
-        settled.union(registered), pair, "anti"
+    of_patients = with_persons(reviews, links).withColumns(
+        {"ipp_a": F.col("person_a"), "ipp_b": F.col("person_b")}
     )
-    scored = matcher.score(evidence.with_features(open_pairs, patients, addresses, links))
+    cleared = standing_verdicts(of_patients).where("not same_person").select(*pair)
+    candidates = find_candidates(patients, addresses, links, stage(cleared.union(registered)))
+    scored = matcher.score(evidence.with_features(candidates.pairs, candidates.facts))
 
     def kinds_that(verdict: str) -> Column:
         return labels_where({kind: F.col(f"{kind}_{verdict}") > 0 for kind in evidence.FACT_KINDS})
 
     is_likely = F.col("match_probability") > min_probability
-    proposals = scored.where(is_likely & ~_looks_like_two_persons()).select(
+    proposals = scored.where(is_likely & ~looks_like_two_persons()).select(
         *pair,
         "match_probability",
         kinds_that("agrees").alias("agrees_on"),

@@ -11,7 +11,7 @@ from idweave.functions.dates import latest_first, parse_date
 from idweave.operators.graph import follow_pointers
 from idweave.operators.skew import lookup_join
 from idweave.plans import identities
-from idweave.plans.resolution import leads_elsewhere, merges, registry_entries
+from idweave.plans.resolution import is_void, leads_elsewhere, merges, registry_entries
 from idweave.sources.scratch import stage
 
 # The cleaned fields on which the two ids of a merge should agree, with the flag for each.
@@ -50,7 +50,7 @@ def _walks(state: DataFrame) -> DataFrame:
     pointers = state.where(leads_elsewhere()).select(
         F.col("ipp").alias("node"), F.col("ipp_canonique").alias("target")
     )
-    return stage(follow_pointers(pointers)).withColumnRenamed("node", "ipp")
+    return follow_pointers(pointers).withColumnRenamed("node", "ipp")
 
 
 def final_ids(registry: DataFrame) -> DataFrame:
@@ -75,12 +75,28 @@ def final_ids(registry: DataFrame) -> DataFrame:
 
 def transitive_links(registry: DataFrame) -> DataFrame:
     """One link per registered id, to the end of its chain and with its own current status."""
-    state = stage(current_state(registry).select("ipp", "ipp_canonique", "statut_nettoye"))
+    return _to_chain_ends(current_state(registry)).drop("date_modification")
+
+
+def person_links(registry: DataFrame) -> DataFrame:
+    """Like :func:`transitive_links`, but to each id's *person*, and with ``date_modification``.
+
+    A void id is nobody: it has no link, and a chain that leads into one ends just before it. So
+    the catch-all neither connects strangers nor swallows a real patient.
+    """
+    target = F.when(is_void("ipp_canonique"), F.col("ipp")).otherwise(F.col("ipp_canonique"))
+    state = current_state(registry.where(~is_void("ipp"))).withColumn("ipp_canonique", target)
+    return _to_chain_ends(state)
+
+
+def _to_chain_ends(state: DataFrame) -> DataFrame:
+    state = stage(state.drop("registry_rows"))
     return state.join(_walks(state), "ipp", "left").select(
         "ipp",
         F.coalesce("target", "ipp").alias("ipp_canonique"),
         "statut_nettoye",
         F.lit(1).cast("bigint").alias("listings"),
+        "date_modification",
     )
 
 
@@ -122,8 +138,9 @@ def trait_conflicts(patients: DataFrame, registry: DataFrame) -> DataFrame:
 
     # Each value of the merged id is looked up at the target, so rows are never paired with rows.
     trait = ["ipp_canonique", "field_name"]
-    compared = lookup_join(values, pairs, ["ipp"])
-    compared = lookup_join(compared, target_values.select(*trait).distinct(), trait, "left_semi")
+    known_at_target = target_values.select(*trait).distinct()
+    compared = stage(lookup_join(values, pairs, ["ipp"]))
+    compared = stage(lookup_join(compared, known_at_target, trait, "left_semi"))
     compared = lookup_join(
         compared, target_values.withColumn("shared", F.lit(True)), [*trait, "value"], "left"
     )

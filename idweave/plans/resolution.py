@@ -15,8 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.codes import DEPRECATED, clean_status
+from idweave.functions.text import is_blank
+from idweave.model import CATCH_ALL_ID
 from idweave.operators.ranking import first_per_key
 from idweave.operators.skew import lookup_join
+from idweave.sources.scratch import stage
+
+# A task repeats a row this many times at most.
+_LISTINGS_PER_BLOCK = 100
 
 
 def registry_entries(registry: DataFrame) -> DataFrame:
@@ -52,6 +58,11 @@ def leads_elsewhere() -> Column:
     return F.col("ipp") != F.col("ipp_canonique")
 
 
+def is_void(column: str) -> Column:
+    """Whether an id is blank or the catch-all, under which the rows of strangers are filed."""
+    return is_blank(column) | (F.col(column) == CATCH_ALL_ID)
+
+
 def merges(registry: DataFrame) -> DataFrame:
     """The distinct ``(ipp, ipp_canonique)`` pairs in which one id leads to another."""
     entries = registry_entries(registry)
@@ -82,10 +93,26 @@ def resolve_reduced(rows: DataFrame, links: DataFrame) -> DataFrame:
     return fill_missing_links(rows.join(links, "ipp", "left"))
 
 
-def once_per_listing(resolved: DataFrame) -> DataFrame:
-    """Repeat each resolved row for every registry row behind its link."""
-    listing = F.explode(F.sequence(F.lit(1), "listings"))
-    return resolved.withColumn("listings", listing).drop("listings")
+def resolve_per_listing(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Resolve each row once for every registry row behind each of its links.
+
+    The copies for an id that is listed very often are dealt out in blocks, for many tasks to make.
+    """
+    links, listings = stage(links), F.col("listings")
+    is_crowded = listings > _LISTINGS_PER_BLOCK
+    resolved = resolve(rows, links)
+    if not (crowded := links.where(is_crowded)).isEmpty():
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left_to_make = F.sequence(listings, F.lit(1), F.lit(-_LISTINGS_PER_BLOCK))
+        blocks = (
+            lookup_join(rows, crowded, ["ipp"])
+            .withColumn("listings", F.explode(left_to_make))
+            .repartition(partitions)
+            .withColumn("listings", F.least(listings, F.lit(_LISTINGS_PER_BLOCK)))
+        )
+        resolved = resolved.where(~is_crowded).unionByName(blocks)
+    copy = F.explode(F.sequence(F.lit(1), listings))
+    return resolved.withColumn("listings", copy).drop("listings")
 
 
 def best_per_source_id(
