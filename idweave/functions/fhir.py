@@ -33,6 +33,12 @@ PATIENT_SCHEMA = f"""
     >>
 """
 
+# The further elements of a Patient that redirects to another.
+REDIRECT_SCHEMA = """
+    active boolean,
+    link array<struct<other: struct<reference: string>, type: string>>
+"""
+
 
 def element(**fields: ColumnOrName) -> Column:
     """A JSON object with these keys, in this order."""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idweave.plans import consent, identities, registry, statistics
+from idweave import model
+from idweave.plans import consent, identities, registry, repair, statistics
 from idweave.plans.resolution import one_hop_links, patient_ids
 from idweave.sources.inputs import InputFolder
 from idweave.sources.outputs import OutputFolder, PublicationError
+from idweave.sources.scratch import stage
 
 __all__ = [
     "current_opt_out",
@@ -17,6 +19,7 @@ __all__ = [
     "objections_monthly",
     "opt_out_rates",
     "research_cohort",
+    "research_cohort_reconciled",
 ]
 
 
@@ -40,7 +43,7 @@ def stranded_objections(spark: SparkSession, input_dir: str) -> DataFrame:
         patient_ids(tables.patients, links),
         tables.answers,
         one_hop=links,
-        transitive=registry.transitive_links(tables.registry),
+        to_persons=registry.person_links(tables.registry),
     )
 
 
@@ -76,13 +79,42 @@ def research_cohort(
 ) -> DataFrame:
     """Publish the patients whose data may be used for research, without names or addresses.
 
-    An unclear answer counts as an objection. The written table is checked once more against the
-    answers before it is published.
+    An unclear answer counts as an objection. Merges are followed one hop, so an objection further
+    along a chain is not seen; ``research_cohort_reconciled`` sees it.
     """
     tables = InputFolder(spark, input_dir)
     links = one_hop_links(tables.registry)
     persons = identities.person_records(tables.patients, links)
-    with OutputFolder(spark, output_dir).new_run() as run:
-        cohort = run.write("cohort", consent.research_cohort(persons, tables.answers, links))
-        check_nobody_objects(cohort, consent.current_answers(tables.answers, links))
-        return cohort
+    return _release(OutputFolder(spark, output_dir), persons, tables.answers, links)
+
+
+def research_cohort_reconciled(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish a cohort with one row per person that honours objections under any of their ids.
+
+    Text is repaired first, so a garbled objection counts. Answers under a blank id or the
+    catch-all count for nobody, and an unclear answer counts as an objection.
+    """
+    output = OutputFolder(spark, output_dir)
+    return _release(output, *reconciled_inputs(InputFolder(spark, input_dir)))
+
+
+def reconciled_inputs(tables: InputFolder) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The persons, answers and links of the reconciled cohort, all from repaired text."""
+    patients, entries, answers = (
+        repair.repaired_rows(name, tables.table(name))
+        for name in (model.PATIENTS, model.REGISTRY, model.ANSWERS)
+    )
+    links = stage(registry.person_links(entries))
+    return identities.reconciled_persons(patients, links), answers, links
+
+
+def _release(
+    output: OutputFolder, persons: DataFrame, answers: DataFrame, links: DataFrame
+) -> DataFrame:
+    """Write the cohort, check it once more against the answers, and only then make it current."""
+    with output.new_export() as run:
+        cohort = run.write("cohort", consent.research_cohort(persons, answers, links))
+        check_nobody_objects(cohort, consent.current_answers(answers, links))
+    return output.current().read("cohort")

@@ -9,7 +9,7 @@ from idweave.plans import identities, master, registry, repair, resolution
 from idweave.plans.resolution import one_hop_links
 from idweave.sources import csv_files
 from idweave.sources.inputs import InputFolder
-from idweave.sources.outputs import OutputFolder, PublicationError, Run
+from idweave.sources.outputs import OutputFolder, PublicationError
 from idweave.sources.scratch import stage
 
 __all__ = [
@@ -45,17 +45,20 @@ def patient_master(
         return run.write_all(tables)["patient_master"]
 
 
-def export_csv(run: Run, patients: DataFrame) -> DataFrame:
-    """Write the patient table into the run as CSV, and read it back."""
-    folder = run.location("patient_master", "csv")
-    csv_files.write_export(patients, folder)
-    return csv_files.read_export(run.spark, folder, patients.schema)
+def export_csv(output: OutputFolder, patients: DataFrame, **side_tables: DataFrame) -> DataFrame:
+    """Replace ``current/patient_master.csv`` and the tables beside it, and read the CSV back."""
+    with output.new_export() as run:
+        csv_files.write_export(patients, run.location("patient_master", "csv"))
+        for name, rows in side_tables.items():
+            run.write(name, rows)
+    folder = output.current().location("patient_master", "csv")
+    return csv_files.read_export(output.spark, folder, patients.schema)
 
 
 def csv_sink(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Consolidate the four source extracts and publish the patient table as CSV."""
-    with OutputFolder(spark, output_dir).new_run() as run:
-        return export_csv(run, master.consolidate(InputFolder(spark, input_dir).sources))
+    """Consolidate the four source extracts and export the patient table as CSV."""
+    patients = master.consolidate(InputFolder(spark, input_dir).sources)
+    return export_csv(OutputFolder(spark, output_dir), patients)
 
 
 def patient_master_transitive(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -115,8 +118,8 @@ def id_mapping(spark: SparkSession, input_dir: str) -> DataFrame:
 def resolve_id(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the canonical id and status that each raw patient row gets from each registry row."""
     tables = InputFolder(spark, input_dir)
-    resolved = resolution.resolve(tables.patients, one_hop_links(tables.registry))
-    return resolution.once_per_listing(resolved).select(
+    resolved = resolution.resolve_per_listing(tables.patients, one_hop_links(tables.registry))
+    return resolved.select(
         "ipp",
         "ipp_canonique",
         "statut_nettoye",
@@ -142,7 +145,8 @@ def best_record(spark: SparkSession, input_dir: str) -> DataFrame:
 def identity_field_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fill the gaps in each patient's best row from the patient's other rows."""
     tables = InputFolder(spark, input_dir)
-    return identities.merge_fields(tables.patients, one_hop_links(tables.registry))
+    merged = identities.merge_fields(tables.patients, one_hop_links(tables.registry))
+    return merged.select("ipp_canonique", *identities.CLEAN_FIELDS, "filled_fields")
 
 
 def identity_disagreements(spark: SparkSession, input_dir: str) -> DataFrame:

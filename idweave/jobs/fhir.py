@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.functions.fhir import PATIENT_SCHEMA
-from idweave.plans import addresses, identities, registry, resources, validation
+from idweave.plans import addresses, identities, registry, repair, resources, validation
 from idweave.plans.resolution import one_hop_links, patient_ids
 from idweave.sources.inputs import InputFolder
 from idweave.sources.outputs import OutputFolder, PublicationError
@@ -22,6 +22,7 @@ __all__ = [
     "fhir_bulk_export",
     "fhir_basic_validation",
     "fhir_full_validation",
+    "fhir_api_table",
     "patient_search_index",
 ]
 
@@ -73,11 +74,12 @@ def fhir_bulk_export(
 ) -> DataFrame:
     """Export the simplified documents as newline-delimited JSON and return what the files say.
 
-    The export is published only if it has as many lines as there are patients.
+    The files replace those in ``current/Patient.ndjson``, but only if they have as many lines as
+    there are patients.
     """
     documents = fhir_patient_json(spark, input_dir).where(F.isnotnull("ipp_canonique"))
-    exported = Observation()
-    with OutputFolder(spark, output_dir).new_run() as run:
+    exported, output = Observation(), OutputFolder(spark, output_dir)
+    with output.new_export() as run:
         folder = run.location("Patient", "ndjson")
         counted = documents.observe(exported, F.count("*").alias("patients"))
         counted.select("patient_fhir_json").write.text(folder)
@@ -85,7 +87,7 @@ def fhir_bulk_export(
         if lines != patients:
             raise PublicationError(f"The export has {lines} lines for {patients} patients.")
 
-    name = F.get("name", 0)
+    folder, name = output.current().location("Patient", "ndjson"), F.get("name", 0)
     return spark.read.json(folder, schema=PATIENT_SCHEMA, mode="FAILFAST").select(
         F.col("id").alias("patient_id"),
         name["family"].alias("family_name"),
@@ -121,6 +123,27 @@ def fhir_full_validation(
     )
 
 
+def fhir_api_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish one validated table for the API, in which each real patient is live exactly once.
+
+    Garbled text is repaired, merges are followed to the end of their chain, and each field comes
+    from the best row that knows it. Every other id of a person redirects to the live resource. No
+    id is both live and redirected, and every redirect leads to a published resource. The run also
+    holds the ``corrections``, and a ``quarantine`` of the resources held back with their issues.
+    """
+    repaired = repair.repair_sources(InputFolder(spark, input_dir).sources)
+    sources = repair.without_trace(repaired)
+    built = resources.reconciled_resources(sources, stage(registry.person_links(sources.registry)))
+    checked = validation.check_redirect_targets(stage(validation.check_resources(built)))
+    tables = {
+        "resources": checked.where("conforms").select(*built.columns),
+        "quarantine": checked.where("not conforms").drop("conforms"),
+        "corrections": repair.trace(repaired),
+    }
+    with OutputFolder(spark, output_dir).new_run() as run:
+        return run.write_all(tables)["resources"]
+
+
 def patient_search_index(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from idweave.functions.postal import is_french_postcode, postcode_key, street_ke
 from idweave.functions.text import blank_to_null, is_blank, letters_key
 from idweave.operators.frames import compute_once, confined_to
 from idweave.operators.ranking import number_rows
-from idweave.operators.skew import absent_from, with_group_totals
-from idweave.plans.resolution import attach_to, best_per_canonical_id, resolve
+from idweave.operators.skew import with_group_totals
+from idweave.plans.resolution import attach_to, best_per_canonical_id, is_void, resolve
 from idweave.sources.scratch import stage
 
 # The columns that say where an address is, with their names in a history.
@@ -48,13 +48,6 @@ def typed(addresses: DataFrame) -> DataFrame:
     )
 
 
-def unseen(landed: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows that equal no landed row in all columns, null being equal to null."""
-    whole_row = F.struct(*rows.columns).alias("row")
-    new = absent_from(landed.select(whole_row), stage(rows).select(whole_row), ["row"])
-    return new.select("row.*")
-
-
 def _dated(addresses: DataFrame) -> DataFrame:
     start = parse_date("date_debut").alias("start")
     return addresses.select("ipp", *PLACE_COLUMNS, start, "date_fin", "adresse_json")
@@ -158,11 +151,11 @@ def history(patient_ids: DataFrame, addresses: DataFrame, links: DataFrame) -> D
     )
 
 
-def history_order() -> list[Column]:
+def history_order(field: Callable[[str], Column] = F.col) -> list[Column]:
     """Values whose ascending order puts a history's home addresses first, then the latest."""
-    order = [F.col("address_use") != HOME, latest_first("period_start")]
+    order = [field("address_use") != HOME, latest_first(field("period_start"))]
     for name in ("period_end", *PLACE_COLUMNS.values()):
-        order += [F.isnull(name), F.col(name)]
+        order += [field(name).isNull(), field(name)]
     return order
 
 
@@ -204,6 +197,34 @@ def variants(addresses: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def moves(addresses: DataFrame, person_links: DataFrame) -> DataFrame:
+    """The days on which a person starts at another place than before, whatever its spelling.
+
+    Of several places that start on one day the smallest counts. A first address is no move.
+    """
+    starts = (
+        _with_place_keys(addresses.where(~is_void("ipp")))
+        .select("ipp", "line_key", "postal_code", parse_date("date_debut").alias("moved_on"))
+        .dropna()
+    )
+    place = F.struct("line_key", "postal_code")
+    # With one place per day, the calendar bounds the window.
+    daily = best_per_canonical_id(starts, person_links, [place], per=["moved_on"])
+    before = F.lag(place).over(Window.partitionBy("ipp_canonique").orderBy("moved_on"))
+    return (
+        daily.withColumn("before", before)
+        .where(F.col("before") != place)
+        .select(
+            "ipp_canonique",
+            "moved_on",
+            F.col("before.line_key").alias("from_line"),
+            F.col("before.postal_code").alias("from_postal_code"),
+            F.col("line_key").alias("to_line"),
+            F.col("postal_code").alias("to_postal_code"),
+        )
+    )
+
+
 def shared_addresses(persons: DataFrame, current: DataFrame) -> DataFrame:
     """The current addresses at which several persons live, with their number of surnames."""
     return (

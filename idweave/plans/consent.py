@@ -9,7 +9,12 @@ from idweave.functions.codes import objects_to_research
 from idweave.functions.dates import parse_date
 from idweave.operators.ranking import first_per_key
 from idweave.operators.skew import lookup_join
-from idweave.plans.resolution import best_per_canonical_id, leads_elsewhere, resolve_reduced
+from idweave.plans.resolution import (
+    best_per_canonical_id,
+    is_void,
+    leads_elsewhere,
+    resolve_reduced,
+)
 from idweave.sources.scratch import stage
 
 FLAG = "opposition_recherche"
@@ -45,27 +50,26 @@ def current_answers(answers: DataFrame, links: DataFrame) -> DataFrame:
     return latest.select("ipp_canonique", "ipp", *ANSWER_FIELDS)
 
 
-def updated_answers(held: DataFrame, new_answers: DataFrame, links: DataFrame) -> DataFrame:
-    """The current answer and ``answers_seen`` of the ids that have new answers.
-
-    ``held`` has the same columns for all earlier answers, so the order of arrival is irrelevant.
-    """
-    same_id = F.col("ipp_canonique").eqNullSafe(F.col("answered_id"))
+def counted_answers(answers: DataFrame, links: DataFrame) -> DataFrame:
+    """:func:`current_answers` with ``answers_seen``, the number of each id's resolved rows."""
     counts = (
-        resolve_reduced(new_answers.groupBy("ipp").count(), links)
+        resolve_reduced(answers.groupBy("ipp").count(), links)
         .groupBy(F.col("ipp_canonique").alias("answered_id"))
         .agg(F.sum(F.col("count") * F.col("listings")).alias("answers_seen"))
     )
-    fresh = stage(current_answers(new_answers, links).join(counts, same_id))
-    rivals = held.join(fresh.select("answered_id"), same_id, "semi").unionByName(
-        fresh.drop("answered_id")
-    )
+    same_id = F.col("ipp_canonique").eqNullSafe(F.col("answered_id"))
+    return current_answers(answers, links).join(counts, same_id).drop("answered_id")
+
+
+def combined_answers(held: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Two results of :func:`counted_answers` as one, so the order of arrival is irrelevant."""
     seen = F.sum("answers_seen").over(Window.partitionBy("ipp_canonique"))
-    return first_per_key(rivals.withColumn("answers_seen", seen), ["ipp_canonique"], ranking())
+    rivals = held.unionByName(fresh).withColumn("answers_seen", seen)
+    return first_per_key(rivals, ["ipp_canonique"], ranking())
 
 
 def standing(answers: DataFrame, links: DataFrame) -> DataFrame:
-    """Each id's ``current_flag`` and the ways in which another answer casts doubt on it.
+    """Each id's ``current_flag`` and ``answer_date``, and how other answers cast doubt on them.
 
     ``masked``: the latest answer is unreadable and the latest readable one objects.
     ``undated``: an objection has no readable day, so it may well be the latest.
@@ -85,6 +89,7 @@ def standing(answers: DataFrame, links: DataFrame) -> DataFrame:
     }
     return witnesses.groupBy("ipp_canonique").agg(
         current_flag.alias("current_flag"),
+        F.max(day).alias("answer_date"),
         *[doubt.eqNullSafe(True).alias(name) for name, doubt in doubts.items()],
     )
 
@@ -95,27 +100,48 @@ def _in_doubt() -> Column:
 
 def hidden_objections(answers: DataFrame, links: DataFrame) -> DataFrame:
     """The ids that do not count as objecting although an objection of theirs may stand."""
-    return standing(answers, links).where(~F.col("current_flag").eqNullSafe(True) & _in_doubt())
+    not_objecting = ~F.col("current_flag").eqNullSafe(True)
+    return standing(answers, links).where(not_objecting & _in_doubt()).drop("answer_date")
+
+
+def withdrawals(members: DataFrame, answers: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of a released cohort whose person's answers now exclude them, and why."""
+    flag = F.col("current_flag")
+    reason = (
+        F.when(flag, "objection")
+        .when(flag.isNull(), "unclear")
+        .when(_in_doubt(), "hidden_objection")
+    )
+    excluded = standing(answers, links).withColumn("reason", reason).dropna(subset="reason")
+    persons = stage(resolve_reduced(members.select(F.col("ipp_canonique").alias("ipp")), links))
+    return lookup_join(persons, excluded, ["ipp_canonique"]).select(
+        F.col("ipp").alias("ipp_canonique"),
+        F.col("ipp_canonique").alias("final_ipp"),
+        "reason",
+        "answer_date",
+    )
 
 
 def stranded_objections(
-    patient_ids: DataFrame, answers: DataFrame, one_hop: DataFrame, transitive: DataFrame
+    patient_ids: DataFrame, answers: DataFrame, one_hop: DataFrame, to_persons: DataFrame
 ) -> DataFrame:
     """Patients not shown as objecting, although the latest answer in their merge chain objects.
 
     Following merges one hop splits a chain into several patients, and only one gets the answer.
+    A void id is no patient, and the answers under it are nobody's.
     """
     objecting_persons = (
-        current_answers(answers, transitive)
+        current_answers(answers, to_persons)
         .where(FLAG)
         .select(F.col("ipp_canonique").alias("final_ipp"), F.col("ipp").alias("filed_under"), DAY)
     )
-    chained = transitive.select(
+    chained = to_persons.select(
         F.col("ipp").alias("ipp_canonique"), F.col("ipp_canonique").alias("final_ipp")
     )
     shown = current_answers(answers, one_hop).select("ipp_canonique", FLAG)
     unprotected = stage(
-        patient_ids.join(shown, "ipp_canonique", "left")
+        patient_ids.where(~is_void("ipp_canonique"))
+        .join(shown, "ipp_canonique", "left")
         .where(~F.col(FLAG).eqNullSafe(True))
         .join(chained, "ipp_canonique", "left")
         .withColumn("final_ipp", F.coalesce("final_ipp", "ipp_canonique"))

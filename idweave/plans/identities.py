@@ -12,7 +12,7 @@ from idweave.functions.fhir import simplified_patient
 from idweave.functions.names import flatten_given_names
 from idweave.functions.text import blank_to_null, is_blank, upper_trimmed
 from idweave.model import CATCH_ALL_ID, PLACEHOLDER_BIRTH_DATE
-from idweave.plans.resolution import best_per_canonical_id, resolve
+from idweave.plans.resolution import best_per_canonical_id, is_void, resolve
 
 CLEAN_FIELDS = (
     "nom_naissance_norm",
@@ -123,28 +123,37 @@ def known_values(cleaned: DataFrame, key: str, fields: tuple[str, ...] = CLEAN_F
 
 
 def merge_fields(patients: DataFrame, links: DataFrame) -> DataFrame:
-    """Take each field of a patient from the best row that knows it, and list the gaps filled."""
-    known = known_fields()
+    """Take each field of a patient from the best row that knows it, and list the gaps filled.
+
+    The usual surname is taken likewise, and the raw ``prenoms`` go with the cleaned ones.
+    """
+    known = known_fields() | {"nom_usuel": blank_to_null("nom_usuel")}
     rows = candidates(patients.where(F.isnotnull("ipp"))).withColumn(
         "gaps", F.struct(*[F.isnull(value).alias(field) for field, value in known.items()])
     )
-    # Of the rows that have the same gaps only the best can contribute: 32 per patient at most.
+    # Of the rows that have the same gaps only the best can contribute: 64 per patient at most.
     contributors = best_per_canonical_id(rows, links, ranking(), per=["gaps"]).withColumn(
         "place", F.row_number().over(Window.partitionBy("ipp_canonique").orderBy(*ranking()))
     )
+    decided_by = {field: field for field in known} | {"prenoms": "prenoms_norm"}
     merged = contributors.groupBy("ipp_canonique").agg(
         *[
-            F.min_by(field, F.when(~F.col("gaps")[field], F.col("place"))).alias(field)
-            for field in CLEAN_FIELDS
+            F.min_by(name, F.when(~F.col("gaps")[field], F.col("place"))).alias(name)
+            for name, field in decided_by.items()
         ],
         F.min_by("gaps", "place").alias("gaps"),
     )
     filled = {field: F.col("gaps")[field] & F.isnotnull(field) for field in CLEAN_FIELDS}
     return merged.select(
-        "ipp_canonique", *CLEAN_FIELDS, labels_where(filled).alias("filled_fields")
+        "ipp_canonique", *decided_by, labels_where(filled).alias("filled_fields")
     ).fillna({"gender_fhir": UNKNOWN_GENDER})
 
 
+def reconciled_persons(patients: DataFrame, person_links: DataFrame) -> DataFrame:
+    """One identity per person who has a patient row, merged field by field."""
+    return merge_fields(patients.where(~is_void("ipp")), person_links).drop("filled_fields")
+
+
 def disagreements(patients: DataFrame, links: DataFrame) -> DataFrame:
     """The fields for which a patient's rows know several values, with the value that was kept."""
     contested = (

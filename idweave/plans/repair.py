@@ -41,6 +41,11 @@ def repair_table(table: str, rows: DataFrame) -> DataFrame:
     return traced.withColumns(repaired).drop("repairs")
 
 
+def repaired_rows(table: str, rows: DataFrame) -> DataFrame:
+    """All rows with their values repaired, and no trace."""
+    return repair_table(table, rows).select(*rows.columns)
+
+
 def repair_sources(sources: Sources) -> Sources:
     """:func:`repair_table` for all four extracts."""
     return Sources.build(lambda table: repair_table(table, sources.by_name()[table]))

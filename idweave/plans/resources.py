@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,11 +70,40 @@ def identifiers(patient_ids: DataFrame, registry: DataFrame) -> DataFrame:
     return official.unionByName(former)
 
 
-def _element_list(rows: DataFrame, name: str, order: list[Column], element: Column) -> DataFrame:
-    """Gather each patient's distinct elements into the ordered array that its resource holds."""
-    ranked = F.struct(F.struct(*order).alias("order"), element.alias("element"))
-    elements = F.sort_array(F.collect_set(ranked))["element"]
-    return rows.groupBy("ipp_canonique").agg(elements.alias(name))
+def _element_list(
+    rows: DataFrame,
+    name: str,
+    order: Callable[[Column], list[Column]],
+    element: Callable[[Column], Column],
+) -> DataFrame:
+    """Gather each patient's distinct rows into the ordered array that its resource holds.
+
+    Only the rows are shuffled; their sort keys and elements are made from them afterwards.
+    """
+
+    def ranked(row: Column) -> Column:
+        return F.struct(F.struct(*order(row)).alias("order"), element(row).alias("element"))
+
+    gathered = F.collect_set(F.struct(*rows.drop("ipp_canonique").columns))
+    elements = F.sort_array(F.transform(gathered, ranked))["element"]
+    # A patient's rows are scattered, so gathering them before the shuffle would save nothing.
+    return rows.repartition("ipp_canonique").groupBy("ipp_canonique").agg(elements.alias(name))
+
+
+def _old_identifier(row: Column) -> Column:
+    ended = fhir.period(end=row["period_end"])
+    return fhir.element(use=F.lit("old"), value=row["id_value"], period=ended)
+
+
+def _address(row: Column) -> Column:
+    return fhir.element(
+        use=row["address_use"],
+        line=F.when(row["address_line"].isNotNull(), F.array(row["address_line"])),
+        city=row["city"],
+        postalCode=row["postal_code"],
+        country=row["country"],
+        period=fhir.period(start=row["period_start"], end=row["period_end"]),
+    )
 
 
 def full_resources(sources: Sources) -> DataFrame:
@@ -82,32 +113,39 @@ def full_resources(sources: Sources) -> DataFrame:
     """
     links = resolution.one_hop_links(sources.registry)
     persons = stage(identities.person_records(sources.patients, links))
-    person_ids = persons.select("ipp_canonique")
-    former_ids = _element_list(
-        _former_ids(person_ids, sources.registry),
-        "former_ids",
-        [F.col("id_value")],
-        fhir.element(use=F.lit("old"), value="id_value", period=fhir.period(end="period_end")),
+    former_ids = _former_ids(persons.select("ipp_canonique"), sources.registry)
+    return _resources_of(persons, former_ids, sources, links)
+
+
+def reconciled_resources(sources: Sources, person_links: DataFrame) -> DataFrame:
+    """``(ipp, replaced_by, resource_json)``: one live Patient per person, reconciled field by
+    field over all the person's ids, and a redirect to it for each of the other ids.
+    """
+    links = person_links.drop("date_modification")
+    persons = stage(identities.reconciled_persons(sources.patients, links))
+    merged = person_links.where(resolution.leads_elsewhere())
+    merged = lookup_join(merged, persons.select("ipp_canonique"), ["ipp_canonique"], "left_semi")
+    former_ids = merged.select("ipp_canonique", "ipp", "date_modification")
+    live = _resources_of(
+        persons, former_ids.toDF("ipp_canonique", "id_value", "period_end"), sources, links
     )
-    places = _element_list(
-        addresses.history(person_ids, sources.addresses, links),
-        "places",
-        addresses.history_order(),
-        fhir.element(
-            use="address_use",
-            line=F.when(F.isnotnull("address_line"), F.array("address_line")),
-            city="city",
-            postalCode="postal_code",
-            country="country",
-            period=fhir.period(start="period_start", end="period_end"),
-        ),
+    return _as_redirects(merged).unionByName(
+        live.withColumnRenamed("ipp_canonique", "ipp"), allowMissingColumns=True
     )
-    flags = consent.current_answers(sources.answers, links).select("ipp_canonique", consent.FLAG)
 
-    rows = persons
-    for detail in (former_ids, places, flags):
-        rows = rows.join(detail, "ipp_canonique", "left")
-    return _with_names(rows).select("ipp_canonique", _full_resource().alias("resource_json"))
+
+def _resources_of(
+    persons: DataFrame, former_ids: DataFrame, sources: Sources, links: DataFrame
+) -> DataFrame:
+    history = addresses.history(persons.select("ipp_canonique"), sources.addresses, links)
+    details = (
+        _element_list(former_ids, "former_ids", lambda row: [row["id_value"]], _old_identifier),
+        _element_list(history, "places", lambda r: addresses.history_order(r.getField), _address),
+        consent.current_answers(sources.answers, links).select("ipp_canonique", consent.FLAG),
+    )
+    for detail in details:
+        persons = persons.join(detail, "ipp_canonique", "left")
+    return _with_names(persons).select("ipp_canonique", _full_resource().alias("resource_json"))
 
 
 def _full_resource() -> Column:
@@ -137,7 +175,11 @@ def redirects(patients: DataFrame, transitive_links: DataFrame) -> DataFrame:
     """An inactive Patient for each merged id whose chain ends at a patient."""
     survivors = resolution.patient_ids(patients, transitive_links)
     merged = transitive_links.where(resolution.leads_elsewhere())
-    return lookup_join(merged, survivors, ["ipp_canonique"], "left_semi").select(
+    return _as_redirects(lookup_join(merged, survivors, ["ipp_canonique"], "left_semi"))
+
+
+def _as_redirects(links: DataFrame) -> DataFrame:
+    return links.select(
         "ipp",
         F.col("ipp_canonique").alias("replaced_by"),
         fhir.replaced_patient("ipp", "ipp_canonique").alias("resource_json"),

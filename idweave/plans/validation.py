@@ -1,7 +1,7 @@
 """Checking Patient documents as an API would receive them, that is from their JSON text alone.
 
-The rules are those of FHIR R4 for the elements that the jobs write: primitive types, required
-value sets, the JSON representation, and the invariants ele-1, ext-1 and per-1.
+The rules are those of FHIR R4 for the elements that the jobs write: the keys and JSON types at
+every depth, primitive types, required value sets, and the invariants ele-1, ext-1 and per-1.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from idweave.functions import fhir
 from idweave.functions.dates import ISO_LAYOUT, parse_date
 from idweave.functions.text import matches
 from idweave.model import PLACEHOLDER_BIRTH_DATE
 from idweave.operators.frames import compute_once
+from idweave.operators.skew import lookup_join
 
 ERROR = "error"
 WARNING = "warning"
@@ -26,6 +27,7 @@ GENDERS = ("male", "female", "other", "unknown")
 IDENTIFIER_USES = ("usual", "official", "temp", "secondary", "old")
 NAME_USES = ("usual", "official", "temp", "nickname", "anonymous", "old", "maiden")
 ADDRESS_USES = ("home", "work", "temp", "old", "billing")
+LINK_TYPES = ("replaced-by", "replaces", "refer", "seealso")
 
 # The limit of the FHIR "string" type, in characters.
 MAX_STRING_LENGTH = 1024 * 1024
@@ -42,11 +44,12 @@ _UP_TO_AN_EMPTY_ELEMENT = (
 _PLAIN_STRING = r"(?![ \xA0])[^\x00-\x1F]{1,1000}+(?<![ \xA0])"
 
 _UNREADABLE = "unreadable"
+_ELEMENTS = f"{fhir.PATIENT_SCHEMA}, {fhir.REDIRECT_SCHEMA}"
 
 
 def _parsed(documents: DataFrame, column: str) -> DataFrame:
     options = {"columnNameOfCorruptRecord": _UNREADABLE, "allowSingleQuotes": "false"}
-    schema = f"{fhir.PATIENT_SCHEMA}, {_UNREADABLE} string"
+    schema = f"{_ELEMENTS}, {_UNREADABLE} string"
     return compute_once(documents, patient=F.from_json(column, schema, options))
 
 
@@ -106,6 +109,21 @@ def _is_before(one: Column, other: Column) -> Column:
     return F.left(one, precision) < F.left(other, precision)
 
 
+def _shape_pattern(kind: DataType) -> str:
+    """What ``schema_of_variant`` says of JSON that fits the type; a null fits any."""
+    if isinstance(kind, StructType):
+        members = "|".join(f"{field.name}: {_shape_pattern(field.dataType)}" for field in kind)
+        return f"(?:VOID|OBJECT<(?:(?:{members})(?:, )?)*+>)"
+    if isinstance(kind, ArrayType):
+        return f"(?:VOID|ARRAY<{_shape_pattern(kind.elementType)}>)"
+    return f"(?:VOID|{kind.simpleString().upper()})"
+
+
+def _is_bad_link(link: Column) -> Column:
+    reference = matches(link["other"]["reference"], f"{fhir.RESOURCE_TYPE}/{fhir.FHIR_ID_PATTERN}")
+    return ~(reference & link["type"].isin(*LINK_TYPES)).eqNullSafe(True)
+
+
 def check_resources(resources: DataFrame) -> DataFrame:
     """Add to each ``resource_json`` its ``issues`` and ``conforms``, true if none is an error."""
     patient, text = F.col("patient"), F.col("resource_json")
@@ -123,12 +141,16 @@ def check_resources(resources: DataFrame) -> DataFrame:
         periods=_pooled("patient.identifier.period", "patient.address.period"),
         strings=F.filter(strings, lambda value: ~matches(value, _PLAIN_STRING)),
     )
-    elements = F.lit(StructType.fromDDL(fhir.PATIENT_SCHEMA).fieldNames())
+    elements = StructType.fromDDL(_ELEMENTS)
+    is_unknown = F.size(F.array_except(F.json_object_keys(text), F.lit(elements.names))) > 0
+    # Reading by a schema would pass over unknown keys and take any value for a string.
+    is_well_shaped = matches(F.schema_of_variant(F.try_parse_json(text)), _shape_pattern(elements))
     moments = _pooled("periods.start", "periods.end", F.array("patient.deceasedDateTime"))
     errors = {
         "unreadable_json": patient.isNull() | patient[_UNREADABLE].isNotNull(),
         "not_a_patient": ~patient["resourceType"].eqNullSafe(fhir.RESOURCE_TYPE),
-        "unknown_element": F.size(F.array_except(F.json_object_keys(text), elements)) > 0,
+        "unknown_element": is_unknown,
+        "bad_structure": ~is_unknown & ~is_well_shaped.eqNullSafe(True),
         **_id_errors(),
         "empty_element": text.rlike(_UP_TO_AN_EMPTY_ELEMENT),
         "blank_string": F.exists("strings", lambda value: matches(value, r"\s*")),
@@ -138,6 +160,7 @@ def check_resources(resources: DataFrame) -> DataFrame:
             lambda item: item["valueBoolean"].isNull()
             | ~matches(item["url"], r"\S+").eqNullSafe(True),
         ),
+        "bad_link": F.exists("patient.link", _is_bad_link),
         "bad_gender": ~patient["gender"].isin(*GENDERS),
         "bad_identifier_use": F.exists("patient.identifier.use", _is_not_one_of(IDENTIFIER_USES)),
         "bad_name_use": F.exists("patient.name.use", _is_not_one_of(NAME_USES)),
@@ -150,7 +173,7 @@ def check_resources(resources: DataFrame) -> DataFrame:
             "strings", lambda value: value.rlike(r"[\x00-\x08\x0B\x0C\x0E-\x1F]")
         ),
         "padded_string": F.exists("strings", lambda value: value.rlike(r"\A[\s\xA0]|[\s\xA0]\z")),
-        "no_name": patient["name"].isNull(),
+        "no_name": patient["name"].isNull() & patient["link"].isNull(),
         "placeholder_birth_date": patient["birthDate"] == PLACEHOLDER_BIRTH_DATE.isoformat(),
         "death_before_birth": _is_before(patient["deceasedDateTime"], patient["birthDate"]),
     }
@@ -159,6 +182,21 @@ def check_resources(resources: DataFrame) -> DataFrame:
     return checked.select(*resources.columns, conforms.alias("conforms"), "issues")
 
 
+def check_redirect_targets(checked: DataFrame) -> DataFrame:
+    """Fail each checked resource that is ``replaced_by`` one which does not conform."""
+    failed = checked.where(~F.col("conforms")).select(
+        F.col("ipp").alias("replaced_by"), F.lit(True).alias("target_failed")
+    )
+    issue = _issues(error={"target_held_back": F.col("target_failed")})
+    verdict = {
+        "conforms": F.col("conforms") & F.isnull("target_failed"),
+        "issues": F.concat("issues", issue),
+    }
+    joined = lookup_join(checked.where(F.isnotnull("replaced_by")), failed, ["replaced_by"], "left")
+    redirects = joined.withColumns(verdict).select(*checked.columns)
+    return checked.where(F.isnull("replaced_by")).union(redirects)
+
+
 def violations_of(severity: str) -> Column:
     """The names of a checked resource's issues of one severity."""
     return F.filter("issues", lambda issue: issue["severity"] == severity)["violation"]
