@@ -7,12 +7,12 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idweave.live.patients import LiveMaster
 from idweave.model import Sources
-from idweave.operators.upserts import DELETED, KeyedTable
-from idweave.plans import deliveries, extracts, master, versions
+from idweave.plans import deliveries, extracts, versions
 from idweave.sources.inputs import InputFolder
-from idweave.sources.outputs import OutputFolder, Run
-from idweave.sources.scratch import scratch_scope, stage
+from idweave.sources.outputs import OutputFolder
+from idweave.sources.scratch import stage
 
 __all__ = [
     "source_upsert",
@@ -22,63 +22,6 @@ __all__ = [
 ]
 
 
-class LiveMaster:
-    """A published patient table to which delivered files are applied, one run at a time.
-
-    The first run holds the whole table. Each later one holds the files that it applied, their
-    accepted records, their quarantined lines and the patients that they affect, so a stop leaves
-    either all of that or none. The source tables are the starting point and must stay as they are.
-    """
-
-    def __init__(self, base: Sources, output: OutputFolder):
-        self._base = base
-        self._output = output
-        self.patients = live_patient_table(output)
-
-    @classmethod
-    def open(cls, base: Sources, output: OutputFolder) -> LiveMaster:
-        """Take up the table in the folder, first publishing it from the sources if it is new."""
-        live = cls(base, output)
-        if not output.runs():
-            with output.new_run() as run:
-                live.patients.replace(run, master.consolidate(base))
-        return live
-
-    def apply(self, files: DataFrame) -> None:
-        """Rebuild the patients that the files affect. Files applied before are skipped."""
-        earlier_runs = self._output.runs()[1:]
-        applied = self._output.read_across(earlier_runs, "applied_files", "file_id bigint")
-        new_files = extracts.pending_files(files, applied)
-        if new_files is not None:
-            earlier = self._output.read_across(earlier_runs, "records", deliveries.RECORD_SCHEMA)
-            with scratch_scope(), self._output.new_run() as run:
-                self._rebuild(run, self._land(run, new_files), earlier)
-
-    @staticmethod
-    def _land(run: Run, files: DataFrame) -> DataFrame:
-        """Write what the files hold into the run, and return their accepted records."""
-        lines = extracts.staged_lines(files)
-        tables = {
-            "applied_files": files.drop("content"),
-            "records": deliveries.accepted_records(lines),
-            "quarantine": deliveries.quarantined_lines(lines),
-        }
-        return run.write_all(tables)["records"]
-
-    def _rebuild(self, run: Run, new_records: DataFrame, earlier_records: DataFrame) -> None:
-        records = earlier_records.unionByName(new_records)
-        scope = deliveries.scope_of(new_records, records, self._base.registry)
-        rebuilt = deliveries.patients_after(scope, self._base, records)
-        changes = scope.patients.join(rebuilt, "ipp_canonique", "left")
-        self.patients.upsert(run, changes.withColumn(DELETED, F.isnull("patient_fhir_json")))
-
-
-def live_patient_table(output: OutputFolder) -> KeyedTable:
-    """The patient table that :class:`LiveMaster` keeps in the folder."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in master.MASTER_TYPES.items())
-    return KeyedTable(output, "patient_master", schema, ["ipp_canonique"])
-
-
 def _as_they_arrived(files: DataFrame, runs: int) -> Iterator[DataFrame]:
     """The files as ``runs`` successive runs find them, each with an equal share of new ones."""
     if runs > 1:
@@ -112,10 +55,11 @@ def patient_master_upsert(
     the same output folder resumes it, or applies the files that have arrived since.
     """
     tables = InputFolder(spark, input_dir)
-    live = LiveMaster.open(tables.sources, OutputFolder(spark, output_dir))
+    live = LiveMaster(tables.sources, OutputFolder(spark, output_dir))
+    live.start()
     for files in _as_they_arrived(tables.files, runs):
         live.apply(files)
-    return live.patients.read()
+    return live.table.read()
 
 
 def patient_master_changes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -138,6 +82,6 @@ def patient_version_history(
     """Publish every daily version of each FHIR document, to tell what it said on a past day."""
     tables = InputFolder(spark, input_dir)
     files = tables.files.where(F.col("extract_name").isin(*versions.TABLES))
-    records = deliveries.accepted_records(extracts.parse_lines(files))
+    records = stage(deliveries.accepted_records(extracts.parse_lines(files)))
     history = versions.document_versions(tables.patients, tables.registry, records)
     return OutputFolder(spark, output_dir).publish("patient_versions", history)

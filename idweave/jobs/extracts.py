@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from idweave import model
 from idweave.jobs.consolidation import export_csv
+from idweave.operators.upserts import KeyedTable
 from idweave.plans import extracts, identities
 from idweave.sources.inputs import InputFolder
 from idweave.sources.outputs import OutputFolder
+from idweave.sources.scratch import scratch_scope, stage
 
 __all__ = [
     "patient_master_csv",
@@ -32,14 +34,16 @@ def patient_master_csv(
 ) -> DataFrame:
     """Consolidate the delivered files alone, each read by its own header, and export CSV.
 
-    Lines with broken quoting are set aside in the ``quarantine`` table of the same run.
+    Lines with broken quoting are set aside in the ``quarantine`` table of the same export.
     """
     files = InputFolder(spark, input_dir).files
     known = files.where(F.col("extract_name").isin(*model.SOURCE_COLUMNS))
     lines = extracts.staged_lines(known, partition_by=["extract_name"])
-    with OutputFolder(spark, output_dir).new_run() as run:
-        run.write("quarantine", extracts.rejects(lines.where(F.isnull("fields"))))
-        return export_csv(run, extracts.consolidate_lines(lines))
+    return export_csv(
+        OutputFolder(spark, output_dir),
+        extracts.consolidate_lines(lines),
+        quarantine=extracts.rejects(lines.where(F.isnull("fields"))),
+    )
 
 
 def extract_scan(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -58,7 +62,10 @@ def extract_line_rejects(
 ) -> DataFrame:
     """Quarantine the lines that have broken quoting or the wrong number of fields."""
     lines = extracts.parse_lines(InputFolder(spark, input_dir).files)
-    return OutputFolder(spark, output_dir).publish("quarantine", extracts.rejects(lines))
+    output = OutputFolder(spark, output_dir)
+    with output.new_export() as run:
+        run.write("quarantine", extracts.rejects(lines))
+    return output.current().read("quarantine")
 
 
 def extract_schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -79,26 +86,30 @@ def extract_utf8_standardize(
         return summary
 
 
+def raw_table(output: OutputFolder) -> KeyedTable:
+    """The records that ``extract_load_ledger`` has loaded into the folder."""
+    schema = "file_id bigint, line_no bigint, extract_name string, ipp string, record_json string"
+    return KeyedTable(output, "raw_records", schema, ["file_id"])
+
+
 def extract_load_ledger(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load each delivered file into a raw table exactly once, and return the ledger of all files.
 
     A run adds the ``raw_records`` and the ``ledger`` entries of the files not yet handled. Both
-    are published together, so a stop at any point neither loses nor doubles a record.
+    are published together, so a stop at any point neither loses nor doubles a record. If an
+    earlier copy of a loaded file turns up, it takes that file's place in both tables.
     """
     output = OutputFolder(spark, output_dir)
-
-    def ledger() -> DataFrame:
-        return output.read_across(output.runs(), "ledger", extracts.LEDGER_SCHEMA)
-
-    handled = ledger()
+    ledger = KeyedTable(output, "ledger", extracts.LEDGER_SCHEMA, ["file_id"])
+    handled = ledger.read()
     new_files = extracts.pending_files(InputFolder(spark, input_dir).files, handled)
     if new_files is not None:
-        with output.new_run() as run:
+        with scratch_scope(), output.new_run() as run:
             copies = extracts.first_copies(new_files, handled)
-            resent = copies.where(F.col("file_id") != F.col("first_file_id"))
-            first_sent = new_files.join(resent, "file_id", "anti")
-            loaded = run.write("raw_records", _raw_records(first_sent))
-            run.write("ledger", extracts.ledger_entries(copies, loaded))
-    return ledger().select("file_id", "outcome", "first_file_id", "records_loaded")
+            resent = copies.where(F.col("file_id") != F.col("first_file_id")).select("file_id")
+            loaded = stage(_raw_records(new_files.join(resent, "file_id", "anti")))
+            raw_table(output).restate(run, resent, loaded)
+            ledger.upsert(run, extracts.ledger_entries(copies, loaded))
+    return ledger.read().select("file_id", "outcome", "first_file_id", "records_loaded")

@@ -1,5 +1,5 @@
 WITH
-chains AS (SELECT * FROM @query(id_resolution_transitive)),
+chains AS (SELECT ipp, person AS final_ipp FROM @query(persons)),
 latest AS (
     SELECT *
     FROM (
@@ -18,3 +18,4 @@ FROM @query(patient_master) m
 LEFT JOIN chains c ON c.ipp = m.ipp_canonique
 JOIN latest ON latest.final_ipp = coalesce(c.final_ipp, m.ipp_canonique)
 WHERE latest.opposition_recherche AND m.opposition_recherche IS NOT TRUE
+    AND NOT @is_void(m.ipp_canonique)

@@ -1,16 +1 @@
-WITH
-fix AS MATERIALIZED (SELECT map(list(original), list(repaired)) AS fixes FROM @query(repairs)),
-p AS MATERIALIZED (SELECT coalesce(fixes[COLUMNS(t.*)], COLUMNS(t.*)) FROM patients t, fix),
-r AS MATERIALIZED (SELECT coalesce(fixes[COLUMNS(t.*)], COLUMNS(t.*)) FROM identifiants_ipp t, fix),
-a AS MATERIALIZED (SELECT coalesce(fixes[COLUMNS(t.*)], COLUMNS(t.*)) FROM adresses t, fix),
-o AS MATERIALIZED (
-    SELECT coalesce(fixes[COLUMNS(t.*)], COLUMNS(t.*)) FROM opposition_recherche t, fix
-)
-SELECT * FROM (
-    WITH
-    patients AS (SELECT * FROM p),
-    identifiants_ipp AS (SELECT * FROM r),
-    adresses AS (SELECT * FROM a),
-    opposition_recherche AS (SELECT * FROM o)
-    SELECT * FROM @query(patient_master)
-)
+SELECT * FROM @query(patient_master over repaired)

@@ -1,9 +1 @@
-WITH merged AS MATERIALIZED (SELECT * FROM @query(merged_rows))
-SELECT * FROM (
-    WITH
-    patients AS (SELECT * FROM merged WHERE source_table = 'patients'),
-    identifiants_ipp AS (SELECT * FROM merged WHERE source_table = 'identifiants_ipp'),
-    adresses AS (SELECT * FROM merged WHERE source_table = 'adresses'),
-    opposition_recherche AS (SELECT * FROM merged WHERE source_table = 'opposition_recherche')
-    SELECT * FROM @query(patient_master)
-)
+SELECT * FROM @query(patient_master over merged)

@@ -1,17 +1,3 @@
-WITH
-chains AS (SELECT * FROM @query(id_resolution_transitive)),
-verdicts AS (
-    SELECT least(ipp_a, ipp_b) AS one, greatest(ipp_a, ipp_b) AS other, * EXCLUDE (ipp_a, ipp_b)
-    FROM identity_reviews
-    WHERE same_person IS NOT NULL AND ipp_a <> ipp_b
-    QUALIFY row_number() OVER (
-        PARTITION BY one, other ORDER BY reviewed_at DESC, review_id DESC
-    ) = 1
-)
-SELECT
-    one AS ipp_a, other AS ipp_b, if(same_person, 'merge', 'split') AS action,
-    review_id, reviewed_at
-FROM verdicts
-LEFT JOIN chains a ON a.ipp = one
-LEFT JOIN chains b ON b.ipp = other
-WHERE same_person <> (coalesce(a.final_ipp, one) = coalesce(b.final_ipp, other))
+SELECT ipp_a, ipp_b, if(same_person, 'merge', 'split') AS action, review_id, reviewed_at
+FROM @query(standing_verdicts)
+WHERE same_person <> (person_a = person_b)

@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave import model
 from idweave.functions.arrays import labels_where, text_array
 from idweave.model import Sources
 from idweave.operators.frames import confined_to, union_all
-from idweave.operators.skew import lookup_join
+from idweave.operators.skew import lookup_join, with_group_totals
 from idweave.plans import extracts, master
 from idweave.plans.resolution import merges
 from idweave.sources.scratch import stage
@@ -43,12 +43,18 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     return extracts.rejects(lines, F.coalesce("fault", F.when(without_id, "missing_id")))
 
 
+def extraction() -> Column:
+    """A value that is greater for the record of a newer extraction, or of a later file on a tie."""
+    return F.struct("extracted_at", "file_id")
+
+
 def newest_records(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """For each table and id, and each value of ``per``, the records of the newest extraction."""
-    newest_first = Window.partitionBy("extract_name", "ipp", *per).orderBy(
-        F.desc("extracted_at"), F.desc("file_id")
-    )
-    return records.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
+    """For each table and id, and each value of ``per``, the records of the newest extraction.
+
+    The records are read twice, so stage costly ones. Those of a hot id never meet in one task.
+    """
+    compared = with_group_totals(records, ["extract_name", "ipp", *per], newest=F.max(extraction()))
+    return compared.where(extraction() == F.col("newest")).drop("newest")
 
 
 def rows_of(records: DataFrame, table: str, columns: Sequence[str], *kept: str) -> DataFrame:
@@ -95,16 +101,16 @@ class Scope(NamedTuple):
     source_ids: DataFrame
 
 
-def scope_of(new_records: DataFrame, all_records: DataFrame, registry: DataFrame) -> Scope:
-    """The part of the patient table that ``new_records``, a subset of ``all_records``, can touch.
+def scope_of(records: DataFrame, registry: DataFrame) -> Scope:
+    """The part of the patient table that the records can touch.
 
     A named id affects itself and every id that it was ever merged into, which covers the patient
     that loses its rows as well as the one that gains them. Rebuilding those patients takes the
     rows of every id that was ever merged into them.
     """
-    delivered = rows_of(all_records, model.REGISTRY, registry.columns)
+    delivered = rows_of(records, model.REGISTRY, registry.columns)
     ever_merged = stage(merges(registry.unionByName(delivered)))
-    named = new_records.select("ipp").distinct()
+    named = records.select("ipp").distinct()
     targets = ever_merged.join(named, "ipp", "semi").select("ipp_canonique")
     patients = stage(targets.union(named).distinct())
     feeders = lookup_join(ever_merged, patients, ["ipp_canonique"], "left_semi").select("ipp")

@@ -14,12 +14,13 @@ from idweave import model
 from idweave.functions import csv_lines, encoding
 from idweave.functions.arrays import text_array
 from idweave.operators.frames import compute_once
-from idweave.operators.skew import with_group_totals
+from idweave.operators.skew import fits_broadcast, lookup_join, with_group_totals
 from idweave.plans import addresses, consent, identities, master
 from idweave.plans.resolution import one_hop_links
 from idweave.sources.scratch import stage
 
-# Files are cut into blocks of this many lines, so that many tasks share the parsing of a big one.
+# A big file is cut into blocks of lines that many tasks parse; the others are never shuffled.
+BIG_FILE_BYTES = 1 << 20
 BLOCK_LINES = 2_000
 
 LEDGER_SCHEMA = (
@@ -53,14 +54,8 @@ def _with_header(files: DataFrame) -> DataFrame:
     return rows.withColumn("header", csv_lines.column_names("header_fields"))
 
 
-def parse_lines(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """One row per line of every file, with the file's columns other than ``content``.
-
-    ``fields`` maps column names to the non-empty values of a record, and is null for a header,
-    an empty line or one with broken quoting. ``fault`` says what is wrong with a line, if
-    anything; a line with too few or too many fields is faulty and still a record.
-    """
-    file_columns = [*files.drop("content").columns, "header"]
+def _blocks(files: DataFrame, block_lines: int) -> DataFrame:
+    """Each ``block`` of a file's lines, with the line number at its ``start`` and the header."""
     split = compute_once(
         _with_header(files),
         header_no=csv_lines.header_line_number("text"),
@@ -70,13 +65,29 @@ def parse_lines(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     def block(start: Column) -> Column:
         return F.struct(start.alias("start"), F.slice("lines", start, block_lines).alias("block"))
 
-    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(block_lines))
-    lines = (
-        split.select(*file_columns, "header_no", F.inline(F.transform(starts, block)))
-        .repartition("file_id", "start")
-        .select("*", F.posexplode_outer("block").alias("offset", "line_text"))
-        .withColumn("line_no", (F.col("start") + F.col("offset")).cast("bigint"))
-    )
+    blocks = F.transform(F.sequence(F.lit(1), F.size("lines"), F.lit(block_lines)), block)
+    return split.select(*files.drop("content").columns, "header", "header_no", F.inline(blocks))
+
+
+def parse_lines(
+    files: DataFrame, block_lines: int = BLOCK_LINES, big_file_bytes: int = BIG_FILE_BYTES
+) -> DataFrame:
+    """One row per line of every file, with the file's columns other than ``content``.
+
+    ``fields`` maps column names to the non-empty values of a record, and is null for a header,
+    an empty line or one with broken quoting. ``fault`` says what is wrong with a line, if
+    anything; a line with too few or too many fields is faulty and still a record.
+    """
+    file_columns = [*files.drop("content").columns, "header"]
+    if files.isStreaming or fits_broadcast(files):
+        # So little input is read by a few tasks, which would leave the other cores idle.
+        blocks = _blocks(files, block_lines).repartition("file_id", "start")
+    else:
+        is_big = F.length("content") > big_file_bytes
+        spread = _blocks(files.where(is_big), block_lines).repartition("file_id", "start")
+        blocks = _blocks(files.where(~is_big), block_lines).union(spread)
+    lines = blocks.select("*", F.posexplode_outer("block").alias("offset", "line_text"))
+    lines = lines.withColumn("line_no", (F.col("start") + F.col("offset")).cast("bigint"))
 
     line_no, header_no, usable = F.col("line_no"), F.col("header_no"), F.isnotnull("header")
     filled = F.trim("line_text") != ""
@@ -193,17 +204,20 @@ def pending_files(files: DataFrame, handled: DataFrame) -> DataFrame | None:
 
 
 def first_copies(new_files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Give each new file the ``first_file_id`` of its batch, extract and bytes.
+    """The ``first_file_id`` of each new file, and of each file in the ledger for which it changes.
 
-    That is the copy which the ledger already knows, or else the one that arrived first.
+    That is the earliest file with the same batch, extract and bytes, in whichever run it is found.
     """
     same_file = ["batch_id", "extract_name", "content_sha256"]
     columns = ["file_id", "received_at", *same_file]
     fresh = stage(new_files.withColumn("content_sha256", F.sha2("content", 256)).select(*columns))
-    known = ledger.where(F.col("file_id") == F.col("first_file_id")).select(*columns)
-    both = fresh.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False)))
-    first = F.min_by("file_id", F.struct("is_new", "received_at", "file_id"))
-    return with_group_totals(both, same_file, first_file_id=first).where("is_new").drop("is_new")
+    known = lookup_join(ledger, fresh.select(*same_file).distinct(), same_file, "left_semi")
+    known = known.select(*columns, F.col("first_file_id").alias("first_so_far"))
+    both = stage(fresh.unionByName(known, allowMissingColumns=True))
+    first = F.min_by("file_id", F.struct("received_at", "file_id"))
+    unchanged = F.col("first_file_id").eqNullSafe(F.col("first_so_far"))
+    copies = with_group_totals(both, same_file, first_file_id=first)
+    return stage(copies.where(~unchanged).drop("first_so_far"))
 
 
 def ledger_entries(copies: DataFrame, loaded_records: DataFrame) -> DataFrame:

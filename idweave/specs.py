@@ -2,7 +2,8 @@
 
 Each statement is a file in the ``sql`` folder beside its job. It reads the input tables by their
 names and makes no attempt to scale. Two shorthands keep the files short: ``@query(name)`` stands
-for another file's statement, and ``@rule(column)`` for one of the :data:`RULES`.
+for another file's statement, and ``@rule(column)`` for one of the :data:`RULES`. A name followed by
+``over repaired`` means that statement over the tables as ``over_repaired.sql`` alters them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ RULES = {
     "capitals": _CAPITALS,
     "folded": _FOLDED,
     "is_blank": "coalesce(upper(trim($, ' ')) IN ('', 'NULL'), true)",
+    "is_void": "coalesce(upper(trim($, ' ')) IN ('', 'NULL') OR $ = '999999999', true)",
     "filled": "CASE WHEN upper(trim($, ' ')) NOT IN ('', 'NULL') THEN trim($, ' ') END",
+    "fixed": "coalesce((SELECT repaired FROM fixes WHERE original = $), $)",
     "letters": rf"regexp_replace({_FOLDED}, '\PL', '', 'g')",
     "date": r"""CASE
         WHEN contains($, '0000') THEN NULL
@@ -82,4 +85,7 @@ def specification(name: str) -> str:
         text = specification(argument) if kind == "query" else RULES[kind].replace("$", argument)
         return f"({text})"
 
-    return re.sub(r"@(\w+)\(([\w.]+)\)", write_out, SQL_FILES[name].read_text(encoding="utf-8"))
+    inner, over, tables = name.rpartition(" over ")
+    if over:
+        return specification(f"over_{tables}").replace("$statement", f"({specification(inner)})")
+    return re.sub(r"@(\w+)\(([\w. ]+)\)", write_out, SQL_FILES[name].read_text(encoding="utf-8"))

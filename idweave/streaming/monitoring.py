@@ -9,8 +9,6 @@ from idweave import model
 from idweave.functions.arrays import labels_where
 from idweave.operators.upserts import KeyedTable
 from idweave.plans import extracts
-from idweave.sources.inputs import InputFolder
-from idweave.sources.outputs import OutputFolder
 from idweave.streaming.runner import StreamRunner
 
 __all__ = ["stream_delivery_monitor", "stream_batch_completeness"]
@@ -37,8 +35,8 @@ def stream_delivery_monitor(
 
     A file counts on the day of its extraction, however late it lands.
     """
-    files = InputFolder(spark, input_dir).stream(model.FILES, files_per_batch)
-    lines = extracts.parse_lines(files.withColumn("bytes", F.length("content")))
+    runner = StreamRunner(spark, input_dir, output_dir, model.FILES, files_per_batch, poll_seconds)
+    lines = extracts.parse_lines(runner.feed.withColumn("bytes", F.length("content")))
     # Even an empty file has a first line, which stands for the file here.
     is_file = F.col("line_no") == 1
     is_late = F.col("received_at") > F.col("extracted_at") + F.expr(LATE_AFTER)
@@ -54,7 +52,6 @@ def stream_delivery_monitor(
             F.count("fault").alias("faulty_lines"),
         )
     )
-    runner = StreamRunner(OutputFolder(spark, output_dir), poll_seconds)
     return _keep_current(totals, keys, runner, "deliveries")
 
 
@@ -67,16 +64,15 @@ def stream_batch_completeness(
     poll_seconds: int = 0,
 ) -> DataFrame:
     """Tell which extracts each extraction still lacks, or when the last of the four arrived."""
-    files = InputFolder(spark, input_dir).stream(model.FILES, files_per_batch)
+    runner = StreamRunner(spark, input_dir, output_dir, model.FILES, files_per_batch, poll_seconds)
     first_arrival = {
         name: F.min(F.when(F.col("extract_name") == name, F.col("received_at")))
         for name in model.SOURCE_COLUMNS
     }
     missing = labels_where({name: moment.isNull() for name, moment in first_arrival.items()})
-    batches = files.groupBy("batch_id").agg(
+    batches = runner.feed.groupBy("batch_id").agg(
         F.count("*").alias("file_count"),
         missing.alias("missing_extracts"),
         F.when(F.size(missing) == 0, F.greatest(*first_arrival.values())).alias("completed_at"),
     )
-    runner = StreamRunner(OutputFolder(spark, output_dir), poll_seconds)
     return _keep_current(batches, ["batch_id"], runner, "batches")

@@ -1,23 +1,31 @@
-"""Streams that keep what is known about patients current."""
+"""Streams that keep what is known about patients current.
+
+Their state is their published table, and their static inputs are arranged by key when they start.
+A batch fetches the rows of its own keys from both, so neither is ever shuffled again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idweave import model
-from idweave.jobs.deliveries import LiveMaster
+from idweave.live.patients import LiveMaster
+from idweave.live.persons import LiveMoves, LiveWithdrawals
+from idweave.live.table import LiveTable
+from idweave.model import ADDRESSES, ANSWERS, FILES
+from idweave.operators.key_sets import KeySet, clustered
 from idweave.operators.upserts import KeyedTable
 from idweave.plans import addresses, consent, duplicates, extracts
 from idweave.plans.resolution import one_hop_links
-from idweave.sources.inputs import InputFolder
-from idweave.sources.outputs import OutputFolder, Run
+from idweave.sources.outputs import Run
 from idweave.sources.scratch import stage
 from idweave.streaming.runner import StreamRunner
 
 __all__ = [
     "stream_patient_master",
     "stream_current_opt_out",
+    "stream_cohort_withdrawals",
     "stream_address_dedup",
+    "stream_address_moves",
     "stream_duplicate_alerts",
 ]
 
@@ -28,6 +36,12 @@ _ANSWERS_SCHEMA = (
 _ALERTS_SCHEMA = "new_ipp string, known_ipp string, first_file_id bigint"
 
 
+def _follow_files(runner: StreamRunner, live: LiveTable) -> DataFrame:
+    live.start()
+    runner.for_each_batch(runner.feed, lambda files, _: live.apply(files))
+    return live.table.read()
+
+
 def stream_patient_master(
     spark: SparkSession,
     input_dir: str,
@@ -37,11 +51,8 @@ def stream_patient_master(
     poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep the published patient table current as files land, merges and late files included."""
-    tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir)
-    live = LiveMaster.open(tables.sources, output)
-    files = tables.stream(model.FILES, files_per_batch)
-    StreamRunner(output, poll_seconds).for_each_batch(files, lambda batch, _: live.apply(batch))
-    return live.patients.read()
+    runner = StreamRunner(spark, input_dir, output_dir, FILES, files_per_batch, poll_seconds)
+    return _follow_files(runner, LiveMaster(runner.tables.sources, runner.output))
 
 
 def stream_current_opt_out(
@@ -54,20 +65,40 @@ def stream_current_opt_out(
 ) -> DataFrame:
     """Keep each patient's latest answer current, so that an objection takes effect at once.
 
-    The published table is the state: a batch's best answers compete with the ones in it.
+    A batch's best answers compete with the ones in the table.
     """
-    tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir)
-    table = KeyedTable(output, "current_opt_out", _ANSWERS_SCHEMA, ["ipp_canonique"])
-    links = one_hop_links(tables.registry)
+    runner = StreamRunner(spark, input_dir, output_dir, ANSWERS, files_per_batch, poll_seconds)
+    key = ["ipp_canonique"]
+    table = KeyedTable(runner.output, "current_opt_out", _ANSWERS_SCHEMA, key, fetch_by=key)
+    links = stage(clustered(one_hop_links(runner.tables.registry), ["ipp"]))
 
     def write(run: Run, answers: DataFrame) -> None:
-        table.upsert(run, consent.updated_answers(table.read(), answers, links))
+        own_links = KeySet.of(answers.select("ipp")).fetch(links)
+        fresh = stage(consent.counted_answers(answers, own_links))
+        held = table.fetch(KeySet.of(fresh.select(*key)))
+        table.upsert(run, consent.combined_answers(held, fresh))
 
-    feed = tables.stream(model.ANSWERS, files_per_batch)
-    StreamRunner(output, poll_seconds).publish_batches(feed, write)
+    runner.publish_batches(runner.feed, write)
     return table.read().drop("ipp")
 
 
+def stream_cohort_withdrawals(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = 0,
+    poll_seconds: int = 0,
+) -> DataFrame:
+    """Keep the list of patients who must be withdrawn from a cohort that was already released.
+
+    The released cohort is the reconciled one of the source extracts. A delivered answer or a merge
+    with an objector puts a member on the list; a later no or an undone merge takes them off.
+    """
+    runner = StreamRunner(spark, input_dir, output_dir, FILES, files_per_batch, poll_seconds)
+    return _follow_files(runner, LiveWithdrawals(runner.tables, runner.output))
+
+
 def stream_address_dedup(
     spark: SparkSession,
     input_dir: str,
@@ -81,18 +112,33 @@ def stream_address_dedup(
     A repeat may come years later, so a state store would have to hold a second copy of the whole
     table. Each batch is checked against the table itself instead.
     """
-    output = OutputFolder(spark, output_dir)
-    feed = addresses.typed(InputFolder(spark, input_dir).stream(model.ADDRESSES, files_per_batch))
-
-    def landed() -> DataFrame:
-        return output.read_across(output.runs(), "addresses", feed.schema)
+    runner = StreamRunner(spark, input_dir, output_dir, ADDRESSES, files_per_batch, poll_seconds)
+    feed = addresses.typed(runner.feed)
+    whole_row = feed.columns
+    table = KeyedTable(runner.output, "addresses", feed.schema.toDDL(), whole_row, whole_row)
 
     def write(run: Run, batch: DataFrame) -> None:
-        rows = batch.distinct()
-        run.write("addresses", rows if run.number == 1 else addresses.unseen(landed(), rows))
+        rows = KeySet.of(batch)
+        table.upsert(run, rows.keys.subtract(table.fetch(rows)))
+
+    runner.publish_batches(feed, write)
+    return table.read()
+
 
-    StreamRunner(output, poll_seconds).publish_batches(feed, write)
-    return landed()
+def stream_address_moves(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = 0,
+    poll_seconds: int = 0,
+) -> DataFrame:
+    """Keep every person's changes of address current as address files and merges land.
+
+    Repeats, case, French accents, garbled text and street abbreviations make no move.
+    """
+    runner = StreamRunner(spark, input_dir, output_dir, FILES, files_per_batch, poll_seconds)
+    return _follow_files(runner, LiveMoves(runner.tables, runner.output))
 
 
 def stream_duplicate_alerts(
@@ -107,19 +153,22 @@ def stream_duplicate_alerts(
 
     An alert is written once, and amended only if a file with a smaller id turns out to show it.
     """
-    tables, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir)
-    table = KeyedTable(output, "alerts", _ALERTS_SCHEMA, ["new_ipp", "known_ipp"])
-    known = stage(duplicates.comparable_patients(tables.patients, one_hop_links(tables.registry)))
-    known_ids = tables.patients.select("ipp").union(tables.registry.select("ipp"))
+    runner = StreamRunner(spark, input_dir, output_dir, FILES, files_per_batch, poll_seconds)
+    patients, registry = runner.tables.patients, runner.tables.registry
+    pair = ["new_ipp", "known_ipp"]
+    table = KeyedTable(runner.output, "alerts", _ALERTS_SCHEMA, pair, fetch_by=pair)
+    comparable = duplicates.comparable_patients(patients, one_hop_links(registry))
+    known = stage(clustered(comparable, duplicates.TRAITS))
+    ids = patients.select("ipp").union(registry.select("ipp")).distinct()
+    known_ids = stage(clustered(ids, ["ipp"]))
 
     def write(run: Run, files: DataFrame) -> None:
         records = extracts.clean_patient_records(files).where("fault is null")
-        alerts = duplicates.lookalike_newcomers(records, known_ids, known)
-        raised = table.read().withColumnRenamed("first_file_id", "raised_for")
-        compared = alerts.join(raised, list(table.keys), "left")
+        alerts = stage(duplicates.lookalike_newcomers(records, known_ids, known))
+        raised = table.fetch(KeySet.of(alerts.select(*pair)))
+        compared = alerts.join(raised.toDF(*pair, "raised_for"), pair, "left")
         news = compared.where("raised_for is null or first_file_id < raised_for")
         table.upsert(run, news.drop("raised_for"))
 
-    feed = tables.stream(model.FILES, files_per_batch)
-    StreamRunner(output, poll_seconds).publish_batches(feed, write)
+    runner.publish_batches(runner.feed, write)
     return table.read()

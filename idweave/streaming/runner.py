@@ -3,31 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from idweave.sources import filesystem
+from idweave import model
+from idweave.sources import filesystem, landing
+from idweave.sources.inputs import InputFolder
 from idweave.sources.outputs import OutputFolder, PublicationError, Run
 from idweave.sources.scratch import scratch_scope
 
 
-@dataclass(frozen=True)
 class StreamRunner:
-    """Runs a stream whose checkpoint lives beside its output.
+    """Runs a stream on the ``feed`` of one input table, with its checkpoint beside its output.
 
     It stops once everything that has arrived is processed, unless ``poll_seconds`` tells it how
     often to look for more.
     """
 
-    output: OutputFolder
-    poll_seconds: int = 0
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str | None,
+        table: str,
+        files_per_batch: int = 0,
+        poll_seconds: int = 0,
+    ):
+        self.tables = InputFolder(spark, input_dir)
+        self.output = OutputFolder(spark, output_dir)
+        self.feed = self.tables.stream(table, files_per_batch)
+        self._poll_seconds = poll_seconds
+        self._landing_folder = self.tables.landing_folder(table)
+        self._empty_files = filesystem.child(self.output.folder, "empty_files.parquet")
+        if self._landing_folder:
+            self._note_empty_files()
+            noted = spark.readStream.schema(model.SCHEMAS[table]).parquet(self._empty_files)
+            self.feed = self.feed.union(noted)
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Hand every batch and its number to ``handle``; after a stop the last may come again."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-        if self.poll_seconds:
-            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
+
+        def handle_and_look_again(batch: DataFrame, batch_id: int) -> None:
+            handle(batch, batch_id)
+            if self._landing_folder and self._poll_seconds:
+                self._note_empty_files()
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_look_again)
+        if self._poll_seconds:
+            writer = writer.trigger(processingTime=f"{self._poll_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
         query = writer.start(checkpointLocation=filesystem.child(self.output.folder, "_checkpoint"))
@@ -51,3 +74,14 @@ class StreamRunner:
                 raise PublicationError(f"Checkpoint and runs disagree in {self.output.folder}.")
 
         self.for_each_batch(stream, publish)
+
+    def _note_empty_files(self) -> None:
+        """Add the landed files of zero bytes to a small table, which is part of the feed."""
+        spark = self.output.spark
+        empty = landing.empty_files(spark, self._landing_folder)
+        if filesystem.exists(spark, self._empty_files):
+            noted = spark.read.schema(empty.schema).parquet(self._empty_files)
+            empty = empty.join(noted, "file_id", "anti")
+            if empty.isEmpty():
+                return
+        empty.write.parquet(self._empty_files, mode="append")
