@@ -13,6 +13,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from idweave import model
 from idweave.specs import specification
@@ -62,6 +64,11 @@ def write_tables(folder: Path, **rows: Iterable[Mapping | tuple]) -> str:
     return str(folder)
 
 
+def merged(*chain: str) -> list[tuple]:
+    """Registry rows that merge each id into the next."""
+    return [(ipp, "DEPRECIE", principal) for ipp, principal in zip(chain, chain[1:])]
+
+
 def delivered_file(file_id: int, name: str, content: str | bytes, day: int = 1, **more) -> dict:
     """A file cut on the given day of January 2025 that lands ten minutes later."""
     extracted_at = datetime.datetime(2025, 1, day, 8)
@@ -104,6 +111,11 @@ def bag(table) -> Counter:
     return Counter(tuple(map(_comparable, row.values())) for row in table.to_pylist())
 
 
+def assert_rows(actual, *expected: tuple) -> None:
+    """Compare rows, regardless of their order, with ones worked out by hand."""
+    assert bag(actual) == Counter(expected)
+
+
 def assert_same_table(actual, expected: pa.Table) -> None:
     """Compare column names, column types and rows."""
     actual = actual if isinstance(actual, pa.Table) else actual.toArrow()
@@ -141,6 +153,35 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(rows) -> float:
+    """The share of the rows that the fullest task produces."""
+    sizes = bag(rows.select(F.spark_partition_id()))
+    return max(sizes.values()) / sizes.total()
+
+
+@contextmanager
+def shuffled_scans(spark):
+    """Collect every file scan that lies under a shuffle in any table written in the block."""
+    scans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        shuffle_depths = []
+        for line in executed_plan(writer._df).splitlines():
+            node = line.lstrip(" :+-")
+            depth = len(line) - len(node)
+            shuffle_depths = [above for above in shuffle_depths if above < depth]
+            if node.startswith("Exchange"):
+                shuffle_depths.append(depth)
+            elif "FileScan" in node and shuffle_depths:
+                scans.append(node)
+        return write(writer, *arguments, **options)
+
+    limits = ("spark.sql.maxMetadataStringLength", "spark.sql.debug.maxToStringFields")
+    in_full = dict.fromkeys(limits, "9999")
+    with settings(spark, in_full), mock.patch.object(DataFrameWriter, "parquet", record):
+        yield scans
+
+
 @contextmanager
 def stopping_before_publication():
     """Expect the block to fail at the last moment of a run, when all its tables are written."""

@@ -6,15 +6,21 @@ import pytest
 
 from idweave import model
 from idweave.jobs import consolidation, deliveries, extracts, quality
+from idweave.live.patients import live_patient_table
+from idweave.plans.deliveries import newest_records
 from idweave.plans.extracts import parse_lines
 from idweave.sources.outputs import OutputFolder
 from tests.awkward import awkward_tables
 from tests.support import (
+    AS_ON_A_CLUSTER,
     add_rows,
     assert_same_table,
     bag,
     delivered_file,
+    executed_plan,
     frame,
+    largest_share,
+    settings,
     specified,
     stopping_before_publication,
     write_tables,
@@ -31,6 +37,38 @@ def test_cutting_files_into_blocks_changes_no_line(spark):
     assert bag(parse_lines(files, block_lines=3)) == bag(parse_lines(files))
 
 
+def test_only_big_files_are_shuffled_for_parsing(spark):
+    files = frame(spark, model.FILES, awkward_tables(seed=3)[model.FILES])
+    expected = bag(parse_lines(files))
+    with settings(spark, AS_ON_A_CLUSTER):
+        lines = parse_lines(files, block_lines=3, big_file_bytes=500)
+        assert bag(lines) == expected
+        assert executed_plan(lines).index("Union") < executed_plan(lines).index("Exchange")
+
+
+def test_the_records_of_a_hot_id_do_not_meet_in_one_task(spark):
+    records = spark.range(3000, numPartitions=16).selectExpr(
+        "'adresses' extract_name",
+        "string(if(id % 3 = 0, 0, id)) ipp",
+        "if(id < 30, 1, 2) extracted_at",
+        "case when id < 30 then 9 when id < 60 then 7 else 8 end file_id",
+        "id",
+    )
+    with settings(spark, AS_ON_A_CLUSTER | {"spark.sql.shuffle.partitions": "16"}):
+        newest = newest_records(records)
+        assert bag(newest.select("id")) == bag(records.where("ipp != 0 or id >= 60").select("id"))
+        assert largest_share(newest) < 0.17
+
+
+def test_an_earlier_copy_takes_the_place_of_a_file_already_loaded(spark, tmp_path):
+    folder, output = write_tables(tmp_path / "in"), OutputFolder(spark, str(tmp_path / "out"))
+    for file_id in (5, 9, 2):
+        add_rows(folder, model.FILES, [delivered_file(file_id, model.PATIENTS, "ipp\n1\n")])
+        ledger = extracts.extract_load_ledger(spark, folder, output.folder)
+    assert sorted(ledger.collect()) == [(2, "loaded", 2, 1), *[(n, "resent", 2, 0) for n in (5, 9)]]
+    assert extracts.raw_table(output).read().select("file_id", "ipp").collect() == [(2, "1")]
+
+
 def test_a_merge_is_applied_undone_and_not_overwritten_by_a_late_file(spark, tmp_path):
     folder = write_tables(
         tmp_path / "in",
@@ -70,7 +108,7 @@ def test_the_patient_table_resumes_after_a_stop_and_ignores_a_replay(spark, tmp_
     add_rows(folder, model.FILES, files[1::2])
     with stopping_before_publication():
         deliveries.patient_master_upsert(spark, folder, output.folder, runs=1)
-    assert_same_table(deliveries.live_patient_table(output).read(), before)
+    assert_same_table(live_patient_table(output).read(), before)
 
     for _ in range(2):
         table = deliveries.patient_master_upsert(spark, folder, output.folder, runs=1)
@@ -78,9 +116,10 @@ def test_the_patient_table_resumes_after_a_stop_and_ignores_a_replay(spark, tmp_
     assert output.last_run_number() == 4
 
 
-def test_files_are_loaded_once_across_runs_and_stops(spark, tmp_path):
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_files_are_loaded_once_across_runs_and_stops(spark, tmp_path, latest_first):
     files = awkward_tables(seed=5)[model.FILES]
-    files.sort(key=lambda file: (file["received_at"], file["file_id"]))
+    files.sort(key=lambda file: (file["received_at"], file["file_id"]), reverse=latest_first)
     folder, output = write_tables(tmp_path / "in"), OutputFolder(spark, str(tmp_path / "out"))
     for arrived in (files[:20], files[20:40], files[40:]):
         add_rows(folder, model.FILES, arrived)
@@ -92,7 +131,7 @@ def test_files_are_loaded_once_across_runs_and_stops(spark, tmp_path):
     assert_same_table(ledger, specified(folder, "extract_load_ledger"))
     scan = extracts.extract_scan(spark, folder)
     loaded = scan.join(ledger.where("outcome = 'loaded'"), "file_id", "semi")
-    assert bag(output.read_across(output.runs(), "raw_records", scan.schema)) == bag(loaded)
+    assert bag(extracts.raw_table(output).read()) == bag(loaded)
 
 
 def test_a_patient_who_disappears_and_returns_starts_a_new_version(spark, tmp_path):

@@ -31,6 +31,11 @@ def mistyped(rng: random.Random, name: str) -> str:
     return name or "A"
 
 
+def trigrams(person: dict) -> set[str]:
+    texts = (person["family_key"], person["given_key"], f"{person['birth_date']:%Y%m%d}")
+    return {text[at : at + 3] for text in texts for at in range(max(1, len(text) - 2))}
+
+
 def differs_in(one: tuple, other: tuple) -> str | None:
     traits = zip(("family", "given", "birth_date"), one, other)
     unequal = [(trait, x, y) for trait, x, y in traits if x != y]
@@ -64,10 +69,6 @@ def test_signatures_miss_no_near_pair_in_crowded_blocks(spark):
 
 
 def test_similar_identities_are_true_and_nearly_complete(spark, folder):
-    def trigrams(person):
-        texts = (person["family_key"], person["given_key"], f"{person['birth_date']:%Y%m%d}")
-        return {text[at : at + 3] for text in texts for at in range(max(1, len(text) - 2))}
-
     people = specified(folder, "comparable_patients").to_pylist()
     true = brute_force.similar_pairs({p["ipp_canonique"]: trigrams(p) for p in people}, 0.7)
     rows = jobs.similar_identities_approx(spark, folder).collect()
@@ -77,6 +78,22 @@ def test_similar_identities_are_true_and_nearly_complete(spark, folder):
     assert len(missed) <= math.ceil(len(true) / 10) and all(true[pair] < 1 for pair in missed)
 
 
+def test_recall_holds_among_many_patients_and_no_pair_depends_on_the_others(spark, sample_data):
+    people = specified(sample_data / "sf0.1", "comparable_patients")
+    assert people.num_rows > 80_000
+
+    def search(table):
+        grouped = duplicates.trait_groups(spark.createDataFrame(table))
+        return {(a, b): value for a, b, value in duplicates.similar_pairs(grouped, 0.7).collect()}
+
+    some = people.filter(pa.array([born.year == 1975 for born in people["birth_date"].to_pylist()]))
+    sets = {person["ipp_canonique"]: trigrams(person) for person in some.to_pylist()}
+    among_some = {pair: value for pair, value in search(people).items() if sets.keys() >= set(pair)}
+    assert among_some == search(some)
+    true = brute_force.similar_pairs(sets, 0.7)
+    assert among_some.items() <= true.items() and len(among_some) >= 0.95 * len(true) > 30
+
+
 def test_swapped_names_are_fully_similar(spark, tmp_path):
     patients = [("1", "Varnel", None, "O", "1111-11-11"), ("2", "O", None, "Varnel", "1111-11-11")]
     pairs = jobs.similar_identities_approx(spark, write_tables(tmp_path, patients=patients))

@@ -2,16 +2,16 @@
 
 import json
 from collections import Counter
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
+from idweave.functions.fhir import replaced_patient
 from idweave.jobs import fhir
 from idweave.plans import validation
 from idweave.sources.outputs import OutputFolder
 from tests.awkward import awkward_tables
-from tests.support import bag, specified, write_tables
+from tests.support import bag, evaluate, specified, write_tables
 
 SOUND = {
     "resourceType": "Patient",
@@ -28,6 +28,13 @@ SOUND = {
 ERRORS = [
     ("not_a_patient", {"resourceType": "Person"}),
     ("unknown_element", {"surname": "Varnel"}),
+    ("bad_structure", {"id": 5}),
+    ("bad_structure", {"name": [{"family": {"x": 1}}]}),
+    ("bad_structure", {"name": [{"family": "Varnel"}, {"surname": "X"}]}),
+    ("bad_structure", {"name": [{"given": ["Oda", 7]}]}),
+    ("bad_structure", {"address": [{"period": {"from": "2020"}}]}),
+    ("bad_link", {"link": [{"other": {"reference": "Patient/1"}, "type": "merged"}]}),
+    ("bad_link", {"link": [{"type": "replaced-by"}]}),
     ("bad_id", {"id": "1 "}),
     ("bad_id", {"id": "1" * 65}),
     ("empty_element", {"name": [{"given": [None]}]}),
@@ -72,6 +79,11 @@ def test_a_sound_resource_has_no_issue(spark):
     assert check(spark, [json.dumps(SOUND)]) == [([], [])]
 
 
+def test_a_redirect_has_no_issue(spark):
+    redirects = evaluate(spark, lambda ipp: replaced_patient(ipp, ipp), ["1"])
+    assert check(spark, redirects) == [([], [])]
+
+
 def test_each_fault_gives_its_own_error(spark):
     found = check(spark, [json.dumps(SOUND | change) for _, change in ERRORS])
     assert [errors for errors, _ in found] == [[name] for name, _ in ERRORS]
@@ -103,7 +115,7 @@ def test_only_conforming_resources_are_published(spark, awkward, tmp_path):
 def test_a_second_export_holds_each_document_once_and_unchanged(spark, awkward, tmp_path):
     for _ in range(2):
         fhir.fhir_bulk_export(spark, awkward, str(tmp_path))
-    export = Path(OutputFolder(spark, str(tmp_path)).current().location("Patient", "ndjson"))
+    export = tmp_path / "current" / "Patient.ndjson"
     lines = [line for file in export.glob("part-*") for line in file.read_bytes().splitlines()]
     documents = bag(specified(awkward, "fhir_patient_json"))
     assert Counter(lines) == Counter(text.encode() for ipp, text in documents if ipp is not None)

@@ -6,10 +6,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from idweave import model
-from idweave.jobs.duplicates import match_model_scores, merge_proposals_learned
+from idweave.jobs.duplicates import (
+    duplicate_pairs_near,
+    match_model_scores,
+    merge_proposals_learned,
+)
+from idweave.plans import evidence
+from idweave.plans.matching import Matcher, looks_like_two_persons
+from idweave.plans.resolution import merges, one_hop_links
+from idweave.sources.inputs import InputFolder
 from idweave.sources.outputs import OutputFolder
+from idweave.sources.scratch import stage
+from tests import brute_force
 from tests.awkward import awkward_tables
-from tests.support import specified, write_tables
+from tests.support import assert_rows, frame, specified, write_tables
 
 
 def is_later(review) -> bool:
@@ -124,6 +134,54 @@ def test_a_saved_matcher_keeps_twins_and_namesakes_apart(spark, training, tmp_pa
     assert proposals.select("ipp_a", "ipp_b").collect() == [("original", "retyped")]
 
 
+def test_no_namesake_or_cleared_copy_stands_between_two_duplicates(spark, training, tmp_path):
+    given_names = {"1 namesake": "Ilvette,Brune"} | dict.fromkeys("2345", "Ilvette,Oda")
+    folder = write_tables(
+        tmp_path,
+        patients=[(ipp, "Varnel", None, n, "1984-03-07", "F") for ipp, n in given_names.items()],
+        identity_reviews=[(1, "2", "3", False, datetime.datetime(2024, 1, 1))],
+    )
+    proposals = merge_proposals_learned(spark, folder, model_dir=training[0])
+    assert_rows(proposals.select("ipp_a", "ipp_b"), ("2", "4"), ("3", "4"), ("4", "5"))
+
+
+def test_every_spelling_of_an_id_counts(spark):
+    names = {
+        "many": [("Abel", "Aude"), ("Martin", "Lise"), ("Zycho", "Zoe")],
+        "slip": [("Martim", "Lisa")],
+        "swapped": [("Lise", "Martin")],
+        "stranger": [("Quorn", "Ilvette")],
+    }
+    rows = [(ipp, family, None, given) for ipp, own in names.items() for family, given in own]
+    known = evidence.facts(frame(spark, model.PATIENTS, rows), frame(spark, model.ADDRESSES))
+    pairs = spark.createDataFrame([("many", ipp) for ipp in names], "ipp_a string, ipp_b string")
+    found = evidence.with_features(pairs, stage(known))
+    assert_rows(
+        found.select("ipp_b", "family_far", "family_distance", "given_distance", "names_swapped"),
+        ("many", 0, 0, 0, 0),
+        ("slip", 0, round(1 / 6, 12), 0.25, 0),
+        ("swapped", 0, 0, 0, 1),
+        ("stranger", 1, 1, 1, 0),
+    )
+
+
+def test_proposals_connect_every_near_pair_that_passes(spark, tables, training, tmp_path):
+    inputs = InputFolder(spark, write_tables(tmp_path, **tables | {model.REVIEWS: []}))
+    links = one_hop_links(inputs.registry)
+    near = stage(duplicate_pairs_near(spark, inputs.folder))
+    ids = near.selectExpr("explode(array(ipp_a, ipp_b)) as ipp_canonique").distinct()
+    known = evidence.facts_of_patients(ids, inputs.patients, inputs.addresses, links)
+    matcher = Matcher.load(OutputFolder(spark, training[0]).current())
+    scored = matcher.score(evidence.with_features(near, known))
+    passing = scored.where("match_probability > 0.5").where(~looks_like_two_persons()).collect()
+
+    proposals = merge_proposals_learned(spark, inputs.folder, model_dir=training[0])
+    groups = brute_force.components(proposals.select("ipp_a", "ipp_b").collect())
+    groups += map(set, merges(inputs.registry).collect())
+    assert len(passing) > 100
+    assert all(any({row.ipp_a, row.ipp_b} <= group for group in groups) for row in passing)
+
+
 @pytest.mark.parametrize("job", [match_model_scores, merge_proposals_learned])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path)).collect() == []

@@ -8,12 +8,20 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from idweave.operators import graph, ranking, similarity, sketches, skew
+from idweave.operators import graph, key_sets, ranking, similarity, sketches, skew
 from idweave.operators.frames import compute_once
 from idweave.operators.upserts import KeyedTable
 from idweave.sources.outputs import OutputFolder
+from idweave.sources.scratch import stage
 from tests import brute_force
-from tests.support import AS_ON_A_CLUSTER, bag, executed_plan, settings
+from tests.support import (
+    AS_ON_A_CLUSTER,
+    bag,
+    executed_plan,
+    largest_share,
+    settings,
+    shuffled_scans,
+)
 
 
 @pytest.fixture
@@ -32,11 +40,6 @@ def pairs_table(spark, pairs, *names):
     return spark.createDataFrame(pa.table(list(zip(*pairs)), names=list(names)))
 
 
-def largest_share(rows) -> float:
-    sizes = Counter(rows.select(F.spark_partition_id()).toArrow().column(0).to_pylist())
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(cluster, how):
     rows = skewed_rows(cluster)
@@ -57,9 +60,35 @@ def test_only_a_small_lookup_is_broadcast(spark):
     assert not skew.fits_broadcast(spark.range(10**8))
 
 
-def test_absent_rows_are_found(cluster):
-    history, batch = skewed_rows(cluster), cluster.range(2990, 3010).toDF("key")
-    assert bag(skew.absent_from(history, batch, ["key"])) == bag(batch.join(history, "key", "anti"))
+def test_every_hot_key_is_sliced_even_if_they_are_too_many_to_broadcast(cluster, monkeypatch):
+    monkeypatch.setattr(skew, "_BROADCAST_HOT_KEYS", 5)
+    rows = cluster.range(3000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id % 50) key", "id")
+    lookup = cluster.range(50).toDF("key")
+    placed = skew.lookup_join(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id())
+    placed = placed.toPandas()
+    assert sorted(placed.id) == list(range(3000))
+    assert placed.task.value_counts(normalize=True).max() < 0.2
+    assert placed.groupby("key").task.nunique().min() > 1
+
+
+@pytest.mark.parametrize("named_buckets, keys_per_portion", [(5000, 100), (3, 100), (3, 8)])
+def test_a_key_set_fetches_exactly_its_rows(cluster, monkeypatch, named_buckets, keys_per_portion):
+    monkeypatch.setattr(key_sets, "_MAX_NAMED_BUCKETS", named_buckets)
+    monkeypatch.setattr(key_sets, "_KEYS_PER_PORTION", keys_per_portion)
+    history = stage(key_sets.clustered(skewed_rows(cluster), ["key"]))
+    wanted = cluster.range(2990, 3010).selectExpr("nullif(id % 3000, 9) as wanted")
+    with shuffled_scans(cluster) as shuffled:
+        fetched = bag(key_sets.KeySet.of(wanted).fetch(history, ["key"]))
+    expected = history.where("key is null or key < 9 or key >= 2990").drop(key_sets.BUCKET)
+    assert fetched == bag(expected)
+    assert not any(key_sets.BUCKET in scan for scan in shuffled)
+
+
+@pytest.mark.parametrize("keys", [[(None, "a")], [("a", None), (None, None)], []])
+def test_a_key_set_tells_nulls_in_different_columns_apart(spark, keys):
+    rows = spark.createDataFrame([(None, "a"), ("a", None), (None, None)], "x string, y string")
+    wanted = key_sets.KeySet.of(spark.createDataFrame(keys, rows.schema))
+    assert bag(wanted.fetch(key_sets.clustered(rows, ["x", "y"]))) == Counter(keys)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -74,7 +103,9 @@ def test_a_costly_column_is_not_copied_into_a_filter(spark):
     assert executed_plan(rows.where("digest > '1' and digest < 'd'")).count("md5(") == 1
 
 
-def test_pointers_are_followed_through_long_chains_and_loops(cluster):
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_pointers_are_followed_through_long_chains_and_loops(cluster, broadcast_bytes):
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     rng = random.Random(1)
     pointers = {node: rng.choice([0, *rng.sample(range(330), 2)]) for node in range(300)}
     pointers |= {node: node + 1 for node in range(1000, 1150)}
@@ -125,7 +156,7 @@ def test_frequent_values_are_exact_down_to_the_limit(spark):
 
 def test_a_keyed_table_follows_its_changes_across_snapshots(spark, tmp_path):
     output, rng, expected = OutputFolder(spark, str(tmp_path)), random.Random(3), {}
-    table = KeyedTable(output, "rows", "key string, value bigint", ["key"], max_change_sets=2)
+    table = KeyedTable(output, "rows", "key string, value bigint", ["key"], ["key"], 2)
     for step in range(7):
         changes = [(key, step, rng.random() < 0.3) for key in rng.sample([*"abcde", None], 3)]
         with output.new_run() as run:
@@ -133,4 +164,6 @@ def test_a_keyed_table_follows_its_changes_across_snapshots(spark, tmp_path):
         for key, value, deleted in changes:
             expected[key] = None if deleted else value
         assert bag(table.read()) == Counter(row for row in expected.items() if row[1] is not None)
+    wanted = key_sets.KeySet.of(pairs_table(spark, [("a",), ("b",), (None,)], "key"))
+    assert bag(table.fetch(wanted)) == bag(table.read().where("key is null or key < 'c'"))
     assert [run.number for run in output.runs() if run.has("rows")] == [1, 4, 7]

@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest import mock
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,7 +50,7 @@ def test_a_missing_table_is_named(spark, tmp_path):
 def test_a_landing_folder_reads_as_the_table_of_delivered_files(spark, tmp_path):
     batch = tmp_path / "extract_files" / "north" / "20250103070540"
     batch.mkdir(parents=True)
-    contents = {"patients": b"ipp\n1", "patients.2": b"ipp\n1", "adresses": b"\xe9"}
+    contents = {"patients": b"ipp\n1", "patients.2": b"ipp\n1", "adresses": b"\xe9", "né 1%": b""}
     for name, content in contents.items():
         (batch / f"{name}.csv").write_bytes(content)
     files = InputFolder(spark, str(tmp_path)).files
@@ -58,8 +59,9 @@ def test_a_landing_folder_reads_as_the_table_of_delivered_files(spark, tmp_path)
     assert bag(files.select("site", "extracted_at", "extract_name", "content")) == {
         ("north", moment, "patients", b"ipp\n1"): 2,
         ("north", moment, "adresses", b"\xe9"): 1,
+        ("north", moment, "né 1%", b""): 1,
     }
-    assert files.agg(F.count_distinct("file_id"), F.count_distinct("batch_id")).first() == (3, 1)
+    assert files.agg(F.count_distinct("file_id"), F.count_distinct("batch_id")).first() == (4, 1)
 
 
 def test_a_misplaced_delivery_is_not_passed_over(spark, tmp_path):
@@ -95,6 +97,41 @@ def test_a_run_overtaken_by_another_is_refused(spark, tmp_path):
     assert output.last_run_number() == 1
 
 
+def test_the_last_of_many_runs_is_found_with_few_listings(spark, tmp_path):
+    for number in range(1, 1001):
+        marker = tmp_path / "_published" / f"{number:06d}" / f"run-{number:06d}-0"
+        marker.parent.mkdir(parents=True)
+        marker.touch()
+    with mock.patch.object(filesystem, "list_names", wraps=filesystem.list_names) as listed:
+        assert OutputFolder(spark, str(tmp_path)).current().number == 1000
+    assert listed.call_count < 25
+
+
+def test_a_failed_export_leaves_the_previous_one_in_place(spark, tmp_path):
+    output, move = OutputFolder(spark, str(tmp_path)), filesystem.move
+
+    def export(count):
+        with output.new_export() as run:
+            run.write("numbers", spark.range(count))
+
+    def fail_last_move(spark, source, target):
+        if "_unfinished" in source:
+            raise OSError("stopped")
+        move(spark, source, target)
+
+    export(3)
+    export(5)
+    with mock.patch.object(filesystem, "move", fail_last_move), pytest.raises(OSError):
+        export(9)
+    assert pq.read_table(tmp_path / "current").num_rows == pq.read_table(tmp_path).num_rows == 5
+
+
+def test_an_export_leaves_a_foreign_folder_alone(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(PublicationError), OutputFolder(spark, str(tmp_path)).new_export():
+        pass
+
+
 def test_staged_rows_lie_in_the_checkpoint_folder(spark):
     [file] = scratch.stage(spark.range(1, numPartitions=1)).inputFiles()
     configured = spark.conf.get(scratch.CHECKPOINT_SETTING, None)

@@ -1,5 +1,6 @@
 """Streams give the same table however they are cut, ordered, stopped and restarted."""
 
+import csv
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +10,7 @@ import pytest
 
 from idweave import model
 from idweave.catalog import JOBS
+from idweave.operators.key_sets import BUCKET
 from idweave.sources import filesystem
 from idweave.sources.outputs import OutputFolder
 from idweave.streaming.patients import stream_address_dedup
@@ -26,12 +28,19 @@ from tests.support import (
 STREAMED_TABLES = {
     "stream_patient_master": model.FILES,
     "stream_current_opt_out": model.ANSWERS,
+    "stream_cohort_withdrawals": model.FILES,
     "stream_address_dedup": model.ADDRESSES,
+    "stream_address_moves": model.FILES,
     "stream_duplicate_alerts": model.FILES,
     "stream_delivery_monitor": model.FILES,
     "stream_batch_completeness": model.FILES,
 }
 
+# Two streams arrange their static inputs once when they start.
+INPUT_SHUFFLES = {"stream_current_opt_out": 1, "stream_duplicate_alerts": 4}
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
@@ -67,7 +76,60 @@ def test_batches_stops_and_replays_do_not_change_the_table(spark, tmp_path, name
         run()
     with stopping_after_publication(), pytest.raises(Exception, match="stopped"):
         run()
-    assert_same_table(run(), specified(folder, name))
+    with settings(spark, NO_BROADCASTS), shuffled_scans(spark) as shuffled:
+        table = run()
+    assert_same_table(table, specified(folder, name))
+    # Whatever a stream keeps or looks up is stored with a bucket, and must never be shuffled.
+    assert not [scan for scan in shuffled if BUCKET in scan]
+    assert sum(folder in scan for scan in shuffled) <= INPUT_SHUFFLES.get(name, 0)
+
+
+@pytest.mark.parametrize("name", ["stream_current_opt_out", "stream_address_dedup"])
+def test_a_stream_of_csv_files_resumes_after_a_stop(spark, tmp_path, name):
+    streamed, tables = STREAMED_TABLES[name], awkward_tables(seed=6)
+    # CSV has no empty text beside null, and in these files a record is one line.
+    rows = [
+        {column: (value or "").replace("\n", " ") or None for column, value in row.items()}
+        for row in tables[streamed][:300] * 2
+    ]
+    feed = tmp_path / "in" / f"{streamed}.csv"
+    feed.mkdir(parents=True)
+    add_rows(feed.parent, model.REGISTRY, tables[model.REGISTRY])
+
+    def land_and_run(part: int):
+        with open(feed / f"{part}.csv", "w", encoding="utf-8", newline="") as file:
+            writer = csv.DictWriter(file, [*reversed(rows[0]), ""])
+            writer.writeheader()
+            writer.writerows(rows[400 * part :][:400])
+        return JOBS[name](spark, str(feed.parent), str(tmp_path / "out"))
+
+    land_and_run(0)
+    with stopping_before_publication():
+        land_and_run(1)
+    as_parquet = write_tables(tmp_path / "parquet", **tables | {streamed: rows})
+    assert_same_table(land_and_run(1), specified(as_parquet, name))
+
+
+def test_merges_and_answers_put_members_on_the_withdrawal_list_and_take_them_off(spark, tmp_path):
+    folder = write_tables(
+        tmp_path / "in",
+        patients=[(ipp,) for ipp in "abc"],
+        identifiants_ipp=[("far", "DEPRECIE", "near"), ("near", "DEPRECIE", "c")],
+        opposition_recherche=[("far", "OpposÃ©", "2020-01-01")],
+    )
+
+    def deliver(day, name, content):
+        add_rows(folder, model.FILES, [delivered_file(day, name, content, day)])
+        listed = JOBS["stream_cohort_withdrawals"](spark, folder, str(tmp_path / "out"))
+        return sorted(row[:3] for row in listed.collect())
+
+    entries = "ipp,statut,ipp_principal\n"
+    assert deliver(1, model.REGISTRY, entries + "a,DEPRECIE,b\nb,DEPRECIE,near") == [
+        ("a", "c", "objection"),
+        ("b", "c", "objection"),
+    ]
+    add_rows(folder, model.FILES, [delivered_file(9, model.ANSWERS, "ipp,opposition\na,peut-être")])
+    assert deliver(2, model.REGISTRY, entries + "a,ACTIF,\nfar,ACTIF,") == [("a", "a", "unclear")]
 
 
 def test_an_alert_names_the_smallest_file_whichever_comes_first(spark, tmp_path):
@@ -104,16 +166,17 @@ def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):
     ]
 
 
-def test_a_batch_completes_when_its_last_file_lands(spark, tmp_path):
+def test_a_batch_completes_when_its_last_file_lands_even_an_empty_one(spark, tmp_path):
     batch = tmp_path / "in" / "extract_files" / "north" / "20250103070540"
     batch.mkdir(parents=True)
 
     def land(*names):
         for name in names:
-            (batch / f"{name}.csv").write_text("ipp\n")
+            (batch / f"{name}.csv").write_text("" if name == model.ADDRESSES else "ipp\n")
         job = JOBS["stream_batch_completeness"]
         [state] = job(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
         return state.file_count, state.missing_extracts, state.completed_at is not None
 
     assert land(model.PATIENTS, model.REGISTRY, model.ANSWERS) == (3, [model.ADDRESSES], False)
     assert land(model.ADDRESSES, "patients.2") == (5, [], True)
+    assert land() == (5, [], True)
