@@ -20,6 +20,7 @@ from tests.support import (
     assert_same_table,
     delivered_file,
     settings,
+    shuffled_scans,
     specified,
     stopping_before_publication,
     write_tables,
@@ -39,49 +40,73 @@ STREAMED_TABLES = {
 # Two streams arrange their static inputs once when they start.
 INPUT_SHUFFLES = {"stream_current_opt_out": 1, "stream_duplicate_alerts": 4}
 
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with settings(spark, FEW_PARTITIONS):
         yield
 
 
-def stopping_after_publication():
-    """Fail once a run is published but before Spark has noted its batch as done."""
+def stopping_at_publication(publishing: bool):
+    """Fail just before a run is published, or just after, when Spark has not yet noted it."""
     create_marker = filesystem.create_marker
 
     def publish_and_stop(*arguments):
-        create_marker(*arguments)
+        if publishing:
+            create_marker(*arguments)
         raise OSError("stopped")
 
     return mock.patch.object(filesystem, "create_marker", publish_and_stop)
 
 
-@pytest.mark.parametrize("name, streamed", STREAMED_TABLES.items())
-def test_batches_stops_and_replays_do_not_change_the_table(spark, tmp_path, name, streamed):
-    tables = awkward_tables(seed=6)
-    rows = tables.pop(streamed)
-    random.Random(0).shuffle(rows)
-    folder = write_tables(tmp_path / "in", **tables, **{streamed: rows[0::3]})
+@pytest.fixture(scope="module")
+def interrupted(spark, tmp_path_factory):
+    """Each stream after three batches and two stops, and the scans that the last batches shuffled.
+
+    The streams run side by side, since on small inputs one alone leaves most cores idle.
+    """
+    root, later_rows = tmp_path_factory.mktemp("interrupted"), {}
+    for name, streamed in STREAMED_TABLES.items():
+        tables = awkward_tables(seed=6)
+        rows = tables.pop(streamed)
+        random.Random(0).shuffle(rows)
+        write_tables(root / name / "in", **tables, **{streamed: rows[0::3]})
+        later_rows[name] = rows[1::3], rows[2::3]
+
+    def run(name):
+        folders = str(root / name / "in"), str(root / name / "out")
+        return JOBS[name](spark, *folders, files_per_batch=1)
+
+    def run_all():
+        with settings(spark, FEW_PARTITIONS), ThreadPoolExecutor(len(STREAMED_TABLES)) as pool:
+            return {name: pool.submit(run, name) for name in STREAMED_TABLES}
+
+    assert not any(job.exception() for job in run_all().values())
+    for name, batches in later_rows.items():
+        for rows in batches:
+            add_rows(root / name / "in", STREAMED_TABLES[name], rows)
+    for publishing in (False, True):
+        with stopping_at_publication(publishing):
+            assert all("stopped" in str(job.exception()) for job in run_all().values())
+    with settings(spark, NO_BROADCASTS), shuffled_scans(spark) as shuffled:
+        return root, run_all(), shuffled
 
-    def run():
-        return JOBS[name](spark, folder, str(tmp_path / "out"), files_per_batch=1)
 
-    run()
-    add_rows(folder, streamed, rows[1::3])
-    add_rows(folder, streamed, rows[2::3])
-    with stopping_before_publication():
-        run()
-    with stopping_after_publication(), pytest.raises(Exception, match="stopped"):
-        run()
-    with settings(spark, NO_BROADCASTS), shuffled_scans(spark) as shuffled:
-        table = run()
-    assert_same_table(table, specified(folder, name))
-    # Whatever a stream keeps or looks up is stored with a bucket, and must never be shuffled.
-    assert not [scan for scan in shuffled if BUCKET in scan]
-    assert sum(folder in scan for scan in shuffled) <= INPUT_SHUFFLES.get(name, 0)
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_batches_stops_and_replays_do_not_change_the_table(interrupted, name):
+    root, jobs, _ = interrupted
+    assert_same_table(jobs[name].result(), specified(root / name / "in", name))
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_batch_shuffles_neither_kept_tables_nor_source_tables(interrupted, name):
+    root, _, shuffled = interrupted
+    # Whatever a stream keeps or looks up is stored with a bucket.
+    assert shuffled and not [scan for scan in shuffled if BUCKET in scan]
+    assert sum(str(root / name / "in") in scan for scan in shuffled) == INPUT_SHUFFLES.get(name, 0)
 
 
 @pytest.mark.parametrize("name", ["stream_current_opt_out", "stream_address_dedup"])
