@@ -10,8 +10,10 @@ The packages build on one another in this order:
     General DataFrame operators that stay balanced when one key dominates.
 ``plans``
     The patient logic, from DataFrames to DataFrames.
+``live``
+    Published tables that follow delivered files.
 ``jobs`` and ``streaming``
     Entry points that take a session and folders; ``python -m idweave`` runs them.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -6,9 +6,9 @@ import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from idweave.catalog import JOBS
 from idweave.session import build_session
@@ -16,6 +16,8 @@ from idweave.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
+Job = Callable[..., DataFrame]
+
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
@@ -33,11 +35,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """The parser for ``python -m idweave <job> --input <folder> --output <folder>``."""
-    parser = argparse.ArgumentParser("idweave", description="Patient identity consolidation.")
+    parser = argparse.ArgumentParser("idweave", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=description.splitlines()[0])
         command.description = inspect.getdoc(job)
@@ -49,23 +51,22 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_job(spark: SparkSession, name: str, input_dir: str, output_dir: str, **options) -> None:
+def run_job(spark: SparkSession, job: Job, input_dir: str, output_dir: str, **options) -> None:
     """Run a job into the output folder. A report is published as one table with its name."""
-    job = JOBS[name]
     if "output_dir" in inspect.signature(job).parameters:
         job(spark, input_dir, output_dir, **options)
     else:
-        OutputFolder(spark, output_dir).publish(name, job(spark, input_dir, **options))
+        OutputFolder(spark, output_dir).publish(job.__name__, job(spark, input_dir, **options))
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run the job that the arguments name. The exit status is 1 if it fails."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, input_dir, output_dir = (options.pop(key) for key in ("job", "input", "output"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("idweave").setLevel(logging.INFO)
     try:
-        run_job(build_session(f"idweave {name}"), name, input_dir, output_dir, **options)
+        run_job(build_session(f"idweave {name}"), jobs[name], input_dir, output_dir, **options)
     except Exception:
         log.exception("%s failed", name)
         return 1

@@ -96,18 +96,14 @@ def research_cohort_reconciled(
     Text is repaired first, so a garbled objection counts. Answers under a blank id or the
     catch-all count for nobody, and an unclear answer counts as an objection.
     """
-    output = OutputFolder(spark, output_dir)
-    return _release(output, *reconciled_inputs(InputFolder(spark, input_dir)))
-
-
-def reconciled_inputs(tables: InputFolder) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The persons, answers and links of the reconciled cohort, all from repaired text."""
+    tables = InputFolder(spark, input_dir)
     patients, entries, answers = (
         repair.repaired_rows(name, tables.table(name))
         for name in (model.PATIENTS, model.REGISTRY, model.ANSWERS)
     )
     links = stage(registry.person_links(entries))
-    return identities.reconciled_persons(patients, links), answers, links
+    persons = identities.reconciled_persons(patients, links)
+    return _release(OutputFolder(spark, output_dir), persons, answers, links)
 
 
 def _release(

@@ -6,6 +6,7 @@ gets a suffix, as in ``patients.2.csv``, and the time at which a file was writte
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -28,7 +29,9 @@ def files_with_content(reader: DataFrameReader | DataStreamReader, folder: str)
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The same for the files of zero bytes, which Spark lists but gives no row."""
     files = _binary_files(spark.read, folder)
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    # Spark holds this listing already. As one text it takes one call to fetch, not one per file.
+    uris = spark._jvm.java.lang.String.join(" ", files._jdf.inputFiles()).split(" ")
+    listed = spark.createDataFrame(pa.table({"uri": uris})).where("uri != ''")
     scanned = files.select(F.col("_metadata.file_path").alias("uri"))
     # The two spell the same scheme with a different number of slashes.
     place = F.regexp_replace("uri", r"\A[^/]*/+", "").alias("place")
