@@ -30,7 +30,7 @@ def test_counts_before_and_after_an_edit_are_exact(spark, corpus_folder):
     for doc_id, text in read_rows(corpus_folder):
         after = (text or "")[:7] + "new text " + (text or "")[12:]
         counts = [len(encode_whole(BYTE_BPE, version)) for version in (text, after)]
-        expected[doc_id, after, *counts] += 1
+        expected[(doc_id, after, *counts)] += 1
     assert bag(found.select("doc_id", "text", "n_tokens_before", "n_tokens")) == expected
 
 
