@@ -63,13 +63,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the corpus in a folder and plan its training batches.
 
-    Each stage's result is written to the shared scratch folder and read again, so a lost executor
-    costs no more than the stage at hand. A stage's own intermediate tables go when it is done.
+    Each stage's result is written as ``<stage>.parquet`` and read again, so a lost executor costs
+    no more than the stage at hand. The tables go into ``output_dir``, which must not have them
+    yet, or else into shared scratch space. A stage's intermediate tables go when it is done.
     """
-    folder = scratch_folder(spark)
+    folder = output_dir or scratch_folder(spark)
     docs = corpus.read_documents(spark, sf_dir)
     for name, apply in STAGES:
         location = child(folder, f"{name}.parquet")
