@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import string
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -38,8 +39,6 @@ _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x20
 
 _PROBE = "It's 12.5 km, e.g. to Orléans.\n\n  A b,c (d)... we'll\tgo!\r\nEnd. "
 
-_KNOWN_SEGMENTS = pa.schema({"segment": pa.string(), "ids": pa.list_(pa.int32())})
-
 
 def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The segments of all the texts in a row, and the bounds of each text among them.
@@ -70,6 +69,45 @@ def _ends_of_wide_spaces(data: bytes) -> np.ndarray:
     )
 
 
+class _KnownSegments:
+    """Segments with their ids, in four buffers that grow in place: some 28 bytes for a word."""
+
+    def __init__(self, vocabulary_size: int):
+        self._text, self._text_bounds = bytearray(), array("i", [0])
+        self._ids, self._id_bounds = array("H" if vocabulary_size < 2**16 else "i"), array("i", [0])
+
+    def __len__(self) -> int:
+        return len(self._text_bounds) - 1
+
+    def add(self, segment: str, ids: list[int]) -> None:
+        self._text += segment.encode()
+        self._text_bounds.append(len(self._text))
+        self._ids.fromlist(ids)
+        self._id_bounds.append(len(self._ids))
+
+    def find(self, distinct: pa.Array) -> np.ndarray:
+        """The entry of each of the segments, or -1."""
+        buffers = pa.py_buffer(self._text_bounds), pa.py_buffer(self._text)
+        matches = pc.index_in(pa.StringArray.from_buffers(len(self), *buffers), distinct)
+        found = pc.indices_nonzero(matches.is_valid())
+        entries = np.full(len(distinct), -1)
+        entries[matches.take(found).to_numpy()] = found.to_numpy()
+        return entries
+
+    def ids(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the entries in a row, and how many each has."""
+        bounds = np.asarray(self._id_bounds)
+        lengths = bounds[entries + 1] - bounds[entries]
+        ids = np.asarray(self._ids)[ragged.ranges(bounds[entries], lengths)]
+        return ids.astype(np.int32), lengths
+
+    def shrink_to(self, size: int) -> None:
+        while len(self._text) + self._ids.itemsize * len(self._ids) + 8 * len(self) > size:
+            kept = len(self) // 2
+            del self._text[self._text_bounds[kept] :], self._text_bounds[kept + 1 :]
+            del self._ids[self._id_bounds[kept] :], self._id_bounds[kept + 1 :]
+
+
 class SegmentEncoder:
     """Gives the ids that the tokenizer gives for whole texts, with no special token added."""
 
@@ -77,7 +115,7 @@ class SegmentEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = pa.record_batch([[], []], schema=_KNOWN_SEGMENTS)
+        self._known = _KnownSegments(self._tokenizer.get_vocab_size())
         if self.encode(pa.array([_PROBE]))[0].tolist() != self._ids_of(_PROBE):
             raise ValueError("This tokenizer merges across words, so it cannot encode segments.")
 
@@ -99,27 +137,17 @@ class SegmentEncoder:
     def _look_up(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and for each segment where its ids begin in it and how many they are."""
         encoded = segments.cast(pa.string()).dictionary_encode()
-        entries = self._entries_of(encoded.dictionary)
-        ids = self._known["ids"]
-        bounds, kinds = ids.offsets.to_numpy(), encoded.indices.to_numpy()
-        starts, ends = bounds[entries], bounds[entries + 1]
-        return ids.values.to_numpy(), starts[kinds], (ends - starts)[kinds]
-
-    def _entries_of(self, distinct: pa.Array) -> np.ndarray:
-        """Where each segment stands among the known ones, once the new ones have been added."""
-        while self._known.nbytes > _MEMORY_BYTES:
-            self._known = self._known[: len(self._known) // 2]
-        matches = pc.index_in(self._known["segment"], distinct)
-        entries = np.full(len(distinct), -1)
-        entries[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
-
-        new = distinct.filter(entries < 0)
+        self._known.shrink_to(_MEMORY_BYTES)
+        entries = self._known.find(encoded.dictionary)
+        new = encoded.dictionary.filter(entries < 0).to_numpy(zero_copy_only=False)
         entries[entries < 0] = len(self._known) + np.arange(len(new))
-        if len(new):
-            ids = list(map(self._ids_of, new.to_pylist()))
-            learned = pa.record_batch([new, ids], schema=_KNOWN_SEGMENTS)
-            self._known = pa.concat_batches([self._known, learned])
-        return entries
+        for segment in new:
+            self._known.add(segment, self._ids_of(segment))
+        ids, lengths = self._known.ids(entries)
+        kinds = encoded.indices.to_numpy()
+        # Arrow would keep the pages of its hash tables, which are of another size in every block.
+        pa.default_memory_pool().release_unused()
+        return ids, ragged.bounds_of(lengths)[kinds], lengths[kinds]
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
