@@ -70,7 +70,7 @@ def patient_master_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = InputFolder(spark, input_dir)
     base = tables.sources
     records = stage(deliveries.accepted_records(extracts.parse_lines(tables.files)))
-    scope = deliveries.scope_of(records, records, base.registry)
+    scope = deliveries.scope_of(records, base.registry)
     return deliveries.change_feed(
         deliveries.patients_before(scope, base), deliveries.patients_after(scope, base, records)
     )
