@@ -57,7 +57,8 @@ def with_edits(trees: DataFrame, edit_log: DataFrame) -> DataFrame:
     A repeated row of the log counts once. Edits under a null or unknown id reach no document.
     """
     edit = F.struct("start", "end", "replacement")
-    per_document = edit_log.groupBy("doc_id").agg(F.collect_set(edit).alias("edits"))
+    named = edit_log.where(F.isnotnull("doc_id"))
+    per_document = named.groupBy("doc_id").agg(F.collect_set(edit).alias("edits"))
     return lookup_join(trees.drop("edits"), stage(per_document), ["doc_id"], "left")
 
 
