@@ -1,3 +1,6 @@
-SELECT *
-FROM @query(excluded_ids over repaired over merged)
-WHERE ipp_canonique IN (SELECT ipp_canonique FROM @query(research_cohort_reconciled))
+WITH
+released AS MATERIALIZED (SELECT * FROM @query(research_cohort_reconciled)),
+now_excluded AS MATERIALIZED (
+    SELECT * FROM @query(excluded_ids over persons over repaired over merged)
+)
+SELECT * FROM now_excluded SEMI JOIN released USING (ipp_canonique)
