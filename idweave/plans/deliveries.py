@@ -21,11 +21,6 @@ from idweave.plans import extracts, master
 from idweave.plans.resolution import merges
 from idweave.sources.scratch import stage
 
-RECORD_SCHEMA = (
-    "extract_name string, ipp string, extracted_at timestamp_ntz, file_id bigint, "
-    "fields map<string, string>"
-)
-
 
 def accepted_records(lines: DataFrame) -> DataFrame:
     """The faultless records of the four extracts that have an id."""
