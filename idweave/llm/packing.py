@@ -70,7 +70,8 @@ def plan_batches(
     """
     if not 1 <= max_length <= token_budget or buckets < 1:
         raise ValueError("Need at least one bucket, and 1 <= max_length <= token_budget.")
-    sequences = stage(_sequences(lengths, max_length))
+    # Unstaged, the lengths would be computed once for the filter on them and once for their use.
+    sequences = _sequences(stage(lengths.select("doc_id", "n_tokens")), max_length)
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     bounds = np.array(optimal_bounds(histogram, buckets), np.int64)
 
