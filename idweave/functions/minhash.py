@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIGNATURE_WIDTH = 6
-ANCHORS_PER_SIGNATURE = 2
+SIGNATURE_WIDTH = 7
+ANCHORS_PER_SIGNATURE = 3
 
 _FLOAT_SLACK = 1e-9
 
@@ -28,7 +28,7 @@ _FLOAT_SLACK = 1e-9
 def signer(threshold: float, miss_rate: float, anchors: int) -> Callable[[Column], Column]:
     """A function from arrays of distinct hashes, the ``anchors`` first, to arrays of signatures.
 
-    It runs in Python because it hashes every member some fifty times, which numpy does several
+    It runs in Python because it hashes every member some seventy times, which numpy does several
     times as fast as Spark's interpreted array functions. Its helpers are nested so that they
     travel with it, and executors need not have this package.
     """
