@@ -30,8 +30,8 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The same for the files of zero bytes, which Spark lists but gives no row."""
     files = _binary_files(spark.read, folder)
     # Spark holds this listing already. As one text it takes one call to fetch, not one per file.
-    uris = spark._jvm.java.lang.String.join(" ", files._jdf.inputFiles()).split(" ")
-    listed = spark.createDataFrame(pa.table({"uri": uris})).where("uri != ''")
+    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", files._jdf.inputFiles())
+    listed = spark.createDataFrame(pa.table({"uri": uris.split(" ")})).where("uri != ''")
     scanned = files.select(F.col("_metadata.file_path").alias("uri"))
     # The two spell the same scheme with a different number of slashes.
     place = F.regexp_replace("uri", r"\A[^/]*/+", "").alias("place")
