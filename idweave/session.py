@@ -21,6 +21,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream generates more classes than the hundred that Spark would keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
