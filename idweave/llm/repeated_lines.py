@@ -48,14 +48,21 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     The kept text is empty if the text was null or if all its lines are dropped.
     """
-
-    def stays(_: Column, position: Column) -> Column:
-        word, bit = _place_in_bitmap(position)
-        return F.coalesce(F.getbit(F.try_element_at("keep", word), bit) == 1, F.lit(True))
-
     text = F.coalesce(F.col("doc.text").cast("string"), F.lit(""))
     lines = F.split(text, "\n")
-    kept_text = F.when(F.isnull("keep"), text).otherwise(F.array_join(F.filter(lines, stays), "\n"))
+
+    def kept_under(words: Column) -> Column:
+        def stays(_: Column, position: Column) -> Column:
+            word, bit = _place_in_bitmap(position)
+            return F.coalesce(F.getbit(F.get(words, word), bit) == 1, F.lit(True))
+
+        return F.array_join(F.filter(lines, stays), "\n")
+
+    # A map is searched from its start, so it is unpacked once rather than searched for every line.
+    numbers = F.sequence(F.lit(0), F.array_max(F.map_keys("keep")))
+    unpacked = F.transform(numbers, lambda number: F.try_element_at("keep", number))
+    shortened = F.transform(F.array(unpacked), kept_under)[0]
+    kept_text = F.when(F.isnull("keep"), text).otherwise(shortened)
     cleared = F.transform(F.map_values("keep"), lambda bits: _WORD_BITS - F.bit_count(bits))
     n_dropped = F.coalesce(F.aggregate(cleared, F.lit(0), lambda a, b: a + b), F.lit(0))
     return corpus.beside_documents(docs, bitmaps).select(
