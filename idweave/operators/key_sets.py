@@ -1,4 +1,4 @@
-"""Fetching the rows of a batch's keys from a far larger table, which is never shuffled.
+"""Fetching the rows of a batch's keys from a far larger table without shuffling that table.
 
 The table is stored with the rows of each hash bucket side by side. A small batch names its buckets
 in a filter, by which Parquet skips all other row groups. The hashes of the keys are then broadcast
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.operators.frames import union_all
+from idweave.operators.skew import lookup_join
 from idweave.sources.scratch import stage
 
 BUCKET = "key_bucket"
@@ -25,6 +26,9 @@ _MAX_NAMED_BUCKETS = 5_000
 # Bounds a broadcast to about 32 MB of hashes.
 _KEYS_PER_PORTION = 2_000_000
 
+# Portions run one after the other, so beyond this many one shuffle is the faster way.
+_MAX_PORTIONS = 64
+
 
 def _hash(keys: Sequence[str]) -> Column:
     """128 bits, which tell all keys apart in practice, also those that differ only in a null."""
@@ -64,8 +68,11 @@ class KeySet:
 
         The table's key columns have the set's own names unless they are given.
         """
-        is_wanted = _hash(keys or self.keys.columns) == F.col("_hash")
-        hashes = self.keys.select(_hash(self.keys.columns).alias("_hash"))
+        hashed = _hash(keys or self.keys.columns)
+        hashes = self.keys.select(_hash(self.keys.columns).alias("_wanted_hash"))
+        if self.portions > _MAX_PORTIONS:
+            marked = table.withColumn("_wanted_hash", hashed).drop(BUCKET)
+            return stage(lookup_join(marked, hashes, hashes.columns).drop("_wanted_hash"))
         if self.named_buckets is not None:
             named = ", ".join(map(str, self.named_buckets))
             table = table.where(f"{BUCKET} IN ({named})" if named else "false")
@@ -73,7 +80,7 @@ class KeySet:
         parts, width = [], math.ceil(2**_BUCKET_BITS / self.portions)
         for first in range(0, 2**_BUCKET_BITS, width):
             span = first, first + width - 1
-            wanted = F.broadcast(hashes.where(_bucket(F.col("_hash")).between(*span)))
-            picked = table.where(F.col(BUCKET).between(*span)).join(wanted, is_wanted, "semi")
-            parts.append(stage(picked.drop(BUCKET)))
+            wanted = F.broadcast(hashes.where(_bucket(F.col("_wanted_hash")).between(*span)))
+            rows = table.where(F.col(BUCKET).between(*span)).drop(BUCKET)
+            parts.append(stage(rows.join(wanted, hashed == F.col("_wanted_hash"), "semi")))
         return union_all(parts)

@@ -38,7 +38,10 @@ class KeyedTable:
 
     def fetch(self, wanted: KeySet) -> DataFrame:
         """The current rows whose ``fetch_by`` columns are in the set; no other row is shuffled."""
-        stored = self._versions(*self._live_runs(), f"{self.schema}, {BUCKET} int")
+        snapshot_runs, change_runs = self._live_runs()
+        if not snapshot_runs:
+            return self.output.read_across([], self.name, self.schema)
+        stored = self._versions(snapshot_runs, change_runs, f"{self.schema}, {BUCKET} int")
         return self._newest(wanted.fetch(stored, self.fetch_by))
 
     def replace(self, run: Run, rows: DataFrame) -> None:

@@ -84,6 +84,14 @@ def test_a_key_set_fetches_exactly_its_rows(cluster, monkeypatch, named_buckets,
     assert not any(key_sets.BUCKET in scan for scan in shuffled)
 
 
+def test_a_key_set_as_large_as_a_table_is_joined_by_shuffle(cluster, monkeypatch):
+    monkeypatch.setattr(key_sets, "_KEYS_PER_PORTION", 10)
+    history = stage(key_sets.clustered(skewed_rows(cluster), ["key"]))
+    wanted = key_sets.KeySet.of(cluster.range(-5000, 1000).selectExpr("nullif(id, -1) as key"))
+    expected = history.where("key is null or key < 1000").drop(key_sets.BUCKET)
+    assert bag(wanted.fetch(history)) == bag(expected)
+
+
 @pytest.mark.parametrize("keys", [[(None, "a")], [("a", None), (None, None)], []])
 def test_a_key_set_tells_nulls_in_different_columns_apart(spark, keys):
     rows = spark.createDataFrame([(None, "a"), ("a", None), (None, None)], "x string, y string")
