@@ -128,11 +128,10 @@ def _later_occurrences(ranges: DataFrame, min_documents: int) -> DataFrame:
     ends = ranges.groupBy("range").agg(F.array(F.min(line), F.max(line)).alias("ends"))
     across_ranges = (
         ranges.join(F.broadcast(ends.select(F.inline("ends"))), ["high", "low"], "semi")
+        .select("high", "low", doc_id)
+        .distinct()
         .groupBy("high", "low")
-        .agg(
-            F.max(doc_id).alias("very_first"),
-            F.count_distinct(F.struct(doc_id)).alias("all_documents"),
-        )
+        .agg(F.max("doc_id").alias("very_first"), F.count("*").alias("all_documents"))
     )
     return (
         streamed.join(F.broadcast(across_ranges), ["high", "low"], "left")
