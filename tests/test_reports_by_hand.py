@@ -222,6 +222,28 @@ def test_merge_trait_conflicts(run):
     )
 
 
+def test_identity_field_merge(run):
+    found = run(
+        "identity_field_merge",
+        identifiants_ipp=[("main", "ACTIF"), *merged("former", "main")],
+        patients=[
+            ("main", "Varnel", None, "[]", "inconnue", "?"),
+            ("main", "Zycho", None, "null", "07/03/1984", None, None, "2020-01-01"),
+            ("former", "Ancien", None, '["Ilve"]', "1950-01-01", "F"),
+            ("alone", "NULL"),
+            ("stranger", None, None, None, None, None, "2024-05-06"),
+            (None, "Quorn"),
+        ],
+    )
+    filled = ("prenoms_norm", "date_naissance_norm", "gender_fhir")
+    assert_rows(
+        found,
+        ("main", "VARNEL", "Ilve", date(1984, 3, 7), "female", None, filled),
+        ("alone", None, None, None, "unknown", None, ()),
+        ("stranger", None, None, None, "unknown", date(2024, 5, 6), ()),
+    )
+
+
 def test_run_reconciliation(run):
     found = run(
         "run_reconciliation",
