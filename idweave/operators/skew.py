@@ -86,6 +86,14 @@ def split_off_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return marked.where("_slices = 1").drop("_slices"), marked.where("_slices > 1").drop("_slices")
 
 
+def with_slice_counts(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
+    """Add ``slices``: how many slices of about ``slice_rows`` the rows of each key would fill."""
+    hot_keys = _HotKeys.find(rows, keys, slice_rows)
+    if hot_keys is None:
+        return rows.withColumn("slices", F.lit(1))
+    return hot_keys.mark(rows).withColumnRenamed("_slices", "slices")
+
+
 def rows_per_slice(rows: DataFrame) -> int:
     """The number of rows from which a key counts as hot in their session."""
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))

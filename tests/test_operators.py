@@ -55,6 +55,13 @@ def test_a_hot_key_is_spread_over_tasks(cluster):
     assert largest_share(skew.lookup_join(rows, lookup, ["key"], "left")) < 0.17
 
 
+def test_each_row_learns_how_many_slices_its_key_fills(spark):
+    rows = spark.createDataFrame([(1,)] * 25 + [(None,)] * 11 + [(2,)] * 10, "key int")
+    sliced, whole = (bag(skew.with_slice_counts(rows, ["key"], size)) for size in (10, 25))
+    assert sliced == {(1, 3): 25, (None, 2): 11, (2, 1): 10}
+    assert whole == {(1, 1): 25, (None, 1): 11, (2, 1): 10}
+
+
 def test_only_a_small_lookup_is_broadcast(spark):
     assert skew.fits_broadcast(spark.range(1000))
     assert not skew.fits_broadcast(spark.range(10**8))
