@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 from idweave.llm import corpus
 from idweave.llm.words import WHITESPACE
 from idweave.operators.frames import compute_once
+from idweave.operators.skew import with_slice_counts
 from idweave.sources.scratch import stage
 
 _WORD_BITS = 64
 
+# A line is cut into slices if it would fill more than this part of a range.
+_SLICES_PER_RANGE = 2
+
+# The occurrences that one task streams together: those of a line, or of one slice of it.
+_RUN = ("high", "low", "slice")
+
 
 def keep_bitmaps(docs: DataFrame, *, min_chars: int = 40, min_documents: int = 5) -> DataFrame:
     """Which lines stay, as ``(key, keep)`` for each document that loses any.
@@ -31,7 +38,7 @@ def keep_bitmaps(docs: DataFrame, *, min_chars: int = 40, min_documents: int = 5
     Line ``i`` stays if bit ``i % 64`` of word ``i // 64`` is set. ``keep`` maps the numbers of
     words to words and leaves out those in which every bit is set.
     """
-    dropped = _later_occurrences(_sorted_ranges(_line_hashes(docs, min_chars)), min_documents)
+    dropped = _later_occurrences(_in_slices(_line_hashes(docs, min_chars)), min_documents)
     word, bit = _place_in_bitmap(F.col("position"))
     flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     return (
@@ -100,41 +107,51 @@ def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
     return long_lines.select(*halves, "key", "position")
 
 
-def _sorted_ranges(occurrences: DataFrame) -> DataFrame:
-    """Cut the occurrences into ranges of equal size, in the order of hash, document and position.
+def _in_slices(occurrences: DataFrame) -> DataFrame:
+    """Add each occurrence's ``slice`` out of its line's ``slices``; nearly all lines have one.
 
-    The document is part of the range key, so a line that a third of the corpus holds fills many
-    ranges instead of swelling one. Staging keeps the sample for the bounds from hashing the
-    texts again, and then fixes the ranges for all who read them.
+    A line that a third of the corpus holds thus fills many ranges instead of swelling one. The
+    partition's number spreads even the copies of one row. Staging keeps the samples from hashing
+    the texts again.
     """
-    order = ["high", "low", F.desc("key.doc_id")]
-    ranges = stage(occurrences).repartitionByRange(*order).sortWithinPartitions(*order, "position")
-    return stage(ranges.withColumn("range", F.spark_partition_id()))
+    occurrences = stage(occurrences)
+    ranges = int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = occurrences.count() // (_SLICES_PER_RANGE * ranges) + 1
+    counted = with_slice_counts(occurrences, ["high", "low"], slice_rows)
+    draw = F.xxhash64("key", "position", F.spark_partition_id())
+    return counted.select("*", "key.doc_id", F.pmod(draw, F.col("slices")).alias("slice"))
+
+
+def _sorted_ranges(occurrences: DataFrame) -> DataFrame:
+    """Ranges of hashes of about equal size, each in the order of hash, document and position."""
+    ranges = occurrences.repartitionByRange(*_RUN)
+    return ranges.sortWithinPartitions(*_RUN, F.desc("doc_id"), "position")
 
 
-def _later_occurrences(ranges: DataFrame, min_documents: int) -> DataFrame:
+def _later_occurrences(occurrences: DataFrame, min_documents: int) -> DataFrame:
     """The occurrences of common lines that come after those in the first document."""
-    doc_id = F.col("key.doc_id")
-    run = Window.partitionBy("range", "high", "low").orderBy(doc_id.desc(), "position")
+    doc_id = F.col("doc_id")
+    # The ranges are already cut and sorted as these windows need, so they add no exchange.
+    run = Window.partitionBy(*_RUN).orderBy(doc_id.desc(), "position")
     so_far = run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opens_document = (F.row_number().over(run) == 1) | ~doc_id.eqNullSafe(F.lag(doc_id).over(run))
-    streamed = ranges.withColumns(
-        {"first": F.first(doc_id).over(so_far), "opens_document": opens_document}
-    ).withColumn("documents", F.count_if("opens_document").over(whole_run))
-
-    # Only the first and last run of a range can go on in another: two rows per range at most.
-    line = F.struct("high", "low")
-    ends = ranges.groupBy("range").agg(F.array(F.min(line), F.max(line)).alias("ends"))
-    across_ranges = (
-        ranges.join(F.broadcast(ends.select(F.inline("ends"))), ["high", "low"], "semi")
+    streamed = (
+        _sorted_ranges(occurrences)
+        .withColumns({"first": F.first(doc_id).over(so_far), "opens_document": opens_document})
+        .withColumn("documents", F.count_if("opens_document").over(whole_run))
+    )
+
+    # Each sliced line fills half a range, so there are at most about two for every range.
+    across_slices = (
+        occurrences.where(F.col("slices") > 1)
         .select("high", "low", doc_id)
         .distinct()
         .groupBy("high", "low")
-        .agg(F.max("doc_id").alias("very_first"), F.count("*").alias("all_documents"))
+        .agg(F.max(doc_id).alias("very_first"), F.count("*").alias("all_documents"))
     )
     return (
-        streamed.join(F.broadcast(across_ranges), ["high", "low"], "left")
+        streamed.join(F.broadcast(across_slices), ["high", "low"], "left")
         .where(F.coalesce("all_documents", "documents") >= min_documents)
         .where(~doc_id.eqNullSafe(F.coalesce("very_first", "first")))
         .select("key", "position")

@@ -5,10 +5,13 @@ import random
 from collections import Counter, defaultdict
 from unittest import mock
 
+import pytest
+from pyspark.sql import functions as F
+
 from idweave.llm import jobs, repeated_lines
 from idweave.sources.scratch import stage
 from tests.llm.support import ascii_lower, documents, read_rows
-from tests.support import AS_ON_A_CLUSTER, bag, executed_plan, settings
+from tests.support import AS_ON_A_CLUSTER, bag, executed_plan, largest_share, settings
 
 MANY_RANGES = AS_ON_A_CLUSTER | {"spark.sql.shuffle.partitions": "23"}
 FOOTER = "This footer is long enough to be compared."
@@ -64,21 +67,31 @@ def test_a_bitmap_holds_only_the_words_with_a_dropped_line(spark):
     assert dict(bitmaps.collect()) == {0: {2: 2**63 - 1}, 1: {0: ~1}, 2: {0: ~1}, 3: {0: ~1}}
 
 
-def test_a_hot_line_fills_many_ranges_and_no_step_runs_python(spark):
+@pytest.mark.parametrize("doc_id", ["id", "cast(null as bigint)"])
+def test_a_hot_line_fills_many_ranges(spark, doc_id):
+    text = F.concat(F.lit(f"{FOOTER}\n{FOOTER} "), "id")
+    docs = spark.range(2000).select(F.expr(doc_id).alias("doc_id"), text.alias("text"))
+    with settings(spark, MANY_RANGES):
+        occurrences = repeated_lines._in_slices(repeated_lines._line_hashes(docs, 40))
+        assert largest_share(repeated_lines._sorted_ranges(occurrences)) < 1 / 10
+
+
+def test_hashes_are_streamed_in_their_ranges_and_no_step_runs_python(spark):
     docs = documents(spark, [(n, f"{FOOTER}\n{FOOTER} {n}") for n in range(2000)])
-    plans, tables = [], []
+    plans = []
 
     def recorded(rows):
         plans.append(executed_plan(rows))
-        tables.append(stage(rows))
-        return tables[-1]
+        return stage(rows)
 
     with (
         settings(spark, MANY_RANGES),
         mock.patch("idweave.llm.repeated_lines.stage", recorded),
         mock.patch("idweave.llm.corpus.stage", recorded),
+        mock.patch("idweave.operators.skew.stage", recorded),
     ):
         plans.append(executed_plan(repeated_lines.drop_repeated_lines(docs)))
     assert not any(word in plan for plan in plans for word in ("Python", "Arrow", "Pandas"))
-    (ranges,) = [table for table in tables if "range" in table.columns]
-    assert max(bag(ranges.select("range")).values()) < 4000 / 10
+    (streaming,) = [plan[plan.index("Window") :] for plan in plans if "Window" in plan]
+    below_windows, _ = streaming.split("Exchange rangepartitioning")
+    assert "Exchange" not in below_windows and below_windows.count("Sort [") == 1
