@@ -147,9 +147,9 @@ def length_batches(
     input_dir: str,
     *,
     tokenizer: str = BYTE_BPE,
-    max_length: int = 2048,
-    buckets: int = 16,
-    token_budget: int = 65_536,
+    max_length: int = packing.DEFAULT_MAX_LENGTH,
+    buckets: int = packing.DEFAULT_BUCKETS,
+    token_budget: int = packing.DEFAULT_TOKEN_BUDGET,
 ) -> DataFrame:
     """Plan training batches for all tokens of the corpus, in buckets that pad least."""
     lengths = packing.token_lengths(corpus.read_documents(spark, input_dir), tokenizer)

@@ -16,6 +16,10 @@ from idweave.llm import corpus, ragged
 from idweave.llm.tokenizer import BLOCK_BYTES, share_encoder
 from idweave.sources.scratch import stage
 
+DEFAULT_MAX_LENGTH = 2048
+DEFAULT_BUCKETS = 16
+DEFAULT_TOKEN_BUDGET = 65_536
+
 
 def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``(doc_id, n_tokens)`` for each row, counting one end token; a null text has only that."""
@@ -52,9 +56,9 @@ def optimal_bounds(histogram: Mapping[int, int], buckets: int) -> list[int]:
 def plan_batches(
     lengths: DataFrame,
     *,
-    max_length: int = 2048,
-    buckets: int = 16,
-    token_budget: int = 65_536,
+    max_length: int = DEFAULT_MAX_LENGTH,
+    buckets: int = DEFAULT_BUCKETS,
+    token_budget: int = DEFAULT_TOKEN_BUDGET,
     seed: int = 0,
 ) -> DataFrame:
     """Give every token of the ``(doc_id, n_tokens)`` rows its place in a batch.
@@ -68,10 +72,55 @@ def plan_batches(
     the plan does not depend on partitions. Repeated rows and null ids are placed like any other.
     A row whose length is null or below 1 has no sequence. Other columns are ignored.
     """
+    _check_limits(max_length, buckets, token_budget)
+    sequences = _sequences(lengths.select("doc_id", "n_tokens"), max_length)
+    return _place(sequences, buckets, token_budget, seed)
+
+
+def fill_batches(
+    tokens: DataFrame,
+    pad_id: int,
+    *,
+    max_length: int = DEFAULT_MAX_LENGTH,
+    buckets: int = DEFAULT_BUCKETS,
+    token_budget: int = DEFAULT_TOKEN_BUDGET,
+    seed: int = 0,
+) -> DataFrame:
+    """``(batch_id, doc_ids, lengths, input_ids)`` for a trainer, from ``(doc_id, ids)`` rows.
+
+    These are the batches that :func:`plan_batches` plans for the same lengths and settings;
+    ``input_ids`` is a rectangle of at most ``token_budget``. The ids travel with their sequences
+    and are never looked up, so each row is packed exactly once even if its ``doc_id`` is null or
+    repeated. Null or empty ``ids`` give no sequence, and other columns are ignored.
+    """
+    _check_limits(max_length, buckets, token_budget)
+    size = F.col("n_tokens").cast("int")
+    sequences = _sequences(
+        tokens.select("doc_id", F.size("ids").alias("n_tokens"), "ids"), max_length
+    ).withColumn("ids", F.slice("ids", F.col("token_start").cast("int") + 1, size))
+    padding = F.array_repeat(F.lit(pad_id), F.col("padded_length").cast("int") - size)
+    row = F.struct("batch_row", "doc_id", "n_tokens", F.concat("ids", padding).alias("ids"))
+    return (
+        _place(sequences, buckets, token_budget, seed)
+        .select("batch_id", row.alias("row"))
+        .groupBy("batch_id")
+        .agg(F.sort_array(F.collect_list("row")).alias("rows"))
+        .select(
+            "batch_id",
+            F.col("rows.doc_id").alias("doc_ids"),
+            F.col("rows.n_tokens").alias("lengths"),
+            F.col("rows.ids").alias("input_ids"),
+        )
+    )
+
+
+def _check_limits(max_length: int, buckets: int, token_budget: int) -> None:
     if not 1 <= max_length <= token_budget or buckets < 1:
         raise ValueError("Need at least one bucket, and 1 <= max_length <= token_budget.")
-    # Unstaged, the lengths would be computed once for the filter on them and once for their use.
-    sequences = _sequences(stage(lengths.select("doc_id", "n_tokens")), max_length)
+
+
+def _place(sequences: DataFrame, buckets: int, token_budget: int, seed: int) -> DataFrame:
+    """Add each sequence's ``bucket``, ``padded_length``, ``batch_id`` and ``batch_row``."""
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     bounds = np.array(optimal_bounds(histogram, buckets), np.int64)
 
@@ -95,43 +144,22 @@ def plan_batches(
     )
 
 
-def fill_batches(plan: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
-    """The planned batches as ``(batch_id, doc_ids, lengths, input_ids)``, ready for a trainer.
-
-    ``tokens`` has one ``(doc_id, ids)`` row per document, as a token store gives them.
-    ``input_ids`` is a rectangle of at most the plan's token budget.
-    """
-    size = F.col("n_tokens").cast("int")
-    own = F.slice("ids", F.col("token_start").cast("int") + 1, size)
-    padding = F.array_repeat(F.lit(pad_id), F.col("padded_length").cast("int") - size)
-    row = F.struct("batch_row", "doc_id", "n_tokens", F.concat(own, padding).alias("ids"))
-    stored = tokens.select(F.col("doc_id").alias("stored_id"), "ids")
-    return (
-        plan.join(stored, F.col("doc_id").eqNullSafe(F.col("stored_id")))
-        .select("batch_id", row.alias("row"))
-        .groupBy("batch_id")
-        .agg(F.sort_array(F.collect_list("row")).alias("rows"))
-        .select(
-            "batch_id",
-            F.col("rows.doc_id").alias("doc_ids"),
-            F.col("rows.n_tokens").alias("lengths"),
-            F.col("rows.ids").alias("input_ids"),
-        )
-    )
-
-
 def _literal(values: np.ndarray) -> Column:
     return F.lit(values.tolist()).cast("array<bigint>")
 
 
-def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
+def _sequences(docs: DataFrame, max_length: int) -> DataFrame:
+    """``(doc_id, piece, token_start, n_tokens)`` for each piece, with its row's other columns."""
     total = F.col("n_tokens").cast("bigint")
     starts = F.posexplode(F.sequence(F.lit(0), total - 1, F.lit(max_length)))
     size = F.least(total - F.col("token_start"), F.lit(max_length))
+    carried = docs.drop("doc_id", "n_tokens").columns
+    # Unstaged, the lengths would be computed once for the filter on them and once for their use.
     return (
-        lengths.where(total > 0)
-        .select("doc_id", "n_tokens", starts.alias("piece", "token_start"))
-        .select("doc_id", "piece", "token_start", size.alias("n_tokens"))
+        stage(docs)
+        .where(total > 0)
+        .select("*", starts.alias("piece", "token_start"))
+        .select("doc_id", "piece", "token_start", size.alias("n_tokens"), *carried)
     )
 
 
@@ -142,17 +170,16 @@ def _rank_in_buckets(sequences: DataFrame, seed: int) -> DataFrame:
     shifted into place. How many there are does not change the order.
     """
     partitions = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fields = ["doc_id", "piece", "n_tokens"]
-    draw = F.xxhash64(F.lit(seed), *fields)
+    draw = F.xxhash64(F.lit(seed), "doc_id", "piece", "n_tokens")
     sliced = sequences.withColumn("slice", F.shiftright(draw, 64 - partitions.bit_length()))
 
     # No more rows than twice the buckets times the shuffle partitions.
     sizes = sliced.groupBy("bucket", "slice").count()
     before = F.sum("count").over(Window.partitionBy("bucket").orderBy("slice")) - F.col("count")
     shifts = sizes.select("bucket", "slice", before.alias("before"))
-    place = F.row_number().over(Window.partitionBy("bucket", "slice").orderBy(draw, *fields))
+    in_order = Window.partitionBy("bucket", "slice").orderBy(draw, *sequences.columns)
     return (
-        sliced.withColumn("place", place)
+        sliced.withColumn("place", F.row_number().over(in_order))
         .join(F.broadcast(shifts), ["bucket", "slice"])
         .withColumn("rank", F.col("before") + F.col("place") - 1)
     )

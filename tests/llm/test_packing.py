@@ -61,15 +61,31 @@ def test_the_plan_does_not_depend_on_partitions(spark):
 def test_batches_are_filled_with_the_ids_and_padding(spark):
     rows = [(1, [11, 12, 13, 14, 15, 16, 17]), (None, [21])]
     tokens = spark.createDataFrame(rows, "doc_id bigint, ids array<int>")
-    lengths = tokens.selectExpr("doc_id", "size(ids) as n_tokens")
-    plan = packing.plan_batches(lengths, max_length=4, buckets=2, token_budget=8)
-    batches = packing.fill_batches(plan, tokens, pad_id=0).orderBy("batch_id").collect()
-    assert [sorted(batch.input_ids) for batch in batches] == [
+    batches = packing.fill_batches(tokens, pad_id=0, max_length=4, buckets=2, token_budget=8)
+    assert [sorted(batch.input_ids) for batch in batches.orderBy("batch_id").collect()] == [
         [[21]],
         [[11, 12, 13, 14], [15, 16, 17, 0]],
     ]
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_rows_that_share_an_id_are_each_packed_once_and_as_planned(spark, copies):
+    rows = [(1, [11, 12, 13, 14, 15]), (1, [21, 22]), (None, [31, 32]), (None, [41, 42])]
+    rows += [(2, None), (3, [])]
+    tokens = spark.createDataFrame(rows * copies, "doc_id bigint, ids array<int>")
+    tokens = tokens.selectExpr("*", "size(ids) as n_tokens", "'extra' as bucket")
+    limits = {"max_length": 4, "buckets": 2, "token_budget": 8}
+    packed = [
+        (batch.batch_id, place, *row)
+        for batch in packing.fill_batches(tokens, pad_id=0, **limits).collect()
+        for place, row in enumerate(zip(batch.doc_ids, batch.lengths, batch.input_ids))
+    ]
+    pieces = [[11, 12, 13, 14], [15, 0], [21, 22], [31, 32], [41, 42]]
+    assert sorted(row[-1] for row in packed) == sorted(pieces * copies)
+    plan = packing.plan_batches(tokens, **limits)["batch_id", "batch_row", "doc_id", "n_tokens"]
+    assert Counter(row[:-1] for row in packed) == bag(plan)
+
+
 def test_a_budget_below_one_sequence_is_refused(spark):
     with pytest.raises(ValueError):
         packing.plan_batches(spark.createDataFrame([], LENGTHS), max_length=9, token_budget=8)
