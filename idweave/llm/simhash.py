@@ -3,9 +3,11 @@
 One tree over all fingerprints would be neither small enough to broadcast nor selective enough to
 search. So the distinct fingerprints are sharded by the pigeonhole principle: if 64 bits are cut
 into ``radius + m`` blocks, two fingerprints within the radius agree on some ``m`` whole blocks,
-and so meet in the shard named after those bits. A crowded shard gets several trees of bounded
-size, and each is sent to every group of that shard's queries. A task passes on a spanning forest
-of the links that it finds, never all the pairs of a group.
+and so meet in the shard named after those bits.
+
+A large group of near copies crowds its shards, which then get several trees of bounded size. These
+are broadcast pass by pass, and a fingerprint stops searching once it is known to belong to the
+crowd. A task passes on a spanning forest of the links that it finds, never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from idweave.llm import bk_tree, corpus, ragged
 from idweave.operators.graph import connected_components
 from idweave.operators.ranking import first_per_key
 from idweave.operators.skew import fits_broadcast, lookup_join
-from idweave.sources.scratch import stage
+from idweave.sources.scratch import stage, staged
 
 DEFAULT_SHINGLE_WORDS = 4
 DEFAULT_RADIUS = 4
@@ -34,6 +36,7 @@ _SEED = 42
 _TREE_NODES = 1024
 _CHANCE_NODES_PER_SHARD = 64
 _MAX_AGREEING_BLOCKS = 4
+_GROWTH_PER_PASS = 32
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -96,22 +99,9 @@ def near_links(fingerprints: DataFrame, radius: int, tree_nodes: int = _TREE_NOD
     trees = stage(_shard_trees(distinct, shard_masks(radius, distinct.count()), tree_nodes))
 
     # The members of a tree are also its queries, so most shards need no exchange at all.
-    own = trees.select("nodes", "parents", F.col("nodes").alias("queries"))
-    crowded = stage(trees.where(F.col("parts") > 1))
-    asking = crowded.where(F.col("part") > 0).select(
-        "shard",
-        F.explode(F.sequence(F.lit(0), F.col("part") - 1)).alias("part"),
-        F.col("nodes").alias("queries"),
-    )
-    asked = F.broadcast(crowded) if fits_broadcast(crowded) else crowded
-    across = asking.join(asked, ["shard", "part"]).select(*own.columns).hint("rebalance")
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in _portions(batch):
-                yield _spanning_links(portion, radius)
-
-    return corpus.map_batches(own.union(across), link, "a bigint, b bigint")
+    whole = trees.where(F.col("parts") == 1).withColumn("queries", F.col("nodes"))
+    links, crowded = _search(whole, radius), trees.where(F.col("parts") > 1)
+    return links if crowded.isEmpty() else links.union(_crowd_links(crowded, radius, tree_nodes))
 
 
 def shard_masks(radius: int, count: int) -> list[int]:
@@ -138,11 +128,19 @@ def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
 
     value = corpus.per_text(compute, "value bigint")["value"]
     prints = stage(docs.select(corpus.document_key(), value.alias("fingerprint")))
-    linked = connected_components(near_links(prints, radius))
-    groups = stage(linked.select(F.col("node").alias("fingerprint"), "component"))
-    group = F.coalesce("component", "fingerprint").alias("group")
-    members = lookup_join(prints, groups, ["fingerprint"], "left")
-    return stage(members.select("key", "fingerprint", group))
+    return _with_group(prints, _groups(near_links(prints, radius)))
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    """``(fingerprint, group)`` for each linked fingerprint."""
+    components = connected_components(links).select("node", "component")
+    return stage(components.toDF("fingerprint", "group"))
+
+
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the ``group`` of each row's fingerprint; one without links is a group of its own."""
+    joined = lookup_join(rows, groups, ["fingerprint"], "left")
+    return stage(joined.withColumn("group", F.coalesce("group", "fingerprint")))
 
 
 def _shard_trees(distinct: DataFrame, masks: list[int], tree_nodes: int) -> DataFrame:
@@ -150,21 +148,80 @@ def _shard_trees(distinct: DataFrame, masks: list[int], tree_nodes: int) -> Data
     value = F.col("fingerprint")
     shards = [F.xxhash64(F.lit(mask), value.bitwiseAND(F.lit(mask))) for mask in masks]
     placed = distinct.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
-    shared = placed.groupBy("shard").count().where(F.col("count") > 1)
-    parts = stage(shared.select("shard", F.ceil(F.col("count") / tree_nodes).alias("parts")))
-    lists = (
-        lookup_join(placed, parts, ["shard"])
-        .groupBy("shard", "parts", F.pmod(F.xxhash64(value), F.col("parts")).alias("part"))
-        .agg(F.sort_array(F.collect_list(value)).alias("nodes"))
-    )
 
     def parents(nodes: pa.Array) -> pa.Array:
         values, bounds = ragged.from_lists(nodes)
         return ragged.as_lists(bk_tree.build(values, bounds), bounds)
 
+    lists = _bounded_lists(placed, tree_nodes, min_members=2)
     return lists.withColumn("parents", corpus.arrow_function(parents, "array<int>")("nodes"))
 
 
+def _bounded_lists(members: DataFrame, size: int, min_members: int = 1) -> DataFrame:
+    """``(shard, parts, part, nodes)``: each shard's fingerprints, dealt into lists of ``size``."""
+    counted = members.groupBy("shard").count().where(F.col("count") >= min_members)
+    parts = stage(counted.select("shard", F.ceil(F.col("count") / size).alias("parts")))
+    part = F.pmod(F.xxhash64("shard", "fingerprint"), F.col("parts"))
+    return (
+        lookup_join(members.select("shard", "fingerprint"), parts, ["shard"])
+        .groupBy("shard", "parts", part.alias("part"))
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
+    )
+
+
+@staged
+def _crowd_links(trees: DataFrame, radius: int, tree_nodes: int) -> DataFrame:
+    """Edges that connect what the links within shards of several trees do.
+
+    The members of a shard search its trees in passes of growing size. The largest group after the
+    first pass is the shard's crowd, and whoever is connected to it searches no further. No link is
+    lost: either both its ends are in the crowd, or one of them has searched every tree.
+    """
+
+    def search(members: DataFrame, first: int, end: int) -> DataFrame:
+        wanted = stage(trees.where(F.col("part").between(first, end - 1)))
+        queries = _bounded_lists(members, tree_nodes)["shard", "nodes"].toDF("shard", "queries")
+        searches = queries.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, "shard")
+        # A search costs far more than its bytes suggest, so the partitions must not be coalesced.
+        partitions = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return _search(searches.repartition(partitions, "shard", "part", "queries"), radius)
+
+    (most_trees,) = trees.agg(F.max("parts")).first()
+    searching = trees.select("shard", "parts", F.explode("nodes").alias("fingerprint"))
+    searched, anchors = 1, None
+    links = search(searching, 0, searched)
+    while searched < most_trees:
+        groups = _groups(links)
+        members = _with_group(searching.where(F.col("parts") > searched), groups)
+        anchors = _anchors(members) if anchors is None else anchors
+        crowds = _with_group(anchors, groups).select("shard", "group")
+        searching = stage(lookup_join(members, crowds, crowds.columns, "left_anti").drop("group"))
+        links = groups.toDF("a", "b")
+        if searching.isEmpty():
+            break
+        links = links.union(search(searching, searched, _GROWTH_PER_PASS * searched))
+        searched *= _GROWTH_PER_PASS
+    return links
+
+
+def _anchors(members: DataFrame) -> DataFrame:
+    """For each shard, a ``fingerprint`` of the group to which most of its members belong."""
+    sizes = members.groupBy("shard", "group").count()
+    largest = F.max(F.struct("count", "group"))["group"]
+    return stage(sizes.groupBy("shard").agg(largest.alias("fingerprint")))
+
+
+def _search(searches: DataFrame, radius: int) -> DataFrame:
+    """Edges ``(a, b)`` that connect each row's ``queries`` with what they find in its tree."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in _portions(batch):
+                yield _spanning_links(portion, radius)
+
+    return corpus.map_batches(searches["nodes", "parents", "queries"], link, "a bigint, b bigint")
+
+
 def _portions(batch: pa.RecordBatch, rows: int = 512) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 

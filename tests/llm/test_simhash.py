@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 from unittest import mock
 
 import numpy as np
@@ -70,6 +71,30 @@ def test_a_dense_group_gives_links_in_proportion_to_its_size(spark):
     assert simhash.near_links(prints, 4).count() < 5 * 1024
 
 
+def test_a_crowd_stops_searching_while_those_outside_it_search_every_tree(spark):
+    # All agree on one block of bits, so one shard holds the crowd and the chains far from it.
+    mask = simhash.shard_masks(4, 1)[0]
+    free = [1 << bit for bit in range(63) if not mask >> bit & 1]
+    crowd = [0, *map(sum, combinations(free[:40], 2))]
+    chance = random.Random(0)
+    starts = [sum(chance.sample(free[:40], 20)) for _ in range(10)]
+    chains = [start + sum(free[40 : 40 + steps]) for start in starts for steps in (0, 4, 8)]
+    values, queries, search = crowd + chains, [], simhash._search
+
+    def recorded(searches, radius):
+        queries.extend(value for row in searches.collect() for value in row.queries)
+        return search(searches, radius)
+
+    prints = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
+    with (
+        mock.patch.object(simhash, "shard_masks", return_value=[mask]),
+        mock.patch.object(simhash, "_search", recorded),
+    ):
+        links = simhash.near_links(prints, 4, tree_nodes=20).collect()
+    assert components(values, links) == components(values, close_pairs(values, 4))
+    assert Counter(queries) == dict.fromkeys(crowd, 1) | dict.fromkeys(chains, 41)
+
+
 @pytest.mark.parametrize("count", [10, 10**7, 10**9, 10**12])
 def test_linked_fingerprints_share_a_shard_at_every_size(count):
     chance, masks = random.Random(count), simhash.shard_masks(4, count)
