@@ -141,7 +141,8 @@ def _find_hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tupl
         end=F.col("position") + agreeing_words(F.slice("same", reach + 1, F.col("window"))),
     )
     hits = extended.where(F.col("end") - F.col("first") >= F.col("window"))
-    return scanned, hits.select("key", "item_id", "first", "end")
+    # The hits of a document meet in one task, so those of its repeated rows are merged first.
+    return scanned, hits.select("key", "item_id", "first", "end").distinct()
 
 
 def _reached_before(in_order: Window) -> Column:
