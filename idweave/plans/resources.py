@@ -109,12 +109,17 @@ def _address(row: Column) -> Column:
 def full_resources(sources: Sources) -> DataFrame:
     """A complete Patient for each person: former ids, all names, all addresses and the opt-out.
 
-    The catch-all id is left out before any history is gathered.
+    The catch-all id is left out before any history is gathered. Only the persons' ids are staged
+    for that, so their records meet the details in the partitions in which they were chosen.
     """
     links = resolution.one_hop_links(sources.registry)
-    persons = stage(identities.person_records(sources.patients, links))
-    former_ids = _former_ids(persons.select("ipp_canonique"), sources.registry)
-    return _resources_of(persons, former_ids, sources, links)
+    ids = stage(resolution.patient_ids(sources.patients, links).where(identities.is_one_person()))
+    return _resources_of(
+        identities.person_records(sources.patients, links),
+        _former_ids(ids, sources.registry),
+        addresses.history(ids, sources.addresses, links),
+        consent.current_answers(sources.answers, links),
+    )
 
 
 def reconciled_resources(sources: Sources, person_links: DataFrame) -> DataFrame:
@@ -123,11 +128,15 @@ def reconciled_resources(sources: Sources, person_links: DataFrame) -> DataFrame
     """
     links = person_links.drop("date_modification")
     persons = stage(identities.reconciled_persons(sources.patients, links))
+    ids = persons.select("ipp_canonique")
     merged = person_links.where(resolution.leads_elsewhere())
-    merged = lookup_join(merged, persons.select("ipp_canonique"), ["ipp_canonique"], "left_semi")
+    merged = lookup_join(merged, ids, ["ipp_canonique"], "left_semi")
     former_ids = merged.select("ipp_canonique", "ipp", "date_modification")
     live = _resources_of(
-        persons, former_ids.toDF("ipp_canonique", "id_value", "period_end"), sources, links
+        persons,
+        former_ids.toDF("ipp_canonique", "id_value", "period_end"),
+        addresses.history(ids, sources.addresses, links),
+        consent.current_answers(sources.answers, links),
     )
     return _as_redirects(merged).unionByName(
         live.withColumnRenamed("ipp_canonique", "ipp"), allowMissingColumns=True
@@ -135,13 +144,12 @@ def reconciled_resources(sources: Sources, person_links: DataFrame) -> DataFrame
 
 
 def _resources_of(
-    persons: DataFrame, former_ids: DataFrame, sources: Sources, links: DataFrame
+    persons: DataFrame, former_ids: DataFrame, history: DataFrame, answers: DataFrame
 ) -> DataFrame:
-    history = addresses.history(persons.select("ipp_canonique"), sources.addresses, links)
     details = (
         _element_list(former_ids, "former_ids", lambda row: [row["id_value"]], _old_identifier),
         _element_list(history, "places", lambda r: addresses.history_order(r.getField), _address),
-        consent.current_answers(sources.answers, links).select("ipp_canonique", consent.FLAG),
+        answers.select("ipp_canonique", consent.FLAG),
     )
     for detail in details:
         persons = persons.join(detail, "ipp_canonique", "left")
