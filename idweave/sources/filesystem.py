@@ -46,6 +46,13 @@ def create_marker(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
+def make_private_folder(spark: SparkSession, location: str) -> None:
+    """Make sure of a folder that only its owner can enter, where the store knows permissions."""
+    filesystem, path = _locate(spark, location)
+    filesystem.mkdirs(path)
+    filesystem.setPermission(path, spark._jvm.org.apache.hadoop.fs.permission.FsPermission("700"))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a location that is still free."""
     filesystem, old = _locate(spark, source)

@@ -134,16 +134,19 @@ class OutputFolder:
         """Start an export, and make it ``current`` if the block ends without an exception.
 
         Its folder moves then, so read it through :meth:`current` afterwards. The previous export
-        is kept under ``_superseded``.
+        is kept under ``_superseded``, which is closed to other users: an old cohort may hold a
+        patient who has objected since.
         """
         name = uuid.uuid4().hex[:8]
         run = Run(self.spark, filesystem.child(self.folder, f"_unfinished/{name}"))
         yield run
         filesystem.create_marker(self.spark, filesystem.child(run.folder, "_SUCCESS"))
-        superseded = filesystem.child(self.folder, f"_superseded/{name}")
+        archive = filesystem.child(self.folder, "_superseded")
+        superseded = filesystem.child(archive, name)
         if replaces := filesystem.exists(self.spark, self._export):
             if not filesystem.exists(self.spark, filesystem.child(self._export, "_SUCCESS")):
                 raise PublicationError(f"{self._export} is not an export, so it is left alone.")
+            filesystem.make_private_folder(self.spark, archive)
             filesystem.move(self.spark, self._export, superseded)
         try:
             filesystem.move(self.spark, run.folder, self._export)

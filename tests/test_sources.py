@@ -154,3 +154,13 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(cluster)
+
+
+def test_a_superseded_export_is_closed_to_other_users(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path))
+    for members in (3, 2):
+        with output.new_export() as run:
+            run.write("cohort", spark.range(members))
+    assert output.current().read("cohort").count() == 2
+    assert (tmp_path / "_superseded").stat().st_mode & 0o777 == 0o700
+    assert len(list(tmp_path.glob("_superseded/*/cohort.parquet"))) == 1
