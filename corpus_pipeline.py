@@ -7,13 +7,16 @@ rows, extra columns or an empty table; the operator that it calls says what beco
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idweave.cli import main
 from idweave.llm import corpus, decontamination, language, packing, repeated_lines, simhash
 from idweave.llm.tokenizer import BYTE_BPE
-from idweave.sources.filesystem import child
-from idweave.sources.scratch import scratch_folder, scratch_scope
+from idweave.sources.outputs import OutputFolder
+from idweave.sources.scratch import scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,18 +66,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False
+) -> DataFrame:
     """Clean the corpus in a folder and plan its training batches.
 
-    Each stage's result is written as ``<stage>.parquet`` and read again, so a lost executor costs
-    no more than the stage at hand. The tables go into ``output_dir``, which must not have them
-    yet, or else into shared scratch space. A stage's intermediate tables go when it is done.
+    Each stage's result is published as a run of its own, ``<stage>.parquet``, and read again, so a
+    lost executor costs no more than the stage at hand. The runs go into ``output_dir``, or else
+    into shared scratch space. A stage's intermediate tables go when it is done.
+
+    With ``resume``, an application that was stopped goes on after the last stage that it
+    published. The input must not have changed since.
     """
-    folder = output_dir or scratch_folder(spark)
-    docs = corpus.read_documents(spark, sf_dir)
-    for name, apply in STAGES:
-        location = child(folder, f"{name}.parquet")
+    output = OutputFolder(spark, output_dir)
+    docs, remaining = corpus.read_documents(spark, sf_dir), STAGES
+    if resume and output.last_run_number():
+        last = output.current()
+        for done, (name, _) in enumerate(STAGES, start=1):
+            if last.has(name):
+                docs, remaining = last.read(name), STAGES[done:]
+    for name, apply in remaining:
         with scratch_scope():
-            apply(spark, docs, sf_dir).write.parquet(location)
-        docs = spark.read.parquet(location)
+            docs = output.publish(name, apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))

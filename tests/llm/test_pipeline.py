@@ -1,10 +1,15 @@
 """The stages together, on a corpus with one planted case for each."""
 
 from collections import Counter
+from unittest import mock
+
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from idweave.cli import main
 from idweave.llm import corpus
 from idweave.llm.tokenizer import BYTE_BPE
+from idweave.sources.outputs import OutputFolder
 from idweave.sources.scratch import stage
 from tests.llm.support import encode_whole, prose, read_rows, write_corpus
 
@@ -45,3 +50,30 @@ def test_the_pipeline_runs_on_any_corpus(spark, corpus_folder):
     packed = {row.doc_id for row in corpus_pipeline.run(spark, corpus_folder).collect()}
     assert packed <= given
     assert len(packed) >= len(given) / 3
+
+
+def test_a_stopped_pipeline_resumes_after_its_last_published_stage(spark, tmp_path):
+    folder = write_corpus(tmp_path / "corpus", [(n, prose(n, 5)) for n in range(4)])
+    output, started, failing = str(tmp_path / "output"), [], {1}
+
+    def dropping(doc_id):
+        def apply(spark, docs, sf_dir):
+            started.append(doc_id)
+            text = F.raise_error("stopped").cast("string") if doc_id in failing else F.col("text")
+            return docs.where(F.col("doc_id") != doc_id).withColumn("text", text)
+
+        return f"without_{doc_id}", apply
+
+    def run(*flags):
+        started.clear()
+        arguments = ["run", "--input", folder, "--output", output, *flags]
+        return main(arguments, {"run": corpus_pipeline.run}), started
+
+    with mock.patch.object(corpus_pipeline, "STAGES", list(map(dropping, range(3)))):
+        assert run("--resume") == (1, [0, 1])
+        failing.clear()
+        assert run("--resume") == (0, [1, 2])
+        kept = OutputFolder(spark, output).current().read("without_2")
+        assert [row.doc_id for row in kept.collect()] == [3]
+        assert run("--resume") == (0, [])
+        assert run() == (0, [0, 1, 2])
