@@ -6,74 +6,180 @@ then draws apart. With a name as the items and a birth date as the anchors, neit
 nor a common date can fill a signature alone.
 
 A set's signatures depend on nothing but that set, so no other row affects whether a pair is found.
+
+A set has over a hundred signatures, which weigh far more than the set. So each belongs to the
+*block* of its rarest item, and the set is sent to those few blocks to be signed there. This runs in
+numpy, which hashes many times as fast as Spark's interpreted array functions.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from itertools import product
+import sys
+from collections.abc import Iterator
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark import cloudpickle
 
 SIGNATURE_WIDTH = 7
 ANCHORS_PER_SIGNATURE = 3
+SUMMARY_WORDS = 2
 
 _FLOAT_SLACK = 1e-9
 
+# The module travels with the tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def by_size(sets: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size of set, the positions of those sets and their hashes as a matrix."""
+    hashes = sets.flatten().to_numpy().view(np.uint64)
+    sizes = sets.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        yield rows, hashes[starts[rows, None] + np.arange(size)]
+
 
-def signer(threshold: float, miss_rate: float, anchors: int) -> Callable[[Column], Column]:
-    """A function from arrays of distinct hashes, the ``anchors`` first, to arrays of signatures.
+class Signer:
+    """Signs matrices whose rows are distinct hashes, the ``anchors`` first.
 
-    It runs in Python because it hashes every member some seventy times, which numpy does several
-    times as fast as Spark's interpreted array functions. Its helpers are nested so that they
-    travel with it, and executors need not have this package.
+    Numbers up to ``anchors`` stand in for missing anchors. The ``sample``, that ``share`` of all
+    sets, tells which items are frequent and which blocks exceed ``block_limit`` signatures and must
+    be sliced. It decides only where equal signatures meet, never whether they do.
     """
 
-    def orders_by_widths(size: int) -> dict[tuple[int, int], int]:
+    def __init__(
+        self,
+        threshold: float,
+        miss_rate: float,
+        anchors: int,
+        sample: pa.Array,
+        share: float,
+        block_limit: int,
+    ):
+        self.threshold, self.miss_rate, self.anchors = threshold, miss_rate, anchors
+        self._plans: dict[int, tuple[np.ndarray, ...]] = {}
+        hashes, counts = np.unique(sample.flatten().to_numpy().view(np.uint64), return_counts=True)
+        # One more entry stands for all items that the sample lacks.
+        self._known, self._counts = np.append(hashes, ~np.uint64(0)), np.append(counts, 0)
+        load = np.zeros(len(self._known))
+        for _, members in by_size(sample):
+            _, places, _ = self._sign_all(members)
+            load += np.bincount(places.ravel(), minlength=len(load)) / share
+        self._slices = np.ceil(load / block_limit).clip(1).astype(np.uint64)
+        self.expected_signatures = float(load.sum())
+
+    def blocks(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Each set's row once for each of its blocks, that block, and a mask of its signatures."""
+        items, places, signatures = self._sign_all(members)
+        blocks = (items + (signatures >> 32) % self._slices[places]).astype(np.int32)
+        ordered = np.sort(blocks)
+        rows, at = np.nonzero(np.diff(ordered, prepend=~ordered[:, :1]))
+        masks = np.packbits(blocks[rows] == ordered[rows, at, None], axis=1)
+        packed = [None, pa.py_buffer(masks.tobytes())]
+        masks = pa.Array.from_buffers(pa.binary(masks.shape[1]), len(masks), packed)
+        return rows, ordered[rows, at], masks.cast(pa.binary())
+
+    def sign(self, members: np.ndarray, masks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The row and value of every signature that the masks name."""
+        factors, order, held, drawn = self._plan(members.shape[1] - self.anchors)
+        packed = np.frombuffer(b"".join(masks.to_pylist()), np.uint8).reshape(len(members), -1)
+        rows, named = np.nonzero(np.unpackbits(packed, axis=1))
+        signatures = np.zeros(len(rows), np.uint64)
+        for part, widths in zip(np.hsplit(members, [self.anchors]), (held, drawn)):
+            sums = _sums_of_smallest(np.sort(part[rows] * factors[order[named], None]))
+            signatures += sums[np.arange(len(rows)), widths[named]]
+        return rows, signatures
+
+    def summaries(self, members: np.ndarray) -> np.ndarray:
+        """Each set's size, then the words of a bit field in which each member sets one bit."""
+        real, word, bit = members > self.anchors, members // 64 % SUMMARY_WORDS, 1 << members % 64
+        words = [
+            np.bitwise_or.reduce(bit * (real & (word == number)), axis=1).view(np.int64)
+            for number in range(SUMMARY_WORDS)
+        ]
+        return np.column_stack([real.sum(axis=1), *words])
+
+    def may_differ(self, both_sizes):
+        """In how many members, and so in how many bits of their summaries, similar sets differ."""
+        return both_sizes * ((1 - self.threshold) / (1 + self.threshold)) + _FLOAT_SLACK
+
+    def close_pairs(
+        self, signatures: np.ndarray, owners: np.ndarray, summaries: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The owners who share one of the sorted signatures and whose summaries are close."""
+        at = np.flatnonzero(signatures[:-1] == signatures[1:])
+        for gap in count(1):
+            at = at[at + gap < len(signatures)]
+            at = at[signatures[at] == signatures[at + gap]]
+            if not len(at):
+                return
+            a, b = owners[at], owners[at + gap]
+            one, other = summaries[a], summaries[b]
+            differing = np.bitwise_count((one ^ other).view(np.uint64))[:, 1:].sum(axis=1)
+            close = differing <= self.may_differ(one[:, 0] + other[:, 0])
+            distinct = np.unique(a[close].astype(np.int64) * len(summaries) + b[close])
+            yield np.divmod(distinct, len(summaries))
+
+    def _sign_all(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each signature's rarest item, that item's place among the known ones, and its value."""
+        factors, order, held, drawn = self._plan(members.shape[1] - self.anchors)
+        anchors, items = np.hsplit(members, [self.anchors])
+        places = np.searchsorted(self._known, items)
+        places[self._known[places] != items] = len(self._known) - 1
+        rows = np.arange(len(items))[:, None]
+        rarest_first = np.lexsort((items, self._counts[places]))
+        items, places = items[rows, rarest_first], places[rows, rarest_first]
+
+        shuffled = items[:, None, :] * factors[:, None]
+        ordered = np.sort(shuffled)
+        of_anchors = _sums_of_smallest(np.sort(anchors[:, None, :] * factors[:, None]))
+        signatures = of_anchors[:, order, held] + _sums_of_smallest(ordered)[:, order, drawn]
+        rarest = (shuffled[:, order] <= ordered[:, order, drawn - 1][..., None]).argmax(axis=2)
+        # A signature of anchors alone is a block of its own.
+        return (
+            np.where(drawn > 0, items[rows, rarest], signatures),
+            np.where(drawn > 0, places[rows, rarest], len(self._known) - 1),
+            signatures,
+        )
+
+    def _plan(self, size: int) -> tuple[np.ndarray, ...]:
+        """The factor of each order, and each signature's order and numbers of anchors and items."""
+        if size not in self._plans:
+            needed = self._orders_by_widths(size)
+            # Multiplying random hashes by an odd number puts them in a new random order.
+            rng = np.random.default_rng(0)
+            factors = rng.integers(2**64, size=max(needed.values()), dtype=np.uint64) | 1
+            each = [(order, *widths) for widths in needed for order in range(needed[widths])]
+            self._plans[size] = (factors, *np.array(each).T)
+        return self._plans[size]
+
+    def _orders_by_widths(self, size: int) -> dict[tuple[int, int], int]:
         """How many signatures of how many anchors and items make a similar set share one.
 
         A signature takes half of a pair's overlap at most, so a small set signs at every narrower
         width that one of its possible overlaps calls for.
         """
         needed = {}
-        for shared_anchors, shared in product(range(anchors + 1), range(size + 1)):
-            anchor_union = 2 * anchors - shared_anchors
-            union = int((shared + shared_anchors) / threshold + _FLOAT_SLACK) - anchor_union
+        for shared_anchors, shared in product(range(self.anchors + 1), range(size + 1)):
+            anchor_union = 2 * self.anchors - shared_anchors
+            union = int((shared + shared_anchors) / self.threshold + _FLOAT_SLACK) - anchor_union
             if union >= size:
                 held = min(ANCHORS_PER_SIGNATURE, math.ceil(shared_anchors / 2))
                 drawn = min(SIGNATURE_WIDTH - held, math.ceil(shared / 2))
                 hit = math.comb(shared_anchors, held) / math.comb(anchor_union, held)
                 hit *= math.comb(shared, drawn) / math.comb(union, drawn)
-                orders = math.ceil(math.log(miss_rate) / math.log1p(-hit)) if hit < 1 else 1
+                orders = math.ceil(math.log(self.miss_rate) / math.log1p(-hit)) if hit < 1 else 1
                 needed[held, drawn] = max(orders, needed.get((held, drawn), 0))
         return needed
 
-    def signatures(members: np.ndarray) -> np.ndarray:
-        plan = orders_by_widths(members.shape[1] - anchors)
-        # Multiplying random hashes by an odd number puts them in a new random order.
-        draws = np.random.default_rng(0).integers(2**64, size=max(plan.values()), dtype=np.uint64)
-        shuffled = members[:, None, :] * (draws[:, None] | 1)
-        first, rest = np.sort(shuffled[..., :anchors]), np.sort(shuffled[..., anchors:])
-        sums = [
-            first[:, :orders, :held].sum(axis=2) + rest[:, :orders, :drawn].sum(axis=2)
-            for (held, drawn), orders in plan.items()
-        ]
-        return np.hstack(sums).view(np.int64)
-
-    @F.arrow_udf("array<bigint>")
-    def sign(sets: pa.Array) -> pa.Array:
-        hashes = sets.flatten().to_numpy().view(np.uint64)
-        sizes = sets.value_lengths().to_numpy()
-        starts = np.cumsum(sizes) - sizes
-        signed = [None] * len(sizes)
-        for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            for row, own in zip(rows, signatures(hashes[starts[rows, None] + np.arange(size)])):
-                signed[row] = own
-        return pa.array(signed, pa.list_(pa.int64()))
-
-    return sign
+
+def _sums_of_smallest(ordered: np.ndarray) -> np.ndarray:
+    """Along the last axis, the sums of the first 0, 1, 2 ... values that a signature can hold."""
+    first = ordered[..., :SIGNATURE_WIDTH]
+    sums = np.zeros((*first.shape[:-1], first.shape[-1] + 1), np.uint64)
+    np.cumsum(first, axis=-1, out=sums[..., 1:])
+    return sums

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions import minhash
+from idweave.functions.text import ColumnOrName
 from idweave.operators.frames import compute_once
 from idweave.operators.skew import lookup_join, salted_join
 from idweave.sources.scratch import stage
@@ -17,8 +21,17 @@ _PAIRING_SLICE_ROWS = 500
 
 DEFAULT_MISS_RATE = 0.03
 
-_SUMMARY_WORDS = 2
-_FLOAT_SLACK = 1e-9
+# About this many sets are collected, whatever their number, to plan how the work is spread.
+_SAMPLED_SETS = 10_000
+
+# A task holds about 30 bytes for each signature. Slicing a block costs more copies of its sets.
+_SIGNATURES_PER_TASK = 2_000_000
+_SIGNATURES_PER_BLOCK = 8_000_000
+
+# A task that only sends sets to their blocks takes as many as this number of signing tasks.
+_TASKS_PER_SENDER = 16
+
+_SUMMARY = ("size", *[f"bits{word}" for word in range(minhash.SUMMARY_WORDS)])
 
 
 def join_many_to_many(
@@ -65,75 +78,120 @@ def member_pairs(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def shared_signatures(
-    sets: DataFrame, threshold: float, miss_rate: float, anchors: int
-) -> DataFrame:
-    """The signatures that several sets have, each with the ``id``, size and bits of each set."""
-    hashes = F.col("hashes")
-    # Constants stand in for missing anchors, so equal sets still sign alike.
-    padded = F.concat(_hashes("anchors"), F.sequence(F.lit(0), F.lit(anchors)).cast("array<long>"))
-    members = F.concat(F.slice(padded, 1, anchors), _hashes("items"))
-    signed = stage(
-        sets.withColumn("hashes", _hashes(F.concat("anchors", "items"))).select(
-            "id",
-            F.size(hashes).alias("size"),
-            *[_bit_summary(hashes, word).alias(f"bits{word}") for word in range(_SUMMARY_WORDS)],
-            minhash.signer(threshold, miss_rate, anchors)(members).alias("signature"),
-        )
-    ).withColumn("signature", F.explode("signature"))
-    # Nearly all signatures are alone, and counting them moves nothing but their eight bytes.
-    shared = stage(signed.groupBy("signature").count().where("count > 1").drop("count"))
-    return stage(lookup_join(signed, shared, ["signature"], "left_semi"))
+def _sent_to_blocks(sets: DataFrame, members: Column, signer: minhash.Signer) -> DataFrame:
+    """Each set in the task of each of its blocks, with a ``mask`` of its signatures there."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, hashes in minhash.by_size(batch["members"]):
+                copied, blocks, masks = signer.blocks(hashes)
+                copies = batch.drop_columns("members").take(rows[copied])
+                yield copies.append_column("block", pa.array(blocks)).append_column("mask", masks)
+
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(signer.expected_signatures / _SIGNATURES_PER_TASK)
+    return (
+        sets.repartition(max(cores, tasks // _TASKS_PER_SENDER), "id")
+        .withColumn("members", members)
+        .mapInArrow(copy, f"{sets.schema.toDDL()}, block int, mask binary")
+        .repartition(max(cores, tasks), "block")
+    )
+
+
+def shared_signatures(sets: DataFrame, members: Column, signer: minhash.Signer) -> DataFrame:
+    """What the sets that share a signature come to, in two kinds of row.
+
+    Most are paired where they meet, as ``id`` and ``partner``, unless their summaries rule it out.
+    Those of a ``signature`` that is too crowded for one task are listed with their summaries.
+    """
+    crowd, summary_names = _PAIRING_SLICE_ROWS, _SUMMARY
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, summaries, owners, signatures, seen = [], [], [], [], 0
+        for batch in batches:
+            for rows, hashes in minhash.by_size(batch["members"]):
+                signed_rows, signed = signer.sign(hashes, batch["mask"].take(rows))
+                ids.append(batch["id"].take(rows))
+                summaries.append(signer.summaries(hashes))
+                owners.append((signed_rows + seen).astype(np.int32))
+                signatures.append(signed.view(np.int64))
+                seen += len(rows)
+        if not seen:
+            return
+        ids, summaries = pa.concat_arrays(ids), np.concatenate(summaries)
+        owners, signatures = np.concatenate(owners), np.concatenate(signatures)
+        order = np.argsort(signatures)
+        owners, signatures = owners[order], signatures[order]
+
+        names = ["id", "partner", "signature", *summary_names]
+        ordinary = np.ones(len(signatures), bool)
+        for value in np.unique(signatures[crowd:][signatures[crowd:] == signatures[:-crowd]]):
+            run = slice(signatures.searchsorted(value), signatures.searchsorted(value, "right"))
+            ordinary[run], own = False, owners[run]
+            listed = [ids.take(own), pa.nulls(len(own), ids.type), signatures[run]]
+            yield pa.record_batch([*listed, *summaries[own].T], names)
+        owners, signatures = owners[ordinary], signatures[ordinary]
+        for a, b in signer.close_pairs(signatures, owners, summaries):
+            unused = [pa.nulls(len(a), pa.int64())] * (len(names) - 2)
+            yield pa.record_batch([ids.take(a), ids.take(b), *unused], names)
+
+    id_type = sets.schema["id"].dataType.simpleString()
+    numbers = ", ".join(f"{name} bigint" for name in ("signature", *_SUMMARY))
+    copies = _sent_to_blocks(sets, members, signer).select("id", "mask", members.alias("members"))
+    return stage(copies.mapInArrow(meet, f"id {id_type}, partner {id_type}, {numbers}"))
 
 
 def jaccard_pairs(
-    sets: DataFrame, threshold: float, miss_rate: float = DEFAULT_MISS_RATE, anchors: int = 0
+    sets: DataFrame,
+    threshold: float,
+    miss_rate: float = DEFAULT_MISS_RATE,
+    anchors: int = 0,
+    *,
+    items: ColumnOrName = "items",
+    anchor_items: ColumnOrName = "anchors",
 ) -> DataFrame:
-    """Pairs ``(a, b, similarity)`` of ``(id, items)`` rows whose sets are similar enough.
+    """Pairs ``(a, b, similarity)`` of the ``id`` of rows whose sets of ``items`` are similar.
 
     Every pair is verified, so none is false and its similarity is exact. A pair just at the
     threshold is missed with probability ``miss_rate`` at most, a closer one less often, and two
-    equal sets never. ``items`` must be distinct and not empty.
+    equal sets never. ``items`` must be distinct and not empty. Each row is shuffled several times,
+    so an expression over short columns costs less than a stored array.
 
-    Given a number of ``anchors``, each set also has that many members in a column of that name,
-    of a kind that never occurs among items. A set with fewer may be missed more often.
+    Given a number of ``anchors``, each set also has that many members in ``anchor_items``, of a
+    kind that never occurs among items. A set with fewer may be missed more often.
     """
-    sets = stage(sets if anchors else sets.withColumn("anchors", F.slice("items", 1, 0)))
-    signed = shared_signatures(sets, threshold, miss_rate, anchors)
+    sets = stage(sets)
+    anchor_items = anchor_items if anchors else F.slice(items, 1, 0)
+    # Constants stand in for missing anchors, so equal sets still sign alike.
+    stand_ins = F.sequence(F.lit(0), F.lit(anchors)).cast("array<long>")
+    padded = F.slice(F.concat(_hashes(anchor_items), stand_ins), 1, anchors)
+    members = F.concat(padded, _hashes(items))
+    share = _SAMPLED_SETS / max(sets.count(), _SAMPLED_SETS)
+    sample = sets.sample(share, seed=0).select(members).toArrow().column(0).combine_chunks()
+    signer = minhash.Signer(threshold, miss_rate, anchors, sample, share, _SIGNATURES_PER_BLOCK)
+    met = shared_signatures(sets, members, signer)
 
-    # Two bit summaries differ in no more bits than their sets differ in items, which rules
-    # out most chance collisions before anything is shuffled again.
-    may_differ = (F.col("a.size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold))
     differing_bits = sum(
-        F.bit_count(F.col(f"a.bits{word}").bitwiseXOR(F.col(f"b.bits{word}")))
-        for word in range(_SUMMARY_WORDS)
+        F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _SUMMARY[1:]
     )
+    paired = met.where(F.col("id") != F.col("partner"))
     candidates = (
-        pairs_sharing_a_signature(signed)
-        .where(differing_bits <= may_differ + _FLOAT_SLACK)
+        pairs_sharing_a_signature(met.where(F.isnotnull("signature")).drop("partner"))
+        .where(differing_bits <= signer.may_differ(F.col("a.size") + F.col("b.size")))
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        .union(paired.select(F.least("id", "partner"), F.greatest("id", "partner")))
         .distinct()
     )
 
     for side in ("a", "b"):
-        items = sets.select("id", F.concat("anchors", "items")).toDF(side, f"items_{side}")
-        candidates = candidates.join(items, side)
+        whole_set = F.concat(anchor_items, items).alias(f"items_{side}")
+        joined = candidates.join(sets.withColumnRenamed("id", side), side)
+        candidates = joined.select(*candidates.columns, whole_set)
     shared = F.size(F.array_intersect("items_a", "items_b"))
     similarity = shared / (F.size("items_a") + F.size("items_b") - shared)
     verified = compute_once(candidates, similarity=similarity)
     return verified.where(F.col("similarity") >= threshold).select("a", "b", "similarity")
 
 
-def _hashes(items: Column | str) -> Column:
+def _hashes(items: ColumnOrName) -> Column:
     return F.transform(items, lambda item: F.xxhash64(item))
-
-
-def _bit_summary(hashes: Column, word: int) -> Column:
-    """One 64-bit word of a bit field in which each item sets one bit."""
-
-    def set_bit(bits: Column, item: Column) -> Column:
-        position = F.pmod(item, F.lit(64 * _SUMMARY_WORDS)).cast("int") - 64 * word
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-        return F.when(position.between(0, 63), bits.bitwiseOR(bit)).otherwise(bits)
-
-    return F.aggregate(hashes, F.lit(0).cast("bigint"), set_bit)

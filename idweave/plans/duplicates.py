@@ -137,22 +137,20 @@ def near_groups(groups: DataFrame, small_block: int = SMALL_BLOCK) -> DataFrame:
     )
 
 
-def trigram_sets(groups: DataFrame) -> DataFrame:
-    """Each group's trigrams: those of both names pooled as ``items``, the date's as ``anchors``."""
-    names = F.concat(typos.trigrams(F.col("family_key")), typos.trigrams(F.col("given_key")))
-    return compute_once(groups, digits=date_digits("birth_date")).select(
-        F.col("group_id").alias("id"),
-        F.array_distinct(names).alias("items"),
-        F.array_distinct(typos.trigrams(F.col("digits"))).alias("anchors"),
-    )
-
-
 def similar_groups(groups: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``(a, b, similarity)`` of groups whose traits share most of their trigrams.
 
     The trigrams of all traits are pooled, so swapping surname and given name changes nothing.
     """
-    return similarity.jaccard_pairs(trigram_sets(groups), threshold, anchors=DATE_TRIGRAMS)
+    digits = date_digits("birth_date").alias("digits")
+    names = F.concat(typos.trigrams(F.col("family_key")), typos.trigrams(F.col("given_key")))
+    return similarity.jaccard_pairs(
+        groups.select(F.col("group_id").alias("id"), "family_key", "given_key", digits),
+        threshold,
+        anchors=DATE_TRIGRAMS,
+        items=F.array_distinct(names),
+        anchor_items=F.array_distinct(typos.trigrams(F.col("digits"))),
+    )
 
 
 def _patient_pairs(grouped: TraitGroups, between: DataFrame, within: Column) -> DataFrame:

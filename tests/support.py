@@ -182,6 +182,35 @@ def shuffled_scans(spark):
         yield scans
 
 
+def shuffle_sizes(spark, build, column: str = "") -> list[int]:
+    """The number of rows in each shuffle that it takes to build a DataFrame and compute it.
+
+    Given a ``column``, only the shuffles that carry it count.
+    """
+    sizes, write = [0], DataFrameWriter.parquet
+
+    def measure(rows) -> None:
+        nodes = [rows.select("*")._jdf.queryExecution().executedPlan()]
+        nodes[0].execute().count()
+        for node in nodes:
+            nodes += [node.children().apply(at) for at in range(node.children().size())]
+            if node.nodeName() == "Exchange" and column in node.schema().catalogString():
+                sizes.append(node.metrics().apply("shuffleRecordsWritten").value())
+
+    def record(writer, *arguments, **options):
+        measure(writer._df)
+        return write(writer, *arguments, **options)
+
+    fixed_plans = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    with settings(spark, fixed_plans), mock.patch.object(DataFrameWriter, "parquet", record):
+        measure(build())
+    return sizes
+
+
 @contextmanager
 def stopping_before_publication():
     """Expect the block to fail at the last moment of a run, when all its tables are written."""
