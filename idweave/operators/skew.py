@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,12 @@ _SLICES_PER_PARTITION = 4
 _BROADCAST_HOT_KEYS = 1_000_000
 _COARSER_SLICES = 8
 
+# A key filter has up to this many 64-bit words. At four keys a word it passes one other key in a
+# hundred, and at the most that it takes, every second one.
+_FILTER_WORDS = 1_000_000
+_KEYS_PER_WORD = 4
+_MAX_KEYS_PER_WORD = 32
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -52,6 +59,44 @@ def lookup_join(
     return salted_join(rows, lookup, on, how, slice_rows=rows_per_slice(rows), deal_by=deal_by)
 
 
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner"
+) -> DataFrame:
+    """Like :func:`lookup_join`, where most rows have no match; hardly any of those is shuffled.
+
+    A Bloom filter of the lookup's keys, of bounded size, is broadcast to tell the rows that may
+    match. Both sides are read several times, so stage costly ones.
+    """
+    if fits_broadcast(lookup):
+        return lookup_join(rows, lookup, on, how)
+
+    def join(some: DataFrame) -> DataFrame:
+        # A table stored by key has a hot key in one partition, so rows are also dealt by value.
+        deal_by = F.xxhash64(key_hash(rows.columns), F.spark_partition_id())
+        return salted_join(some, lookup, on, how, slice_rows=rows_per_slice(rows), deal_by=deal_by)
+
+    if (keys := lookup.count()) > _FILTER_WORDS * _MAX_KEYS_PER_WORD:
+        return join(rows)
+    word = F.shiftrightunsigned("_key_hash", 18) % min(_FILTER_WORDS, keys // _KEYS_PER_WORD + 1)
+    places = [F.shiftrightunsigned("_key_hash", at).bitwiseAND(63).cast("int") for at in (0, 6, 12)]
+    each_bit = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    bits = reduce(lambda some, bit: some.bitwiseOR(bit), each_bit)
+    words = (
+        lookup.select(key_hash(on).alias("_key_hash"))
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    marked = rows.withColumn("_key_hash", key_hash(on)).join(
+        F.broadcast(stage(words)), word == F.col("_word"), "left"
+    )
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    joined = join(marked.where(may_match).select(*rows.columns))
+    if how in ("inner", "left_semi"):
+        return joined
+    unmatched = marked.where(~may_match).select(*rows.columns)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,

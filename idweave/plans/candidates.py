@@ -1,9 +1,9 @@
 """Which pairs of consolidated patients are worth showing to the matcher.
 
-A patient is listed under a few keys: the two names with the birth date, anywhere and at each
-postcode where the patient has lived, and the two names alone at each of those postcodes. The names
-are the first given name and either surname, in no order. So a married name, swapped names or a
-missing birth date do not hide a duplicate.
+A patient is listed under a few keys: the two names with the birth date, anywhere, and the two names
+alone at each postcode where the patient has lived. The names are the first given name and either
+surname, in no order. So a married name, swapped names or a missing birth date do not hide a
+duplicate.
 
 Patients with exactly the same evidence are paired with the first of them, who stands for them all:
 n copies of one identity give the n - 1 merges that it takes to unite them. Patients whose evidence
@@ -22,7 +22,7 @@ from idweave.functions.dates import iso_date
 from idweave.functions.postal import postcode_key
 from idweave.functions.text import is_blank, letters_key
 from idweave.operators.similarity import join_many_to_many
-from idweave.operators.skew import lookup_join, with_group_totals
+from idweave.operators.skew import lookup_join, sparse_join, with_group_totals
 from idweave.plans import duplicates, evidence, identities, resolution
 from idweave.sources.scratch import stage
 
@@ -53,12 +53,13 @@ def _listings(persons: DataFrame, addresses: DataFrame, links: DataFrame) -> Dat
         key = F.explode(F.array_distinct(F.array(*keys))).alias("key")
         return rows.select("ipp_canonique", "place", key).dropna()
 
-    homes = resolution.attach_to(persons, addresses, links).select(
-        *persons.columns, postcode_key("code_postal").alias("place")
+    places = resolution.refile(addresses.select("ipp", "code_postal"), links).select(
+        "ipp_canonique", postcode_key("code_postal").alias("place")
     )
-    full_keys = list(map(_full_key, _SURNAMES))
-    at_home = listed(homes.distinct(), *full_keys, *map(_names_key, _SURNAMES))
-    return at_home.union(listed(persons.withColumn("place", F.lit(_ANYWHERE)), *full_keys))
+    names = persons.drop("birth_date")
+    homes = lookup_join(places.where(identities.is_one_person()), names, ["ipp_canonique"])
+    anywhere = listed(persons.withColumn("place", F.lit(_ANYWHERE)), *map(_full_key, _SURNAMES))
+    return listed(homes.distinct(), *map(_names_key, _SURNAMES)).union(anywhere)
 
 
 def _seeking(listings: DataFrame, persons: DataFrame) -> DataFrame:
@@ -66,12 +67,15 @@ def _seeking(listings: DataFrame, persons: DataFrame) -> DataFrame:
 
     Equality and nearness are mutual, so these are also all the listings that can be a partner.
     """
-    shared = stage(listings.groupBy("key", "place").count().where("count > 1").drop("count"))
-    equal = lookup_join(listings, shared, ["key", "place"]).withColumn("partner_key", F.col("key"))
+    # Nearly all listings are alone, and counting their hashes moves only eight bytes for each.
+    hashed = listings.withColumn("listing", F.xxhash64("key", "place"))
+    shared = stage(hashed.groupBy("listing").count().where("count > 1").drop("count"))
+    equal = sparse_join(hashed, shared, ["listing"]).drop("listing")
+    equal = equal.withColumn("partner_key", F.col("key"))
     groups = persons.select(*duplicates.TRAITS, _full_key("family_key").alias("group_id"))
     pairs = duplicates.near_groups(stage(groups.dropna().distinct()))
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("key", "partner_key")
-    return equal.unionByName(lookup_join(listings, stage(pairs.select(both_ways)), ["key"]))
+    return equal.unionByName(sparse_join(listings, stage(pairs.select(both_ways)), ["key"]))
 
 
 def _stand_ins(persons: DataFrame, facts: DataFrame, settled: DataFrame) -> DataFrame:

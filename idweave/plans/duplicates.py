@@ -20,15 +20,15 @@ from idweave.operators import similarity
 from idweave.operators.frames import compute_once
 from idweave.operators.graph import connected_components
 from idweave.operators.key_sets import KeySet
-from idweave.operators.skew import lookup_join
+from idweave.operators.skew import lookup_join, with_slice_counts
 from idweave.plans import identities, resolution
 from idweave.plans.resolution import is_void
 from idweave.sources.scratch import stage
 
 TRAITS = ("family_key", "given_key", "birth_date")
 
-# Comparing this many values directly is cheaper than signing them.
-SMALL_BLOCK = 16
+# Comparing this many values directly is cheaper than shuffling dozens of signatures for each.
+SMALL_BLOCK = 256
 
 # The runs of three digits in yyyyMMdd.
 DATE_TRIGRAMS = 6
@@ -108,30 +108,32 @@ def near_groups(groups: DataFrame, small_block: int = SMALL_BLOCK) -> DataFrame:
         for free, value in values.items()
     ]
     entries = groups.select(F.col("group_id").alias("id"), F.inline(F.array(*variants)))
-    entries = entries.withColumn("block_hash", F.xxhash64("differs_in", "block"))
-    blocks = stage(entries.groupBy("block_hash").count().where("count > 1"))
+    block = ["differs_in", "block"]
+    entries, is_small = with_slice_counts(entries, block, small_block), F.col("slices") == 1
+
+    def small_blocks(side: str) -> DataFrame:
+        return entries.where(is_small).select(*block, F.struct("id", "value").alias(side))
 
     value = F.col("value")
-    signatures = (
-        F.when(F.col("count") <= small_block, F.array(F.lit("")))
-        .when(F.col("differs_in") == "birth_date", typos.date_signatures(value))
-        .otherwise(typos.name_signatures(value))
-    )
-    signed = lookup_join(entries, blocks, ["block_hash"]).select(
-        "id",
-        F.struct("differs_in", "block").alias("block"),
-        "value",
-        F.transform(signatures, lambda text: F.xxhash64("block_hash", text)).alias("signature"),
-    )
-    signed = stage(signed).withColumn("signature", F.explode("signature"))
+    signatures = F.when(F.col("differs_in") == "birth_date", typos.date_signatures(value))
+    signatures = signatures.otherwise(typos.name_signatures(value))
+    hashed = F.transform(signatures, lambda text: F.xxhash64(*block, text)).alias("signature")
+    signed = stage(entries.where(~is_small).select("id", *block, "value", hashed))
+    met = small_blocks("a").join(small_blocks("b").hint("merge"), block).drop("block")
+    if not signed.isEmpty():
+        signed = signed.withColumn("signature", F.explode("signature"))
+        met = met.union(
+            similarity.pairs_sharing_a_signature(signed)
+            .where("a.differs_in = b.differs_in and a.block = b.block")
+            .select("a.differs_in", *[F.col(side).dropFields(*block) for side in ("a", "b")])
+        )
 
-    one, other, differs_in = F.col("a.value"), F.col("b.value"), F.col("a.block.differs_in")
+    one, other, differs_in = F.col("a.value"), F.col("b.value"), F.col("differs_in")
     near = F.when(differs_in == "birth_date", typos.dates_are_near(one, other)).otherwise(
         typos.names_are_near(one, other)
     )
     return (
-        similarity.pairs_sharing_a_signature(signed)
-        .where(F.when(F.col("a.block") == F.col("b.block"), near))
+        met.where(F.when(F.col("a.id") < F.col("b.id"), near))
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), differs_in)
         .distinct()
     )

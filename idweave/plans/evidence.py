@@ -1,12 +1,14 @@
 """What the rows filed under two ids say about whether they are one person.
 
 Only names, birth dates, sex and addresses count. Every feature is the same for ``(a, b)`` as for
-``(b, a)``, and none pairs the rows of one id with the rows of the other.
+``(b, a)``. Two short histories are compared in one row; a long one is never gathered or copied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions import typos
@@ -19,8 +21,8 @@ from idweave.functions.postal import postcode_key, street_key
 from idweave.functions.text import is_blank, letters_key
 from idweave.model import PLACEHOLDER_BIRTH_DATE
 from idweave.operators.frames import compute_once
-from idweave.operators.skew import lookup_join
-from idweave.plans.resolution import attach_to
+from idweave.operators.skew import lookup_join, sparse_join
+from idweave.plans.resolution import routes_to
 from idweave.sources.scratch import stage
 
 FACT_KINDS = (
@@ -44,6 +46,9 @@ _NEARNESS = {
 # A surname is also looked up among the other id's given names, and the other way round.
 _SWAPPED = {"family": "given", "given": "family"}
 
+# The facts of an id travel in one row if they are no more than this.
+_SHORT_HISTORY = 64
+
 FEATURES = (
     *[f"{kind}_{verdict}" for kind in FACT_KINDS for verdict in ("agrees", "conflicts")],
     *[f"{kind}_{measure}" for kind in _NEARNESS for measure in ("far", "distance")],
@@ -99,7 +104,8 @@ def facts_of_patients(
     ids: DataFrame, patients: DataFrame, addresses: DataFrame, links: DataFrame
 ) -> DataFrame:
     """The staged :func:`facts` of these distinct canonical ids, from every id that leads there."""
-    own = [attach_to(ids, rows, links) for rows in (patients, addresses)]
+    routes = stage(routes_to(ids, links).select("ipp", "ipp_canonique"))
+    own = [sparse_join(rows, routes, ["ipp"]) for rows in (patients, addresses)]
     return stage(facts(*[rows.withColumn("ipp", F.col("ipp_canonique")) for rows in own]))
 
 
@@ -108,6 +114,62 @@ def with_features(pairs: DataFrame, known: DataFrame) -> DataFrame:
 
     ``known`` holds the facts of those ids, and every one of them counts.
     """
+    pairs, histories = stage(pairs), stage(_short_histories(known))
+    both = pairs
+    for side in ("a", "b"):
+        both = lookup_join(both, histories.toDF(f"ipp_{side}", side), [f"ipp_{side}"], "left")
+    is_long = (F.col("a.is_long") | F.col("b.is_long")).eqNullSafe(True).alias("is_long")
+    compared = compute_once(both, **_side_by_side())
+    compared = stage(compared.select(*pairs.columns, *_feature_columns(), is_long))
+    featured = compared.where("not is_long").drop("is_long")
+    if (long_pairs := compared.where("is_long").select(*pairs.columns)).isEmpty():
+        return featured
+    ids = stage(long_pairs.select(F.explode(F.array("ipp_a", "ipp_b")).alias("ipp")).distinct())
+    return featured.union(_fact_by_fact(long_pairs, stage(sparse_join(known, ids, ["ipp"]))))
+
+
+def _short_histories(known: DataFrame) -> DataFrame:
+    """Each id's values by kind, which are all of them unless the history ``is_long``."""
+    # One fact too many shows a history to be long, and Spark drops the rest before the shuffle.
+    place = F.row_number().over(Window.partitionBy("ipp").orderBy("kind", "value"))
+    first = known.withColumn("place", place).where(F.col("place") <= _SHORT_HISTORY + 1)
+    gathered = first.groupBy("ipp").agg(F.collect_list(F.struct("kind", "value")).alias("all"))
+
+    def values_of(name: str) -> Column:
+        return F.filter("all", lambda fact: fact["kind"] == name)["value"].alias(name)
+
+    is_long = (F.size("all") > _SHORT_HISTORY).alias("is_long")
+    kinds = F.array_distinct("all.kind").alias("kinds")
+    history = F.struct(is_long, kinds, *map(values_of, FACT_KINDS))
+    return gathered.select("ipp", history.alias("history"))
+
+
+def _side_by_side() -> dict[str, Column]:
+    """What two short histories ``a`` and ``b`` share, and how close their closest values come."""
+    a, b = F.col("a"), F.col("b")
+
+    def closest(kind: str, measure: Callable[[Column, Column], Column]) -> Column:
+        in_reach = typos.dates_are_near if kind == "birth" else typos.names_are_near
+
+        def closest_to(one: Column) -> Column:
+            each = F.transform(b[kind], lambda it: F.when(in_reach(one, it), measure(one, it)))
+            return F.array_max(each)
+
+        differ = ~F.arrays_overlap(a[kind], b[kind])
+        return F.when(differ, F.array_max(F.transform(a[kind], closest_to)))
+
+    columns = {
+        "shared": labels_where({kind: F.arrays_overlap(a[kind], b[kind]) for kind in FACT_KINDS}),
+        "swapped": F.least(*[F.arrays_overlap(a[own], b[_SWAPPED[own]]) for own in _SWAPPED]),
+    }
+    for kind, is_slip in _NEARNESS.items():
+        columns[f"{kind}_slip"] = closest(kind, is_slip)
+        columns[f"{kind}_similarity"] = closest(kind, typos.edit_similarity)
+    return columns
+
+
+def _fact_by_fact(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """:func:`with_features` by joins on single facts, for histories of any length."""
     profile = F.struct(F.count("*").alias("fact_count"), F.collect_set("kind").alias("kinds"))
     profiles = stage(known.groupBy("ipp").agg(profile.alias("profile")))
     profiled = stage(pairs.withColumn("pair", F.monotonically_increasing_id()))
@@ -126,11 +188,8 @@ def with_features(pairs: DataFrame, known: DataFrame) -> DataFrame:
         }
     )
     compared = stage(oriented.join(_shared_kinds(oriented, known), "pair", "left"))
-    features = _features()
-    return compared.join(_nearest_spellings(compared, known), "pair", "left").select(
-        *pairs.columns,
-        *[F.coalesce(features[name].cast("double"), F.lit(0.0)).alias(name) for name in FEATURES],
-    )
+    compared = compared.join(_nearest_spellings(compared, known), "pair", "left")
+    return compared.select(*pairs.columns, *_feature_columns())
 
 
 def _shared_kinds(oriented: DataFrame, known: DataFrame) -> DataFrame:
@@ -190,7 +249,7 @@ def _conflicts(kind: str) -> Column:
     return F.array_contains("a.kinds", kind) & F.array_contains("b.kinds", kind) & ~_agrees(kind)
 
 
-def _features() -> dict[str, Column]:
+def _feature_columns() -> list[Column]:
     features = {"names_swapped": F.col("swapped")}
     for kind in FACT_KINDS:
         features |= {f"{kind}_agrees": _agrees(kind), f"{kind}_conflicts": _conflicts(kind)}
@@ -198,4 +257,4 @@ def _features() -> dict[str, Column]:
         distance = 1 - F.coalesce(f"{kind}_similarity", F.lit(0.0))
         features[f"{kind}_far"] = _conflicts(kind) & ~F.col(f"{kind}_slip").eqNullSafe(True)
         features[f"{kind}_distance"] = F.when(_conflicts(kind), distance)
-    return features
+    return [F.coalesce(features[name].cast("double"), F.lit(0.0)).alias(name) for name in FEATURES]

@@ -18,7 +18,7 @@ from idweave.functions.codes import DEPRECATED, clean_status
 from idweave.functions.text import is_blank
 from idweave.model import CATCH_ALL_ID
 from idweave.operators.ranking import first_per_key
-from idweave.operators.skew import lookup_join
+from idweave.operators.skew import lookup_join, sparse_join
 from idweave.sources.scratch import stage
 
 # A task repeats a row this many times at most.
@@ -93,6 +93,19 @@ def resolve_reduced(rows: DataFrame, links: DataFrame) -> DataFrame:
     return fill_missing_links(rows.join(links, "ipp", "left"))
 
 
+def refile(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows with ``ipp_canonique`` in place of ``ipp``, once for each id that theirs leads to.
+
+    Most ids lead only to themselves, and their rows are not shuffled.
+    """
+    targets = links.select("ipp", "ipp_canonique")
+    merged_ids = targets.where(leads_elsewhere()).select("ipp")
+    of_merged = stage(targets.join(merged_ids, "ipp", "semi").distinct())
+    return sparse_join(rows, of_merged, ["ipp"], "left").select(
+        F.coalesce("ipp_canonique", "ipp").alias("ipp_canonique"), *rows.drop("ipp").columns
+    )
+
+
 def resolve_per_listing(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Resolve each row once for every registry row behind each of its links.
 

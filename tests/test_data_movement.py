@@ -2,8 +2,14 @@
 
 import random
 
-from idweave.operators import similarity
-from tests.support import bag, shuffle_sizes
+import pytest
+
+from idweave import model
+from idweave.operators import similarity, skew
+from idweave.plans import candidates, evidence, resolution
+from idweave.sources.scratch import stage
+from tests.awkward import awkward_tables
+from tests.support import AS_ON_A_CLUSTER, bag, frame, merged, settings, shuffle_sizes
 
 
 def overlapping_sets(spark):
@@ -24,3 +30,43 @@ def test_similar_pairs_do_not_depend_on_how_the_work_is_spread(spark, monkeypatc
     monkeypatch.setattr(similarity, "_SIGNATURES_PER_BLOCK", 200)
     monkeypatch.setattr(similarity, "_PAIRING_SLICE_ROWS", 3)
     assert expected and bag(similarity.jaccard_pairs(overlapping_sets(spark), 0.7)) == expected
+
+
+def residents(spark, count=600):
+    """The patients and their addresses, of whom no two have a name or a home in common."""
+    names = ["".join(3 * chr(ord("A") + int(digit)) for digit in f"{n:03d}") for n in range(count)]
+    patients = [(str(n), name, None, f"{name}E", "1984-03-07") for n, name in enumerate(names)]
+    homes = [(str(n), "1 rue Oda", str(n), None, None, None, "2001-01-01") for n in range(count)]
+    return frame(spark, model.PATIENTS, patients), frame(spark, model.ADDRESSES, homes)
+
+
+def few_links(spark):
+    return resolution.one_hop_links(frame(spark, model.REGISTRY, merged("1", "2")))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_gives_the_rows_of_a_plain_one(spark, how):
+    rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 400, 5)) key")
+    lookup = spark.range(150).selectExpr("cast(nullif(id % 100, 7) as int) key", "id label")
+    with settings(spark, AS_ON_A_CLUSTER):
+        joined = skew.sparse_join(rows, lookup, ["key"], how)
+        assert bag(joined) == bag(rows.join(lookup, "key", how))
+
+
+def test_listings_without_a_partner_are_not_shuffled(spark):
+    settled = spark.createDataFrame([], "ipp_a string, ipp_b string")
+
+    def pairs():
+        return candidates.find_candidates(*residents(spark), few_links(spark), settled).pairs
+
+    assert sum(shuffle_sizes(spark, pairs, "place:string,key:string")) < 60
+
+
+def test_short_and_long_histories_give_the_same_features(spark, monkeypatch):
+    tables = {name: frame(spark, name, rows) for name, rows in awkward_tables(seed=9).items()}
+    known = stage(evidence.facts(tables[model.PATIENTS], tables[model.ADDRESSES]))
+    ids = tables[model.PATIENTS].select("ipp").distinct().orderBy("ipp").limit(40)
+    pairs = stage(ids.toDF("ipp_a").crossJoin(ids.toDF("ipp_b")))
+    expected = bag(evidence.with_features(pairs, known))
+    monkeypatch.setattr(evidence, "_SHORT_HISTORY", 3)
+    assert bag(evidence.with_features(pairs, known)) == expected

@@ -66,6 +66,7 @@ def test_signatures_miss_no_near_pair_in_crowded_blocks(spark):
     table = pa.table([list(people), *zip(*traits)], names=["ipp_canonique", *duplicates.TRAITS])
     grouped = duplicates.trait_groups(spark.createDataFrame(table))
     assert bag(duplicates.near_pairs(grouped)) == expected
+    assert bag(duplicates.near_pairs(grouped, small_block=16)) == expected
 
 
 def test_similar_identities_are_true_and_nearly_complete(spark, folder):
