@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.operators.key_sets import BUCKET, KeySet, clustered
-from idweave.operators.skew import lookup_join
+from idweave.operators.skew import sparse_join
 from idweave.sources.outputs import OutputFolder, Run
+from idweave.sources.scratch import stage
 
 DELETED = "deleted"
 _RUN_NUMBER = "run_number"
@@ -101,7 +102,7 @@ class KeyedTable:
         last = versions.where(number.isNotNull()).groupBy(key).agg(F.max(number).alias("_last"))
         stated = versions.where(~F.col(DELETED).eqNullSafe(True)).select("*", key)
         return (
-            lookup_join(stated, last, ["_row_key"], "left")
+            sparse_join(stated, stage(last), ["_row_key"], "left")
             .where(number.eqNullSafe(F.col("_last")))
             .drop("_row_key", "_last", DELETED, _RUN_NUMBER)
         )

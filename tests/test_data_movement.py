@@ -6,7 +6,9 @@ import pytest
 
 from idweave import model
 from idweave.operators import similarity, skew
+from idweave.operators.upserts import KeyedTable
 from idweave.plans import candidates, evidence, resolution
+from idweave.sources.outputs import OutputFolder
 from idweave.sources.scratch import stage
 from tests.awkward import awkward_tables
 from tests.support import AS_ON_A_CLUSTER, bag, frame, merged, settings, shuffle_sizes
@@ -70,3 +72,13 @@ def test_short_and_long_histories_give_the_same_features(spark, monkeypatch):
     expected = bag(evidence.with_features(pairs, known))
     monkeypatch.setattr(evidence, "_SHORT_HISTORY", 3)
     assert bag(evidence.with_features(pairs, known)) == expected
+
+
+def test_rows_that_no_run_changed_are_read_without_a_shuffle(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path))
+    table = KeyedTable(output, "rows", "key bigint, value bigint", ["key"])
+    for count in (900, 5):
+        with output.new_run() as run:
+            table.upsert(run, spark.range(count).selectExpr("least(id, 300) key", "id value"))
+    assert table.read().count() == 900
+    assert sum(shuffle_sizes(spark, table.read, "value")) < 90
