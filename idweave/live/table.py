@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.operators.key_sets import KeySet
-from idweave.operators.skew import lookup_join
+from idweave.operators.skew import lookup_join, sparse_join
 from idweave.operators.upserts import KeyedTable
 from idweave.plans import deliveries, extracts
 from idweave.sources.outputs import Run
@@ -81,9 +81,10 @@ class LiveTable(ABC):
 
     def _tables_after(self, newer: DataFrame, ids: KeySet) -> dict[str, DataFrame]:
         """The rows of the ids once ``newer`` is applied, all of whose ids must be among them."""
-        restated = newer.select(*_RESTATED).distinct()
-        kept = lookup_join(self._rows.fetch(ids), restated, _RESTATED, "left_anti")
-        pooled = stage(kept.unionByName(newer), partition_by=["extract_name"])
+        restated = stage(newer.select(*_RESTATED).distinct())
+        kept = sparse_join(self._rows.fetch(ids), restated, _RESTATED, "left_anti")
+        # A write by extract would sort the rows of each task, which may be all those of a hot id.
+        pooled = stage(kept.unionByName(newer))
         return {name: self._extract(pooled, name) for name in self._base}
 
     def _pooled(self, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,13 +5,22 @@ import random
 import pytest
 
 from idweave import model
+from idweave.live.patients import LiveMaster
 from idweave.operators import similarity, skew
 from idweave.operators.upserts import KeyedTable
 from idweave.plans import candidates, evidence, resolution
 from idweave.sources.outputs import OutputFolder
 from idweave.sources.scratch import stage
 from tests.awkward import awkward_tables
-from tests.support import AS_ON_A_CLUSTER, bag, frame, merged, settings, shuffle_sizes
+from tests.support import (
+    AS_ON_A_CLUSTER,
+    bag,
+    delivered_file,
+    frame,
+    merged,
+    settings,
+    shuffle_sizes,
+)
 
 
 def overlapping_sets(spark):
@@ -82,3 +91,18 @@ def test_rows_that_no_run_changed_are_read_without_a_shuffle(spark, tmp_path):
             table.upsert(run, spark.range(count).selectExpr("least(id, 300) key", "id value"))
     assert table.read().count() == 900
     assert sum(shuffle_sizes(spark, table.read, "value")) < 90
+
+
+def test_a_batch_does_not_shuffle_the_kept_rows_of_a_hot_id_to_pool_them(spark, tmp_path):
+    rows = {model.PATIENTS: [("1", "Varnel")], model.ADDRESSES: [("1", "1 rue Oda")] * 600}
+    sources = model.Sources.build(lambda name: frame(spark, name, rows.get(name, ())))
+    live = LiveMaster(sources, OutputFolder(spark, str(tmp_path)))
+    live.start()
+    renaming = delivered_file(1, model.PATIENTS, "ipp,nom_naissance\n1,Quorn\n")
+
+    def updated():
+        live.apply(frame(spark, model.FILES, [renaming]))
+        return live.table.read()
+
+    assert max(shuffle_sizes(spark, updated, "filed_as")) < 60
+    assert live.table.read().first().nom_naissance_norm == "QUORN"
