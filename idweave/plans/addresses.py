@@ -12,9 +12,9 @@ from idweave.functions.dates import latest_first, parse_date
 from idweave.functions.postal import is_french_postcode, postcode_key, street_key
 from idweave.functions.text import blank_to_null, is_blank, letters_key
 from idweave.operators.frames import compute_once, confined_to
-from idweave.operators.ranking import number_rows
+from idweave.operators.ranking import first_per_key, number_rows
 from idweave.operators.skew import with_group_totals
-from idweave.plans.resolution import attach_to, best_per_canonical_id, is_void, resolve
+from idweave.plans.resolution import attach_to, best_per_canonical_id, is_void, refile, resolve
 from idweave.sources.scratch import stage
 
 # The columns that say where an address is, with their names in a history.
@@ -82,16 +82,33 @@ def _readable_periods(addresses: DataFrame) -> DataFrame:
 def addresses_as_of(
     patient_ids: DataFrame, addresses: DataFrame, links: DataFrame, days: Sequence[datetime.date]
 ) -> DataFrame:
-    """The most recently started address that covers each of the days, for each patient."""
-    as_of = F.col("as_of")
+    """The most recently started address that covers each of the days, for each patient.
+
+    An address is shuffled with the list of the days that it covers, not once for each. Of those
+    with the same list only the best can win, so the days bound what is gathered for a patient.
+    """
+    all_days = F.lit(sorted(set(days))).cast("array<date>")
+    refiled = refile(addresses, links).withColumnRenamed("ipp_canonique", "ipp")
+
+    def is_covered(day: Column) -> Column:
+        return day.between(F.col("period_start"), F.coalesce("period_end", day))
+
+    fields = ["period_start", "adresse_json", "days"]
     covering = (
-        _readable_periods(with_json(addresses))
-        .withColumn("as_of", F.explode(F.lit(sorted(set(days))).cast("array<date>")))
-        .where(as_of.between(F.col("period_start"), F.coalesce("period_end", as_of)))
-        .select("ipp", "as_of", F.col("period_start").alias("start"), "adresse_json")
+        compute_once(_readable_periods(with_json(refiled)), days=F.filter(all_days, is_covered))
+        .where(F.size("days") > 0)
+        .select(F.col("ipp").alias("ipp_canonique"), *fields)
+    )
+    order = [F.desc("period_start"), F.desc("adresse_json")]
+    rivals = confined_to(patient_ids, first_per_key(covering, ["ipp_canonique", "days"], order))
+    best_first = F.sort_array(F.collect_list(F.struct(*fields)), asc=False)
+    on_that_day = F.filter("rivals", lambda rival: F.array_contains(rival["days"], F.col("as_of")))
+    return (
+        rivals.groupBy("ipp_canonique")
+        .agg(best_first.alias("rivals"))
+        .withColumn("as_of", F.explode(F.array_distinct(F.flatten("rivals.days"))))
+        .select("ipp_canonique", "as_of", on_that_day[0]["adresse_json"].alias("adresse_json"))
     )
-    best = best_per_canonical_id(covering, links, _ranking(), per=["as_of"])
-    return confined_to(patient_ids, best).select("ipp_canonique", "as_of", "adresse_json")
 
 
 def period_breaks(addresses: DataFrame, links: DataFrame) -> DataFrame:

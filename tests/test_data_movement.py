@@ -1,5 +1,6 @@
 """How many rows the jobs shuffle when nothing fits a broadcast. All persons are made up."""
 
+import datetime
 import random
 
 import pytest
@@ -8,7 +9,7 @@ from idweave import model
 from idweave.live.patients import LiveMaster
 from idweave.operators import similarity, skew
 from idweave.operators.upserts import KeyedTable
-from idweave.plans import candidates, evidence, resolution
+from idweave.plans import addresses, candidates, evidence, resolution
 from idweave.sources.outputs import OutputFolder
 from idweave.sources.scratch import stage
 from tests.awkward import awkward_tables
@@ -106,3 +107,15 @@ def test_a_batch_does_not_shuffle_the_kept_rows_of_a_hot_id_to_pool_them(spark,
 
     assert max(shuffle_sizes(spark, updated, "filed_as")) < 60
     assert live.table.read().first().nom_naissance_norm == "QUORN"
+
+
+def test_an_address_is_not_shuffled_once_for_each_day_that_it_covers(spark):
+    patients, homes = residents(spark)
+    links, days = few_links(spark), [datetime.date(year, 1, 1) for year in range(2010, 2020)]
+    ids = resolution.patient_ids(patients, links)
+
+    def found():
+        return addresses.addresses_as_of(ids, homes, links, days)
+
+    assert sum(shuffle_sizes(spark, found, "adresse_json")) <= 2 * 600
+    assert found().count() == 599 * len(days)
