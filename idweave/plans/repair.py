@@ -37,13 +37,16 @@ def repair_table(table: str, rows: DataFrame) -> DataFrame:
         }
     )
     # A separate step, or the trace above would see the repaired values as the original ones.
-    repaired = {name: F.coalesce(repairs[at]["repaired"], name) for at, name in enumerate(columns)}
-    return traced.withColumns(repaired).drop("repairs")
+    return repaired_rows(table, traced.drop("repairs"))
 
 
 def repaired_rows(table: str, rows: DataFrame) -> DataFrame:
-    """All rows with their values repaired, and no trace."""
-    return repair_table(table, rows).select(*rows.columns)
+    """All rows with their values repaired, and no trace.
+
+    Each column is repaired on its own, so a later filter or join on one does not repair the others.
+    """
+    repairs = {name: mojibake_repair(name)["repaired"] for name in SOURCE_COLUMNS[table]}
+    return rows.withColumns({name: F.coalesce(repair, name) for name, repair in repairs.items()})
 
 
 def repair_sources(sources: Sources) -> Sources:

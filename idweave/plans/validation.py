@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from idweave.functions import fhir
 from idweave.functions.dates import ISO_LAYOUT, parse_date
@@ -43,6 +43,14 @@ _UP_TO_AN_EMPTY_ELEMENT = (
 # A string that none of the rules for strings can object to, as nearly all are.
 _PLAIN_STRING = r"(?![ \xA0])[^\x00-\x1F]{1,1000}+(?<![ \xA0])"
 
+# The same as JSON text without escapes, and a day that the calendar has in any year.
+_PLAIN_JSON_STRING = r'"(?![ \xA0])[^"\\\x00-\x1F]{1,1000}+(?<![ \xA0])"'
+_PLAIN_JSON_DAY = (
+    r'"(?!0000)\d{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])'
+    r'|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"'
+)
+_DATE_KEYS = ("birthDate", "deceasedDateTime", "start", "end")
+
 _UNREADABLE = "unreadable"
 _ELEMENTS = f"{fhir.PATIENT_SCHEMA}, {fhir.REDIRECT_SCHEMA}"
 
@@ -119,6 +127,29 @@ def _shape_pattern(kind: DataType) -> str:
     return f"(?:VOID|{kind.simpleString().upper()})"
 
 
+def _plain_pattern(kind: DataType, key: str = "") -> str:
+    """Compact JSON of the type with its keys in order, nothing empty and only plain values."""
+    if isinstance(kind, StructType):
+        members = [f'"{field.name}":{_plain_pattern(field.dataType, field.name)}' for field in kind]
+        optional = "".join(rf'(?:{member}(?:,(?=")|(?=\}})))?+' for member in members)
+        return rf'\{{(?="){optional}\}}'
+    if isinstance(kind, ArrayType):
+        return rf"\[(?:{_plain_pattern(kind.elementType)}(?:,(?!\])|(?=\])))++\]"
+    if isinstance(kind, BooleanType):
+        return "(?:true|false)"
+    return _PLAIN_JSON_DAY if key in _DATE_KEYS else _PLAIN_JSON_STRING
+
+
+def is_plain(text: Column) -> Column:
+    """Whether one pass over the text shows that its structure, strings and dates break no rule.
+
+    Nearly all resources are plain, which spares them two more parses and a test of each value.
+    """
+    is_short = F.octet_length(text) <= MAX_STRING_LENGTH
+    pattern = _plain_pattern(StructType.fromDDL(_ELEMENTS))
+    return (is_short & matches(text, pattern)).eqNullSafe(True)
+
+
 def _is_bad_link(link: Column) -> Column:
     reference = matches(link["other"]["reference"], f"{fhir.RESOURCE_TYPE}/{fhir.FHIR_ID_PATTERN}")
     return ~(reference & link["type"].isin(*LINK_TYPES)).eqNullSafe(True)
@@ -136,23 +167,25 @@ def check_resources(resources: DataFrame) -> DataFrame:
         "patient.address.postalCode",
         "patient.address.country",
     )
+    unusual = F.col("unusual")
     rows = compute_once(
-        _parsed(resources, "resource_json"),
+        _parsed(compute_once(resources, unusual=~is_plain(text)), "resource_json"),
         periods=_pooled("patient.identifier.period", "patient.address.period"),
-        strings=F.filter(strings, lambda value: ~matches(value, _PLAIN_STRING)),
+        strings=F.when(unusual, F.filter(strings, lambda value: ~matches(value, _PLAIN_STRING))),
     )
     elements = StructType.fromDDL(_ELEMENTS)
     is_unknown = F.size(F.array_except(F.json_object_keys(text), F.lit(elements.names))) > 0
     # Reading by a schema would pass over unknown keys and take any value for a string.
     is_well_shaped = matches(F.schema_of_variant(F.try_parse_json(text)), _shape_pattern(elements))
     moments = _pooled("periods.start", "periods.end", F.array("patient.deceasedDateTime"))
+    has_bad_date = _is_bad_date(patient["birthDate"]) | F.exists(moments, _is_bad_date_time)
     errors = {
         "unreadable_json": patient.isNull() | patient[_UNREADABLE].isNotNull(),
         "not_a_patient": ~patient["resourceType"].eqNullSafe(fhir.RESOURCE_TYPE),
-        "unknown_element": is_unknown,
-        "bad_structure": ~is_unknown & ~is_well_shaped.eqNullSafe(True),
+        "unknown_element": unusual & is_unknown,
+        "bad_structure": unusual & ~is_unknown & ~is_well_shaped.eqNullSafe(True),
         **_id_errors(),
-        "empty_element": text.rlike(_UP_TO_AN_EMPTY_ELEMENT),
+        "empty_element": unusual & text.rlike(_UP_TO_AN_EMPTY_ELEMENT),
         "blank_string": F.exists("strings", lambda value: matches(value, r"\s*")),
         "string_too_long": F.exists("strings", lambda value: F.length(value) > MAX_STRING_LENGTH),
         "bad_extension": F.exists(
@@ -165,7 +198,7 @@ def check_resources(resources: DataFrame) -> DataFrame:
         "bad_identifier_use": F.exists("patient.identifier.use", _is_not_one_of(IDENTIFIER_USES)),
         "bad_name_use": F.exists("patient.name.use", _is_not_one_of(NAME_USES)),
         "bad_address_use": F.exists("patient.address.use", _is_not_one_of(ADDRESS_USES)),
-        "bad_date": _is_bad_date(patient["birthDate"]) | F.exists(moments, _is_bad_date_time),
+        "bad_date": unusual & has_bad_date,
         "reversed_period": F.exists("periods", lambda span: _is_before(span["end"], span["start"])),
     }
     warnings = {

@@ -94,6 +94,24 @@ def test_implausible_content_is_only_a_warning(spark):
     assert found == [([], [name]) for name, _ in WARNINGS]
 
 
+def test_compact_documents_have_the_issues_of_spaced_ones(spark):
+    plain = SOUND | {
+        "identifier": [{"use": "old", "value": "null [] {}", "period": {"end": "2020-02-28"}}],
+        "name": [{"use": "official", "family": "VARNEL", "given": ["Ilvé", "Oda"]}],
+        "birthDate": "1984-03-31",
+        "deceasedDateTime": "2020-04-30",
+        "address": [{"line": ["1 rue Oda"], "period": {"start": "2020-02-10"}}],
+    }
+    days = ("0000-01-01", "1984-04-31", "1984-02-30", "1984-02-29", "1984-13-01", "1984-01-00")
+    changes = [{}, *[change for _, change in ERRORS + WARNINGS], *[{"birthDate": d} for d in days]]
+    changes.append({"address": [{"period": {"start": "2021-01-01", "end": "2020-12-31"}}]})
+    documents = [plain | change for change in changes]
+    compact = [json.dumps(each, separators=(",", ":"), ensure_ascii=False) for each in documents]
+    assert check(spark, compact) == check(spark, list(map(json.dumps, documents)))
+    broken = [compact[0][:-1] + ending for ending in (",}", ',"id":"2"}', "}}", "")]
+    assert evaluate(spark, validation.is_plain, [compact[0], *broken]) == [True] + [False] * 4
+
+
 def test_text_that_is_no_patient_document_is_unreadable(spark):
     texts = [json.dumps(SOUND)[:-9], json.dumps(SOUND | {"name": "Varnel"}), "", None]
     assert all("unreadable_json" in errors for errors, _ in check(spark, texts))
