@@ -219,14 +219,16 @@ def moves(addresses: DataFrame, person_links: DataFrame) -> DataFrame:
 
     Of several places that start on one day the smallest counts. A first address is no move.
     """
+    stated = addresses.select("ipp", "ligne_adresse", "code_postal", "date_debut")
+    refiled = refile(stated.where(~is_void("ipp")), person_links)
     starts = (
-        _with_place_keys(addresses.where(~is_void("ipp")))
-        .select("ipp", "line_key", "postal_code", parse_date("date_debut").alias("moved_on"))
+        compute_once(_with_place_keys(refiled), moved_on=parse_date("date_debut"))
+        .select("ipp_canonique", "line_key", "postal_code", "moved_on")
         .dropna()
     )
     place = F.struct("line_key", "postal_code")
     # With one place per day, the calendar bounds the window.
-    daily = best_per_canonical_id(starts, person_links, [place], per=["moved_on"])
+    daily = first_per_key(starts, ["ipp_canonique", "moved_on"], ["line_key", "postal_code"])
     before = F.lag(place).over(Window.partitionBy("ipp_canonique").orderBy("moved_on"))
     return (
         daily.withColumn("before", before)

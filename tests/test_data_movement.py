@@ -119,3 +119,8 @@ def test_an_address_is_not_shuffled_once_for_each_day_that_it_covers(spark):
 
     assert sum(shuffle_sizes(spark, found, "adresse_json")) <= 2 * 600
     assert found().count() == 599 * len(days)
+
+
+def test_finding_moves_shuffles_the_address_of_an_unmerged_id_twice(spark):
+    homes, links = residents(spark)[1], few_links(spark)
+    assert sum(shuffle_sizes(spark, lambda: addresses.moves(homes, links))) < 2.2 * 600
