@@ -13,8 +13,8 @@ from idweave.functions.postal import is_french_postcode, postcode_key, street_ke
 from idweave.functions.text import blank_to_null, is_blank, letters_key
 from idweave.operators.frames import compute_once, confined_to
 from idweave.operators.ranking import first_per_key, number_rows
-from idweave.operators.skew import with_group_totals
-from idweave.plans.resolution import attach_to, best_per_canonical_id, is_void, refile, resolve
+from idweave.operators.skew import lookup_join, with_group_totals
+from idweave.plans.resolution import best_per_canonical_id, is_void, refile, resolve
 from idweave.sources.scratch import stage
 
 # The columns that say where an address is, with their names in a history.
@@ -150,10 +150,13 @@ def period_breaks(addresses: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def history(patient_ids: DataFrame, addresses: DataFrame, links: DataFrame) -> DataFrame:
-    """Each patient's cleaned addresses, repeats included. An end before its start is dropped."""
+def history(patient_ids: DataFrame, refiled: DataFrame) -> DataFrame:
+    """Each patient's cleaned addresses, repeats included. An end before its start is dropped.
+
+    The addresses are ``refiled`` under their canonical ids.
+    """
     rows = compute_once(
-        attach_to(patient_ids, addresses, links),
+        lookup_join(refiled, patient_ids, ["ipp_canonique"]),
         **{name: blank_to_null(source) for source, name in PLACE_COLUMNS.items()},
         period_start=parse_date("date_debut"),
         stated_end=parse_date("date_fin"),
@@ -178,7 +181,7 @@ def history_order(field: Callable[[str], Column] = F.col) -> list[Column]:
 
 def numbered_history(patient_ids: DataFrame, addresses: DataFrame, links: DataFrame) -> DataFrame:
     """The distinct rows of :func:`history`, with ``address_no`` counting each patient's from 1."""
-    rows = history(patient_ids, addresses, links).distinct()
+    rows = history(patient_ids, refile(addresses, links)).distinct()
     numbered = number_rows(rows, ["ipp_canonique"], history_order(), "address_no")
     return numbered.select("ipp_canonique", "address_no", *rows.columns[1:])
 

@@ -117,7 +117,7 @@ def full_resources(sources: Sources) -> DataFrame:
     return _resources_of(
         identities.person_records(sources.patients, links),
         _former_ids(ids, sources.registry),
-        addresses.history(ids, sources.addresses, links),
+        _history_of_persons(ids, sources.addresses, links),
         consent.current_answers(sources.answers, links),
     )
 
@@ -135,7 +135,7 @@ def reconciled_resources(sources: Sources, person_links: DataFrame) -> DataFrame
     live = _resources_of(
         persons,
         former_ids.toDF("ipp_canonique", "id_value", "period_end"),
-        addresses.history(ids, sources.addresses, links),
+        _history_of_persons(ids, sources.addresses, links),
         consent.current_answers(sources.answers, links),
     )
     return _as_redirects(merged).unionByName(
@@ -143,6 +143,12 @@ def reconciled_resources(sources: Sources, person_links: DataFrame) -> DataFrame
     )
 
 
+def _history_of_persons(ids: DataFrame, address_rows: DataFrame, links: DataFrame) -> DataFrame:
+    # Without the catch-all the join needs no salt, and its one shuffle also serves the gathering.
+    refiled = resolution.refile(address_rows, links)
+    return addresses.history(ids, refiled.where(identities.is_one_person()))
+
+
 def _resources_of(
     persons: DataFrame, former_ids: DataFrame, history: DataFrame, answers: DataFrame
 ) -> DataFrame:

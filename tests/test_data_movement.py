@@ -9,7 +9,7 @@ from idweave import model
 from idweave.live.patients import LiveMaster
 from idweave.operators import similarity, skew
 from idweave.operators.upserts import KeyedTable
-from idweave.plans import addresses, candidates, evidence, resolution
+from idweave.plans import addresses, candidates, evidence, resolution, resources
 from idweave.sources.outputs import OutputFolder
 from idweave.sources.scratch import stage
 from tests.awkward import awkward_tables
@@ -124,3 +124,14 @@ def test_an_address_is_not_shuffled_once_for_each_day_that_it_covers(spark):
 def test_finding_moves_shuffles_the_address_of_an_unmerged_id_twice(spark):
     homes, links = residents(spark)[1], few_links(spark)
     assert sum(shuffle_sizes(spark, lambda: addresses.moves(homes, links))) < 2.2 * 600
+
+
+def test_complete_resources_shuffle_the_address_of_an_unmerged_id_once(spark):
+    patients, homes = residents(spark)
+    registry, answers = frame(spark, model.REGISTRY, merged("1", "2")), frame(spark, model.ANSWERS)
+    sources = model.Sources(patients, registry, homes, answers)
+
+    def rows_with(column):
+        return sum(shuffle_sizes(spark, lambda: resources.full_resources(sources), column))
+
+    assert rows_with("ligne_adresse") + rows_with("address_line") < 1.2 * 600
