@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from idweave.functions.codes import UNKNOWN_GENDER
 from idweave.functions.postal import postcode_key
+from idweave.operators.skew import rows_per_slice, split_off_hot_keys
+from idweave.sources.scratch import stage
 
 FIELDS = ("family_key", "given_key", "gender_fhir", "postal_code")
 
@@ -38,26 +40,39 @@ class Weights(NamedTuple):
     match_share: float
 
 
+def _group_sizes(
+    rows: DataFrame, block: str, fields: Sequence[str], subsets: Sequence[Pattern]
+) -> DataFrame:
+    """``(subset, size)`` of the groups in a block that agree on the subset of that number."""
+    subset, values = F.col("subset"), []
+    copies = rows.withColumn("subset", F.explode(F.lit(list(range(len(subsets))))))
+    for field, uses in zip(fields, zip(*subsets)):
+        is_used = subset.isin([number for number, used in enumerate(uses) if used])
+        copies = copies.where(~is_used | F.isnotnull(field))
+        values.append(F.when(is_used, F.col(field)))
+    groups = copies.groupBy(block, subset, *values).agg(F.count("*").alias("size"))
+    return groups.select(subset, "size")
+
+
 def agreement_counts(rows: DataFrame, block: str, fields: Sequence[str]) -> dict[Pattern, int]:
     """How many pairs of rows in the same block agree on exactly each subset of the fields.
 
     A group of n rows that are equal on some fields holds n(n-1)/2 pairs that agree on at least
-    those. A cube gives that sum for all subsets at once, and inclusion-exclusion the exact
-    counts. Null agrees with nothing. Only one number per subset is collected.
+    those, and inclusion-exclusion gives the exact counts. Null agrees with nothing. The rows are
+    shuffled once, by block, and grouped on every subset where they land; only the groups of a hot
+    block are shuffled. Only one number per subset is collected.
     """
     subsets = list(product((False, True), repeat=len(fields)))
-    grouping_sets = [[block, *[f for f, used in zip(fields, s) if used]] for s in subsets]
+    rows = stage(rows.select(block, *fields))
+    ordinary, hot = split_off_hot_keys(rows, [block])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, rows.count() // rows_per_slice(rows))
+    groups = _group_sizes(ordinary.repartition(tasks, block), block, fields, subsets)
+    if hot is not None:
+        groups = groups.union(_group_sizes(hot, block, fields, subsets))
     size = F.col("size").cast("decimal(19, 0)")
-    groups = rows.groupingSets(grouping_sets, block, *fields).agg(
-        F.array(*[F.grouping(field) == 0 for field in fields]).alias("subset"),
-        F.count("*").alias("size"),
-    )
-    totals = (
-        groups.where((size > 1) & (F.col("subset") == F.array(*map(F.isnotnull, fields))))
-        .groupBy("subset")
-        .agg(F.sum(size * (size - 1)))
-    )
-    at_least = {tuple(subset): int(twice) // 2 for subset, twice in totals.collect()}
+    totals = groups.where("size > 1").groupBy("subset").agg(F.sum(size * (size - 1)))
+    at_least = {subsets[number]: int(twice) // 2 for number, twice in totals.collect()}
     return {
         subset: sum(
             (-1) ** (sum(superset) - sum(subset)) * pairs

@@ -2,6 +2,8 @@
 
 import datetime
 import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -9,7 +11,7 @@ from idweave import model
 from idweave.live.patients import LiveMaster
 from idweave.operators import similarity, skew
 from idweave.operators.upserts import KeyedTable
-from idweave.plans import addresses, candidates, evidence, resolution, resources
+from idweave.plans import addresses, candidates, evidence, match_weights, resolution, resources
 from idweave.sources.outputs import OutputFolder
 from idweave.sources.scratch import stage
 from tests.awkward import awkward_tables
@@ -135,3 +137,22 @@ def test_complete_resources_shuffle_the_address_of_an_unmerged_id_once(spark):
         return sum(shuffle_sizes(spark, lambda: resources.full_resources(sources), column))
 
     assert rows_with("ligne_adresse") + rows_with("address_line") < 1.2 * 600
+
+
+def test_agreements_are_counted_with_one_shuffle_of_the_rows(spark):
+    rng, fields = random.Random(5), ["x", "y", "z"]
+    people = [(max(n // 3, 30), *rng.choices([None, 1, 2], k=3)) for n in range(600)]
+    rows = spark.createDataFrame(people, "block int, x int, y int, z int")
+    expected = Counter(
+        tuple(x == y and x is not None for x, y in zip(a[1:], b[1:]))
+        for a, b in combinations(people, 2)
+        if a[0] == b[0]
+    )
+
+    def count():
+        assert Counter(match_weights.agreement_counts(rows, "block", fields)) == expected
+        return rows
+
+    assert sum(shuffle_sizes(spark, count)) < 1.2 * 600
+    with settings(spark, {skew.SLICE_ROWS_SETTING: "25"}):
+        count()
