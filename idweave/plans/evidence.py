@@ -96,7 +96,8 @@ def facts(patients: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def facts_filed_under(ids: DataFrame, patients: DataFrame, addresses: DataFrame) -> DataFrame:
     """The staged :func:`facts` of exactly these distinct ids."""
-    own = [lookup_join(rows, ids, ["ipp"], "left_semi") for rows in (patients, addresses)]
+    ids = stage(ids)
+    own = [sparse_join(rows, ids, ["ipp"], "left_semi") for rows in (patients, addresses)]
     return stage(facts(*own))
 
 

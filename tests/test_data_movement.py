@@ -156,3 +156,9 @@ def test_agreements_are_counted_with_one_shuffle_of_the_rows(spark):
     assert sum(shuffle_sizes(spark, count)) < 1.2 * 600
     with settings(spark, {skew.SLICE_ROWS_SETTING: "25"}):
         count()
+
+
+def test_the_rows_of_ids_that_nobody_compared_are_not_shuffled(spark):
+    ids = spark.createDataFrame([("1",), ("2",)], "ipp string")
+    sizes = shuffle_sizes(spark, lambda: evidence.facts_filed_under(ids, *residents(spark)))
+    assert max(sizes) < 60
