@@ -16,7 +16,7 @@ from idweave import model
 from idweave.functions.arrays import labels_where, text_array
 from idweave.model import Sources
 from idweave.operators.frames import confined_to, union_all
-from idweave.operators.skew import lookup_join, with_group_totals
+from idweave.operators.skew import lookup_join, sparse_join, with_group_totals
 from idweave.plans import extracts, master
 from idweave.plans.resolution import merges
 from idweave.sources.scratch import stage
@@ -68,7 +68,8 @@ def merged_sources(base: Sources, newest: DataFrame, ids: DataFrame | None = Non
         rows = base.by_name()[table]
         delivered = rows_of(newest, table, rows.columns, "file_id")
         if ids is None:
-            kept = lookup_join(rows, delivered.select("ipp").distinct(), ["ipp"], "left_anti")
+            restated = stage(delivered.select("ipp").distinct())
+            kept = sparse_join(rows, restated, ["ipp"], "left_anti")
         else:
             kept = lookup_join(rows, ids.join(delivered, "ipp", "anti"), ["ipp"], "left_semi")
         return kept.unionByName(delivered, allowMissingColumns=True)

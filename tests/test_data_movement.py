@@ -12,6 +12,8 @@ from idweave.live.patients import LiveMaster
 from idweave.operators import similarity, skew
 from idweave.operators.upserts import KeyedTable
 from idweave.plans import addresses, candidates, evidence, match_weights, resolution, resources
+from idweave.plans.deliveries import accepted_records, merged_sources
+from idweave.plans.extracts import parse_lines
 from idweave.sources.outputs import OutputFolder
 from idweave.sources.scratch import stage
 from tests.awkward import awkward_tables
@@ -162,3 +164,13 @@ def test_the_rows_of_ids_that_nobody_compared_are_not_shuffled(spark):
     ids = spark.createDataFrame([("1",), ("2",)], "ipp string")
     sizes = shuffle_sizes(spark, lambda: evidence.facts_filed_under(ids, *residents(spark)))
     assert max(sizes) < 60
+
+
+def test_source_rows_that_no_file_restates_are_not_shuffled(spark):
+    patients, homes = residents(spark)
+    base = model.Sources(patients, frame(spark, model.REGISTRY), homes, frame(spark, model.ANSWERS))
+    files = frame(spark, model.FILES, [delivered_file(1, model.ADDRESSES, "ipp,ville\n1,Oda\n")])
+    records = stage(accepted_records(parse_lines(files)))
+    assert max(shuffle_sizes(spark, lambda: merged_sources(base, records).addresses)) < 60
+    towns = merged_sources(base, records).addresses.select("ville")
+    assert bag(towns) == {(None,): 599, ("Oda",): 1}
